@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numbers import add_up, column
-
 
 def once(value: Column) -> Column:
     """Evaluate a costly expression once per row; for use as a top-level column of a ``select``.
@@ -26,6 +24,16 @@ def most_similar_first(neighbors: Column | str) -> Column:
     return F.transform(F.sort_array(keyed), lambda e: entry(e.id, -e.key))
 
 
-def dot(left: Column | str, right: Column | str, size: int) -> Column:
-    """The inner product of two vectors of a known size, written out so that it is compiled."""
-    return add_up(column(left)[axis] * column(right)[axis] for axis in range(size))
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
+def vector_of(coordinate: str, size: int) -> Column:
+    """A vector from a SQL expression in terms of ``{axis}``. Written out like this it is compiled, unlike a lambda."""
+    return F.expr(f"array({', '.join(coordinate.format(axis=axis) for axis in range(size))})")
+
+
+def dot(left: str, right: str, size: int) -> Column:
+    """The inner product of two vector columns of a known size."""
+    return F.expr(" + ".join(f"{left}[{axis}] * {right}[{axis}]" for axis in range(size)))

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.functions.arrays import array_sum
 from nearshelf.functions.numbers import add_up, require_positive
 from nearshelf.operators.carts import best_first, candidates
 from nearshelf.operators.ordering import top_per_group
@@ -31,7 +32,7 @@ class CartRanker:
 def offers(reduced_carts: DataFrame, lists: DataFrame) -> DataFrame:
     """The candidates outside each cart, with what the model says about them and about the cart."""
     own_lists = lookup(reduced_carts, lists, "item_id", "left")
-    list_total = F.aggregate("neighbors.similarity", F.lit(0.0), lambda a, b: a + b)
+    list_total = array_sum("neighbors.similarity")
     carts = own_lists.groupBy("cart_id").agg(F.count("*").alias("items"), F.sum(list_total).alias("cart_total"))
     details = {"sources": F.count("*"), "closest": F.max("similarity"), "items": F.max("items"), "cart_total": F.max("cart_total")}
     return candidates(materialize(lookup(reduced_carts, carts, "cart_id")), lists, outside=True, **details)

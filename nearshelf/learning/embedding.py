@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import dot
+from nearshelf.functions.arrays import dot, vector_of
 from nearshelf.functions.numbers import require_positive
 from nearshelf.learning import vector_search
 from nearshelf.learning.factors import starting_vector
@@ -47,15 +47,15 @@ class Embedding:
         return cls(*(rows.where(F.col("kind") == kind).drop("kind") for kind in ("user", "item")))
 
 
-def _scaled(factor: Column) -> Column:
-    return F.array(*(F.col("vector")[axis] * factor for axis in range(DIMENSIONS)))
+def _scaled(factor: str) -> Column:
+    return vector_of(f"vector[{{axis}}] * ({factor})", DIMENSIONS)
 
 
 def _orthonormal(vectors: DataFrame) -> DataFrame:
     """Recombine the coordinates so that, as columns, they have length 1 and are orthogonal."""
     by_axis = vectors.select("vector", F.posexplode("vector").alias("axis", "value")).groupBy("axis")
     gram = np.zeros((DIMENSIONS, DIMENSIONS))
-    for axis, *totals in by_axis.agg(*(F.sum(F.col("value") * F.col("vector")[a]) for a in range(DIMENSIONS))).collect():
+    for axis, totals in by_axis.agg(vector_of("sum(value * vector[{axis}])", DIMENSIONS)).collect():
         gram[axis] = totals
     variances, directions = np.linalg.eigh(gram)
     present = variances > _MIN_VARIANCE * variances.max()
@@ -73,17 +73,17 @@ def embed(pairs: DataFrame, sweeps: int = 4) -> Embedding:
     pairs = materialize(pairs.select(*PAIR))
     count, *sizes = pairs.agg(F.count("*"), *map(F.count_distinct, PAIR)).first()
     rows = dict(zip(PAIR, sizes))
-    weight = 1 / F.sqrt(F.col("ratings") + count / max(rows["item_id"], 1))
+    weight = f"(1 / sqrt(ratings + {count / max(rows['item_id'], 1)}D))"
 
-    def gather(side: str, vectors: DataFrame, factor: Column) -> DataFrame:
+    def gather(side: str, vectors: DataFrame, factor: str) -> DataFrame:
         other = vectors.columns[0]
         known = lookup(pairs, vectors.select(other, "vector"), other, other_bytes=rows[other] * _VECTOR_ROW_BYTES)
-        total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(DIMENSIONS)))
+        total = vector_of("sum(vector[{axis}])", DIMENSIONS)
         sums = known.groupBy(side).agg(F.count("*").alias("ratings"), total.alias("vector"))
         return sums.withColumn("vector", _scaled(factor))
 
     def users_from(basis: DataFrame) -> DataFrame:
-        return gather("user_id", basis.withColumn("vector", _scaled(weight)), 1 / F.col("ratings"))
+        return gather("user_id", basis.withColumn("vector", _scaled(weight)), "1 / ratings")
 
     items = pairs.groupBy("item_id").agg(F.count("*").alias("ratings"))
     items = items.withColumn("vector", starting_vector("item_id", DIMENSIONS))
@@ -91,7 +91,7 @@ def embed(pairs: DataFrame, sweeps: int = 4) -> Embedding:
         items = _orthonormal(materialize(gather("item_id", users_from(items), weight)))
     return Embedding(
         users_from(items).withColumnRenamed("user_id", "id"),
-        items.withColumn("vector", _scaled(1 / weight)).withColumnRenamed("item_id", "id"),
+        items.withColumn("vector", _scaled(f"1 / {weight}")).withColumnRenamed("item_id", "id"),
     )
 
 
@@ -101,7 +101,7 @@ def nearest_items(embedding: Embedding, size: int = 10, min_raters: int = 5) ->
     items = embedding.items.where(F.col("ratings") >= min_raters)
     items = items.withColumn("length", F.sqrt(dot("vector", "vector", DIMENSIONS)))
     any_direction = F.lit([1.0] + [0.0] * (DIMENSIONS - 1))
-    items = materialize(items.withColumn("vector", F.when(F.col("length") > 0, _scaled(1 / F.col("length"))).otherwise(any_direction)))
+    items = materialize(items.withColumn("vector", F.when(F.col("length") > 0, _scaled("1 / length")).otherwise(any_direction)))
     matches = vector_search.close_points(items, DIMENSIONS, size + 1).where(F.col("id") != F.col("match_id"))
     best = top_per_group(matches, ["id"], [F.desc("product"), "match_id"], size)
     lists = best.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "match_id"))).match_id.alias("neighbor_ids"))

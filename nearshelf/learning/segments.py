@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.functions.arrays import array_sum, vector_of
 from nearshelf.functions.numbers import require_positive
 from nearshelf.operators.skew import spread
 from nearshelf.sources.scratch import materialize
@@ -39,7 +40,7 @@ def assign_segments(points: DataFrame, segments: int = 8, seed: int = 7) -> Data
 
 def segment_means(assigned: DataFrame, landmarks: list[int]) -> DataFrame:
     """Per segment, its number of users and its ``mean_point``, whose coordinates belong to ``landmark_ids``."""
-    mean_point = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(landmarks)))).cast("array<double>")
+    mean_point = vector_of("avg(point[{axis}])", len(landmarks)).cast("array<double>")
     means = assigned.groupBy("segment").agg(F.count("*").alias("users"), mean_point.alias("mean_point"))
     return means.withColumn("landmark_ids", F.lit(landmarks).cast("array<bigint>"))
 
@@ -47,6 +48,6 @@ def segment_means(assigned: DataFrame, landmarks: list[int]) -> DataFrame:
 def with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Replace each user's point by its squared ``distance`` from the mean of their segment."""
     squares = F.zip_with("point", "mean_point", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
+    distance = array_sum(squares)
     # There is one mean per segment, and their number is a parameter.
     return assigned.join(F.broadcast(means), "segment").select("user_id", "landmarks_rated", "segment", distance.alias("distance"))

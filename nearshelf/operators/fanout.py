@@ -7,10 +7,12 @@ lists go to the owner's task, packed, and are expanded and totalled there.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.concurrency import concurrently
 from nearshelf.functions.arrays import entry
 from nearshelf.operators.skew import fits_broadcast, lookup, task_count
 from nearshelf.settings import TASK_ROWS
@@ -19,6 +21,26 @@ from nearshelf.settings import TASK_ROWS
 ENTRY_BYTES = 32
 
 
+@dataclass(frozen=True)
+class Workload:
+    """Roughly how many list entries the seeds will meet: ``per_owner`` as ``load``, in ``total`` and at most."""
+
+    per_owner: DataFrame
+    total: float
+    largest: float
+
+    @classmethod
+    def measure(cls, seeds: DataFrame, owner: str, reach: Column) -> "Workload":
+        """Add up the ``reach`` of each seed."""
+        loads = seeds.groupBy(owner).agg(F.sum(reach.cast("double")).alias("load"))
+        return cls(loads, *loads.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max("load"))).first())
+
+    def times(self, factor: float) -> "Workload":
+        """The workload if every seed reaches this many times as far."""
+        loads = self.per_owner.withColumn("load", F.col("load") * factor)
+        return Workload(loads, self.total * factor, self.largest * factor)
+
+
 def fan_out(
     seeds: DataFrame,
     lists: DataFrame,
@@ -26,7 +48,7 @@ def fan_out(
     on: Sequence[str],
     owner: str,
     totals: dict[str, Column],
-    reach: Column,
+    workload: Workload,
     list_entries: int,
     entries: Column | None = None,
     keep: Column | None = None,
@@ -34,10 +56,10 @@ def fan_out(
     """One row of ``totals`` per owner and ``neighbor_id``.
 
     An owner with more work than one task should have is dealt over many tasks seed by seed, and only
-    their partial totals are shuffled. The seeds are read more than once, so they should be cheap.
+    their partial totals are shuffled.
 
     :param lists: ``neighbors`` arrays, joined to the seeds ``on`` these columns
-    :param reach: roughly how many entries a seed meets; it sizes the tasks
+    :param workload: sizes the tasks and tells which owners are hot
     :param list_entries: the number of entries in all lists; small lists are broadcast
     :param entries: what a joined seed expands to, if not simply its list
     :param keep: a condition on the expanded rows
@@ -57,14 +79,13 @@ def fan_out(
         kept = expanded if keep is None else expanded.where(keep)
         return kept.groupBy(owner, "neighbor_id").agg(*(total.alias(name) for name, total in totals.items()))
 
-    loads = seeds.groupBy(owner).agg(F.sum(reach.cast("double")).alias("load"))
-    total, largest = loads.agg(F.zeroifnull(F.sum("load")), F.zeroifnull(F.max("load"))).first()
+    total = workload.total
     fair_share = max(total / task_count(spark, total), TASK_ROWS.of(spark))
-    if largest <= 2 * fair_share:
+    if workload.largest <= 2 * fair_share:
         return expand(seeds, total, [owner])
 
     # Each hot owner has more than a task's share, so there are fewer of them than tasks.
-    hot = dict(loads.where(F.col("load") > 2 * fair_share).collect())
+    hot = dict(workload.per_owner.where(F.col("load") > 2 * fair_share).collect())
     is_hot, hot_load = F.col(owner).isin(list(hot)), sum(hot.values())
     ordinary = expand(seeds.where(~is_hot), total - hot_load, [owner])
     return ordinary.unionByName(expand(seeds.where(is_hot), hot_load, [owner, *on]))
@@ -86,10 +107,12 @@ def neighbor_totals(
     item of the owner is returned, followed or not: each seed also emits a marker for itself, an entry
     without a similarity, which spares a join of the expanded rows against the seeds.
     """
-    count, size = lists.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("neighbors")))).first()
-    entries, reach = F.col("neighbors"), F.lit(size / max(count, 1) + 1)
-    if follow is not None:
-        entries, reach = F.when(follow, entries), F.when(follow, reach).otherwise(1)
+    (count, size), seed_counts = concurrently(
+        seeds.sparkSession,
+        lists.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("neighbors")))).first,
+        lambda: Workload.measure(seeds, owner, F.lit(1)),
+    )
+    entries = F.col("neighbors") if follow is None else F.when(follow, F.col("neighbors"))
     if exclude_own:
         marker = F.array(entry(F.col("item_id"), F.lit(None).cast("double")))
         lists = lists.withColumn("neighbors", F.concat("neighbors", marker))
@@ -101,7 +124,7 @@ def neighbor_totals(
         on=["item_id"],
         owner=owner,
         totals=totals,
-        reach=reach,
+        workload=seed_counts.times(size / max(count, 1) + 1),
         list_entries=size + 2 * count,
         entries=entries,
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.functions.arrays import array_sum
 from nearshelf.functions.numbers import require_positive, rounded
 from nearshelf.operators.fanout import ENTRY_BYTES
 from nearshelf.operators.model import EDGE, clean_lists, edges_of
@@ -99,7 +100,7 @@ def random_walk(lists: DataFrame, homes: DataFrame, steps: int = 20, damping: fl
     def move(is_returning, item_id, fraction):
         return F.struct(F.lit(is_returning).alias("is_returning"), F.lit(item_id).cast("long").alias("item_id"), F.lit(fraction).alias("fraction"))
 
-    weighed = lists.withColumn("total", F.aggregate("neighbors.similarity", F.lit(0.0), lambda a, b: a + b))
+    weighed = lists.withColumn("total", array_sum("neighbors.similarity"))
     onward = F.transform("neighbors", lambda e: move(False, e.neighbor_id, damping * e.similarity / F.col("total")))
     moves = F.array_append(onward, move(True, 0, 1 - damping)).alias("moves")
     transitions = materialize(weighed.select(F.lit(False).alias("is_returning"), "item_id", moves))

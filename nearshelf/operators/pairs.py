@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.operators.fanout import fan_out
+from nearshelf.concurrency import concurrently
+from nearshelf.operators.fanout import Workload, fan_out
 from nearshelf.operators.ordering import with_position
 from nearshelf.operators.skew import block_count, block_of, lookup
 from nearshelf.settings import BLOCK_ROWS
@@ -26,7 +27,7 @@ from nearshelf.sources.scratch import materialize
 
 Term = Callable[[Column, Column], Column]
 
-_OWN_COLUMNS = ("group_id", "item_id", "value", "group_size", "block", "first_block", "last_block", "block_rows")
+_OWN_COLUMNS = ("group_id", "item_id", "value", "group_size", "block", "first_block", "last_block")
 
 # The dominant group is cut into blocks that are this many times smaller than ordinary ones.
 _LEADER_BLOCK_DIVISOR = 16
@@ -64,11 +65,13 @@ def pair_totals(
     """
     block_rows = BLOCK_ROWS.of(members.sparkSession)
     size = F.col("group_size")
-    entries, work, largest, largest_id = members.agg(
-        F.count("*"), F.sum(size.cast("double")), F.zeroifnull(F.max(size)), F.max_by("group_id", size)
-    ).first()
-    if best_lone_pairs is None or half or largest <= block_rows or 2 * largest**2 <= work:
-        return _sum_terms(_in_blocks(members, block_rows), terms, entries, half, only)
+    (entries, largest, largest_id), workload = concurrently(
+        members.sparkSession,
+        members.agg(F.count("*"), F.zeroifnull(F.max(size)), F.max_by("group_id", size)).first,
+        lambda: Workload.measure(members.where(only) if only else members, "item_id", size),
+    )
+    if best_lone_pairs is None or half or largest <= block_rows or 2 * largest**2 <= workload.total:
+        return _sum_terms(_in_blocks(members, block_rows), terms, entries, workload, half, only)
 
     is_dominant = F.col("group_id") == largest_id
     anchors = members.where(is_dominant).select("item_id", F.col("value").alias("anchor"))
@@ -82,7 +85,9 @@ def pair_totals(
         dominant = dominant.withColumn("depth", F.zeroifnull("partners") + best_lone_pairs + 1).drop("partners")
         leaders = _leading_blocks(dominant, max(block_rows // _LEADER_BLOCK_DIVISOR, 1), resolution)
         blocked = blocked.union(leaders.select(*blocked.columns))
-    totals = _sum_terms(materialize(blocked), terms, entries, half, only)
+    blocked = materialize(blocked)
+    workload = Workload.measure(blocked.where(only) if only else blocked, "item_id", size)
+    totals = _sum_terms(blocked, terms, entries, workload, half, only)
     own, other = F.col("anchor"), F.col("neighbor_anchor")
     in_dominant = own.isNotNull() & other.isNotNull()
     complete = {name: F.zeroifnull(name) + F.when(in_dominant, f(own, other)).otherwise(0) for name, f in terms.items()}
@@ -91,13 +96,11 @@ def pair_totals(
 
 def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     """Put each member into a block of its group, and have it meet all of that group's blocks."""
-    blocks = block_count("group_size", block_rows)
     return members.withColumns(
         {
             "block": block_of("item_id", "group_size", block_rows),
             "first_block": F.lit(0).cast("long"),
-            "last_block": blocks - 1,
-            "block_rows": F.col("group_size") / blocks,
+            "last_block": block_count("group_size", block_rows) - 1,
         }
     )
 
@@ -136,12 +139,12 @@ def _leading_blocks(dominant: DataFrame, block_rows: int, resolution: float) ->
             "block": F.col("side") * F.col("step"),
             "first_block": F.col("side"),
             "last_block": F.col("side") * last_step,
-            "block_rows": F.lit(float(block_rows)),
+            "group_size": last_step * block_rows,
         }
     )
 
 
-def _sum_terms(blocked: DataFrame, terms: dict[str, Term], entries: int, half: bool, only: str | None) -> DataFrame:
+def _sum_terms(blocked: DataFrame, terms: dict[str, Term], entries: int, workload: Workload, half: bool, only: str | None) -> DataFrame:
     attributes = [name for name in blocked.columns if name not in _OWN_COLUMNS]
     as_neighbor = F.struct(
         F.col("item_id").alias("neighbor_id"), *(F.col(name).alias(f"neighbor_{name}") for name in ["value", *attributes])
@@ -152,7 +155,6 @@ def _sum_terms(blocked: DataFrame, terms: dict[str, Term], entries: int, half: b
         "group_id",
         "item_id",
         "value",
-        "block_rows",
         *attributes,
         F.explode(F.sequence("first_block", "last_block")).alias("block"),
     )
@@ -165,7 +167,7 @@ def _sum_terms(blocked: DataFrame, terms: dict[str, Term], entries: int, half: b
         on=block,
         owner="item_id",
         totals=totals,
-        reach=F.col("block_rows"),
+        workload=workload,
         list_entries=entries,
         keep=item < neighbor if half else item != neighbor,
     )

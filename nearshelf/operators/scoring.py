@@ -8,6 +8,8 @@ is scored like any other.
 must be distinct.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,20 +26,38 @@ REQUEST = ["request_id", *PAIR]
 
 _RATED = ["user_id", "neighbor_id"]
 
+# The 64-bit words in the filter of a user's rated items.
+_SIGNATURE_WORDS = 4
+
 
 def requested_pairs(requests: DataFrame) -> DataFrame:
     """The distinct pairs among the requests that have both ids."""
     return requests.where(has_both_ids()).select(*PAIR).distinct()
 
 
-def _with_neighbors(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    return lookup(spread(pairs, *pairs.columns), lists, "item_id").select(*pairs.columns, F.inline("neighbors"))
+def _signature_bit(item: str) -> tuple[Column, Column]:
+    """The word of a signature that stands for an item, and the item's bit within that word."""
+    return F.expr(f"pmod(shiftright(hash({item}), 6), {_SIGNATURE_WORDS})"), F.expr(f"shiftleft(1L, hash({item}) & 63)")
+
+
+def _possibly_rated_neighbors(pairs: DataFrame, lists: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each pair with its item's list entries, less most of those that its user has not rated.
+
+    A user has rated few of any item's neighbours, so the others are not worth a shuffle. A fixed-size Bloom
+    filter of each user's items weeds them out beforehand. It never rejects a rated item.
+    """
+    word, bit = _signature_bit("item_id")
+    signature = F.array(*(F.bit_or(F.when(word == place, bit).otherwise(0)) for place in range(_SIGNATURE_WORDS)))
+    signed = lookup(pairs, ratings.groupBy("user_id").agg(signature.alias("_signature")), "user_id")
+    listed = lookup(spread(signed, *pairs.columns), lists, "item_id").select(*signed.columns, F.inline("neighbors"))
+    word, bit = _signature_bit("neighbor_id")
+    return listed.where(F.get("_signature", word).bitwiseAND(bit) != 0).drop("_signature")
 
 
 def rated_neighbors(pairs: DataFrame, lists: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each pair, the neighbours of its item that its user has rated, with similarity and rating."""
     own = ratings.select("user_id", F.col("item_id").alias("neighbor_id"), "rating")
-    return lookup(_with_neighbors(pairs, lists), own, _RATED)
+    return lookup(_possibly_rated_neighbors(pairs, lists, ratings), own, _RATED)
 
 
 def nearest(rated: DataFrame, keys: list[str], k: int | Column) -> DataFrame:
@@ -75,9 +95,10 @@ def with_scores(rows: DataFrame, lists: DataFrame, ratings: DataFrame, k: int =
     return lookup(rows, scores, PAIR, "left").select(*rows.columns, "score", F.zeroifnull("neighbors_used").alias("neighbors_used"))
 
 
-def as_report(scores: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``title`` and ``score_str`` to scored items, dropping the untitled."""
-    return attach_titles(scores, titles).withColumn("score_str", score_text("score"))
+def as_report(scores: DataFrame, titles: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Add ``title`` and ``score_str`` to scored items, dropping the untitled, and sort them if asked."""
+    titled = attach_titles(scores, titles)
+    return (titled.orderBy(*order) if order else titled).withColumn("score_str", score_text("score"))
 
 
 def explain(pairs: DataFrame, lists: DataFrame, ratings: DataFrame, k: int = NEIGHBORHOOD) -> DataFrame:
@@ -102,7 +123,8 @@ def predict_as_of_request(requests: DataFrame, lists: DataFrame, log: DataFrame,
     """Score each request with only those log rows that had been received when it was made."""
     asked = materialize(requests.where(has_both_ids()).select(*REQUEST, "requested_at").distinct())
     versions = usable(log).withColumnRenamed("item_id", "neighbor_id")
-    ever_rated = lookup(_with_neighbors(asked, lists), versions.select(*_RATED).distinct(), _RATED, "left_semi")
+    neighbors = _possibly_rated_neighbors(asked, lists, usable(log))
+    ever_rated = lookup(neighbors, versions.select(*_RATED).distinct(), _RATED, "left_semi")
     known_then = greatest_so_far(
         ever_rated,
         versions,

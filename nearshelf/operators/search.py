@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import require_positive, rounded
-from nearshelf.operators.fanout import fan_out
+from nearshelf.operators.fanout import Workload, fan_out
 from nearshelf.operators.model import EDGE, MODEL_SIZE, top_neighbors
 from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.pairs import pair_totals, product
@@ -100,7 +100,7 @@ def _likely_neighbors(vectors: DataFrame, size: int, breadth: int) -> DataFrame:
         on=key,
         owner="item_id",
         totals={"similarity": F.sum(term), "from_small": F.sum(F.when(~is_large, term))},
-        reach=F.when(is_large, breadth).otherwise(F.col("group_size")),
+        workload=Workload.measure(vectors, "item_id", F.when(is_large, breadth).otherwise(F.col("group_size"))),
         list_entries=proposed.count(),
         keep=F.col("item_id") != F.col("neighbor_id"),
     )

@@ -43,9 +43,10 @@ def lookup(
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all tasks before a step that multiplies them.
 
-    Adaptive execution sizes tasks by their input, and would give such a step too few.
+    Adaptive execution sizes tasks by their input, and would give such a step too few. The count differs from
+    the session's so that Spark cannot substitute an earlier shuffle on the same columns, which it may shrink.
     """
-    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *columns)
+    return rows.repartition(2 * SHUFFLE_PARTITIONS.of(rows.sparkSession), *columns)
 
 
 def task_count(spark: SparkSession, rows: float) -> int:

@@ -41,6 +41,13 @@ class Version:
     folder: str
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[Version]:
+    """The complete writes in a table's folder, oldest first."""
+    markers = filesystem.find(spark, path, "*/rows/_SUCCESS")
+    folders = (_VERSION_FOLDER.fullmatch(marker.removesuffix("/rows/_SUCCESS")) for marker in markers)
+    return [Version(int(folder[1]), folder[2], folder[0]) for folder in folders if folder]
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. Rows that agree in ``keys`` replace each other in an upsert.
@@ -56,9 +63,7 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The complete writes, oldest first."""
-        markers = filesystem.find(self.spark, self.path, "*/rows/_SUCCESS")
-        folders = (_VERSION_FOLDER.fullmatch(marker.removesuffix("/rows/_SUCCESS")) for marker in markers)
-        return [Version(int(folder[1]), folder[2], folder[0]) for folder in folders if folder]
+        return complete_versions(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write is complete."""
@@ -141,7 +146,7 @@ def store(rows: DataFrame, path: str, **side_tables: DataFrame) -> DataFrame:
 
 def load(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     """Read a table that a job keeps, or plain Parquet. It is keyed by those of ``keys`` that it has."""
-    versions = Table(spark, path, "").versions()
+    versions = complete_versions(spark, path)
     if not versions:
         return spark.read.parquet(path)
     schema = spark.read.parquet(filesystem.literal(f"{versions[-1].folder}/rows")).schema
