@@ -43,6 +43,12 @@ def one(own: Column, other: Column) -> Column:
     return F.when(own.isNotNull() & other.isNotNull(), F.lit(1))
 
 
+def with_anchor(members: DataFrame, is_in_group: Column) -> DataFrame:
+    """Add the attribute ``anchor``: the item's value in one chosen group, null if it is not a member."""
+    anchors = members.where(is_in_group).select("item_id", F.col("value").alias("anchor"))
+    return lookup(members, anchors, "item_id", "left")
+
+
 def pair_totals(
     members: DataFrame,
     terms: dict[str, Term],
@@ -74,8 +80,7 @@ def pair_totals(
         return _sum_terms(_in_blocks(members, block_rows), terms, entries, workload, half, only)
 
     is_dominant = F.col("group_id") == largest_id
-    anchors = members.where(is_dominant).select("item_id", F.col("value").alias("anchor"))
-    anchored = lookup(members, anchors, "item_id", "left")
+    anchored = with_anchor(members, is_dominant)
     if only:
         anchored = anchored.withColumn(only, F.col(only) | F.col("anchor").isNotNull())
     blocked = _in_blocks(anchored.where(~is_dominant), block_rows)

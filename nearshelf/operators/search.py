@@ -11,7 +11,7 @@ from nearshelf.functions.numbers import require_positive, rounded
 from nearshelf.operators.fanout import Workload, fan_out
 from nearshelf.operators.model import EDGE, MODEL_SIZE, top_neighbors
 from nearshelf.operators.ordering import top_per_group
-from nearshelf.operators.pairs import pair_totals, product
+from nearshelf.operators.pairs import pair_totals, product, with_anchor
 from nearshelf.operators.ratings import PAIR, usable
 from nearshelf.operators.similarity import centered_members, unit_length
 from nearshelf.operators.skew import lookup, spread, with_group_size
@@ -84,29 +84,37 @@ def _likely_neighbors(vectors: DataFrame, size: int, breadth: int) -> DataFrame:
     """About the ``size`` nearest unit vectors of each, at a cost that is linear in the input.
 
     A small group proposes all of its members to each other. A large group proposes only its ``breadth``
-    strongest members of the same sign, as they yield the greatest products. The best proposals are
-    then completed with everything that the large groups contribute to them.
+    strongest members of the same sign, as they yield the greatest products. The best proposals are then
+    completed with everything that the large groups contribute to them. The very largest group touches so many
+    pairs that leaving it out would mislead the choice, so its values travel with the vectors from the start.
     """
-    is_large = F.col("group_size") > 2 * breadth
-    sided = vectors.withColumn("side", F.when(is_large, F.signum("value")).otherwise(0).cast("int"))
+    largest_id = vectors.agg(F.max(F.struct("group_size", "group_id")).group_id).first()[0]
+    is_large, is_largest = F.col("group_size") > 2 * breadth, F.col("group_id") == F.lit(largest_id)
+    side = F.when(is_large, F.signum("value")).otherwise(0).cast("int")
+    sided = materialize(with_anchor(vectors, is_largest).fillna({"anchor": 0.0}).withColumn("side", side))
     key = ["group_id", "side"]
-    strongest = top_per_group(sided.where(is_large), key, [F.desc(F.abs("value")), "item_id"], breadth).drop("rank")
-    proposed = materialize(sided.where(~is_large).unionByName(strongest))
-    entries = F.collect_list(F.struct(F.col("item_id").alias("neighbor_id"), F.col("value").alias("neighbor_value")))
-    term = F.col("value") * F.col("neighbor_value")
+    strongest = top_per_group(sided.where(is_large), key, [F.desc(F.abs("value")), "item_id"], breadth)
+    proposed = sided.where(~is_large).unionByName(strongest.drop("rank"))
+    as_neighbor = F.expr("struct(item_id AS neighbor_id, value AS neighbor_value, anchor AS neighbor_anchor)")
+
+    term = F.when(~is_largest, F.col("value") * F.col("neighbor_value")).otherwise(0.0)
+    in_largest = F.max(F.col("anchor") * F.col("neighbor_anchor"))
     proposals = fan_out(
         sided,
-        proposed.repartition(*key).groupBy(*key).agg(entries.alias("neighbors")),
+        proposed.repartition(*key).groupBy(*key).agg(F.collect_list(as_neighbor).alias("neighbors")),
         on=key,
         owner="item_id",
-        totals={"similarity": F.sum(term), "from_small": F.sum(F.when(~is_large, term))},
+        totals={
+            "similarity": F.sum(term) + in_largest,
+            "settled": F.sum(F.when(~is_large, term).otherwise(0.0)) + in_largest,
+        },
         workload=Workload.measure(vectors, "item_id", F.when(is_large, breadth).otherwise(F.col("group_size"))),
-        list_entries=proposed.count(),
+        list_entries=vectors.count(),
         keep=F.col("item_id") != F.col("neighbor_id"),
     )
-    best = materialize(top_neighbors(proposals, 2 * size).select(*EDGE, "from_small"))
-    completed = best.join(_exact_totals(best, vectors.where(is_large)), EDGE, "left")
-    similarity = rounded(F.zeroifnull("from_small") + F.zeroifnull("dot"))
+    best = materialize(top_neighbors(proposals, size + size // 2).select(*EDGE, "settled"))
+    completed = best.join(_exact_totals(best, vectors.where(is_large & ~is_largest)), EDGE, "left")
+    similarity = rounded(F.col("settled") + F.zeroifnull("dot"))
     return top_neighbors(completed.select(*EDGE, similarity.alias("similarity")), size)
 
 

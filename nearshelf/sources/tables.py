@@ -80,6 +80,10 @@ class Table:
         upserts = [v for v in versions[1:] if v.kind == "upsert"]
         return upsert(base, self._newest(upserts), self.keys) if upserts else base
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of all writes from a version on, whether or not they are still in force."""
+        return self._scan([v for v in self.versions() if v.number >= version])
+
     def side_table(self, name: str, schema: str, newest_only: bool = False) -> DataFrame:
         """What the complete writes, or only the newest, stored under this name."""
         versions = self.versions()[-1:] if newest_only else self.versions()

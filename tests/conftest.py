@@ -62,3 +62,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium", "odd"])
+def setup(request, spark, cramped, medium_dir, odd_dir):
+    """A session and a folder of tables: ordinary ones, and odd ones under cramped limits."""
+    return (spark, medium_dir) if request.param == "medium" else (cramped, odd_dir)

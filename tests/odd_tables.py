@@ -93,6 +93,7 @@ def _rating_log(rng: random.Random) -> list[tuple]:
     rated += [(1024, 77, rng.choice([4.0, 4.0, 5.0]), at(days=7, minutes=rng.randrange(200))) for _ in range(400)]
     rated += [(3000, item, 0.1, at(days=1)) for item in (901, 902, 903)]
     rated += [(user, item, item % 5 * 1.0, _moment(rng)) for user in (3001, 3002, 3003) for item in range(100, 106)]
+    rated += [(user, 910 + shift, 3.0, at(days=9)) for shift in range(4) for user in USERS[10 + shift : 16 + shift]]
     rated += [(3001, 100, -0.0, at(days=364, hours=5)), (3004, 904, 3.0, at(days=350)), (2000, 1, -40.0, at(days=363))]
     rated += [(rng.choice(USERS), 77, rating, at(days=364, hours=9)) for rating in (None, math.nan, math.inf, -math.inf)]
     rated += [(None, 77, 5.0, at(days=3)), (1024, None, 5.0, at(days=3))]
