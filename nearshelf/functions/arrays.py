@@ -1,5 +1,7 @@
 """Expressions over neighbour lists and short vectors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value evaluated once however often the body refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def entry(neighbor_id: Column, similarity: Column) -> Column:
     """One entry of a neighbour list."""
     return F.struct(neighbor_id.alias("neighbor_id"), similarity.alias("similarity"))

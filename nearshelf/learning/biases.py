@@ -1,12 +1,48 @@
 """The baseline predictor: the global mean plus a bias for each user and each item (Koren, 2010)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.concurrency import concurrently
 from nearshelf.functions.numbers import require_positive, rounded
-from nearshelf.operators.graph import iterate
-from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup
-from nearshelf.sources.scratch import materialize
+from nearshelf.operators.fanout import ENTRY_BYTES
+from nearshelf.operators.skew import block_of, lookup
+from nearshelf.settings import BLOCK_ROWS
+from nearshelf.sources.scratch import iterate, materialize
+
+
+class _Side:
+    """The users or the items, each with the packed ids of those on the other side that it shares a rating with.
+
+    A bias is ``(residual - explained) / (ratings + damping)``, where ``explained`` sums the partners' biases.
+    Only that sum changes between sweeps, so a sweep joins one row per block of partners, not one per rating.
+    """
+
+    def __init__(self, kind: str, residuals: DataFrame, partner: str, damping: float, size_in_bytes: int) -> None:
+        rows = residuals.select(F.col(f"{kind}_id").alias("entity_id"), partner, "residual")
+        totals = rows.groupBy("entity_id").agg(F.count("*").alias("ratings"), F.sum("residual").alias("residual"))
+        block = block_of(partner, "ratings", BLOCK_ROWS.of(rows.sparkSession))
+        placed = lookup(rows.drop("residual"), totals, "entity_id").withColumn("block", block)
+        blocks = placed.repartition("entity_id", "block").groupBy(*totals.columns, "block")
+        self.kind = kind
+        self.totals = totals
+        self.blocks = materialize(blocks.agg(F.collect_list(partner).alias("partners")))
+        self.damping = damping
+        self.size_in_bytes = size_in_bytes
+
+    def pass_on(self, explained: DataFrame) -> DataFrame:
+        """From what is ``explained`` on this side, what its biases explain on the other."""
+        known = lookup(explained, self.blocks, "entity_id", other_bytes=self.size_in_bytes)
+        shares = known.select(F.explode("partners").alias("entity_id"), self._bias().alias("bias"))
+        return shares.groupBy("entity_id").agg(F.sum("bias").alias("explained"))
+
+    def biases(self, explained: DataFrame) -> DataFrame:
+        """This side's rows of the result."""
+        bias = rounded(self._bias()).alias("bias")
+        return self.totals.join(explained, "entity_id").select(F.lit(self.kind).alias("kind"), "entity_id", "ratings", bias)
+
+    def _bias(self) -> Column:
+        return (F.col("residual") - F.col("explained")) / (F.col("ratings") + self.damping)
 
 
 def fit_biases(ratings: DataFrame, sweeps: int = 10, item_damping: float = 25, user_damping: float = 10) -> DataFrame:
@@ -17,23 +53,13 @@ def fit_biases(ratings: DataFrame, sweeps: int = 10, item_damping: float = 25, u
     """
     require_positive(sweeps=sweeps)
     ratings = materialize(ratings)
-    mean, users, items = ratings.agg(F.avg("rating"), F.count_distinct("user_id"), F.count_distinct("item_id")).first()
-
-    def refit(side: str, damping: float, other: DataFrame, other_rows: int) -> DataFrame:
-        other_side = other.columns[0]
-        known = lookup(ratings, other.drop("ratings"), other_side, other_bytes=other_rows * NARROW_ROW_BYTES)
-        unexplained = F.sum(F.col("rating") - F.lit(mean) - F.col("bias"))
-        return known.groupBy(side).agg(F.count("*").alias("ratings"), (unexplained / (F.count("*") + damping)).alias("bias"))
-
-    def refit_items(user_biases: DataFrame) -> DataFrame:
-        return refit("item_id", item_damping, user_biases, users)
-
-    def refit_users(item_biases: DataFrame) -> DataFrame:
-        return refit("user_id", user_damping, item_biases, items)
-
-    def labelled(kind: str, biases: DataFrame) -> DataFrame:
-        return biases.select(F.lit(kind).alias("kind"), biases[0].alias("entity_id"), "ratings", rounded("bias").alias("bias"))
-
-    unbiased = ratings.select("user_id", F.lit(0.0).alias("bias")).distinct()
-    item_biases = iterate(refit_items(unbiased), lambda biases: refit_items(refit_users(biases)), sweeps - 1)
-    return labelled("item", item_biases).union(labelled("user", refit_users(item_biases)))
+    mean, count = ratings.agg(F.avg("rating"), F.count("*")).first()
+    residuals = ratings.withColumn("residual", F.col("rating") - F.lit(mean))
+    items, users = concurrently(
+        ratings.sparkSession,
+        lambda: _Side("item", residuals, "user_id", item_damping, count * ENTRY_BYTES),
+        lambda: _Side("user", residuals, "item_id", user_damping, count * ENTRY_BYTES),
+    )
+    nothing_yet = items.totals.select("entity_id", F.lit(0.0).alias("explained"))
+    by_users = iterate(nothing_yet, lambda explained: users.pass_on(items.pass_on(explained)), sweeps - 1)
+    return items.biases(by_users).union(users.biases(items.pass_on(by_users)))

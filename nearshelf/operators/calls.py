@@ -13,8 +13,6 @@ from nearshelf.functions.text import as_integer
 from nearshelf.operators.skew import lookup
 from nearshelf.sources.scratch import materialize
 
-FAILED_CALLS = "call_id bigint, reason string, token string"
-
 
 @dataclass(frozen=True)
 class ParsedCalls:
@@ -50,3 +48,11 @@ def parse_score_calls(calls: DataFrame) -> ParsedCalls:
 def parse_recommend_calls(calls: DataFrame) -> ParsedCalls:
     """The ``recommend`` calls as ``call_id, item_id``."""
     return _parse(calls.where(F.col("job") == "recommend"), ["item_id"], [], F.lit(None))
+
+
+def unanswerable_calls(calls: DataFrame) -> DataFrame:
+    """Every call that will fail or that no job will pick up, with the reason and an offending token."""
+    is_known = F.coalesce(F.col("job").isin("score", "recommend"), F.lit(False))
+    unclaimed = calls.where(~is_known).select("call_id", F.lit("unknown_job").alias("reason"))
+    failed = parse_score_calls(calls).failed.union(parse_recommend_calls(calls).failed)
+    return failed.unionByName(unclaimed, allowMissingColumns=True)

@@ -6,7 +6,7 @@ The method is that of Carbonell and Goldstein (1998).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import once
+from nearshelf.functions.arrays import let, once
 from nearshelf.functions.numbers import require_positive, rounded
 from nearshelf.operators.carts import shortlist
 from nearshelf.operators.fanout import ENTRY_BYTES
@@ -26,14 +26,14 @@ def _best_remaining(penalty: float) -> Column:
 
     def consider(best: Column, candidate: Column) -> Column:
         resemblance = F.array_max(F.filter("near", lambda e: e.neighbor_id == candidate.item_id).similarity)
-        unrounded = F.array(candidate.score - penalty * F.zeroifnull(resemblance))
+        unrounded = candidate.score - penalty * F.zeroifnull(resemblance)
 
         def keep_better(gain: Column) -> Column:
             wins = best.isNull() | (gain > best.gain) | ((gain == best.gain) & (candidate.item_id < best.item_id))
             return F.when(wins, F.struct(candidate.item_id, candidate.score, gain).cast(_PICK)).otherwise(best)
 
         is_out = (candidate.score < best.gain) | F.array_contains("picks.item_id", candidate.item_id)
-        return F.when(is_out, best).otherwise(F.transform(F.transform(unrounded, lambda g: rounded(g)), keep_better)[0])
+        return F.when(is_out, best).otherwise(let(let(unrounded, rounded), keep_better))
 
     return F.aggregate("pool", F.lit(None).cast(_PICK), consider)
 

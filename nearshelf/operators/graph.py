@@ -1,32 +1,18 @@
 """The model as a directed, weighted graph of items: families, communities and random walks."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import array_sum
+from nearshelf.functions.arrays import array_sum, once
 from nearshelf.functions.numbers import require_positive, rounded
 from nearshelf.operators.fanout import ENTRY_BYTES
 from nearshelf.operators.model import EDGE, clean_lists, edges_of
 from nearshelf.operators.skew import NARROW_ROW_BYTES, block_of, lookup, spread, with_group_size
 from nearshelf.settings import BLOCK_ROWS
-from nearshelf.sources.scratch import materialize, materialize_as_table
+from nearshelf.sources.scratch import iterate, materialize, materialize_as_table
 
 DAMPING = 0.85
 
-# Steps that run as one Spark plan before the lineage is cut.
-STEPS_PER_CHECKPOINT = 5
-
-
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
-    """Apply a step that uses its state once, a fixed number of times."""
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
-            state = materialize(state)
-    return state
-
 
 def nodes_of(lists: DataFrame) -> DataFrame:
     """The items at either end of an edge."""
@@ -100,7 +86,7 @@ def random_walk(lists: DataFrame, homes: DataFrame, steps: int = 20, damping: fl
     def move(is_returning, item_id, fraction):
         return F.struct(F.lit(is_returning).alias("is_returning"), F.lit(item_id).cast("long").alias("item_id"), F.lit(fraction).alias("fraction"))
 
-    weighed = lists.withColumn("total", array_sum("neighbors.similarity"))
+    weighed = lists.withColumn("total", once(array_sum("neighbors.similarity")))
     onward = F.transform("neighbors", lambda e: move(False, e.neighbor_id, damping * e.similarity / F.col("total")))
     moves = F.array_append(onward, move(True, 0, 1 - damping)).alias("moves")
     transitions = materialize(weighed.select(F.lit(False).alias("is_returning"), "item_id", moves))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import entry, most_similar_first, once
+from nearshelf.functions.arrays import entry, let, most_similar_first, once
 from nearshelf.functions.numbers import is_finite, require_positive, rounded
 from nearshelf.operators.fanout import neighbor_totals
 from nearshelf.operators.ordering import top_per_group
@@ -24,11 +24,21 @@ def clean_lists(stored: DataFrame) -> DataFrame:
     def is_usable(e: Column) -> Column:
         return (e.neighbor_id != F.col("item_id")) & (e.similarity > 0) & is_finite(e.similarity)
 
-    def is_first_of_its_id(e: Column, place: Column) -> Column:
-        return ~e.neighbor_id.eqNullSafe(F.get("neighbors", place - 1).neighbor_id)
-
-    by_id = stored.select("item_id", F.sort_array(F.filter("neighbors", is_usable), asc=False).alias("neighbors"))
-    lists = by_id.select("item_id", once(F.filter("neighbors", is_first_of_its_id)).alias("neighbors"))
+    def without_repeats(by_id: Column) -> Column:
+        return F.filter(by_id, lambda e, place: ~e.neighbor_id.eqNullSafe(F.get(by_id, place - 1).neighbor_id))
+
+    # Lambdas are interpreted, so compiled checks let the many sound lists pass untouched. Looking for an absent
+    # value in an array gives null if the array holds a null, and that fails the check too.
+    ids, similarities = F.col("neighbors.neighbor_id"), F.col("neighbors.similarity")
+    is_sound = (
+        ~F.array_contains(ids, F.col("item_id"))
+        & ~F.array_contains(similarities, 0.0)
+        & (F.array_min(similarities) > 0)
+        & is_finite(F.array_max(similarities))
+        & (F.array_size(F.array_distinct(ids)) == F.array_size("neighbors"))
+    )
+    repaired = let(F.sort_array(F.filter("neighbors", is_usable), asc=False), without_repeats)
+    lists = stored.select("item_id", once(F.when(is_sound, F.col("neighbors")).otherwise(repaired)).alias("neighbors"))
     return lists.where(F.array_size("neighbors") > 0)
 
 

@@ -112,13 +112,19 @@ def greatest_so_far(
 ) -> DataFrame:
     """An as-of join: give each probe the greatest ``value`` among its key's events up to its time.
 
-    Times are in microseconds; negate both to look ahead instead. Probes and events are merged into
-    one timeline rather than paired, and a key's timeline is sorted slot by slot.
+    A probe without such an event is dropped. Times are in microseconds; negate both to look ahead instead.
+
+    Probes and events are never paired. Most probes lie before or after all events of their key, and one summary
+    row per key answers them. The others are merged with the events into a timeline that is sorted slot by slot.
     """
-    known = events.groupBy(*keys, event_time.alias("_time")).agg(F.max(value).alias(name))
-    timeline = known.withColumn("_is_probe", F.lit(False)).unionByName(
-        probes.withColumns({"_time": probe_time, "_is_probe": F.lit(True)}), allowMissingColumns=True
-    )
+    timed = events.select(*keys, event_time.alias("_time"), value.alias(name))
+    spans = timed.groupBy(*keys).agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"), F.max(name).alias(name))
+    placed = materialize(lookup(probes.withColumn("_time", probe_time), spans, keys).where("_time >= _first"))
+
+    amid = placed.where("_time < _last").select(*probes.columns, "_time", F.lit(True).alias("_is_probe"))
+    relevant = lookup(timed, amid.select(*keys).distinct(), keys, "left_semi")
+    known = relevant.groupBy(*keys, "_time").agg(F.max(name).alias(name), F.lit(False).alias("_is_probe"))
+    timeline = materialize(known.unionByName(amid, allowMissingColumns=True))
     slot = F.floor(F.col("_time") / micros(TIME_SLOT))
-    answered = _running(materialize(timeline), keys, slot, ["_time", "_is_probe"], name, F.max, F.greatest)
-    return answered.where("_is_probe").select(*probes.columns, name)
+    answered = _running(timeline, keys, slot, ["_time", "_is_probe"], name, F.max, F.greatest).where("_is_probe")
+    return placed.where("_time >= _last").select(*probes.columns, name).union(answered.select(*probes.columns, name))

@@ -122,18 +122,15 @@ def predict_with_fallback(pairs: DataFrame, lists: DataFrame, ratings: DataFrame
 def predict_as_of_request(requests: DataFrame, lists: DataFrame, log: DataFrame, k: int = NEIGHBORHOOD) -> DataFrame:
     """Score each request with only those log rows that had been received when it was made."""
     asked = materialize(requests.where(has_both_ids()).select(*REQUEST, "requested_at").distinct())
-    versions = usable(log).withColumnRenamed("item_id", "neighbor_id")
-    neighbors = _possibly_rated_neighbors(asked, lists, usable(log))
-    ever_rated = lookup(neighbors, versions.select(*_RATED).distinct(), _RATED, "left_semi")
     known_then = greatest_so_far(
-        ever_rated,
-        versions,
+        _possibly_rated_neighbors(asked, lists, usable(log)),
+        usable(log).withColumnRenamed("item_id", "neighbor_id"),
         _RATED,
         probe_time=F.unix_micros("requested_at"),
         event_time=F.unix_micros("received_at"),
         value=F.struct(*VERSION_ORDER),
         name="version",
     )
-    rated = known_then.where(F.col("version").isNotNull()).withColumn("rating", F.col("version.rating"))
+    rated = known_then.withColumn("rating", F.col("version.rating"))
     answered = asked.join(_scores(rated, ["request_id"], k), "request_id", "left")
     return answered.select(*REQUEST, "score", F.zeroifnull("neighbors_used").alias("neighbors_used"))

@@ -4,7 +4,7 @@ Each search proposes pairs from a part of the data and then computes those pairs
 therefore miss a pair, where its description says so, but every value that it reports is the true one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import require_positive, rounded
@@ -13,13 +13,16 @@ from nearshelf.operators.model import EDGE, MODEL_SIZE, top_neighbors
 from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.pairs import pair_totals, product, with_anchor
 from nearshelf.operators.ratings import PAIR, usable
-from nearshelf.operators.similarity import centered_members, unit_length
-from nearshelf.operators.skew import lookup, spread, with_group_size
+from nearshelf.operators.similarity import MIN_NORM, centered_members, unit_length
+from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, spread, with_group_size
 from nearshelf.sources.scratch import materialize
 
 # Room for rounding, so that a pair exactly at a threshold is not lost.
 _SLACK = 1e-8
 
+# The share of all ratings, those of the heaviest raters, that a threshold search tries to do without.
+_TAIL_SHARE = 0.12
+
 
 def _exact_totals(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The ``dot`` product and the ``common`` groups of given pairs, found by walking the shorter vector."""
@@ -36,32 +39,38 @@ def _exact_totals(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_reaching(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Exact totals of pairs of unit vectors, among them every pair whose cosine reaches the threshold.
+def _pairs_reaching(members: DataFrame, threshold: float) -> DataFrame:
+    """Exact totals of pairs of vectors at length 1, among them every pair whose cosine reaches the threshold.
 
-    This is prefix filtering (Bayardo et al., 2007). Groups are banded by size, and each item leaves out
-    its largest groups, which cause most pairs, as long as the ``tail`` left out is shorter than the
-    threshold. Whatever a pair shares beyond the earlier of its two cuts adds at most the longer tail,
-    so the pair must make up the difference within the prefixes.
+    This is prefix filtering (Bayardo et al., 2007). The few largest groups cause most of the pairs. An item's
+    part in them is its *tail*, and is left out if it is shorter than the threshold. By the Cauchy-Schwarz
+    inequality two tails add at most the product of their lengths, so a pair must make up the difference in
+    what remains. The few that do are worked out in full.
     """
-    banded = vectors.withColumn("band", F.floor(F.log2("group_size") * 4))
-    bands = banded.groupBy("item_id", "band").agg(F.sum(F.col("value") * F.col("value")).alias("squares"))
-    of_item = Window.partitionBy("item_id")
-    bands = bands.withColumn("from_here", F.sqrt(F.sum("squares").over(of_item.orderBy(F.desc("band")))))
-    is_tail = F.col("from_here") < threshold - _SLACK
-    bands = bands.withColumn("tail", F.max(F.when(is_tail, F.col("from_here")).otherwise(0.0)).over(of_item))
-    prefixes = lookup(banded, bands.where(~is_tail).select("item_id", "band", "tail"), ["item_id", "band"])
-    partial = pair_totals(materialize(prefixes.drop("band")), {"dot": product}, half=True)
-    can_reach = F.col("dot") + F.greatest("tail", "neighbor_tail") >= threshold - _SLACK
-    return _exact_totals(partial.where(can_reach), vectors)
+    cut = members.agg(F.percentile_approx("group_size", 1 - _TAIL_SHARE, 100)).first()[0]
+    in_tail, square = F.col("group_size") >= F.lit(cut), F.col("value") * F.col("value")
+    lengths = members.groupBy("item_id").agg(
+        F.sqrt(F.sum(square)).alias("norm"), F.sqrt(F.sum(F.when(in_tail, square).otherwise(0.0))).alias("tail")
+    )
+    lengths = materialize(lengths.where(F.col("norm") >= MIN_NORM))
+    vectors = lookup(members, lengths, "item_id", other_bytes=lengths.count() * NARROW_ROW_BYTES)
+    vectors = vectors.withColumns({name: F.col(name) / F.col("norm") for name in ("value", "tail")}).drop("norm")
+
+    prefixes = materialize(vectors.where(~in_tail | (F.col("tail") >= threshold - _SLACK)))
+    partial = pair_totals(prefixes, {"dot": product}, half=True)
+    can_reach = F.col("dot") + F.col("tail") * F.col("neighbor_tail") >= threshold - _SLACK
+    candidates = materialize(partial.where(can_reach).select(*EDGE))
+    involved = candidates.select(F.explode(F.array(*EDGE)).alias("item_id")).distinct()
+    size = 2 * candidates.count() * NARROW_ROW_BYTES
+    return _exact_totals(candidates, materialize(lookup(vectors, involved, "item_id", "left_semi", other_bytes=size)))
 
 
 def similar_pairs(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every pair of items whose adjusted cosine reaches a positive threshold. None is missed."""
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, not {threshold}")
-    vectors = materialize(unit_length(centered_members(ratings)).where(F.col("value") != 0))
-    pairs = _pairs_reaching(vectors, threshold).select(*EDGE, rounded("dot").alias("similarity"))
+    members = centered_members(ratings).where(F.col("value") != 0)
+    pairs = _pairs_reaching(members, threshold).select(*EDGE, rounded("dot").alias("similarity"))
     return pairs.where(F.col("similarity").between(threshold, 1))
 
 
@@ -72,10 +81,10 @@ def overlapping_audiences(log: DataFrame, threshold: float = 0.5, min_audience:
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, not {threshold}")
-    audiences = materialize(usable(log).select(*PAIR).distinct())
-    large = with_group_size(audiences, "item_id").where(F.col("group_size") >= min_audience)
-    weighted = large.select(F.col("user_id").alias("group_id"), "item_id", (1 / F.sqrt("group_size")).alias("value"))
-    pairs = _pairs_reaching(materialize(with_group_size(weighted, "group_id")), 2 * threshold / (1 + threshold))
+    audiences = materialize(usable(log).select(*PAIR).distinct()).withColumnRenamed("user_id", "group_id")
+    large = audiences.groupBy("item_id").count().where(F.col("count") >= min_audience)
+    members = lookup(with_group_size(audiences, "group_id"), large, "item_id", "left_semi")
+    pairs = _pairs_reaching(materialize(members).withColumn("value", F.lit(1.0)), 2 * threshold / (1 + threshold))
     overlap = F.col("common") / (F.col("length") + F.col("neighbor_length") - F.col("common"))
     return pairs.select(*EDGE, overlap.alias("overlap")).where(F.col("overlap") >= threshold)
 
@@ -134,6 +143,6 @@ def similar_users(ratings: DataFrame, size: int = 10, breadth: int = 24) -> Data
     require_positive(size=size, breadth=breadth)
     centered = centered_members(ratings).where(F.col("value") != 0)
     transposed = centered.select(F.col("item_id").alias("group_id"), F.col("group_id").alias("item_id"), "value")
-    vectors = materialize(unit_length(with_group_size(materialize(transposed), "group_id")))
+    vectors = materialize(unit_length(with_group_size(transposed, "group_id")))
     nearest = _likely_neighbors(vectors, size, breadth)
     return nearest.withColumnsRenamed({"item_id": "user_id", "neighbor_id": "similar_user_id"})

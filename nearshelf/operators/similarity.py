@@ -31,8 +31,8 @@ def _members(centered_ratings: DataFrame, value: Column) -> DataFrame:
 
 
 def centered_members(ratings: DataFrame) -> DataFrame:
-    """The centred ratings in the form that ``pair_totals`` takes, with users as the groups."""
-    return _members(centered(materialize(ratings.select(*PAIR, "rating"))), F.col("centered"))
+    """The centred ratings in the form that ``pair_totals`` takes, with users as the groups; materialized."""
+    return materialize(_members(centered(ratings), F.col("centered")))
 
 
 def with_norm(members: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def train_on_common_raters(ratings: DataFrame, model_size: int = MODEL_SIZE, min
         "own_squares": lambda own, other: own * own,
         "other_squares": lambda own, other: other * other,
     }
-    totals = pair_totals(materialize(centered_members(ratings)), terms, best_lone_pairs=0 if min_raters > 1 else None)
+    totals = pair_totals(centered_members(ratings), terms, best_lone_pairs=0 if min_raters > 1 else None)
     own_norm, other_norm = F.sqrt("own_squares"), F.sqrt("other_squares")
     supported = totals.where((F.col("common_raters") >= min_raters) & (F.least(own_norm, other_norm) >= MIN_NORM))
     cosine = rounded(F.try_divide("dot", own_norm * other_norm))
@@ -131,7 +131,7 @@ def retrain(lists: DataFrame, ratings: DataFrame, changed_users: DataFrame, mode
     stale = moved.union(at_risk.select("item_id")).distinct().withColumn("stale", F.lit(True))
     stale = materialize(stale)
 
-    vectors = unit_length(_members(centered(ratings), F.col("centered"))).where(F.col("value") != 0)
+    vectors = unit_length(centered_members(ratings)).where(F.col("value") != 0)
     flagged = materialize(lookup(vectors, stale, "item_id", "left").fillna({"stale": False}))
     totals = pair_totals(flagged, {"cosine": product}, only="stale", best_lone_pairs=model_size)
     fresh = totals.withColumn("similarity", rounded("cosine")).where(F.col("similarity") > 0)

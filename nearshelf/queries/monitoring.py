@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.operators import model, monitoring, similarity, titles
+from nearshelf.operators import calls, model, monitoring, similarity, titles
 from nearshelf.queries import shared_sql as sql
 from nearshelf.sources.dataset import Dataset
 
@@ -101,3 +101,23 @@ outcomes AS (
     FROM (SELECT DISTINCT * FROM score_requests) LEFT JOIN scores USING (user_id, item_id))
 SELECT request_day, outcome, count(*) AS requests, count(*) / sum(count(*)) OVER (PARTITION BY request_day) AS share
 FROM outcomes GROUP BY 1, 2"""
+
+
+def validate_job_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queued calls that will get no answer, and why, so that their senders can correct them."""
+    return calls.unanswerable_calls(Dataset(spark, data_dir).table("job_calls"))
+
+
+UNANSWERABLE_CALLS_SQL = f"""WITH tokens AS (
+    SELECT call_id, job, unnest(string_split(rtrim(argument, ','), ',')) AS token FROM job_calls),
+malformed AS (
+    SELECT call_id, min(token) AS token FROM (SELECT *, unnest(string_split(token, ':')) AS part FROM tokens)
+    WHERE job IN ('score', 'recommend')
+      AND (len(string_split(token, ':')) <> if(job = 'score', 2, 1) OR {sql.integer("part")} IS NULL)
+    GROUP BY 1)
+SELECT call_id,
+       CASE WHEN job IS NULL OR job NOT IN ('score', 'recommend') THEN 'unknown_job'
+            WHEN argument IS NULL THEN 'no_argument' WHEN token IS NOT NULL THEN 'bad_argument'
+            WHEN job = 'score' AND coalesce(k, 0) < 1 THEN 'bad_k' END AS reason,
+       token
+FROM job_calls LEFT JOIN malformed USING (call_id) WHERE reason IS NOT NULL"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.operators import profiling, ratings
+from nearshelf.functions.numbers import rounded
+from nearshelf.operators import copies, profiling, ratings, similarity
 from nearshelf.operators.titles import attach_titles
 from nearshelf.plans import snapshots
 from nearshelf.queries import shared_sql as sql
@@ -86,6 +87,16 @@ SELECT user_id, count(*) AS ratings, round(avg(rating), 9) AS mean_rating, round
 FROM ratings GROUP BY 1"""
 
 
+def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current rating beside its distance from its user's mean, which is what training works on."""
+    rows = ratings.centered(Dataset(spark, data_dir).ratings())
+    return rows.select(*ratings.PAIR, "rating", rounded("centered").alias("centered"))
+
+
+CENTERED_RATINGS_SQL = f"""WITH {sql.RATINGS}
+SELECT user_id, item_id, rating, round(rating - avg(rating) OVER (PARTITION BY user_id), 9) AS centered FROM ratings"""
+
+
 def item_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's audience, its mean with and without its raters' habits, and its norm."""
     return profiling.item_stats(Dataset(spark, data_dir).ratings())
@@ -99,10 +110,21 @@ FROM (SELECT *, rating - avg(rating) OVER (PARTITION BY user_id) AS c FROM ratin
 
 def copied_rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of accounts with identical ratings, which inflate similarities."""
-    return profiling.copied_profiles(Dataset(spark, data_dir).ratings())
+    return copies.copied_profiles(Dataset(spark, data_dir).ratings())
 
 
 COPIED_PROFILES_SQL = f"""WITH {sql.RATINGS},
 profiles AS (SELECT user_id, count(*) AS n, list((item_id, rating) ORDER BY item_id) AS profile FROM ratings GROUP BY 1)
 SELECT user_id, min(user_id) OVER ring AS ring_id, count(*) OVER ring AS ring_size, n AS ratings
 FROM profiles WHERE n >= 5 WINDOW ring AS (PARTITION BY profile) QUALIFY ring_size > 1"""
+
+
+def train_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model in which each ring of copied accounts has one voice, so that copying cannot push an item."""
+    return similarity.train(copies.one_voice_per_ring(Dataset(spark, data_dir).ratings()))
+
+
+MODEL_WITHOUT_COPIES_SQL = f"""WITH {sql.RATINGS},
+genuine AS (SELECT * FROM ratings ANTI JOIN (FROM ({COPIED_PROFILES_SQL}) WHERE user_id <> ring_id) USING (user_id)),
+{sql.model("genuine")}
+SELECT * FROM model"""

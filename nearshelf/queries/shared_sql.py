@@ -120,6 +120,24 @@ def model(ratings: str, size: int = 50, weight: str = "1") -> str:
     return f"{cosines(ratings, weight)},\nmodel AS ({top_neighbors('cosines', 'cosine', size)})"
 
 
+def corater_model(ratings: str) -> str:
+    """``model`` with norms over the common raters, of whom there must be three."""
+    supported = "(FROM dots WHERE common_raters >= 3 AND least(common_norm, neighbor_common_norm) >= 1e-12)"
+    best = top_neighbors(supported, "dot / (common_norm * neighbor_common_norm)", extra=", common_raters")
+    return f"{cosines(ratings)},\nmodel AS ({best})"
+
+
+def shrunk_model(ratings: str) -> str:
+    """``model`` with similarities shrunk by their number of common raters."""
+    best = top_neighbors("cosines", "cosine * common_raters / (common_raters + 10)", extra=", common_raters")
+    return f"{cosines(ratings)},\nmodel AS ({best})"
+
+
+def decayed_model(ratings: str) -> str:
+    """``model`` with a half-life of 180 days."""
+    return model(ratings, weight="0.5 ** ((max(epoch_us(rated_at)) OVER () - epoch_us(rated_at)) / 86400e6 / 180)")
+
+
 def scores(
     pairs: str = "pairs", edges: str = "edges", ratings: str = "ratings", k: str = "20", keys: str = "user_id, item_id"
 ) -> str:

@@ -87,9 +87,7 @@ def train_corater_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.train_on_common_raters(Dataset(spark, data_dir).ratings())
 
 
-CORATER_MODEL_SQL = f"""WITH {sql.RATINGS}, {sql.cosines("ratings")},
-supported AS (SELECT * FROM dots WHERE common_raters >= 3 AND least(common_norm, neighbor_common_norm) >= 1e-12)
-{sql.top_neighbors("supported", "dot / (common_norm * neighbor_common_norm)", extra=", common_raters")}"""
+CORATER_MODEL_SQL = f"WITH {sql.RATINGS}, {sql.corater_model('ratings')} SELECT * FROM model"
 
 
 def train_shrunk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +95,7 @@ def train_shrunk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.train_shrunk(Dataset(spark, data_dir).ratings())
 
 
-SHRUNK_MODEL_SQL = f"""WITH {sql.RATINGS}, {sql.cosines("ratings")}
-{sql.top_neighbors("cosines", "cosine * common_raters / (common_raters + 10)", extra=", common_raters")}"""
+SHRUNK_MODEL_SQL = f"WITH {sql.RATINGS}, {sql.shrunk_model('ratings')} SELECT * FROM model"
 
 
 def train_decayed_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +103,7 @@ def train_decayed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.train_decayed(Dataset(spark, data_dir).dated_ratings())
 
 
-_DECAY = "0.5 ** ((max(epoch_us(rated_at)) OVER () - epoch_us(rated_at)) / 86400e6 / 180)"
-
-DECAYED_MODEL_SQL = f"WITH {sql.RATINGS}, {sql.model('ratings', weight=_DECAY)} SELECT * FROM model"
+DECAYED_MODEL_SQL = f"WITH {sql.RATINGS}, {sql.decayed_model('ratings')} SELECT * FROM model"
 
 
 def train_cart_model(spark: SparkSession, data_dir: str) -> DataFrame:

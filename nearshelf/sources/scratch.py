@@ -2,20 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.sources.filesystem import locate
 
+# Steps of a loop that run as one Spark plan before the lineage is cut.
+STEPS_PER_CHECKPOINT = 5
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="nearshelf-")
     if not context.getCheckpointDir():
@@ -53,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Apply a step that uses its state once, a fixed number of times."""
+    for done in range(1, times + 1):
+        state = step(state)
+        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
+            state = materialize(state)
+    return state
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later plans know the true size and prune columns.
 

@@ -15,13 +15,12 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearshelf.operators.keyed import upsert
+from nearshelf.operators.skew import lookup
 from nearshelf.sources import filesystem
 
 # After this many upserts in a row the next one rewrites the table, which keeps reads cheap.
@@ -73,12 +72,18 @@ class Table:
         """The number that follows the newest complete write."""
         return max((v.number for v in self.versions()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows now, or as they were before a version. A table never written is empty."""
-        versions = _in_force([v for v in self.versions() if before is None or v.number < before])
-        base = self._scan(versions[:1] + [v for v in versions[1:] if v.kind == "append"])
-        upserts = [v for v in versions[1:] if v.kind == "upsert"]
-        return upsert(base, self._newest(upserts), self.keys) if upserts else base
+    def read(self) -> DataFrame:
+        """The rows now in force; later writes do not show through. A table never written is empty."""
+        versions = _in_force(self.versions())
+        if not any(v.kind == "upsert" for v in versions[1:]):
+            return self._scan(versions)
+        if not self.keys:
+            raise ValueError(f"{self.path} holds upserts and cannot be read without its keys")
+        rows = self._scan(versions[-1:])
+        for place, version in enumerate(versions[:-1]):
+            rewritten = self._scan(versions[place + 1 :]).select(*self.keys)
+            rows = rows.unionByName(lookup(self._scan([version]), rewritten, self.keys, "left_anti"))
+        return rows
 
     def written_since(self, version: int) -> DataFrame:
         """The rows of all writes from a version on, whether or not they are still in force."""
@@ -128,13 +133,6 @@ class Table:
         paths = [filesystem.literal(f"{v.folder}/{name}") for v in versions]
         return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
-    def _newest(self, upserts: list[Version]) -> DataFrame:
-        if len(upserts) == 1:
-            return self._scan(upserts)
-        stamped = reduce(DataFrame.union, (self._scan([v]).withColumn("_version", F.lit(v.number)) for v in upserts))
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return stamped.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-
 
 def _in_force(versions: list[Version]) -> list[Version]:
     start = max((place for place, v in enumerate(versions) if v.kind == "replace"), default=0)

@@ -87,9 +87,9 @@ def test_a_backlog_is_imported_exactly_once(spark, tmp_path):
     assert backlog.run(max_steps=1) == 2
     with pytest.raises(Stopped), stopped_before_writing("ratings"):
         backlog.run()
-    assert list(backlog.waiting()) == ["c.csv", "d.csv"]
+    assert tuples(backlog.ledger(), "file_name") == [("a.csv",), ("b.csv",)]
 
-    assert backlog.run() == backlog.run() == 0
+    assert [backlog.run(), backlog.run()] == [2, 0]
     assert len(backlog.table.versions()) == 2
     assert tuples(read_ratings(spark, table)) == [(1, 10, 4.0), (1, 11, 2.0)]
     assert tuples(backlog.ledger()) == [

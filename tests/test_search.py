@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from nearshelf.operators import profiling, search
+from nearshelf.operators import copies, search
 from nearshelf.queries import approximate, ratings, shared_sql, training
 from nearshelf.sources.dataset import Dataset
 from tests import brute_force
@@ -57,5 +57,5 @@ def test_quantiles_are_values_of_about_the_right_rank(setup):
 
 
 def test_colliding_fingerprints_make_no_false_rings(spark, odd_dir):
-    rings = profiling.copied_profiles(Dataset(spark, odd_dir).ratings(), fingerprint_bits=2)
+    rings = copies.copied_profiles(Dataset(spark, odd_dir).ratings(), fingerprint_bits=2)
     assert_matches_sql(rings, ratings.COPIED_PROFILES_SQL, odd_dir)

@@ -30,10 +30,11 @@ def titled(spark, titles: dict[int, str]):
 def test_later_writes_win_and_earlier_states_stay_readable(spark, table):
     assert not table.exists() and tuples(table.read()) == []
     table.replace(titled(spark, {1: "a", 2: "b"}))
+    earlier = table.read()
     table.upsert(titled(spark, {2: "c", 3: "d"}))
     table.upsert(titled(spark, {3: "e"}))
     assert tuples(table.read()) == tuples(load(spark, table.path, ["item_id"])) == [(1, "a"), (2, "c"), (3, "e")]
-    assert tuples(table.read(before=1)) == [(1, "a"), (2, "b")]
+    assert tuples(earlier) == [(1, "a"), (2, "b")]
 
 
 def test_a_failed_write_leaves_neither_rows_nor_side_tables(spark, table):
