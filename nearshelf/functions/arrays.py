@@ -31,6 +31,11 @@ def most_similar_first(neighbors: Column | str) -> Column:
     return F.transform(F.sort_array(keyed), lambda e: entry(e.id, -e.key))
 
 
+def ranked_list(*columns: str) -> Column:
+    """The aggregate that gathers a top-N group into one list of ``rank`` and these columns, in rank order."""
+    return F.sort_array(F.collect_list(F.struct("rank", *columns)))
+
+
 def array_sum(numbers: Column | str) -> Column:
     """The sum of an array of doubles."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

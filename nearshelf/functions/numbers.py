@@ -14,6 +14,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_long(value: Column | int) -> Column:
+    """A whole number or a column as a 64-bit integer column."""
+    return F.lit(value).cast("long")
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf

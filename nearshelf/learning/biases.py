@@ -39,7 +39,9 @@ class _Side:
     def biases(self, explained: DataFrame) -> DataFrame:
         """This side's rows of the result."""
         bias = rounded(self._bias()).alias("bias")
-        return self.totals.join(explained, "entity_id").select(F.lit(self.kind).alias("kind"), "entity_id", "ratings", bias)
+        return self.totals.join(explained, "entity_id").select(
+            F.lit(self.kind).alias("kind"), "entity_id", "ratings", bias
+        )
 
     def _bias(self) -> Column:
         return (F.col("residual") - F.col("explained")) / (F.col("ratings") + self.damping)

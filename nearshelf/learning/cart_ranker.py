@@ -34,7 +34,12 @@ def offers(reduced_carts: DataFrame, lists: DataFrame) -> DataFrame:
     own_lists = lookup(reduced_carts, lists, "item_id", "left")
     list_total = array_sum("neighbors.similarity")
     carts = own_lists.groupBy("cart_id").agg(F.count("*").alias("items"), F.sum(list_total).alias("cart_total"))
-    details = {"sources": F.count("*"), "closest": F.max("similarity"), "items": F.max("items"), "cart_total": F.max("cart_total")}
+    details = {
+        "sources": F.count("*"),
+        "closest": F.max("similarity"),
+        "items": F.max("items"),
+        "cart_total": F.max("cart_total"),
+    }
     return candidates(materialize(lookup(reduced_carts, carts, "cart_id")), lists, outside=True, **details)
 
 
@@ -62,7 +67,9 @@ def fit(past_offers: DataFrame, trials: DataFrame, reduced_carts: DataFrame) ->
     events = examples.select("item_id", "label").unionByName(reduced_carts.select("item_id"), allowMissingColumns=True)
     records = materialize(
         events.groupBy("item_id").agg(
-            F.count("label").alias("offered"), F.count_if(F.col("label") == 1).alias("chosen"), F.count_if(F.isnull("label")).alias("carts")
+            F.count("label").alias("offered"),
+            F.count_if(F.col("label") == 1).alias("chosen"),
+            F.count_if(F.isnull("label")).alias("carts"),
         )
     )
     features = _features()
@@ -82,7 +89,9 @@ def rerank(new_offers: DataFrame, ranker: CartRanker, size: int = 10) -> DataFra
     require_positive(size=size)
     weight = ranker.weights.first()
     odds = weight["intercept"] + add_up(feature * weight[name] for name, feature in _features().items())
-    likely = lookup(new_offers, ranker.item_records, "item_id", "left").withColumn("probability", 1 / (1 + F.exp(-odds)))
+    likely = lookup(new_offers, ranker.item_records, "item_id", "left").withColumn(
+        "probability", 1 / (1 + F.exp(-odds))
+    )
     best = top_per_group(likely, ["cart_id"], [F.desc("probability"), *best_first()], size)
     return best.select("cart_id", "rank", "item_id", "probability")
 
@@ -92,6 +101,8 @@ def hit_rates(reranked: DataFrame, new_offers: DataFrame, trials: DataFrame, siz
     answers = trials.select("cart_id", F.col("hidden_id").alias("item_id"))
     plain = top_per_group(new_offers, ["cart_id"], best_first(), size)
     for name, lists in {"learned": reranked, "plain": plain}.items():
-        answers = answers.join(lists.select("cart_id", "item_id", F.col("rank").alias(name)), ["cart_id", "item_id"], "left")
+        answers = answers.join(
+            lists.select("cart_id", "item_id", F.col("rank").alias(name)), ["cart_id", "item_id"], "left"
+        )
     rates = (F.try_divide(F.count(name), F.count("*")).alias(f"{name}_hit_rate") for name in ("learned", "plain"))
     return answers.agg(F.count("*").alias("carts"), *rates)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import dot, vector_of
+from nearshelf.functions.arrays import dot, ranked_list, vector_of
 from nearshelf.functions.numbers import require_positive
 from nearshelf.learning import vector_search
 from nearshelf.learning.factors import starting_vector
@@ -101,10 +101,12 @@ def nearest_items(embedding: Embedding, size: int = 10, min_raters: int = 5) ->
     items = embedding.items.where(F.col("ratings") >= min_raters)
     items = items.withColumn("length", F.sqrt(dot("vector", "vector", DIMENSIONS)))
     any_direction = F.lit([1.0] + [0.0] * (DIMENSIONS - 1))
-    items = materialize(items.withColumn("vector", F.when(F.col("length") > 0, _scaled("1 / length")).otherwise(any_direction)))
+    direction = F.when(F.col("length") > 0, _scaled("1 / length")).otherwise(any_direction)
+    items = materialize(items.withColumn("vector", direction))
+
     matches = vector_search.close_points(items, DIMENSIONS, size + 1).where(F.col("id") != F.col("match_id"))
     best = top_per_group(matches, ["id"], [F.desc("product"), "match_id"], size)
-    lists = best.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("rank", "match_id"))).match_id.alias("neighbor_ids"))
+    lists = best.groupBy("id").agg(ranked_list("match_id").match_id.alias("neighbor_ids"))
     return items.join(lists, "id", "left").select(
         F.col("id").alias("item_id"),
         F.col("ratings").alias("raters"),
@@ -129,4 +131,6 @@ def recommend_unseen(embedding: Embedding, seen: DataFrame, size: int = 10, brea
     popular = lookup(lookup(popular, avid, "user_id"), embedding.items.withColumnRenamed("id", "item_id"), "item_id")
     extra = popular.select(*PAIR, dot("taste", "vector", DIMENSIONS).alias("score"))
     offers = unseen.union(extra).groupBy(*PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(offers, ["user_id"], [F.desc("score"), "item_id"], size).select("user_id", "rank", "item_id", "score")
+    return top_per_group(offers, ["user_id"], [F.desc("score"), "item_id"], size).select(
+        "user_id", "rank", "item_id", "score"
+    )

@@ -106,7 +106,9 @@ def best_points_per_pivot(pivots: Broadcast, count: int):
             if products.shape[1] == count:
                 bar = np.maximum(bar, products[:, -1:])
             cells = np.nonzero(passes)[0].astype(np.int32)
-            yield pa.record_batch({"cell": cells, "id": batch["id"].to_numpy()[best[passes]], "product": products[passes]})
+            yield pa.record_batch(
+                {"cell": cells, "id": batch["id"].to_numpy()[best[passes]], "product": products[passes]}
+            )
 
     return select
 

@@ -25,7 +25,9 @@ def learn_weights(ratings: DataFrame, lists: DataFrame, penalty: float = 10.0) -
     if penalty <= 0:
         raise ValueError(f"penalty must be above 0, not {penalty}")
     values = materialize(centered(materialize(ratings)).select(*PAIR, F.col("centered").alias("rating")))
-    numbered = F.transform("neighbors", lambda e, place: F.struct(e.neighbor_id.alias("neighbor_id"), (place + 1).alias("variable")))
+    numbered = F.transform(
+        "neighbors", lambda e, place: F.struct(e.neighbor_id.alias("neighbor_id"), (place + 1).alias("variable"))
+    )
     lists = materialize(lists.select("item_id", numbered.alias("neighbors")))
 
     rated = rated_neighbors(values.withColumnRenamed("rating", "target"), lists, values)

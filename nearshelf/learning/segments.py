@@ -31,11 +31,15 @@ def taste_points(ratings: DataFrame, landmarks: list[int]) -> DataFrame:
 
 def assign_segments(points: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
     """Add each point's ``segment``, counted from 0."""
-    vectors = materialize(spread(points, "user_id").sortWithinPartitions("user_id")).withColumn("features", array_to_vector("point"))
+    vectors = materialize(spread(points, "user_id").sortWithinPartitions("user_id")).withColumn(
+        "features", array_to_vector("point")
+    )
     if vectors.isEmpty():
         return points.withColumn("segment", F.lit(0).cast("long"))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3).fit(vectors)
-    return materialize(model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias("segment")))
+    return materialize(
+        model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias("segment"))
+    )
 
 
 def segment_means(assigned: DataFrame, landmarks: list[int]) -> DataFrame:
@@ -50,4 +54,6 @@ def with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
     squares = F.zip_with("point", "mean_point", lambda own, mean: (own - mean) * (own - mean))
     distance = array_sum(squares)
     # There is one mean per segment, and their number is a parameter.
-    return assigned.join(F.broadcast(means), "segment").select("user_id", "landmarks_rated", "segment", distance.alias("distance"))
+    return assigned.join(F.broadcast(means), "segment").select(
+        "user_id", "landmarks_rated", "segment", distance.alias("distance")
+    )

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nearshelf.learning import kernels
@@ -32,12 +32,16 @@ def _pivots(vectors: DataFrame, width: int, wanted: int) -> Broadcast:
 def _search_cells(queries: DataFrame, points: DataFrame, width: int) -> DataFrame:
     queries, points = materialize(queries), materialize(points)
     block_rows = 4 * BLOCK_ROWS.of(queries.sparkSession)
-    sizes = queries.groupBy("cell").agg(F.count("*").alias("queries")).join(points.groupBy("cell").agg(F.count("*").alias("points")), "cell")
+    query_counts = queries.groupBy("cell").agg(F.count("*").alias("queries"))
+    sizes = query_counts.join(points.groupBy("cell").agg(F.count("*").alias("points")), "cell")
     tile = ["cell", "queries_block", "points_block"]
 
-    def tiles(rows: DataFrame, own: str, other: str):
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.join(F.broadcast(sizes), "cell").withColumn(f"{own}_block", block_of("id", own, block_rows))
-        copied = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), block_count(other, block_rows) - 1)))
+        copied = placed.withColumn(
+            f"{other}_block", F.explode(F.sequence(F.lit(0), block_count(other, block_rows) - 1))
+        )
+        # Fresh aliases keep Spark from taking the two sides of the cogroup for an ambiguous self-join.
         columns = [F.col(name).alias(name) for name in copied.columns if name not in (own, other)]
         return spread(copied.select(*columns), *tile).groupBy(*tile)
 
@@ -57,7 +61,9 @@ def close_points(points: DataFrame, width: int, depth: int, probes: int = 16) ->
 def best_matches(queries: DataFrame, points: DataFrame, width: int, breadth: int) -> DataFrame:
     """For each query, its ``depth`` (a column) best among the ``breadth`` best points of its cell's pivot."""
     pivots = _pivots(queries, width, math.isqrt(queries.count()))
-    offers = points.select("id", "vector").mapInArrow(kernels.best_points_per_pivot(pivots, breadth), "cell int, id bigint, product double")
+    offers = points.select("id", "vector").mapInArrow(
+        kernels.best_points_per_pivot(pivots, breadth), "cell int, id bigint, product double"
+    )
     shortlists = top_per_group(offers, ["cell"], [F.desc("product"), "id"], breadth).join(points, "id")
     cell = kernels.nearest_pivots("vector", pivots, 1)[0]
     located = queries.select("id", "vector", "depth", cell.alias("cell"))

@@ -46,6 +46,8 @@ def with_feedback(requests: DataFrame, submissions: DataFrame, window: timedelta
     """
     asked, rated = F.unix_micros("requested_at"), F.unix_micros("rated_at")
     soonest = F.struct((-rated).alias("earliness"), "rating", "rated_at")
-    matched = greatest_so_far(requests, submissions, PAIR, probe_time=-asked, event_time=-rated, value=soonest, name="next")
+    matched = greatest_so_far(
+        requests, submissions, PAIR, probe_time=-asked, event_time=-rated, value=soonest, name="next"
+    )
     in_time = matched.where(F.unix_micros("next.rated_at") - asked <= micros(window))
     return requests.join(in_time.select("request_id", "next.rating", "next.rated_at"), "request_id", "left")

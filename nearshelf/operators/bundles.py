@@ -33,9 +33,13 @@ def _frequent_triples(lines: DataFrame, pairs: DataFrame, min_carts: int) -> Dat
 
     paths = lookup(steps("first", "second"), steps("second", "third"), "second")
     triangles = materialize(lookup(paths, steps("first", "third"), ["first", "third"], "left_semi"))
-    openings = lookup(spread(holding("first"), "cart_id", "first"), triangles.select("first", "second").distinct(), "first")
+    openings = lookup(
+        spread(holding("first"), "cart_id", "first"), triangles.select("first", "second").distinct(), "first"
+    )
     with_two = lookup(openings, holding("second"), ["cart_id", "second"], "left_semi")
-    with_three = lookup(lookup(with_two, triangles, ["first", "second"]), holding("third"), ["cart_id", "third"], "left_semi")
+    with_three = lookup(
+        lookup(with_two, triangles, ["first", "second"]), holding("third"), ["cart_id", "third"], "left_semi"
+    )
     counts = with_three.groupBy("first", "second", "third").agg(F.count("*").alias("carts"))
     return counts.where(F.col("carts") >= min_carts)
 
@@ -52,7 +56,9 @@ def bundle_rules(carts: DataFrame, min_carts: int = 5) -> DataFrame:
     twos = pairs.select(F.sort_array(F.array("item_id", "next_id")).alias("bundle"), "carts")
     bundles = twos.union(triples.select(F.sort_array(F.array("first", "second", "third")), "carts"))
     premises = twos.union(items.select(F.array("item_id"), "item_carts")).toDF("given", "given_carts")
-    rules = bundles.withColumn("item_id", F.explode("bundle")).withColumn("given", F.array_remove("bundle", F.col("item_id")))
+    rules = bundles.withColumn("item_id", F.explode("bundle")).withColumn(
+        "given", F.array_remove("bundle", F.col("item_id"))
+    )
     counted = lookup(lookup(rules, premises, "given"), items, "item_id")
     confidence = F.col("carts") / F.col("given_carts")
     prevalence = F.col("item_carts") / carts.agg(F.count_distinct("cart_id")).scalar()

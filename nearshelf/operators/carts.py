@@ -78,8 +78,9 @@ def top_titled(carts: DataFrame, lists: DataFrame, titles: DataFrame, size: int
 
 def explained(carts: DataFrame, lists: DataFrame, size: int = 10) -> DataFrame:
     """Each cart's best new items, with the number of cart items behind each and the most similar one."""
-    best = shortlist(carts, lists, size, sources=F.count("*"), closest=F.min(F.struct(-F.col("similarity"), "item_id")))
-    because = [F.col("closest.item_id").alias("because_id"), (-F.col("closest.col1")).alias("because_similarity")]
+    closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id"))
+    best = shortlist(carts, lists, size, sources=F.count("*"), closest=closest)
+    because = [F.col("closest.item_id").alias("because_id"), (-F.col("closest.negated")).alias("because_similarity")]
     return best.select("cart_id", "item_id", "score", "sources", *because)
 
 
@@ -93,14 +94,20 @@ def personalized(
     scored = with_scores(materialize(best.join(owners, "cart_id")), lists, ratings, k)
     by_prediction = Window.partitionBy("cart_id").orderBy(F.desc_nulls_last("score"), "cart_rank")
     rank = F.row_number().over(by_prediction).cast("long")
-    return scored.select("cart_id", "item_id", "user_id", "cart_rank", F.col("score").alias("predicted"), rank.alias("rank"))
+    return scored.select(
+        "cart_id", "item_id", "user_id", "cart_rank", F.col("score").alias("predicted"), rank.alias("rank")
+    )
 
 
 def backfilled(cart_lines: DataFrame, lists: DataFrame, ratings: DataFrame, size: int = 20) -> DataFrame:
     """``size`` new items for every cart: its candidates first, then the most rated items."""
     carts = materialize(cart_items(cart_lines))
     similar = materialize(shortlist(carts, lists, size))
-    has_room = cart_lines.select("cart_id").distinct().join(similar.where(F.col("rank") == size), "cart_id", "left_anti")
+    has_room = (
+        cart_lines.select("cart_id")
+        .distinct()
+        .join(similar.where(F.col("rank") == size), "cart_id", "left_anti")
+    )
     taken = carts.union(similar.select("cart_id", "item_id"))
     popular = most_popular_outside(has_room, taken, ratings, size)
     offers = similar.withColumn("source", F.lit("similar")).unionByName(

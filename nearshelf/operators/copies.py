@@ -41,6 +41,8 @@ def _compare_with_smallest(suspects: DataFrame, ratings: DataFrame) -> DataFrame
     groups = suspects.groupBy(*alike).agg(F.min("user_id").alias("ring_id"), F.count("*").alias("users"))
     members = materialize(lookup(suspects, groups.where(F.col("users") > 1).drop("users"), alike))
     claimed = lookup(ratings, members.select("user_id", "ring_id"), "user_id")
-    shared = lookup(claimed, ratings.withColumnRenamed("user_id", "ring_id"), ["ring_id", "item_id", "rating"], "left_semi")
+    shared = lookup(
+        claimed, ratings.withColumnRenamed("user_id", "ring_id"), ["ring_id", "item_id", "rating"], "left_semi"
+    )
     counted = members.join(shared.groupBy("user_id").count(), "user_id", "left")
     return counted.withColumn("is_copy", F.col("count").eqNullSafe(F.col("ratings")))

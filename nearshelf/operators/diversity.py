@@ -6,8 +6,8 @@ The method is that of Carbonell and Goldstein (1998).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import let, once
-from nearshelf.functions.numbers import require_positive, rounded
+from nearshelf.functions.arrays import let, once, ranked_list
+from nearshelf.functions.numbers import as_long, require_positive, rounded
 from nearshelf.operators.carts import shortlist
 from nearshelf.operators.fanout import ENTRY_BYTES
 from nearshelf.operators.skew import lookup
@@ -55,8 +55,7 @@ def diversified(carts: DataFrame, lists: DataFrame, size: int = 5, penalty: floa
     length = F.array_size("neighbors")
     longest, entries = lists.agg(F.zeroifnull(F.max(length)), F.zeroifnull(F.sum(length))).first()
     contenders = shortlist(carts, lists, (size - 1) * (longest + 1) + 1)
-    pool = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
-    state = contenders.groupBy("cart_id").agg(pool.alias("pool"))
+    state = contenders.groupBy("cart_id").agg(ranked_list("item_id", "score").alias("pool"))
     state = state.withColumns({"picks": F.array().cast(f"array<{_PICK}>"), "near": F.array().cast(NEIGHBORS)})
 
     for turn in range(1, size + 1):
@@ -68,4 +67,4 @@ def diversified(carts: DataFrame, lists: DataFrame, size: int = 5, penalty: floa
                 "cart_id", "pool", "picks", F.coalesce(F.concat("near", "neighbors"), "near").alias("near")
             )
     picks = state.select("cart_id", F.posexplode_outer("picks").alias("turn", "pick")).where(F.isnotnull("turn"))
-    return picks.select("cart_id", "pick.item_id", (F.col("turn") + 1).cast("long").alias("rank"), "pick.score", "pick.gain")
+    return picks.select("cart_id", "pick.item_id", as_long(F.col("turn") + 1).alias("rank"), "pick.score", "pick.gain")

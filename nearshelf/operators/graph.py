@@ -1,29 +1,20 @@
-"""The model as a directed, weighted graph of items: families, communities and random walks."""
+"""The model as a directed, weighted graph of items: its families and its communities."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import array_sum, once
-from nearshelf.functions.numbers import require_positive, rounded
-from nearshelf.operators.fanout import ENTRY_BYTES
-from nearshelf.operators.model import EDGE, clean_lists, edges_of
-from nearshelf.operators.skew import NARROW_ROW_BYTES, block_of, lookup, spread, with_group_size
-from nearshelf.settings import BLOCK_ROWS
+from nearshelf.functions.numbers import rounded
+from nearshelf.operators.model import EDGE, clean_lists, edges_of, nodes_of
+from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, spread, with_group_size
 from nearshelf.sources.scratch import iterate, materialize, materialize_as_table
 
-DAMPING = 0.85
-
-
-def nodes_of(lists: DataFrame) -> DataFrame:
-    """The items at either end of an edge."""
-    return lists.select(F.explode(F.array_append("neighbors.neighbor_id", F.col("item_id"))).alias("item_id")).distinct()
-
 
 def components(links: DataFrame) -> DataFrame:
     """For each item of the links ``high > low`` except the smallest of its component, that smallest item.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten chains
-    geometrically. Both are a minimum and a join, so a hub's links are never gathered in one task.
+    geometrically. Both are a minimum and a join, so a hub's links are never gathered in one task. The loop ends
+    when the links form stars, that is, when no item with a smaller partner has any other.
     """
     high, low, node, other = F.col("high"), F.col("low"), F.col("node"), F.col("other")
     links = materialize_as_table(links)
@@ -32,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
         smallest = ends.groupBy("node").agg(F.min(other).alias("smallest"), F.count("*").alias("links"))
         if smallest.where((F.col("smallest") < node) & (F.col("links") > 1)).isEmpty():
             return links.select(high.alias("item_id"), low.alias("root_id"))
-        large = lookup(ends.where(other > node), smallest, "node").select(other.alias("high"), F.least(node, "smallest").alias("low"))
+        upward = lookup(ends.where(other > node), smallest, "node")
+        large = upward.select(other.alias("high"), F.least(node, "smallest").alias("low"))
         small = lookup(large, large.groupBy("high").agg(F.min(low).alias("root")), "high")
         moved = F.when(low == F.col("root"), high).otherwise(low)
         links = materialize_as_table(small.select(moved.alias("high"), F.col("root").alias("low")).distinct())
@@ -43,8 +35,9 @@ def clusters(stored: DataFrame, min_similarity: float = 0.4) -> DataFrame:
     strong = edges_of(clean_lists(stored)).where(F.col("similarity") >= min_similarity)
     directions = strong.groupBy(F.greatest(*EDGE).alias("high"), F.least(*EDGE).alias("low")).count()
     roots = components(directions.where(F.col("count") == 2).drop("count"))
-    items = stored.join(roots, "item_id", "left").select("item_id", F.coalesce("root_id", "item_id").alias("cluster_id"))
-    return with_group_size(items, "cluster_id").select("item_id", "cluster_id", F.col("group_size").alias("cluster_size"))
+    cluster_id = F.coalesce("root_id", "item_id").alias("cluster_id")
+    sized = with_group_size(stored.join(roots, "item_id", "left").select("item_id", cluster_id), "cluster_id")
+    return sized.select("item_id", "cluster_id", F.col("group_size").alias("cluster_size"))
 
 
 def communities(lists: DataFrame, steps: int = 10) -> DataFrame:
@@ -66,52 +59,3 @@ def communities(lists: DataFrame, steps: int = 10) -> DataFrame:
     labels = iterate(nodes.withColumn("community_id", F.col("item_id")), relabel, steps)
     sized = with_group_size(labels, "community_id")
     return sized.select("item_id", "community_id", F.col("group_size").alias("community_size"))
-
-
-def random_walk(lists: DataFrame, homes: DataFrame, steps: int = 20, damping: float = DAMPING) -> DataFrame:
-    """The ``mass`` on each item after a walk that starts from, and keeps returning to, the ``homes``.
-
-    At each step an item passes ``damping`` of its mass along its edges in proportion to their
-    similarities. The rest, and all the mass of an item without edges, returns evenly to the homes.
-    ``hops`` is the shortest distance from a home; items beyond ``steps`` hops have no row.
-
-    Returning mass would take a global sum at every step. It is kept instead on one extra node, which
-    passes it on exactly as the homes together would, so a step is a single join and sum.
-    """
-    require_positive(steps=steps)
-    homes = materialize(homes.select("item_id").distinct())
-    share = 1 / max(homes.count(), 1)
-    node = ["is_returning", "item_id"]
-
-    def move(is_returning, item_id, fraction):
-        return F.struct(F.lit(is_returning).alias("is_returning"), F.lit(item_id).cast("long").alias("item_id"), F.lit(fraction).alias("fraction"))
-
-    weighed = lists.withColumn("total", once(array_sum("neighbors.similarity")))
-    onward = F.transform("neighbors", lambda e: move(False, e.neighbor_id, damping * e.similarity / F.col("total")))
-    moves = F.array_append(onward, move(True, 0, 1 - damping)).alias("moves")
-    transitions = materialize(weighed.select(F.lit(False).alias("is_returning"), "item_id", moves))
-    entries = transitions.agg(F.zeroifnull(F.sum(F.array_size("moves")))).first()[0]
-
-    def advance(state: DataFrame, table: DataFrame, table_entries: int) -> DataFrame:
-        joined = lookup(state, table, node, "left", other_bytes=table_entries * ENTRY_BYTES)
-        hops = F.when(F.col("is_returning"), 1).otherwise(F.col("hops") + 1)
-        flows = joined.select("mass", hops.alias("hops"), F.inline(F.coalesce("moves", F.array(move(True, 0, 1.0)))))
-        return flows.groupBy(*node).agg(F.sum(F.col("mass") * F.col("fraction")).alias("mass"), F.min("hops").alias("hops"))
-
-    start = homes.select(F.lit(False).alias("is_returning"), "item_id", F.lit(share).alias("mass"), F.lit(0).cast("long").alias("hops"))
-    first = materialize(advance(spread(start, "item_id"), transitions, entries))
-    reached = first.count()
-    blocks = first.groupBy(block_of("item_id", F.lit(reached), BLOCK_ROWS.of(lists.sparkSession)))
-    from_homes = blocks.agg(F.collect_list(move(F.col("is_returning"), F.col("item_id"), F.col("mass"))).alias("moves"))
-    table = materialize(transitions.union(from_homes.select(F.lit(True), F.lit(0), "moves")))
-    last = iterate(first, lambda state: advance(state, table, entries + reached), steps - 1)
-
-    returning = last.where("is_returning").agg(F.zeroifnull(F.sum("mass"))).first()[0]
-    settled = last.where(~F.col("is_returning")).union(start.withColumn("mass", F.col("mass") * returning))
-    return settled.groupBy("item_id").agg(F.sum("mass").alias("mass"), F.min("hops").alias("hops"))
-
-
-def pagerank(lists: DataFrame, steps: int = 20, damping: float = DAMPING) -> DataFrame:
-    """The share of time that a shopper who keeps following the lists spends on each item."""
-    lists = materialize(lists)
-    return random_walk(lists, nodes_of(lists), steps, damping).drop("hops")

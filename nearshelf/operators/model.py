@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.arrays import entry, let, most_similar_first, once
-from nearshelf.functions.numbers import is_finite, require_positive, rounded
+from nearshelf.functions.numbers import as_long, is_finite, require_positive, rounded
 from nearshelf.operators.fanout import neighbor_totals
 from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.titles import attach_titles
@@ -47,10 +47,17 @@ def edges_of(lists: DataFrame) -> DataFrame:
     return lists.select("item_id", F.inline("neighbors"))
 
 
+def nodes_of(lists: DataFrame) -> DataFrame:
+    """The items at either end of an edge."""
+    both_ends = F.array_append("neighbors.neighbor_id", F.col("item_id"))
+    return lists.select(F.explode(both_ends).alias("item_id")).distinct()
+
+
 def unpack(lists: DataFrame) -> DataFrame:
     """One row per list entry, with its place in the list as ``rank``, from 1."""
-    entries = lists.select("item_id", F.posexplode("neighbors").alias("place", "entry"))
-    return entries.select("item_id", "entry.*", (F.col("place") + 1).cast("long").alias("rank"))
+    kept = [name for name in lists.columns if name != "neighbors"]
+    entries = lists.select(*kept, F.posexplode("neighbors").alias("place", "entry"))
+    return entries.select(*kept, "entry.*", as_long(F.col("place") + 1).alias("rank"))
 
 
 def pack(edges: DataFrame) -> DataFrame:
@@ -73,8 +80,7 @@ def top_neighbors(similarities: DataFrame, model_size: int = MODEL_SIZE) -> Data
 
 def titled_lists(lists: DataFrame, titles: DataFrame) -> DataFrame:
     """Ranked edges with a title on both sides. Ranks count untitled neighbours too, so they can have gaps."""
-    entries = attach_titles(in_order(lists), titles).select("*", F.posexplode("neighbors").alias("place", "entry"))
-    ranked = entries.select("item_id", "title", "entry.*", (F.col("place") + 1).cast("long").alias("rank"))
+    ranked = unpack(attach_titles(in_order(lists), titles))
     named = attach_titles(ranked, titles, on="neighbor_id", name="neighbor_title")
     return named.select(*EDGE, "rank", "similarity", "title", "neighbor_title")
 
@@ -126,4 +132,8 @@ def changed_edges(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
     """The edges that were ``added``, ``removed`` or ``changed`` in similarity between two models."""
     old, new = F.col("old_similarity"), F.col("new_similarity")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    return side_by_side(old_edges, new_edges).where(~old.eqNullSafe(new)).select(*EDGE, change.alias("change"), old, new)
+    return (
+        side_by_side(old_edges, new_edges)
+        .where(~old.eqNullSafe(new))
+        .select(*EDGE, change.alias("change"), old, new)
+    )

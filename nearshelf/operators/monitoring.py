@@ -23,7 +23,10 @@ def audit_lists(stored: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
         return F.array_size(F.filter("neighbors", condition)).cast("long")
 
     lists = stored.select("item_id", F.coalesce("neighbors", F.array()).alias("neighbors")).withColumns(
-        {"ids": F.array_compact("neighbors.neighbor_id"), "finite": F.filter("neighbors.similarity", lambda s: is_finite(s))}
+        {
+            "ids": F.array_compact("neighbors.neighbor_id"),
+            "finite": F.filter("neighbors.similarity", lambda s: is_finite(s)),
+        }
     )
     faults = {
         "null_ids": count(lambda e: e.neighbor_id.isNull()),
@@ -97,7 +100,9 @@ def exposure(carts: DataFrame, lists: DataFrame, titles: DataFrame, size: int =
     shown = shortlist(carts, titled_entries(lists, titles), size, outside=False)
     items = _count_per_item(listed_by=_listings(lists), shown=shown, titles=titles).where(F.col("titles") > 0)
     ranked = materialize(with_position(items, [], [F.desc("shown"), "item_id"]))
-    running = with_running_sum(ranked.withColumn("is_shown", F.col("shown") > 0), ["is_shown"], "position", "shown", "so_far")
+    running = with_running_sum(
+        ranked.withColumn("is_shown", F.col("shown") > 0), ["is_shown"], "position", "shown", "so_far"
+    )
     total = F.lit(ranked.agg(F.zeroifnull(F.sum("shown"))).first()[0])
     share = F.try_divide(F.when(F.col("is_shown"), F.col("so_far")).otherwise(total), total)
     return running.select("item_id", "listed_by", "shown", "position", share.alias("cumulative_share"))
@@ -117,5 +122,7 @@ def request_outcomes(requests: DataFrame, lists: DataFrame, ratings: DataFrame,
     for failure, passing in conditions.items():
         asked = lookup(asked, passing.withColumn(failure, F.lit(False)), passing.columns, "left")
         outcome = outcome.when(F.col(failure).isNull(), failure)
-    counts = asked.groupBy("request_day", outcome.otherwise("reported").alias("outcome")).agg(F.count("*").alias("requests"))
+    counts = asked.groupBy("request_day", outcome.otherwise("reported").alias("outcome")).agg(
+        F.count("*").alias("requests")
+    )
     return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("request_day")))

@@ -118,7 +118,9 @@ def greatest_so_far(
     row per key answers them. The others are merged with the events into a timeline that is sorted slot by slot.
     """
     timed = events.select(*keys, event_time.alias("_time"), value.alias(name))
-    spans = timed.groupBy(*keys).agg(F.min("_time").alias("_first"), F.max("_time").alias("_last"), F.max(name).alias(name))
+    spans = timed.groupBy(*keys).agg(
+        F.min("_time").alias("_first"), F.max("_time").alias("_last"), F.max(name).alias(name)
+    )
     placed = materialize(lookup(probes.withColumn("_time", probe_time), spans, keys).where("_time >= _first"))
 
     amid = placed.where("_time < _last").select(*probes.columns, "_time", F.lit(True).alias("_is_probe"))

@@ -149,10 +149,13 @@ def _leading_blocks(dominant: DataFrame, block_rows: int, resolution: float) ->
     )
 
 
-def _sum_terms(blocked: DataFrame, terms: dict[str, Term], entries: int, workload: Workload, half: bool, only: str | None) -> DataFrame:
+def _sum_terms(
+    blocked: DataFrame, terms: dict[str, Term], entries: int, workload: Workload, half: bool, only: str | None
+) -> DataFrame:
     attributes = [name for name in blocked.columns if name not in _OWN_COLUMNS]
     as_neighbor = F.struct(
-        F.col("item_id").alias("neighbor_id"), *(F.col(name).alias(f"neighbor_{name}") for name in ["value", *attributes])
+        F.col("item_id").alias("neighbor_id"),
+        *(F.col(name).alias(f"neighbor_{name}") for name in ["value", *attributes]),
     )
     block = ["group_id", "block"]
     lists = blocked.repartition(*block).groupBy(*block).agg(F.collect_list(as_neighbor).alias("neighbors"))

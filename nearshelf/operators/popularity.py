@@ -21,10 +21,14 @@ def most_popular_outside(owners: DataFrame, taken: DataFrame, ratings: DataFrame
     (owner,) = owners.columns
     raters = ratings.groupBy("item_id").agg(F.count("*").alias("raters"))
     chart = with_position(raters, [], [F.desc("raters"), "item_id"], "popularity").drop("raters")
-    depths = owners.join(taken.groupBy(owner).count(), owner, "left").select(owner, (F.zeroifnull("count") + size).alias("depth"))
+    depths = owners.join(taken.groupBy(owner).count(), owner, "left").select(
+        owner, (F.zeroifnull("count") + size).alias("depth")
+    )
 
     step = BLOCK_ROWS.of(owners.sparkSession)
-    stretches = spread(depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(step)))), owner, "start")
+    stretches = spread(
+        depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(step)))), owner, "start"
+    )
     positions = F.sequence("start", F.least(F.col("start") + step - 1, "depth"))
     offered = lookup(stretches.select(owner, F.explode(positions).alias("popularity")), chart, "popularity")
     return offered.join(taken, [owner, "item_id"], "left_anti")

@@ -78,7 +78,11 @@ def weighted_mean(counts: Column | None = None) -> Column:
 
 
 def _scores(rated: DataFrame, keys: list[str], k: int | Column) -> DataFrame:
-    return nearest(rated, keys, k).groupBy(*keys).agg(weighted_mean().alias("score"), F.count("*").alias("neighbors_used"))
+    return (
+        nearest(rated, keys, k)
+        .groupBy(*keys)
+        .agg(weighted_mean().alias("score"), F.count("*").alias("neighbors_used"))
+    )
 
 
 def predict(pairs: DataFrame, lists: DataFrame, ratings: DataFrame, k: int | Column = NEIGHBORHOOD) -> DataFrame:
@@ -92,7 +96,9 @@ def with_scores(rows: DataFrame, lists: DataFrame, ratings: DataFrame, k: int =
     A pair is scored once, however many rows name it.
     """
     scores = predict(rows.select(*PAIR).distinct(), lists, ratings, k)
-    return lookup(rows, scores, PAIR, "left").select(*rows.columns, "score", F.zeroifnull("neighbors_used").alias("neighbors_used"))
+    return lookup(rows, scores, PAIR, "left").select(
+        *rows.columns, "score", F.zeroifnull("neighbors_used").alias("neighbors_used")
+    )
 
 
 def as_report(scores: DataFrame, titles: DataFrame, order: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,9 @@ _TAIL_SHARE = 0.12
 def _exact_totals(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The ``dot`` product and the ``common`` groups of given pairs, found by walking the shorter vector."""
     lengths = vectors.groupBy("item_id").agg(F.count("*").alias("length"))
-    sized = lookup(lookup(pairs.select(*EDGE), lengths, "item_id"), lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id")
+    sized = lookup(
+        lookup(pairs.select(*EDGE), lengths, "item_id"), lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id"
+    )
     is_shorter = F.col("length") <= F.col("neighbor_length")
     ends = F.when(is_shorter, F.array(*EDGE)).otherwise(F.array(*reversed(EDGE)))
     oriented = spread(sized, *EDGE).withColumns({"short_id": ends[0], "long_id": ends[1]})

@@ -92,7 +92,8 @@ def train_shrunk(ratings: DataFrame, model_size: int = MODEL_SIZE, shrinkage: fl
     totals = pair_totals(vectors, terms, best_lone_pairs=model_size, resolution=1e-9 * (1 + shrinkage))
     raters = F.col("common_raters")
     shrunk = rounded(F.col("cosine") * raters / (raters + shrinkage))
-    return top_neighbors(totals.select(*EDGE, shrunk.alias("similarity"), raters), model_size).select(*RANKED_EDGE, raters)
+    similarities = totals.select(*EDGE, shrunk.alias("similarity"), raters)
+    return top_neighbors(similarities, model_size).select(*RANKED_EDGE, raters)
 
 
 def train_decayed(
@@ -128,8 +129,7 @@ def retrain(lists: DataFrame, ratings: DataFrame, changed_users: DataFrame, mode
     moved = of_users(ratings, changed_users).select("item_id").distinct()
     full_lists = edges_of(lists.where(F.array_size("neighbors") >= model_size))
     at_risk = lookup(full_lists, moved.withColumnRenamed("item_id", "neighbor_id"), "neighbor_id", "left_semi")
-    stale = moved.union(at_risk.select("item_id")).distinct().withColumn("stale", F.lit(True))
-    stale = materialize(stale)
+    stale = materialize(moved.union(at_risk.select("item_id")).distinct()).withColumn("stale", F.lit(True))
 
     vectors = unit_length(centered_members(ratings)).where(F.col("value") != 0)
     flagged = materialize(lookup(vectors, stale, "item_id", "left").fillna({"stale": False}))
@@ -137,7 +137,8 @@ def retrain(lists: DataFrame, ratings: DataFrame, changed_users: DataFrame, mode
     fresh = totals.withColumn("similarity", rounded("cosine")).where(F.col("similarity") > 0)
     forward = F.struct(*EDGE, "similarity")
     backward = F.struct(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "similarity")
-    offered = fresh.select(F.inline(F.when(F.col("neighbor_stale"), F.array(forward)).otherwise(F.array(forward, backward))))
+    directions = F.when(F.col("neighbor_stale"), F.array(forward)).otherwise(F.array(forward, backward))
+    offered = fresh.select(F.inline(directions))
 
     intact = edges_of(lists.join(stale, "item_id", "left_anti"))
     kept = lookup(intact, stale.select(F.col("item_id").alias("neighbor_id")), "neighbor_id", "left_anti")

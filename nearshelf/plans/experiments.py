@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.learning import blending, cart_ranker, embedding, factors, segments
-from nearshelf.operators import audiences, evaluation
+from nearshelf.operators import audiences, cart_trials, evaluation
 from nearshelf.operators.ratings import PAIR, split_at
 from nearshelf.operators.skew import lookup
 from nearshelf.sources.scratch import materialize
@@ -40,8 +40,8 @@ def evaluate_holdout(dated_ratings: DataFrame, test_from: datetime, output_folde
 
 def evaluate_cart_completion(cart_lines: DataFrame, lists: DataFrame, output_folder: str) -> DataFrame:
     """Rank each cart's hidden last item. Writes ``trials`` and their ``summary``."""
-    trials = store(evaluation.cart_completion(cart_lines, lists), f"{output_folder}/trials")
-    _report(evaluation.completion_summary(trials), output_folder)
+    trials = store(cart_trials.cart_completion(cart_lines, lists), f"{output_folder}/trials")
+    _report(cart_trials.completion_summary(trials), output_folder)
     return trials
 
 
@@ -53,7 +53,9 @@ def predict_with_factors(dated_ratings: DataFrame, test_from: datetime, output_f
     return factors.predict(test, table.read())
 
 
-def recommend_with_embedding(dated_ratings: DataFrame, test_from: datetime, output_folder: str, size: int = 10) -> DataFrame:
+def recommend_with_embedding(
+    dated_ratings: DataFrame, test_from: datetime, output_folder: str, size: int = 10
+) -> DataFrame:
     """Recommend unseen items from who rated what before ``test_from``. Writes ``vectors`` and ``lists``."""
     seen = earlier_and_later(dated_ratings, test_from)[0].select(*PAIR)
     vectors = embedding.Embedding.from_rows(store(embedding.embed(seen).as_rows(), f"{output_folder}/vectors"))
@@ -71,13 +73,15 @@ def predict_with_blend(
     return blending.apply_blend(test, weights).drop("rated_at")
 
 
-def rerank_later_carts(cart_lines: DataFrame, lists: DataFrame, test_from: datetime, output_folder: str, size: int = 10) -> DataFrame:
+def rerank_later_carts(
+    cart_lines: DataFrame, lists: DataFrame, test_from: datetime, output_folder: str, size: int = 10
+) -> DataFrame:
     """Learn a ranker from the carts begun before ``test_from`` and apply it to the others.
 
     Writes ``weights``, ``item_records``, the reranked ``lists`` and a ``summary`` of hit rates.
     """
     begun = cart_lines.groupBy("cart_id").agg((F.min("added_at") < F.lit(test_from)).alias("is_past"))
-    trials, reduced = (materialize(lookup(rows, begun, "cart_id")) for rows in evaluation.hide_last_item(cart_lines))
+    trials, reduced = (materialize(lookup(rows, begun, "cart_id")) for rows in cart_trials.hide_last_item(cart_lines))
     lists, is_past = materialize(lists), F.col("is_past")
 
     past_offers = materialize(cart_ranker.offers(reduced.where(is_past), lists))

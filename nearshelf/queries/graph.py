@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.operators import graph
+from nearshelf.operators import graph, walks
 from nearshelf.queries import shared_sql as sql
 from nearshelf.sources.dataset import Dataset
 from nearshelf.sources.parameters import id_table
@@ -64,7 +64,7 @@ mass0 AS (SELECT item_id, 1 / count(*) OVER () AS mass, 0::BIGINT AS hops FROM n
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a shopper who keeps following "more like this" links lands on each item."""
-    return graph.pagerank(Dataset(spark, data_dir).lists())
+    return walks.pagerank(Dataset(spark, data_dir).lists())
 
 
 PAGERANK_SQL = f"WITH {sql.EDGES}, {_NODES}, {_WALK} SELECT item_id, mass FROM mass20"
@@ -72,7 +72,7 @@ PAGERANK_SQL = f"WITH {sql.EDGES}, {_NODES}, {_WALK} SELECT item_id, mass FROM m
 
 def cart_random_walk(spark: SparkSession, data_dir: str, cart: Sequence[int] = (1, 7, 77)) -> DataFrame:
     """Recommendations beyond a cart's direct neighbours, by a walk that keeps returning to the cart."""
-    return graph.random_walk(Dataset(spark, data_dir).lists(), id_table(spark, item_id=cart))
+    return walks.random_walk(Dataset(spark, data_dir).lists(), id_table(spark, item_id=cart))
 
 
 CART_WALK_SQL = f"""WITH {sql.EDGES}, nodes AS (SELECT unnest([1, 7, 77])::BIGINT AS item_id), {_WALK}

@@ -37,7 +37,9 @@ UNION ALL SELECT 'user', user_id, n, round(bias, 9) FROM users10"""
 
 def factor_rating_predictions(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """The later ratings as predicted by latent factors, which need no rated neighbour."""
-    return experiments.predict_with_factors(Dataset(spark, data_dir).dated_ratings(), test_from, scratch_folder(spark, "factors"))
+    return experiments.predict_with_factors(
+        Dataset(spark, data_dir).dated_ratings(), test_from, scratch_folder(spark, "factors")
+    )
 
 
 def factor_user_recommendations(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
@@ -57,10 +59,14 @@ def learn_neighbor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_weights.learn_weights(data.ratings(), data.lists())
 
 
-def blended_predictions(spark: SparkSession, data_dir: str, fit_from: datetime = FIT_FROM, test_from: datetime = TEST_FROM) -> DataFrame:
+def blended_predictions(
+    spark: SparkSession, data_dir: str, fit_from: datetime = FIT_FROM, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """The later ratings as predicted by a learned blend of the neighbourhood score and the user and item means."""
     data = Dataset(spark, data_dir)
-    return experiments.predict_with_blend(data.dated_ratings(), data.lists(), fit_from, test_from, scratch_folder(spark, "blend"))
+    return experiments.predict_with_blend(
+        data.dated_ratings(), data.lists(), fit_from, test_from, scratch_folder(spark, "blend")
+    )
 
 
 # The three normal equations are solved by the cross products of their rows.
@@ -90,7 +96,9 @@ FROM equations, (SELECT *, [x, y, z]::DOUBLE[3] AS f FROM features SEMI JOIN tes
 def learn_cart_ranker(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """The later carts' ten likeliest next items, by a ranker learned from the earlier carts."""
     data = Dataset(spark, data_dir)
-    return experiments.rerank_later_carts(data.table("cart_lines"), data.lists(), test_from, scratch_folder(spark, "ranker"))
+    return experiments.rerank_later_carts(
+        data.table("cart_lines"), data.lists(), test_from, scratch_folder(spark, "ranker")
+    )
 
 
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,15 @@ FROM edges e FULL JOIN model m USING (item_id, neighbor_id) GROUP BY 1"""
 def catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items in use that lack a title or a neighbour list, with how much each is used."""
     data = Dataset(spark, data_dir)
-    return monitoring.catalog_gaps(data.ratings(), data.table("score_requests"), data.carts(), data.lists(), data.titles())
+    return monitoring.catalog_gaps(
+        data.ratings(), data.table("score_requests"), data.carts(), data.lists(), data.titles()
+    )
 
 
 CATALOG_GAPS_SQL = f"""WITH {sql.RATINGS}, {sql.EDGES}, {sql.TITLES}, {sql.CARTS}
-SELECT item_id, item_id IN (SELECT item_id FROM titles) AS has_title, item_id IN (SELECT item_id FROM edges) AS has_list,
-       coalesce(a.n, 0) AS raters, coalesce(b.n, 0) AS requests, coalesce(c.n, 0) AS carts, coalesce(d.n, 0) AS listed_by
+SELECT item_id, item_id IN (SELECT item_id FROM titles) AS has_title,
+       item_id IN (SELECT item_id FROM edges) AS has_list, coalesce(a.n, 0) AS raters, coalesce(b.n, 0) AS requests,
+       coalesce(c.n, 0) AS carts, coalesce(d.n, 0) AS listed_by
 FROM (SELECT item_id, count(*) AS n FROM ratings GROUP BY 1) a
 FULL JOIN (SELECT item_id, count(DISTINCT request_id) AS n FROM score_requests GROUP BY 1) b USING (item_id)
 FULL JOIN (SELECT item_id, count(*) AS n FROM carts GROUP BY 1) c USING (item_id)

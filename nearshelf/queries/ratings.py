@@ -26,7 +26,8 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENT_RATINGS_SQL = f"""WITH {sql.RATINGS}
 SELECT * FROM ratings
-JOIN (SELECT user_id, item_id, count(DISTINCT rated_at) AS versions FROM usable GROUP BY 1, 2) USING (user_id, item_id)"""
+JOIN (SELECT user_id, item_id, count(DISTINCT rated_at) AS versions FROM usable GROUP BY 1, 2)
+USING (user_id, item_id)"""
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,9 @@ UNPIVOTED_CELLS_SQL = f"WITH {_CELLS} SELECT * FROM cell_rows {_NEWEST}"
 def merge_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per user, holding the newest value of each cell from the export and the log together."""
     data = Dataset(spark, data_dir)
-    return snapshots.merge_into_wide_rows(spark, data.path("user_ratings"), data.path("rating_log"), scratch_folder(spark, "wide"))
+    return snapshots.merge_into_wide_rows(
+        spark, data.path("user_ratings"), data.path("rating_log"), scratch_folder(spark, "wide")
+    )
 
 
 MERGED_WIDE_ROWS_SQL = f"""WITH {_CELLS}, {sql.USABLE},

@@ -18,7 +18,9 @@ LAST_TRAINED = utc("2025-12-31")
 
 def train_model(spark: SparkSession, data_dir: str, model_size: int = model.MODEL_SIZE) -> DataFrame:
     """Each item's most similar items by adjusted cosine, as written to a model table."""
-    return training.train_model(spark, Dataset(spark, data_dir).path("rating_log"), scratch_folder(spark, "model"), model_size)
+    return training.train_model(
+        spark, Dataset(spark, data_dir).path("rating_log"), scratch_folder(spark, "model"), model_size
+    )
 
 
 MODEL_SQL = f"WITH {sql.RATINGS}, {sql.model('ratings')} SELECT * FROM model"

@@ -66,7 +66,8 @@ class TrendingItemsJob(StreamJob):
 
     def result(self) -> DataFrame:
         late = self.late_rows().count()
-        _log.log(logging.WARNING if late else logging.INFO, "%d likes were dropped as late; see %s/late", late, self.folder)
+        level = logging.WARNING if late else logging.INFO
+        _log.log(level, "%d likes were dropped as late; see %s/late", late, self.folder)
         return self.charts.read()
 
 
@@ -89,7 +90,10 @@ class RatingSessionsJob(StreamJob):
     @property
     def sessions(self) -> Table:
         """The sittings, replaced user by user."""
-        schema = "user_id bigint, started_at timestamp, ended_at timestamp, submissions bigint, rated_items bigint, mean_rating double"
+        schema = (
+            "user_id bigint, started_at timestamp, ended_at timestamp, "
+            "submissions bigint, rated_items bigint, mean_rating double"
+        )
         return self._table("sessions", schema, ["user_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -101,7 +105,9 @@ class RatingSessionsJob(StreamJob):
         stored = self.sessions.read()
         is_settled = F.unix_micros("first_new") - F.unix_micros("ended_at") > micros(self.gap)
         settled = lookup(stored, arrivals, "user_id").where(is_settled).select(*stored.columns)
-        horizons = arrivals.join(settled.groupBy("user_id").agg(F.max("ended_at").alias("settled_until")), "user_id", "left")
+        last_settled = settled.groupBy("user_id").agg(F.max("ended_at").alias("settled_until"))
+        horizons = arrivals.join(last_settled, "user_id", "left")
+
         is_open = F.col("settled_until").isNull() | (F.col("rated_at") > F.col("settled_until"))
         reopened = lookup(self.submissions.read(), horizons, "user_id").where(is_open).select(*batch.columns).distinct()
         self.sessions.upsert(settled.unionByName(activity.sessions(materialize(reopened), self.gap)), version)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.functions.arrays import ranked_list
 from nearshelf.operators import carts, scoring
 from nearshelf.operators.ratings import has_both_ids, of_users
 from nearshelf.operators.skew import lookup
@@ -25,7 +26,8 @@ class ScoreRequestsJob(StreamJob):
     @property
     def answers(self) -> Table:
         """The answers. The score is null where the user has rated no neighbour of the item."""
-        return self._table("answers", "request_id bigint, user_id bigint, item_id bigint, score double, neighbors_used bigint")
+        schema = "request_id bigint, user_id bigint, item_id bigint, score double, neighbors_used bigint"
+        return self._table("answers", schema)
 
     def quarantine(self) -> DataFrame:
         """The requests that lack an id."""
@@ -70,7 +72,7 @@ class CartRecommendationsJob(StreamJob):
         touched = batch.select("cart_id").distinct()
         whole_carts = materialize(carts.cart_items(lookup(self.contents.read(), touched, "cart_id", "left_semi")))
         best = carts.shortlist(whole_carts, self.lists, self.size)
-        packed = best.groupBy("cart_id").agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "score"))).alias("items"))
+        packed = best.groupBy("cart_id").agg(ranked_list("item_id", "score").alias("items"))
         self.shortlists.upsert(touched.join(packed, "cart_id", "left"), version)
 
     def result(self) -> DataFrame:

@@ -39,7 +39,9 @@ TITLES = [
     "long " * 1500,
 ]
 
-GOOD_RATING_LINES = ["+1024,077,4", '"2000","1"," 2.5e0 "', "2001,7,.5", "2001,7,5.", "-1,-0,-0.0", f"{LARGEST},{SMALLEST},1E+1", ""]
+GOOD_RATING_LINES = [
+    "+1024,077,4", '"2000","1"," 2.5e0 "', "2001,7,.5", "2001,7,5.", "-1,-0,-0.0", f"{LARGEST},{SMALLEST},1E+1", ""
+]
 
 BAD_RATING_LINES = [
     "user,item,rating",
@@ -95,7 +97,9 @@ def _rating_log(rng: random.Random) -> list[tuple]:
     rated += [(user, item, item % 5 * 1.0, _moment(rng)) for user in (3001, 3002, 3003) for item in range(100, 106)]
     rated += [(user, 910 + shift, 3.0, at(days=9)) for shift in range(4) for user in USERS[10 + shift : 16 + shift]]
     rated += [(3001, 100, -0.0, at(days=364, hours=5)), (3004, 904, 3.0, at(days=350)), (2000, 1, -40.0, at(days=363))]
-    rated += [(rng.choice(USERS), 77, rating, at(days=364, hours=9)) for rating in (None, math.nan, math.inf, -math.inf)]
+    rated += [
+        (rng.choice(USERS), 77, rating, at(days=364, hours=9)) for rating in (None, math.nan, math.inf, -math.inf)
+    ]
     rated += [(None, 77, 5.0, at(days=3)), (1024, None, 5.0, at(days=3))]
     delays = [timedelta(0)] * 6 + [timedelta(days=7), timedelta(days=7) + TICK, timedelta(days=90), -TICK]
     rows = [(event_id, *row, row[3] + rng.choice(delays)) for event_id, row in enumerate(rated)]
@@ -111,12 +115,16 @@ def _rating_lines(rng: random.Random) -> list[tuple]:
         return [f"{rng.choice(USERS[:25])},{_item(rng)},{rng.randint(1, 5)}" for _ in range(count)]
 
     files = {name: lines(40) + GOOD_RATING_LINES + lines(10) for name in FILE_NAMES}
-    return _numbered(files | {"blank.csv": ["", ""], "large.csv": lines(400), "m.csv": lines(20) + [""] + BAD_RATING_LINES})
+    return _numbered(
+        files | {"blank.csv": ["", ""], "large.csv": lines(400), "m.csv": lines(20) + [""] + BAD_RATING_LINES}
+    )
 
 
 def _title_lines(rng: random.Random) -> list[tuple]:
     quoted = ['"' + title.replace('"', '""') + '"' for title in TITLES if title and "\n" not in title]
-    files = {name: [f"{_item(rng)},{rng.choice([*quoted, ' plain '])}" for _ in range(30)] + [""] for name in FILE_NAMES}
+    files = {
+        name: [f"{_item(rng)},{rng.choice([*quoted, ' plain '])}" for _ in range(30)] + [""] for name in FILE_NAMES
+    }
     return _numbered(files | {"zz.csv": ["77,Never applied", *BAD_TITLE_LINES]})
 
 
@@ -129,7 +137,8 @@ def _user_ratings(rng: random.Random) -> list[tuple]:
     qualifiers = ["77", "0077", "+77", "77 ", "", None, "n/a", "1.0", "7", "-3", str(LARGEST), str(LARGEST + 1)]
 
     def cell() -> tuple:
-        return rng.choice(qualifiers), rng.choice([1.0, 2.0, 5.0, None, math.nan]), rng.choice([None, at(days=7), at(days=357)])
+        rating = rng.choice([1.0, 2.0, 5.0, None, math.nan])
+        return rng.choice(qualifiers), rating, rng.choice([None, at(days=7), at(days=357)])
 
     return [(user, [cell() for _ in range(12)] + [None]) for user in [*USERS[:20], 4000]] + [(4001, None), (4002, [])]
 
@@ -154,7 +163,9 @@ def _stored_model(rng: random.Random) -> list[tuple]:
 
 
 def _score_requests(rng: random.Random, log: list[tuple]) -> list[tuple]:
-    asked = [(rng.choice([*USERS, 1024, 1024, None, 5]), rng.choice([*ITEMS, 77, None, 5]), _moment(rng)) for _ in range(200)]
+    asked = [
+        (rng.choice([*USERS, 1024, 1024, None, 5]), rng.choice([*ITEMS, 77, None, 5]), _moment(rng)) for _ in range(200)
+    ]
     asked += [(1024, rng.choice(ITEMS[:12]), at(days=7, minutes=rng.randrange(-20, 220))) for _ in range(100)]
     leads = [timedelta(0), TICK, -TICK, timedelta(days=7), timedelta(days=7) + TICK]
     asked += [(row[1], row[2], row[4] - rng.choice(leads)) for row in rng.sample(log, 150)]
@@ -179,7 +190,9 @@ def _job_calls(rng: random.Random) -> list[tuple]:
     broken = [None, "", ",", ",77", "77,,1", "77, 1", "x", str(LARGEST + 1), "1024:77:1", "1024:", "1024:77,x", "77\n"]
     calls = [("score", pairs(), k) for k in (1, 1, 2, 3, 20, 2**31 - 1, 0, -1, None)]
     calls += [("score", "1024:77,+1024:077,,", 2), ("score", "77", 2), ("SCORE", "1024:77", 2), (None, "77", None)]
-    calls += [("recommend", argument, -1) for argument in ("77", "1,7,+07,5,,", f"{SMALLEST},{LARGEST}", "1024:77", "5")]
+    calls += [
+        ("recommend", argument, -1) for argument in ("77", "1,7,+07,5,,", f"{SMALLEST},{LARGEST}", "1024:77", "5")
+    ]
     calls += [(job, argument, 5) for job in ("score", "recommend") for argument in broken]
     return [(call_id, *call) for call_id, call in enumerate(calls)]
 

@@ -7,6 +7,7 @@ import pytest
 from nearshelf import cli
 from nearshelf.operators import model, ratings, similarity
 from nearshelf.plans import imports, reports, training
+from nearshelf.plans.backlog import RatingsBacklog
 from nearshelf.plans.end_to_end import FilesToReports
 from nearshelf.sources import schemas
 from nearshelf.sources.dataset import Dataset, model_table, read_ratings
@@ -34,10 +35,13 @@ def test_the_five_jobs_from_the_command_line(spark, tmp_path):
         arguments = {name: tmp_path / name for name in tables} | options
         return cli.main([job, *(f"--{name.replace('_', '-')}={value}" for name, value in arguments.items())], spark)
 
-    assert run("import-ratings", "ratings", ratings_csv=files(tmp_path / "in", ratings=RATINGS_CSV) + "/ratings.csv") == 0
-    assert run("import-titles", "titles", titles_csv=files(tmp_path / "names", a=TITLES_CSV, b="item,title\n10,No\n")) == 1
+    ratings_file = files(tmp_path / "in", ratings=RATINGS_CSV) + "/ratings.csv"
+    titles_folder = files(tmp_path / "names", a=TITLES_CSV, b="item,title\n10,No\n")
+    pairs = "100:10,100:20,+100:010,"
+    assert run("import-ratings", "ratings", ratings_csv=ratings_file) == 0
+    assert run("import-titles", "titles", titles_csv=titles_folder) == 1
     assert run("train", "ratings", "model", model_size=10) == 0
-    assert run("score", "ratings", "model", "titles", pairs="100:10,100:20,+100:010,", k=30, output=tmp_path / "score") == 0
+    assert run("score", "ratings", "model", "titles", pairs=pairs, k=30, output=tmp_path / "score") == 0
     assert run("recommend", "model", "titles", items="10,11,99", output=tmp_path / "recommendation") == 0
     assert report_text(tmp_path / "score") == "100,10,5.0000,Movie 10\n"
     assert report_text(tmp_path / "recommendation") == '10,1.0000,Movie 10\n11,1.0000,"A ""B"", C"\n'
@@ -59,7 +63,8 @@ def test_sizes_below_one_are_rejected_before_anything_is_read(spark):
 def test_a_bad_line_fails_its_file_and_repeating_changes_nothing(spark, tmp_path):
     # The damaged lines are made up for this test.
     damaged = {"c": "5,5,5\n2,x,3\n", "d": "3,,2\n", "e": "\n1,10,NaN\n", "f": "user,item,rating\n1,10,5\n"}
-    folder, table = files(tmp_path / "in", a="1,10,3\n2,10,5\n", b="1,10,2\n1,010,1\n", **damaged), f"{tmp_path}/ratings"
+    folder = files(tmp_path / "in", a="1,10,3\n2,10,5\n", b="1,10,2\n1,010,1\n", **damaged)
+    table = f"{tmp_path}/ratings"
     imports.store_ratings(ratings_frame(spark, {1: {10: 4, 11: 2}, 3: {10: 1}}), table)
     for _ in range(2):
         outcome = imports.import_ratings(spark, folder, table)
@@ -82,8 +87,9 @@ def test_a_lenient_import_accounts_for_every_line(spark, tmp_path):
 
 
 def test_a_backlog_is_imported_exactly_once(spark, tmp_path):
-    folder, table = files(tmp_path / "in", a="1,10,3\n", b="1,10,4\n1,11,2\n", c="oops\n", d="1,11,2\n"), f"{tmp_path}/ratings"
-    backlog = imports.RatingsBacklog(spark, folder, table, files_per_step=2)
+    folder = files(tmp_path / "in", a="1,10,3\n", b="1,10,4\n1,11,2\n", c="oops\n", d="1,11,2\n")
+    table = f"{tmp_path}/ratings"
+    backlog = RatingsBacklog(spark, folder, table, files_per_step=2)
     assert backlog.run(max_steps=1) == 2
     with pytest.raises(Stopped), stopped_before_writing("ratings"):
         backlog.run()
@@ -140,7 +146,9 @@ def test_a_restarted_run_skips_finished_stages_and_ignores_leftovers(spark, tmp_
 
 
 def test_failed_calls_are_listed_and_the_others_still_run(spark, tmp_path):
-    calls = [(1, "score", "100:10", 30), (2, "score", "100:10,x", 30), (3, "score", None, 30), (4, "score", "100:10", 0)]
+    calls = [
+        (1, "score", "100:10", 30), (2, "score", "100:10,x", 30), (3, "score", None, 30), (4, "score", "100:10", 0)
+    ]
     tables = {
         "calls": frame(spark, [*calls, (5, "recommend", "10", None)], schemas.JOB_CALLS),
         "ratings": ratings_frame(spark, {100: {11: 5}}),

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearshelf.learning import embedding, factors, vector_search
-from nearshelf.operators.evaluation import hide_last_item
+from nearshelf.operators.cart_trials import hide_last_item
 from nearshelf.operators.ratings import split_at
 from nearshelf.plans import experiments
 from nearshelf.queries import evaluation, learning, shared_sql
@@ -36,7 +36,10 @@ def test_factors_predict_later_ratings_better_than_the_mean(spark, small_dir):
 
 def test_each_factor_is_the_ridge_solution_for_its_ratings(cramped, odd_dir):
     known = brute_force.current_ratings(odd_dir)
-    fitted = {(kind, key): np.array([bias, *vector]) for kind, key, _, bias, vector in tuples(factors.fit(Dataset(cramped, odd_dir).ratings(), 1))}
+    fitted = {
+        (kind, key): np.array([bias, *vector])
+        for kind, key, _, bias, vector in tuples(factors.fit(Dataset(cramped, odd_dir).ratings(), 1))
+    }
     penalties = np.diag([factors.BIAS_PENALTY] + [factors.VECTOR_PENALTY] * factors.RANK)
     for item, rows in known.groupby("item_id"):
         users = np.array([fitted["user", user] for user in rows.user_id])
@@ -57,7 +60,9 @@ def test_embedding_recommends_more_widely_than_popularity_and_as_well(spark, med
     known = brute_force.current_ratings(medium_dir)
     seen, later = (known[known.is_training == part].groupby("user_id").item_id.agg(set) for part in (True, False))
     chart = known[known.is_training].item_id.value_counts().index.tolist()
-    popular = {user: set([item for item in chart[: len(own) + 10] if item not in own][:10]) for user, own in seen.items()}
+    popular = {
+        user: set([item for item in chart[: len(own) + 10] if item not in own][:10]) for user, own in seen.items()
+    }
     found = learning.factor_user_recommendations(spark, medium_dir).toPandas().sort_values(["user_id", "rank"])
     learned = found.groupby("user_id").item_id.agg(set).to_dict()
 
@@ -123,7 +128,9 @@ def test_the_cart_ranker_beats_the_cart_score_without_seeing_the_answers(spark,
     data = Dataset(spark, medium_dir)
     lines = data.table("cart_lines")
     reranked = experiments.rerank_later_carts(lines, data.lists(), TEST_FROM, f"{tmp_path}/a").toPandas()
-    trials = reranked.merge(run_sql(evaluation.CART_COMPLETION_SQL, medium_dir).to_pandas()).sort_values(["cart_id", "rank"])
+    trials = reranked.merge(run_sql(evaluation.CART_COMPLETION_SQL, medium_dir).to_pandas()).sort_values(
+        ["cart_id", "rank"]
+    )
     per_cart = trials.groupby("cart_id")
     assert (per_cart.size() == per_cart.candidates.first().clip(upper=10)).all()
     assert trials.probability.between(0, 1).all() and not (per_cart.probability.diff() > 0).any()
@@ -135,7 +142,9 @@ def test_the_cart_ranker_beats_the_cart_score_without_seeing_the_answers(spark,
     other_answer = F.when(F.col("item_id") == F.col("hidden_id"), 2**62).otherwise(F.col("item_id"))
     altered = lines.join(answers, "cart_id", "left").withColumn("item_id", other_answer).select(*lines.columns)
     again = experiments.rerank_later_carts(altered, data.lists(), TEST_FROM, f"{tmp_path}/b")
-    assert tuples(again, "cart_id", "rank", "item_id") == sorted(zip(reranked.cart_id, reranked["rank"], reranked.item_id))
+    assert tuples(again, "cart_id", "rank", "item_id") == sorted(
+        zip(reranked.cart_id, reranked["rank"], reranked.item_id)
+    )
 
 
 def test_segments_are_tight_and_users_belong_to_the_nearest(setup):

@@ -51,7 +51,9 @@ def test_training_ignores_partitioning_and_a_shift_of_one_users_scale(spark, rat
 def test_a_score_lies_within_the_users_own_ratings(spark, rated):
     ratings = ratings_frame(spark, rated)
     pairs = frame(spark, [(user, item) for user in rated for item in range(-4, 9)], "user_id bigint, item_id bigint")
-    for user, score in tuples(scoring.predict(pairs, model.pack(similarity.train(ratings)), ratings), "user_id", "score"):
+    for user, score in tuples(
+        scoring.predict(pairs, model.pack(similarity.train(ratings)), ratings), "user_id", "score"
+    ):
         assert min(rated[user].values()) <= score <= max(rated[user].values())
 
 

@@ -96,12 +96,16 @@ def test_positions_continue_across_partitions(spark):
 def test_running_sums_continue_across_stretches(spark):
     rows = spark.range(1, 150_000).selectExpr("id AS position", "id % 7 AS amount", "id > 0 AS key")
     sums = with_running_sum(rows, ["key"], "position", "amount", "so_far")
-    assert [total for _, total in tuples(sums, "position", "so_far")] == list(accumulate(n % 7 for n in range(1, 150_000)))
+    assert [total for _, total in tuples(sums, "position", "so_far")] == list(
+        accumulate(n % 7 for n in range(1, 150_000))
+    )
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
     scratch_folder(spark, "first")
-    session = session_with(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    session = session_with(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    )
     (tmp_path / "not ours").touch()
     with temporary_folder(session, "step") as folder:
         assert folder.startswith(f"{tmp_path}/") and len(list(tmp_path.iterdir())) == 2

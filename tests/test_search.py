@@ -30,7 +30,9 @@ def test_similar_users_are_nearly_the_most_similar(setup):
     exact = brute_force.cosines(brute_force.centered_matrix(brute_force.current_ratings(setup[1])).T)
     lists = approximate.approx_similar_users(*setup).toPandas()
     assert_ranked(lists, "user_id", "similar_user_id", 10)
-    assert np.allclose(lists.similarity, brute_force.cells(exact, lists.user_id, lists.similar_user_id), rtol=0, atol=2e-9)
+    assert np.allclose(
+        lists.similarity, brute_force.cells(exact, lists.user_id, lists.similar_user_id), rtol=0, atol=2e-9
+    )
     assert lists.similarity.sum() >= 0.97 * brute_force.best_total(exact, 10)
 
 

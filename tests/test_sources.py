@@ -39,7 +39,9 @@ def test_later_writes_win_and_earlier_states_stay_readable(spark, table):
 
 def test_a_failed_write_leaves_neither_rows_nor_side_tables(spark, table):
     table.replace(titled(spark, {1: "a"}))
-    failing = spark.range(4).select(F.col("id").alias("item_id"), F.expr("if(id = 3, raise_error('stop'), 'x')").alias("title"))
+    failing = spark.range(4).select(
+        F.col("id").alias("item_id"), F.expr("if(id = 3, raise_error('stop'), 'x')").alias("title")
+    )
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing, notes=titled(spark, {9: "lost"}))
     assert tuples(table.read()) == [(1, "a")]
@@ -76,7 +78,9 @@ def test_ratings_are_read_from_any_layout(spark, tmp_path):
     store_ratings(plain, f"{tmp_path}/maps")
     cells = [("10", 1.0, at(days=1)), ("010", 4.0, at(days=2)), ("11", 2.0, at(days=1))]
     frame(spark, [(1, cells)], schemas.RATING_CELLS).write.parquet(f"{tmp_path}/cells")
-    frame(spark, [(1, int(item), *rest) for item, *rest in cells], schemas.DATED_RATINGS).write.parquet(f"{tmp_path}/log")
+    frame(spark, [(1, int(item), *rest) for item, *rest in cells], schemas.DATED_RATINGS).write.parquet(
+        f"{tmp_path}/log"
+    )
     keyed = Table(spark, f"{tmp_path}/keyed", schemas.RATINGS, PAIR)
     keyed.upsert(ratings_frame(spark, {1: {10: 1, 11: 2}}))
     keyed.upsert(ratings_frame(spark, {1: {10: 4}}))
@@ -110,6 +114,8 @@ def test_a_report_keeps_its_titles_and_its_order(spark, tmp_path):
     in_order = frame(spark, rows, schemas.CART_REPORT).repartitionByRange(5, "item_id").sortWithinPartitions("item_id")
     write_report(in_order, f"{tmp_path}/report", schemas.CART_REPORT)
     assert len(list(Path(tmp_path, "report").glob("part-*"))) == 5
-    assert tuples(read_sorted_report(spark, f"{tmp_path}/report", schemas.CART_REPORT)) == [(*row, row[0]) for row in rows]
+    assert tuples(read_sorted_report(spark, f"{tmp_path}/report", schemas.CART_REPORT)) == [
+        (*row, row[0]) for row in rows
+    ]
     with pytest.raises(AnalysisException, match="already exists"):
         write_report(in_order, f"{tmp_path}/report", schemas.CART_REPORT)
