@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import require_positive
+from nearshelf.operators.lone_pairs import for_support
 from nearshelf.operators.pairs import one, pair_totals
 from nearshelf.operators.skew import lookup, spread, with_group_size
 from nearshelf.sources.scratch import materialize
@@ -16,7 +17,7 @@ def _frequent_pairs(lines: DataFrame, min_carts: int) -> DataFrame:
     """
     memberships = lines.select(F.col("cart_id").alias("group_id"), "item_id", F.lit(1.0).alias("value"), "item_carts")
     members = materialize(with_group_size(memberships, "group_id"))
-    totals = pair_totals(members, {"carts": one}, best_lone_pairs=0 if min_carts > 1 else None)
+    totals = pair_totals(members, {"carts": one}, lone_pairs=for_support(min_carts))
     is_upward = F.array("item_carts", "item_id") < F.array("neighbor_item_carts", "neighbor_id")
     frequent = totals.where((F.col("carts") >= min_carts) & is_upward)
     return materialize(frequent.select("item_id", F.col("neighbor_id").alias("next_id"), "carts"))

@@ -68,27 +68,27 @@ def fan_out(
     broadcast = fits_broadcast(spark, list_entries * ENTRY_BYTES)
     entries = F.col("neighbors") if entries is None else entries
 
-    def expand(part: DataFrame, load: float, placement: Sequence[str]) -> DataFrame:
+    def expand(part: DataFrame, load: float, by_owner: bool) -> DataFrame:
         tasks = task_count(spark, load)
         if broadcast:
-            joined = part.repartition(tasks, *placement).join(F.broadcast(lists), list(on), "left")
-            joined = joined.withColumn("neighbors", entries)
+            placed = part.repartition(tasks, owner) if by_owner else part.repartition(tasks, owner, *on)
+            joined = placed.join(F.broadcast(lists), list(on), "left").withColumn("neighbors", entries)
         else:
-            joined = lookup(part, lists, on, "left").withColumn("neighbors", entries).repartition(tasks, *placement)
+            joined = lookup(part, lists, on, "left").withColumn("neighbors", entries)
+            joined = joined.repartition(tasks, owner) if by_owner else joined
         expanded = joined.select(*part.columns, F.inline("neighbors"))
         kept = expanded if keep is None else expanded.where(keep)
         return kept.groupBy(owner, "neighbor_id").agg(*(total.alias(name) for name, total in totals.items()))
 
-    total = workload.total
-    fair_share = max(total / task_count(spark, total), TASK_ROWS.of(spark))
-    if workload.largest <= 2 * fair_share:
-        return expand(seeds, total, [owner])
+    too_much = 2 * max(workload.total / task_count(spark, workload.total), TASK_ROWS.of(spark))
+    if workload.largest <= too_much:
+        return expand(seeds, workload.total, by_owner=True)
 
     # Each hot owner has more than a task's share, so there are fewer of them than tasks.
-    hot = dict(workload.per_owner.where(F.col("load") > 2 * fair_share).collect())
+    hot = dict(workload.per_owner.where(F.col("load") > too_much).collect())
     is_hot, hot_load = F.col(owner).isin(list(hot)), sum(hot.values())
-    ordinary = expand(seeds.where(~is_hot), total - hot_load, [owner])
-    return ordinary.unionByName(expand(seeds.where(is_hot), hot_load, [owner, *on]))
+    ordinary = expand(seeds.where(~is_hot), workload.total - hot_load, by_owner=True)
+    return ordinary.unionByName(expand(seeds.where(is_hot), hot_load, by_owner=False))
 
 
 def neighbor_totals(

@@ -5,12 +5,12 @@ column is an attribute of the item and comes back for both sides, as ``x`` and `
 
 A group of n items has a share in n squared totals. Three things keep that affordable and exact:
 
-* No pair is emitted into a shuffle. A group's items travel as packed blocks of bounded size to the
-  task that owns the item, and are totalled there (see ``fanout``).
-* A popular item is dealt over many tasks.
-* A group that would outweigh all others together is not expanded at all when the caller needs only
-  an item's best pairs. Its values become an attribute of the items, which is added to every pair
-  found through another group, and an item meets only the leading few of its members.
+* A group is never turned into pair rows for a shuffle. Its items travel as packed blocks of bounded size to
+  the task that owns an item, and are totalled there (see ``fanout``).
+* A popular item is dealt over many tasks, which exchange only their partial totals.
+* A group that would outweigh all others together is not expanded. Its values become an attribute of the items,
+  which is added to every pair found through another group. Of the pairs that have nothing else in common, only
+  those that the caller needs are formed (see ``lone_pairs``).
 """
 
 from collections.abc import Callable
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.concurrency import concurrently
 from nearshelf.operators.fanout import Workload, fan_out
-from nearshelf.operators.ordering import with_position
+from nearshelf.operators.lone_pairs import LonePairs
 from nearshelf.operators.skew import block_count, block_of, lookup
 from nearshelf.settings import BLOCK_ROWS
 from nearshelf.sources.scratch import materialize
@@ -29,9 +29,6 @@ Term = Callable[[Column, Column], Column]
 
 _OWN_COLUMNS = ("group_id", "item_id", "value", "group_size", "block", "first_block", "last_block")
 
-# The dominant group is cut into blocks that are this many times smaller than ordinary ones.
-_LEADER_BLOCK_DIVISOR = 16
-
 
 def product(own: Column, other: Column) -> Column:
     """The term of a dot product."""
@@ -55,8 +52,7 @@ def pair_totals(
     *,
     half: bool = False,
     only: str | None = None,
-    best_lone_pairs: int | None = None,
-    resolution: float = 1e-9,
+    lone_pairs: LonePairs | None = None,
 ) -> DataFrame:
     """Per ``item_id`` and other ``neighbor_id``, the sum of each term over their common groups.
 
@@ -65,9 +61,7 @@ def pair_totals(
     :param half: return a pair once, with the smaller id as ``item_id``
     :param only: a boolean attribute that selects the ``item_id`` side. The items of a group that is
         not expanded are selected too, and have the attribute set.
-    :param best_lone_pairs: allows pairs with a single common group to be left out, as long as each
-        item keeps this many of them: those with the greatest positive product, ties to the smaller id
-    :param resolution: products this close together may be a tie for the caller
+    :param lone_pairs: which of the pairs with a single common group must be returned; by default all
     """
     block_rows = BLOCK_ROWS.of(members.sparkSession)
     size = F.col("group_size")
@@ -76,21 +70,18 @@ def pair_totals(
         members.agg(F.count("*"), F.zeroifnull(F.max(size)), F.max_by("group_id", size)).first,
         lambda: Workload.measure(members.where(only) if only else members, "item_id", size),
     )
-    if best_lone_pairs is None or half or largest <= block_rows or 2 * largest**2 <= workload.total:
+    if lone_pairs is None or largest <= block_rows or 2 * largest**2 <= workload.total:
         return _sum_terms(_in_blocks(members, block_rows), terms, entries, workload, half, only)
 
     is_dominant = F.col("group_id") == largest_id
     anchored = with_anchor(members, is_dominant)
     if only:
         anchored = anchored.withColumn(only, F.col(only) | F.col("anchor").isNotNull())
-    blocked = _in_blocks(anchored.where(~is_dominant), block_rows)
-    if best_lone_pairs:
-        partners = members.where(~is_dominant).groupBy("item_id").agg(F.sum(size).alias("partners"))
-        dominant = anchored.where(is_dominant).join(partners, "item_id", "left")
-        dominant = dominant.withColumn("depth", F.zeroifnull("partners") + best_lone_pairs + 1).drop("partners")
-        leaders = _leading_blocks(dominant, max(block_rows // _LEADER_BLOCK_DIVISOR, 1), resolution)
-        blocked = blocked.union(leaders.select(*blocked.columns))
-    blocked = materialize(blocked)
+    ordinary = _in_blocks(anchored.where(~is_dominant), block_rows)
+    arranged = lone_pairs.arrange(anchored.where(is_dominant), members.where(~is_dominant), block_rows)
+    # The dominant group only brings pairs together. Its term is added below, once per pair, from the anchors.
+    matchmakers = arranged.withColumn("value", F.lit(None).cast("double")).select(*ordinary.columns)
+    blocked = materialize(ordinary.union(matchmakers))
     workload = Workload.measure(blocked.where(only) if only else blocked, "item_id", size)
     totals = _sum_terms(blocked, terms, entries, workload, half, only)
     own, other = F.col("anchor"), F.col("neighbor_anchor")
@@ -110,45 +101,6 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def _leading_blocks(dominant: DataFrame, block_rows: int, resolution: float) -> DataFrame:
-    """Arrange the dominant group so that each item meets only the members that can be among its best.
-
-    Members of one sign are ranked by size of value, then by id, and cut into blocks 1, 2, ... (or
-    -1, -2, ...). An item's products with them fall in that same order. Its ``depth`` exceeds the
-    number of partners that it has through other groups by the number of lone pairs wanted, so the
-    best lone pairs lie within that depth, unless the caller's rounding turns a later, smaller product
-    into a tie. One spare block is met, and if the values do not fall by more than the resolution
-    across it, the item meets every block. Members that share the very highest value need no such
-    margin among themselves, as they are in id order already.
-    """
-    signed = dominant.where(F.col("value") != 0).withColumns(
-        {"side": F.signum("value").cast("long"), "height": F.abs("value")}
-    )
-    ranked = with_position(signed, ["side"], [F.desc("height"), "item_id"])
-    ranked = ranked.withColumn("step", F.ceil(F.col("position") / block_rows))
-
-    tops = ranked.groupBy("side", "step").agg(F.max("height").alias("top"))
-    sides = tops.groupBy("side").agg(F.max("top").alias("peak"), F.max("step").alias("steps"))
-    runner_up = F.max(F.when(F.col("height") < F.col("peak"), F.col("height")))
-    # There are two sides at most.
-    sides = ranked.join(F.broadcast(sides), "side").groupBy("side", "steps").agg(runner_up.alias("runner_up"))
-    beyond = tops.select("side", (F.col("step") - 1).alias("step"), F.col("top").alias("beyond"))
-    falls = tops.join(beyond, ["side", "step"]).withColumnRenamed("step", "spare")
-
-    placed = ranked.join(F.broadcast(sides), "side").withColumn("spare", F.ceil(F.col("depth") / block_rows) + 1)
-    fall = F.col("top") - F.least("beyond", F.zeroifnull("runner_up"))
-    last_step = F.when(F.col("height") * fall > 2 * resolution, F.col("spare")).otherwise(F.col("steps"))
-    return lookup(placed, falls, ["side", "spare"], "left").withColumns(
-        {
-            "value": F.lit(None).cast("double"),
-            "block": F.col("side") * F.col("step"),
-            "first_block": F.col("side"),
-            "last_block": F.col("side") * last_step,
-            "group_size": last_step * block_rows,
-        }
-    )
-
-
 def _sum_terms(
     blocked: DataFrame, terms: dict[str, Term], entries: int, workload: Workload, half: bool, only: str | None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import require_positive, rounded
 from nearshelf.operators.fanout import Workload, fan_out
+from nearshelf.operators.lone_pairs import StrongLonePairs
 from nearshelf.operators.model import EDGE, MODEL_SIZE, top_neighbors
 from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.pairs import pair_totals, product, with_anchor
@@ -58,9 +59,11 @@ def _pairs_reaching(members: DataFrame, threshold: float) -> DataFrame:
     vectors = lookup(members, lengths, "item_id", other_bytes=lengths.count() * NARROW_ROW_BYTES)
     vectors = vectors.withColumns({name: F.col(name) / F.col("norm") for name in ("value", "tail")}).drop("norm")
 
-    prefixes = materialize(vectors.where(~in_tail | (F.col("tail") >= threshold - _SLACK)))
-    partial = pair_totals(prefixes, {"dot": product}, half=True)
-    can_reach = F.col("dot") + F.col("tail") * F.col("neighbor_tail") >= threshold - _SLACK
+    bar = threshold - _SLACK
+    prefixes = materialize(vectors.where(~in_tail | (F.col("tail") >= bar)))
+    partial = pair_totals(prefixes, {"dot": product}, half=True, lone_pairs=StrongLonePairs(bar))
+    left_out = F.when(F.least("tail", "neighbor_tail") < bar, F.col("tail") * F.col("neighbor_tail")).otherwise(0.0)
+    can_reach = F.col("dot") + left_out >= bar
     candidates = materialize(partial.where(can_reach).select(*EDGE))
     involved = candidates.select(F.explode(F.array(*EDGE)).alias("item_id")).distinct()
     size = 2 * candidates.count() * NARROW_ROW_BYTES

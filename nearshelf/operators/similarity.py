@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import require_positive, rounded
 from nearshelf.functions.times import micros
+from nearshelf.operators.lone_pairs import BestLonePairs, for_support
 from nearshelf.operators.model import EDGE, MODEL_SIZE, edges_of, top_neighbors
 from nearshelf.operators.pairs import one, pair_totals, product
 from nearshelf.operators.ratings import PAIR, centered, of_users
@@ -48,7 +49,7 @@ def unit_length(members: DataFrame) -> DataFrame:
 
 def _nearest_by_cosine(members: DataFrame, model_size: int) -> DataFrame:
     vectors = materialize(unit_length(members).where(F.col("value") != 0))
-    totals = pair_totals(vectors, {"cosine": product}, best_lone_pairs=model_size)
+    totals = pair_totals(vectors, {"cosine": product}, lone_pairs=BestLonePairs(model_size))
     return top_neighbors(totals.select(*EDGE, rounded("cosine").alias("similarity")), model_size)
 
 
@@ -77,7 +78,7 @@ def train_on_common_raters(ratings: DataFrame, model_size: int = MODEL_SIZE, min
         "own_squares": lambda own, other: own * own,
         "other_squares": lambda own, other: other * other,
     }
-    totals = pair_totals(centered_members(ratings), terms, best_lone_pairs=0 if min_raters > 1 else None)
+    totals = pair_totals(centered_members(ratings), terms, lone_pairs=for_support(min_raters))
     own_norm, other_norm = F.sqrt("own_squares"), F.sqrt("other_squares")
     supported = totals.where((F.col("common_raters") >= min_raters) & (F.least(own_norm, other_norm) >= MIN_NORM))
     cosine = rounded(F.try_divide("dot", own_norm * other_norm))
@@ -89,7 +90,7 @@ def train_shrunk(ratings: DataFrame, model_size: int = MODEL_SIZE, shrinkage: fl
     """Adjusted cosine times ``n / (n + shrinkage)`` for ``n`` common raters, so that evidence counts."""
     vectors = materialize(unit_length(centered_members(ratings)))
     terms = {"common_raters": one, "cosine": product}
-    totals = pair_totals(vectors, terms, best_lone_pairs=model_size, resolution=1e-9 * (1 + shrinkage))
+    totals = pair_totals(vectors, terms, lone_pairs=BestLonePairs(model_size, resolution=1e-9 * (1 + shrinkage)))
     raters = F.col("common_raters")
     shrunk = rounded(F.col("cosine") * raters / (raters + shrinkage))
     similarities = totals.select(*EDGE, shrunk.alias("similarity"), raters)
@@ -111,7 +112,7 @@ def train_on_carts(carts: DataFrame, model_size: int = MODEL_SIZE, min_carts: in
     memberships = materialize(carts.select(F.col("cart_id").alias("group_id"), "item_id", F.lit(1.0).alias("value")))
     cart_counts = memberships.groupBy("item_id").agg(F.sum("value").alias("carts"))
     members = materialize(lookup(with_group_size(memberships, "group_id"), cart_counts, "item_id"))
-    totals = pair_totals(members, {"together": one}, best_lone_pairs=0 if min_carts > 1 else None)
+    totals = pair_totals(members, {"together": one}, lone_pairs=for_support(min_carts))
     cosine = rounded(F.col("together") / F.sqrt(F.col("carts") * F.col("neighbor_carts")))
     similarities = totals.where(F.col("together") >= min_carts).select(*EDGE, cosine.alias("similarity"), "together")
     return top_neighbors(similarities, model_size).select(*RANKED_EDGE, "together")
@@ -133,7 +134,7 @@ def retrain(lists: DataFrame, ratings: DataFrame, changed_users: DataFrame, mode
 
     vectors = unit_length(centered_members(ratings)).where(F.col("value") != 0)
     flagged = materialize(lookup(vectors, stale, "item_id", "left").fillna({"stale": False}))
-    totals = pair_totals(flagged, {"cosine": product}, only="stale", best_lone_pairs=model_size)
+    totals = pair_totals(flagged, {"cosine": product}, only="stale", lone_pairs=BestLonePairs(model_size))
     fresh = totals.withColumn("similarity", rounded("cosine")).where(F.col("similarity") > 0)
     forward = F.struct(*EDGE, "similarity")
     backward = F.struct(F.col("neighbor_id").alias("item_id"), F.col("item_id").alias("neighbor_id"), "similarity")

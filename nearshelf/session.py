@@ -1,27 +1,42 @@
 """A Spark session with the settings that suit these jobs."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# These can only be chosen before the session starts.
+AT_START = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These give way to whatever the cluster or the caller has chosen.
+UNLESS_SET = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
-def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master`` the choice is left to ``spark-submit``."""
-    conf = SparkConf().setAppName("nearshelf").setAll(list({**RECOMMENDED, **(overrides or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. The choice of cluster is left to ``spark-submit``."""
+    spark = SparkSession.builder.appName("nearshelf").config(map=AT_START | (overrides or {})).getOrCreate()
+    for key, value in UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def local_session(cores: int, memory: str = "4g", overrides: dict[str, str] | None = None) -> SparkSession:
+    """A quiet session on this machine, sized for small data and without the web UI."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session(local | (overrides or {}))

@@ -1,5 +1,6 @@
 """Size limits, read from the Spark session. They shape the work and never change a result."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -7,20 +8,40 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number Spark setting with its default."""
+    """A whole-number Spark setting with its default, which may depend on the session."""
 
     key: str
-    default: int
+    default: int | Callable[[SparkSession], int]
 
     def of(self, spark: SparkSession) -> int:
         """The value in force in this session."""
-        return int(spark.conf.get(self.key, str(self.default)))
+        chosen = spark.conf.get(self.key, None)
+        if chosen is not None:
+            return int(chosen)
+        return self.default(spark) if callable(self.default) else self.default
 
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _untuned_partitions(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism if is_local(spark) else 200
+
+
+def _share_of_smallest_heap(spark: SparkSession) -> int:
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if not spark._jsc.sc().isLocal():
+        heap = min(heap, spark._jsc.sc().executorMemory() * 2**20)
+    return min(heap // 16, 256 * 2**20)
+
+
+# The number of tasks for a step that is partitioned explicitly.
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", _untuned_partitions)
 
 # The largest counted table that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Setting("spark.nearshelf.broadcastBytes", 160 * 2**20)
+BROADCAST_BYTES = Setting("spark.nearshelf.broadcastBytes", _share_of_smallest_heap)
 
 # The rows that one task should produce when it expands lists.
 TASK_ROWS = Setting("spark.nearshelf.taskRows", 400_000)

@@ -17,7 +17,7 @@ from nearshelf.operators.skew import lookup
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.tables import Table
-from nearshelf.streaming.job import StreamJob
+from nearshelf.streaming.job import StreamJob, first_arrivals
 
 _log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ class TrendingItemsJob(StreamJob):
     """Keeps, for a window that starts at every UTC midnight, the items liked by the most users.
 
     Whether a like is late depends on its own two times and not on a watermark, so batching cannot change a
-    chart. Spark's state counts the distinct fans. Counts only grow, so a new chart is drawn from the old
+    chart. Spark's state tells which fans are new. Counts only grow, so a new chart is drawn from the old
     chart and the counts that a batch has changed.
     """
 
@@ -37,6 +37,11 @@ class TrendingItemsJob(StreamJob):
 
     output_mode = "update"
 
+    @property
+    def counts(self) -> Table:
+        """The fans of every item in every window."""
+        return self._table("counts", "window_start date, item_id bigint, fans bigint", ["window_start", "item_id"])
+
     @property
     def charts(self) -> Table:
         """One chart per window."""
@@ -56,12 +61,16 @@ class TrendingItemsJob(StreamJob):
         likes = usable(stream).where((F.col("rating") >= LIKED) & ~self._is_late())
         days = likes.select(*PAIR, utc_date("rated_at").alias("day"))
         starts = F.array(*(F.date_sub("day", back) for back in range(self.window_days)))
-        fans = days.select(*PAIR, F.explode(starts).alias("window_start")).dropDuplicates()
-        return fans.groupBy("window_start", "item_id").agg(F.count("*").alias("fans"))
+        return first_arrivals(days.select(*PAIR, F.explode(starts).alias("window_start")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        old_charts = self.charts.read().join(batch.select("window_start").distinct(), "window_start", "left_semi")
-        contenders = upsert(old_charts.drop("rank"), batch, ["window_start", "item_id"])
+        key = ["window_start", "item_id"]
+        first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
+        is_touched = F.col("window_start").between(F.lit(first), F.lit(last))
+        gains = batch.groupBy(*key).count().join(self.counts.read().where(is_touched), key, "left")
+        self.counts.upsert(gains.withColumn("fans", F.zeroifnull("fans") + F.col("count")), version)
+
+        contenders = upsert(self.charts.read().drop("rank"), self.counts.written_since(version), key).where(is_touched)
         self.charts.upsert(top_per_group(contenders, ["window_start"], [F.desc("fans"), "item_id"], self.size), version)
 
     def result(self) -> DataFrame:

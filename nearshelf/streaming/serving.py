@@ -12,7 +12,7 @@ from nearshelf.operators.skew import lookup
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.tables import Table
-from nearshelf.streaming.job import StreamJob
+from nearshelf.streaming.job import StreamJob, first_arrivals
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,8 @@ class ScoreRequestsJob(StreamJob):
     ratings: DataFrame
     k: int = scoring.NEIGHBORHOOD
 
+    output_mode = "update"
+
     @property
     def answers(self) -> Table:
         """The answers. The score is null where the user has rated no neighbour of the item."""
@@ -37,7 +39,7 @@ class ScoreRequestsJob(StreamJob):
         return {"quarantine": stream.where(~has_both_ids())}
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_both_ids()).select(*scoring.REQUEST).dropDuplicates(["request_id"])
+        return first_arrivals(stream.where(has_both_ids()).select(*scoring.REQUEST))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.answers.append(scoring.with_scores(batch, self.lists, of_users(self.ratings, batch), self.k), version)

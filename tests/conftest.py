@@ -5,26 +5,19 @@ import os
 import pytest
 
 from nearshelf import settings
-from nearshelf.session import build_session
+from nearshelf.session import local_session
 from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session. Its time zone is far from UTC, which no result may depend on."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "2",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.buffer.pageSize": "1m",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    overrides = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    return local_session(os.cpu_count(), overrides=overrides)
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearshelf.operators import model, scoring, similarity
+from nearshelf.operators import model, scoring, search, similarity
+from nearshelf.operators.lone_pairs import BestLonePairs, for_support
 from nearshelf.operators.pairs import one, pair_totals, product
 from nearshelf.sources.scratch import materialize
 from tests import brute_force
@@ -69,10 +70,17 @@ def test_a_dominant_user_is_not_expanded_and_still_counts_in_full(cramped, seed)
     assert tuples(similarity.train(ratings, 3)) == expected_model(rated, 3)
 
     vectors = materialize(similarity.unit_length(similarity.centered_members(ratings)))
-    considered = pair_totals(vectors, {"dot": product}, best_lone_pairs=3).count()
+    considered = pair_totals(vectors, {"dot": product}, lone_pairs=BestLonePairs(3)).count()
     assert considered < len(rated[0]) ** 2 / 3
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_a_threshold_search_misses_no_pair_of_a_dominant_user(cramped, threshold):
+    ratings = ratings_frame(cramped, with_dominant_user(2))
+    expected = similarity.matrix(ratings).where(f"similarity >= {threshold}").drop("common_raters", "dot")
+    assert tuples(search.similar_pairs(ratings, threshold)) == tuples(expected)
+
+
 def test_lone_pairs_that_tie_only_after_rounding_are_all_kept(cramped):
     values = {item: 0.5 + item * 1e-12 for item in range(40)}
     members = frame(
@@ -80,16 +88,15 @@ def test_lone_pairs_that_tie_only_after_rounding_are_all_kept(cramped):
         [(1, item, value, len(values)) for item, value in values.items()],
         "group_id bigint, item_id bigint, value double, group_size bigint",
     )
-    pairs = tuples(pair_totals(members, {"dot": product}, best_lone_pairs=2), "item_id", "neighbor_id")
+    pairs = tuples(pair_totals(members, {"dot": product}, lone_pairs=BestLonePairs(2)), "item_id", "neighbor_id")
     assert {(item, smallest) for item in range(2, 40) for smallest in (0, 1)} <= set(pairs)
 
 
-@pytest.mark.parametrize("best_lone_pairs", [None, 0])
-def test_pair_counts_do_not_depend_on_blocks(cramped, best_lone_pairs):
+@pytest.mark.parametrize("least", [1, 2])
+def test_pair_counts_do_not_depend_on_blocks(cramped, least):
     rated = with_dominant_user(1)
     members = materialize(similarity.centered_members(ratings_frame(cramped, rated)))
-    least = 1 if best_lone_pairs is None else 2
-    counted = pair_totals(members, {"n": one}, best_lone_pairs=best_lone_pairs).where(f"n >= {least}")
+    counted = pair_totals(members, {"n": one}, lone_pairs=for_support(least)).where(f"n >= {least}")
     expected = Counter(pair for own in rated.values() for pair in permutations(own, 2))
     assert tuples(counted) == sorted((*pair, n) for pair, n in expected.items() if n >= least)
 
