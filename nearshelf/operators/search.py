@@ -25,25 +25,24 @@ _SLACK = 1e-8
 _TAIL_SHARE = 0.12
 
 
-def _exact_totals(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The ``dot`` product and the ``common`` groups of given pairs, found by walking the shorter vector."""
-    lengths = vectors.groupBy("item_id").agg(F.count("*").alias("length"))
-    sized = lookup(
-        lookup(pairs.select(*EDGE), lengths, "item_id"), lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id"
-    )
-    is_shorter = F.col("length") <= F.col("neighbor_length")
-    ends = F.when(is_shorter, F.array(*EDGE)).otherwise(F.array(*reversed(EDGE)))
-    oriented = spread(sized, *EDGE).withColumns({"short_id": ends[0], "long_id": ends[1]})
-    entries = vectors.select("item_id", "group_id", "value")
+def _completed(pairs: DataFrame, rest: DataFrame) -> DataFrame:
+    """Add to each pair's ``dot`` its products in the ``rest`` of the vectors, by walking the shorter of the two."""
+    entries = materialize(rest.select("item_id", "group_id", "value"))
+    lengths = entries.groupBy("item_id").agg(F.count("*").alias("length"))
+    sized = lookup(pairs.select(*EDGE), lengths, "item_id")
+    sized = lookup(sized, lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id")
+    ends = F.when(F.col("length") <= F.col("neighbor_length"), F.array(*EDGE)).otherwise(F.array(*reversed(EDGE)))
+    oriented = spread(sized, *EDGE).select(*EDGE, ends[0].alias("short_id"), ends[1].alias("long_id"))
+
     walked = lookup(oriented, entries.toDF("short_id", "group_id", "short_value"), "short_id")
     common = lookup(walked, entries.toDF("long_id", "group_id", "long_value"), ["long_id", "group_id"])
-    return common.groupBy(*EDGE, "length", "neighbor_length").agg(
-        F.sum(F.col("short_value") * F.col("long_value")).alias("dot"), F.count("*").alias("common")
-    )
+    additions = common.groupBy(*EDGE).agg(F.sum(F.col("short_value") * F.col("long_value")).alias("addition"))
+    dot = F.col("dot") + F.zeroifnull("addition")
+    return pairs.join(additions, EDGE, "left").withColumn("dot", dot).drop("addition")
 
 
 def _pairs_reaching(members: DataFrame, threshold: float) -> DataFrame:
-    """Exact totals of pairs of vectors at length 1, among them every pair whose cosine reaches the threshold.
+    """Pairs with their exact cosine as ``dot`` and both norms, among them all that reach the threshold.
 
     This is prefix filtering (Bayardo et al., 2007). The few largest groups cause most of the pairs. An item's
     part in them is its *tail*, and is left out if it is shorter than the threshold. By the Cauchy-Schwarz
@@ -57,17 +56,15 @@ def _pairs_reaching(members: DataFrame, threshold: float) -> DataFrame:
     )
     lengths = materialize(lengths.where(F.col("norm") >= MIN_NORM))
     vectors = lookup(members, lengths, "item_id", other_bytes=lengths.count() * NARROW_ROW_BYTES)
-    vectors = vectors.withColumns({name: F.col(name) / F.col("norm") for name in ("value", "tail")}).drop("norm")
+    vectors = vectors.withColumns({name: F.col(name) / F.col("norm") for name in ("value", "tail")})
 
     bar = threshold - _SLACK
     prefixes = materialize(vectors.where(~in_tail | (F.col("tail") >= bar)))
     partial = pair_totals(prefixes, {"dot": product}, half=True, lone_pairs=StrongLonePairs(bar))
     left_out = F.when(F.least("tail", "neighbor_tail") < bar, F.col("tail") * F.col("neighbor_tail")).otherwise(0.0)
-    can_reach = F.col("dot") + left_out >= bar
-    candidates = materialize(partial.where(can_reach).select(*EDGE))
-    involved = candidates.select(F.explode(F.array(*EDGE)).alias("item_id")).distinct()
-    size = 2 * candidates.count() * NARROW_ROW_BYTES
-    return _exact_totals(candidates, materialize(lookup(vectors, involved, "item_id", "left_semi", other_bytes=size)))
+    candidates = materialize(partial.where(F.col("dot") + left_out >= bar))
+    completed = _completed(candidates.where(left_out > 0), vectors.where(in_tail))
+    return candidates.where(left_out == 0).unionByName(completed)
 
 
 def similar_pairs(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -82,7 +79,8 @@ def similar_pairs(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
 def overlapping_audiences(log: DataFrame, threshold: float = 0.5, min_audience: int = 5) -> DataFrame:
     """Every pair of items whose audiences have a Jaccard ``overlap`` of at least the threshold. None is missed.
 
-    An overlap of t implies a cosine of at least 2t / (1 + t) between the membership vectors.
+    An overlap of t implies a cosine of at least 2t / (1 + t) between the membership vectors, whose squared
+    norms are the sizes of the audiences.
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, not {threshold}")
@@ -90,7 +88,9 @@ def overlapping_audiences(log: DataFrame, threshold: float = 0.5, min_audience:
     large = audiences.groupBy("item_id").count().where(F.col("count") >= min_audience)
     members = lookup(with_group_size(audiences, "group_id"), large, "item_id", "left_semi")
     pairs = _pairs_reaching(materialize(members).withColumn("value", F.lit(1.0)), 2 * threshold / (1 + threshold))
-    overlap = F.col("common") / (F.col("length") + F.col("neighbor_length") - F.col("common"))
+    own, other = F.col("norm"), F.col("neighbor_norm")
+    in_both = F.rint(F.col("dot") * own * other)
+    overlap = in_both / (F.rint(own * own + other * other) - in_both)
     return pairs.select(*EDGE, overlap.alias("overlap")).where(F.col("overlap") >= threshold)
 
 
@@ -120,16 +120,15 @@ def _likely_neighbors(vectors: DataFrame, size: int, breadth: int) -> DataFrame:
         owner="item_id",
         totals={
             "similarity": F.sum(term) + in_largest,
-            "settled": F.sum(F.when(~is_large, term).otherwise(0.0)) + in_largest,
+            "dot": F.sum(F.when(~is_large, term).otherwise(0.0)) + in_largest,
         },
         workload=Workload.measure(vectors, "item_id", F.when(is_large, breadth).otherwise(F.col("group_size"))),
         list_entries=vectors.count(),
         keep=F.col("item_id") != F.col("neighbor_id"),
     )
-    best = materialize(top_neighbors(proposals, size + size // 2).select(*EDGE, "settled"))
-    completed = best.join(_exact_totals(best, vectors.where(is_large & ~is_largest)), EDGE, "left")
-    similarity = rounded(F.col("settled") + F.zeroifnull("dot"))
-    return top_neighbors(completed.select(*EDGE, similarity.alias("similarity")), size)
+    best = materialize(top_neighbors(proposals, size + size // 2).select(*EDGE, "dot"))
+    completed = _completed(best, vectors.where(is_large & ~is_largest))
+    return top_neighbors(completed.select(*EDGE, rounded("dot").alias("similarity")), size)
 
 
 def train_approximately(ratings: DataFrame, model_size: int = MODEL_SIZE, breadth: int | None = None) -> DataFrame:
