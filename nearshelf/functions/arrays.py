@@ -25,12 +25,6 @@ def entry(neighbor_id: Column, similarity: Column) -> Column:
     return F.struct(neighbor_id.alias("neighbor_id"), similarity.alias("similarity"))
 
 
-def most_similar_first(neighbors: Column | str) -> Column:
-    """A neighbour list by descending similarity, ties to the smaller id."""
-    keyed = F.transform(neighbors, lambda e: F.struct((-e.similarity).alias("key"), e.neighbor_id.alias("id")))
-    return F.transform(F.sort_array(keyed), lambda e: entry(e.id, -e.key))
-
-
 def ranked_list(*columns: str) -> Column:
     """The aggregate that gathers a top-N group into one list of ``rank`` and these columns, in rank order."""
     return F.sort_array(F.collect_list(F.struct("rank", *columns)))

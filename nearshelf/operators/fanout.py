@@ -50,7 +50,7 @@ def fan_out(
     totals: dict[str, Column],
     workload: Workload,
     list_entries: int,
-    entries: Column | None = None,
+    entries: dict[str, Column] | None = None,
     keep: Column | None = None,
 ) -> DataFrame:
     """One row of ``totals`` per owner and ``neighbor_id``.
@@ -61,22 +61,25 @@ def fan_out(
     :param lists: ``neighbors`` arrays, joined to the seeds ``on`` these columns
     :param workload: sizes the tasks and tells which owners are hot
     :param list_entries: the number of entries in all lists; small lists are broadcast
-    :param entries: what a joined seed expands to, if not simply its list
+    :param entries: what a joined seed expands to, as one array per field, if not simply its list
     :param keep: a condition on the expanded rows
     """
     spark = seeds.sparkSession
     broadcast = fits_broadcast(spark, list_entries * ENTRY_BYTES)
-    entries = F.col("neighbors") if entries is None else entries
+    # One plain array per field takes half the space of an array of structs.
+    fields = lists.schema["neighbors"].dataType.elementType.names
+    packed = lists.select(*on, *(F.col("neighbors")[field].alias(field) for field in fields))
 
     def expand(part: DataFrame, load: float, by_owner: bool) -> DataFrame:
         tasks = task_count(spark, load)
         if broadcast:
             placed = part.repartition(tasks, owner) if by_owner else part.repartition(tasks, owner, *on)
-            joined = placed.join(F.broadcast(lists), list(on), "left").withColumn("neighbors", entries)
+            joined = placed.join(F.broadcast(packed), list(on), "left").withColumns(entries or {})
         else:
-            joined = lookup(part, lists, on, "left").withColumn("neighbors", entries)
+            joined = lookup(part, packed, on, "left").withColumns(entries or {})
             joined = joined.repartition(tasks, owner) if by_owner else joined
-        expanded = joined.select(*part.columns, F.inline("neighbors"))
+        numbered = joined.select(*part.columns, *fields[1:], F.posexplode(fields[0]).alias("_place", fields[0]))
+        expanded = numbered.withColumns({field: F.get(field, "_place") for field in fields[1:]})
         kept = expanded if keep is None else expanded.where(keep)
         return kept.groupBy(owner, "neighbor_id").agg(*(total.alias(name) for name, total in totals.items()))
 
@@ -112,11 +115,12 @@ def neighbor_totals(
         lists.agg(F.count("*"), F.zeroifnull(F.sum(F.array_size("neighbors")))).first,
         lambda: Workload.measure(seeds, owner, F.lit(1)),
     )
-    entries = F.col("neighbors") if follow is None else F.when(follow, F.col("neighbors"))
+    is_followed = F.lit(True) if follow is None else follow
+    entries = {field: F.when(is_followed, F.col(field)) for field in ("neighbor_id", "similarity")}
     if exclude_own:
         marker = F.array(entry(F.col("item_id"), F.lit(None).cast("double")))
         lists = lists.withColumn("neighbors", F.concat("neighbors", marker))
-        entries = F.coalesce(entries, marker)
+        entries = {field: F.coalesce(values, marker[field]) for field, values in entries.items()}
         totals = {**totals, "_is_own": F.bool_or(F.col("similarity").isNull())}
     reached = fan_out(
         seeds,

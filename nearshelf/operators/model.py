@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import entry, let, most_similar_first, once
+from nearshelf.functions.arrays import entry, let, once
 from nearshelf.functions.numbers import as_long, is_finite, require_positive, rounded
 from nearshelf.operators.fanout import neighbor_totals
 from nearshelf.operators.ordering import top_per_group
@@ -60,15 +60,26 @@ def unpack(lists: DataFrame) -> DataFrame:
     return entries.select(*kept, "entry.*", as_long(F.col("place") + 1).alias("rank"))
 
 
+def _sortable(neighbor_id: Column, similarity: Column) -> Column:
+    return F.struct(-similarity, neighbor_id.alias("neighbor_id"), similarity.alias("similarity"))
+
+
+def _sorted_lists(sortable: DataFrame) -> DataFrame:
+    ordered = sortable.select("item_id", F.sort_array("entries").alias("entries"))
+    fields = ordered.select("item_id", "entries.neighbor_id", "entries.similarity")
+    return fields.select("item_id", once(F.arrays_zip("neighbor_id", "similarity")).alias("neighbors"))
+
+
 def pack(edges: DataFrame) -> DataFrame:
-    """Edges that were cut to a model size as one list per item, most similar first."""
-    entries = F.collect_list(entry(F.col("neighbor_id"), F.col("similarity")))
-    return edges.groupBy("item_id").agg(most_similar_first(entries).alias("neighbors"))
+    """Edges that were cut to a model size as one list per item, most similar first, ties to the smaller id."""
+    entries = F.collect_list(_sortable(F.col("neighbor_id"), F.col("similarity")))
+    return _sorted_lists(edges.groupBy("item_id").agg(entries.alias("entries")))
 
 
 def in_order(lists: DataFrame) -> DataFrame:
-    """The same lists, most similar first."""
-    return lists.select("item_id", once(most_similar_first("neighbors")).alias("neighbors"))
+    """The same lists in the order that ``pack`` gives them."""
+    entries = F.transform("neighbors", lambda e: _sortable(e.neighbor_id, e.similarity))
+    return _sorted_lists(lists.select("item_id", entries.alias("entries")))
 
 
 def top_neighbors(similarities: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
