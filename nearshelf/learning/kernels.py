@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MAX_PRODUCTS = 2**22
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix with one row each."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
@@ -27,6 +27,14 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _solve(grams: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    """Solve one system or a stack of them. An absurdly large rating can swamp the penalty and make one singular."""
+    try:
+        return np.linalg.solve(grams, moments[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        return (np.linalg.pinv(np.nan_to_num(grams, posinf=0, neginf=0), hermitian=True) @ moments[..., None])[..., 0]
+
+
 def _greatest_products(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the indexes of its ``count`` best points and their inner products, best first."""
     count = min(count, len(points))
@@ -45,7 +53,7 @@ def times_matrix(vector: Column | str, matrix: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        return _as_lists(as_matrix(vectors, len(matrix)) @ matrix)
+        return _as_lists(_as_matrix(vectors, len(matrix)) @ matrix)
 
     return multiply(vector)
 
@@ -58,8 +66,8 @@ def solve_ridge(upper_triangle: Column, moments: Column, penalties: list[float])
     @F.arrow_udf("array<double>")
     def solve(triangles: pa.Array, targets: pa.Array) -> pa.Array:
         grams = np.empty((len(targets), size, size))
-        grams[:, rows, columns] = grams[:, columns, rows] = as_matrix(triangles, len(rows))
-        return _as_lists(np.linalg.solve(grams + np.diag(penalties), as_matrix(targets, size)[..., None])[..., 0])
+        grams[:, rows, columns] = grams[:, columns, rows] = _as_matrix(triangles, len(rows))
+        return _as_lists(_solve(grams + np.diag(penalties), _as_matrix(targets, size)))
 
     return solve(upper_triangle, moments)
 
@@ -79,7 +87,7 @@ def solve_sparse_ridge(cells: Column, penalty: float) -> Column:
             size = columns[part].max()
             gram = np.zeros((size + 1, size + 1))
             gram[rows[part], columns[part]] = gram[columns[part], rows[part]] = totals[part]
-            weights.append(np.linalg.solve(gram[1:, 1:] + penalty * np.eye(size), gram[0, 1:]))
+            weights.append(_solve(gram[1:, 1:] + penalty * np.eye(size), gram[0, 1:]))
         return pa.array(weights, pa.list_(pa.float64()))
 
     return solve(cells)
@@ -90,7 +98,7 @@ def nearest_pivots(vector: Column | str, pivots: Broadcast, count: int) -> Colum
 
     @F.arrow_udf("array<int>")
     def nearest(vectors: pa.Array) -> pa.Array:
-        return _as_lists(_greatest_products(as_matrix(vectors, pivots.value.shape[1]), pivots.value, count)[0])
+        return _as_lists(_greatest_products(_as_matrix(vectors, pivots.value.shape[1]), pivots.value, count)[0])
 
     return nearest(vector)
 
@@ -101,7 +109,7 @@ def best_points_per_pivot(pivots: Broadcast, count: int):
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bar = np.full((len(pivots.value), 1), -np.inf)
         for batch in batches:
-            best, products = _greatest_products(pivots.value, as_matrix(batch["vector"], pivots.value.shape[1]), count)
+            best, products = _greatest_products(pivots.value, _as_matrix(batch["vector"], pivots.value.shape[1]), count)
             passes = products >= bar
             if products.shape[1] == count:
                 bar = np.maximum(bar, products[:, -1:])
@@ -119,7 +127,7 @@ def best_points_per_query(width: int):
     def select(queries: pa.Table, points: pa.Table) -> pa.Table:
         depths = queries["depth"].to_numpy()
         best, products = _greatest_products(
-            as_matrix(queries["vector"], width), as_matrix(points["vector"], width), depths.max(initial=0)
+            _as_matrix(queries["vector"], width), _as_matrix(points["vector"], width), depths.max(initial=0)
         )
         wanted = np.arange(best.shape[1]) < depths[:, None]
         ids = np.repeat(queries["id"].to_numpy(), wanted.sum(axis=1))

@@ -4,7 +4,7 @@ Similarities treat neighbours as independent, so three near-identical ones count
 that are fitted jointly do not (Bell and Koren, 2007).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import rounded
@@ -12,10 +12,40 @@ from nearshelf.learning.kernels import solve_sparse_ridge
 from nearshelf.operators.model import EDGE
 from nearshelf.operators.ratings import PAIR, centered
 from nearshelf.operators.scoring import rated_neighbors
-from nearshelf.operators.skew import spread
+from nearshelf.operators.skew import block_of, spread
+from nearshelf.settings import BLOCK_ROWS
 from nearshelf.sources.scratch import materialize
 
 
+def _numbered(lists: DataFrame, values: DataFrame) -> DataFrame:
+    """The lists with each neighbour as a ``variable`` from 1, beside the number of the item's own ``raters``."""
+
+    def as_variable(entry: Column, place: Column) -> Column:
+        return F.struct(entry.neighbor_id.alias("neighbor_id"), (place + 1).alias("variable"), "raters")
+
+    counted = lists.join(values.groupBy("item_id").agg(F.count("*").alias("raters")), "item_id", "left")
+    return counted.select("item_id", F.transform("neighbors", as_variable).alias("neighbors"))
+
+
+def _products(values: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per item and two variables, where 0 is the item itself, the ``total`` of their products over its raters.
+
+    An item's raters are kept together in blocks, so that its products are summed before they are shuffled.
+    """
+    rated = rated_neighbors(values.withColumnRenamed("rating", "target"), lists, values)
+    blocked = rated.withColumn("block", block_of("user_id", "raters", BLOCK_ROWS.of(values.sparkSession)))
+    per_rater = spread(blocked, "item_id", "block").groupBy(*PAIR, "block", "target")
+    samples = per_rater.agg(F.collect_list(F.struct("variable", "rating")).alias("inputs"))
+    with_target = F.array_append("inputs", F.struct(F.lit(0).alias("variable"), F.col("target").alias("rating")))
+    return (
+        samples.select("item_id", "inputs", F.inline(with_target).alias("row", "left"))
+        .select("item_id", "row", "left", F.inline("inputs").alias("column", "right"))
+        .where(F.col("row") <= F.col("column"))
+        .groupBy("item_id", "row", "column")
+        .agg(F.sum(F.col("left") * F.col("right")).alias("total"), F.count("*").alias("samples"))
+    )
+
+
 def learn_weights(ratings: DataFrame, lists: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Per edge, the ``weight`` that best predicts the item's centred ratings, and its ``common_raters``.
 
@@ -24,30 +54,21 @@ def learn_weights(ratings: DataFrame, lists: DataFrame, penalty: float = 10.0) -
     """
     if penalty <= 0:
         raise ValueError(f"penalty must be above 0, not {penalty}")
-    values = materialize(centered(materialize(ratings)).select(*PAIR, F.col("centered").alias("rating")))
-    numbered = F.transform(
-        "neighbors", lambda e, place: F.struct(e.neighbor_id.alias("neighbor_id"), (place + 1).alias("variable"))
-    )
-    lists = materialize(lists.select("item_id", numbered.alias("neighbors")))
-
-    rated = rated_neighbors(values.withColumnRenamed("rating", "target"), lists, values)
-    samples = rated.groupBy(*PAIR, "target").agg(F.collect_list(F.struct("variable", "rating")).alias("inputs"))
-    with_target = F.array_append("inputs", F.struct(F.lit(0).alias("variable"), F.col("target").alias("rating")))
-    products = samples.select("item_id", "inputs", F.inline(with_target).alias("row", "left"))
-    products = products.select("item_id", "row", "left", F.inline("inputs").alias("column", "right"))
-    cells = (
-        products.where(F.col("row") <= F.col("column"))
-        .groupBy("item_id", "row", "column")
-        .agg(F.sum(F.col("left") * F.col("right")).alias("total"), F.count("*").alias("raters"))
-    )
-    systems = spread(cells, "item_id").groupBy("item_id").agg(
-        F.collect_list(F.struct("row", "column", "total")).alias("cells"),
-        F.map_from_entries(F.collect_list(F.when(F.col("row") == 0, F.struct("column", "raters")))).alias("raters"),
+    values = materialize(centered(ratings).select(*PAIR, F.col("centered").alias("rating")))
+    lists = materialize(_numbered(lists, values))
+    with_the_item = F.when(F.col("row") == 0, F.struct("column", "samples"))
+    systems = (
+        spread(_products(values, lists), "item_id")
+        .groupBy("item_id")
+        .agg(
+            F.collect_list(F.struct("row", "column", "total")).alias("cells"),
+            F.map_from_entries(F.collect_list(with_the_item)).alias("common"),
+        )
     )
-    solved = systems.select("item_id", "raters", solve_sparse_ridge(F.col("cells"), penalty).alias("weights"))
-    edges = lists.join(solved, "item_id", "left").select("item_id", "raters", "weights", F.inline("neighbors"))
+    solved = systems.select("item_id", "common", solve_sparse_ridge(F.col("cells"), penalty).alias("weights"))
+    edges = lists.join(solved, "item_id", "left").select("item_id", "common", "weights", F.inline("neighbors"))
     return edges.select(
         *EDGE,
         rounded(F.zeroifnull(F.try_element_at("weights", "variable"))).alias("weight"),
-        F.zeroifnull(F.try_element_at("raters", "variable")).alias("common_raters"),
+        F.zeroifnull(F.try_element_at("common", "variable")).alias("common_raters"),
     )

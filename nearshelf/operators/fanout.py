@@ -17,7 +17,7 @@ from nearshelf.functions.arrays import entry
 from nearshelf.operators.skew import fits_broadcast, lookup, task_count
 from nearshelf.settings import TASK_ROWS
 
-# What one entry of a packed list takes in memory.
+# What a list entry of two fields takes in a broadcast table, its share of the list's own row included.
 ENTRY_BYTES = 32
 
 
@@ -65,10 +65,10 @@ def fan_out(
     :param keep: a condition on the expanded rows
     """
     spark = seeds.sparkSession
-    broadcast = fits_broadcast(spark, list_entries * ENTRY_BYTES)
     # One plain array per field takes half the space of an array of structs.
     fields = lists.schema["neighbors"].dataType.elementType.names
     packed = lists.select(*on, *(F.col("neighbors")[field].alias(field) for field in fields))
+    broadcast = fits_broadcast(spark, list_entries * ENTRY_BYTES * len(fields) / 2)
 
     def expand(part: DataFrame, load: float, by_owner: bool) -> DataFrame:
         tasks = task_count(spark, load)

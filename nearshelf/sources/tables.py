@@ -23,12 +23,15 @@ from nearshelf.operators.keyed import upsert
 from nearshelf.operators.skew import lookup
 from nearshelf.sources import filesystem
 
-# After this many upserts in a row the next one rewrites the table, which keeps reads cheap.
+# The most upserts that a read has to lay over the last complete copy.
 MAX_PENDING_UPSERTS = 8
 
+# The size of the upserts, relative to that copy, from which a new complete copy pays off.
+REWRITE_SHARE = 0.25
+
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_VERSION_FOLDER = re.compile(r".*/(\d+)-(replace|upsert|append)-\w+")
+_VERSION_FOLDER = re.compile(r".*/(\d+)-(replace|upsert|fold|append)-\w+")
 
 
 @dataclass(frozen=True)
@@ -74,16 +77,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows now in force; later writes do not show through. A table never written is empty."""
-        versions = _in_force(self.versions())
-        if not any(v.kind == "upsert" for v in versions[1:]):
-            return self._scan(versions)
-        if not self.keys:
-            raise ValueError(f"{self.path} holds upserts and cannot be read without its keys")
-        rows = self._scan(versions[-1:])
-        for place, version in enumerate(versions[:-1]):
-            rewritten = self._scan(versions[place + 1 :]).select(*self.keys)
-            rows = rows.unionByName(lookup(self._scan([version]), rewritten, self.keys, "left_anti"))
-        return rows
+        return self._resolve(_in_force(self.versions()))
 
     def written_since(self, version: int) -> DataFrame:
         """The rows of all writes from a version on, whether or not they are still in force."""
@@ -106,16 +100,39 @@ class Table:
         self._write("append", rows, version, side_tables)
 
     def upsert(self, rows: DataFrame, version: int | None = None, **side_tables: DataFrame) -> None:
-        """Replace all stored rows of each key that occurs in ``rows``; other keys stay."""
-        if len(_in_force(self.versions())) > MAX_PENDING_UPSERTS:
-            self._write("replace", upsert(self.read(), rows, self.keys), version, side_tables)
-        else:
+        """Replace all stored rows of each key that occurs in ``rows``; other keys stay.
+
+        To keep reads cheap, a run of upserts is folded into one. The whole table is rewritten only once they have
+        grown to a fair share of it.
+        """
+        versions = _in_force(self.versions())
+        base, pending = versions[:1], versions[1:]
+        if len(pending) < MAX_PENDING_UPSERTS:
             self._write("upsert", rows, version, side_tables)
+        elif self._bytes(pending) < REWRITE_SHARE * self._bytes(base):
+            self._write("fold", upsert(self._resolve(pending), rows, self.keys), version, side_tables)
+        else:
+            self._write("replace", upsert(self._resolve(versions), rows, self.keys), version, side_tables)
 
     def superseded(self) -> list[str]:
-        """Folders of rows that a later complete copy has replaced, for a retention policy to expire."""
+        """Wildcard paths of the data files that are no longer in force, for a retention policy to expire."""
         versions = self.versions()
-        return [f"{v.folder}/rows" for v in versions[: len(versions) - len(_in_force(versions))]]
+        in_force = _in_force(versions)
+        return [f"{filesystem.literal(v.folder)}/rows/part-*" for v in versions if v not in in_force]
+
+    def _resolve(self, versions: list[Version]) -> DataFrame:
+        if all(v.kind == "append" for v in versions[1:]):
+            return self._scan(versions)
+        if not self.keys:
+            raise ValueError(f"{self.path} holds upserts and cannot be read without its keys")
+        rows = self._scan(versions[-1:])
+        for place, version in enumerate(versions[:-1]):
+            rewritten = self._scan(versions[place + 1 :]).select(*self.keys)
+            rows = rows.unionByName(lookup(self._scan([version]), rewritten, self.keys, "left_anti"))
+        return rows
+
+    def _bytes(self, versions: list[Version]) -> int:
+        return sum(filesystem.size_in_bytes(self.spark, f"{v.folder}/rows") for v in versions)
 
     def _write(self, kind: str, rows: DataFrame, version: int | None, side_tables: dict[str, DataFrame]) -> None:
         if any(not _VERSION_FOLDER.fullmatch(entry) for entry in filesystem.find(self.spark, self.path, "[!._]*")):
@@ -135,14 +152,21 @@ class Table:
 
 
 def _in_force(versions: list[Version]) -> list[Version]:
-    start = max((place for place, v in enumerate(versions) if v.kind == "replace"), default=0)
-    return versions[start:]
-
-
-def store(rows: DataFrame, path: str, **side_tables: DataFrame) -> DataFrame:
+    """The last complete copy, and what follows it from the last fold on."""
+    in_force: list[Version] = []
+    for version in versions:
+        if version.kind == "replace":
+            in_force = []
+        elif version.kind == "fold":
+            in_force = in_force[:1]
+        in_force.append(version)
+    return in_force
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the content of the table at ``path``, and return them as read from there."""
     table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows, **side_tables)
+    table.replace(rows)
     return table.read()
 
 

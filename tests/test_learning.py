@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearshelf.learning import embedding, factors, vector_search
+from nearshelf.learning.neighbor_weights import learn_weights
 from nearshelf.operators.cart_trials import hide_last_item
 from nearshelf.operators.ratings import split_at
 from nearshelf.plans import experiments
@@ -16,7 +17,7 @@ from nearshelf.streaming.ratings import FactorUpdatesJob
 from nearshelf.streaming.replay import History, replay
 from tests import brute_force
 from tests.comparison import run_sql
-from tests.rows import frame, tuples
+from tests.rows import frame, lists_frame, ratings_frame, tuples
 
 
 def rmse(errors) -> float:
@@ -47,6 +48,13 @@ def test_each_factor_is_the_ridge_solution_for_its_ratings(cramped, odd_dir):
         assert np.allclose(fitted["item", item], np.linalg.solve(inputs.T @ inputs + penalties, inputs.T @ targets))
 
 
+def test_one_absurd_rating_does_not_stop_the_others_from_being_fitted(spark):
+    ratings = ratings_frame(spark, {1: {1: 1e20, 2: 1e20, 3: 1e20, 4: 0}, 2: {7: 5, 8: 5, 9: 2}})
+    lists = lists_frame(spark, {1: [(2, 0.5), (3, 0.5)], 7: [(8, 0.5)]})
+    weights = [weight for *_, weight in tuples(learn_weights(ratings, lists), "item_id", "neighbor_id", "weight")]
+    assert weights == pytest.approx([0.5, 0.5, 1 / 11])
+
+
 def test_streamed_factors_predict_later_ratings_too(spark, small_dir, tmp_path):
     data = Dataset(spark, small_dir)
     test = split_at(data.dated_ratings(), TEST_FROM)[1]

@@ -57,12 +57,21 @@ def test_a_version_is_written_once(spark, tmp_path):
     assert tuples(table.read()) == [(0, "row"), (1, "row")]
 
 
-def test_many_upserts_are_folded_into_one_copy(spark, table):
-    writes = MAX_PENDING_UPSERTS + 3
-    for number in range(writes):
-        table.upsert(titled(spark, {number: "first", -1: str(number)}))
-    assert tuples(table.read()) == [(-1, str(writes - 1)), *((number, "first") for number in range(writes))]
-    assert len(table.superseded()) == MAX_PENDING_UPSERTS + 1
+@pytest.mark.parametrize(("stored_rows", "kind"), [(10, "replace"), (50_000, "fold")])
+def test_many_upserts_are_merged_and_a_large_table_is_not_rewritten(spark, table, stored_rows, kind):
+    expected = {item: f"title {item}" for item in range(stored_rows)}
+    table.replace(titled(spark, expected), notes=titled(spark, {9: "kept"}))
+    for number in range(MAX_PENDING_UPSERTS + 2):
+        changes = {number: "changed", -1: str(number)}
+        table.upsert(titled(spark, changes))
+        expected |= changes
+    assert table.versions()[-2].kind == kind
+
+    assert len(table.superseded()) == MAX_PENDING_UPSERTS + (kind == "replace")
+    expired = spark.read.parquet(*table.superseded()).inputFiles()
+    assert set(expired).isdisjoint(table.read().inputFiles())
+    assert tuples(table.read()) == sorted(expected.items())
+    assert tuples(table.side_table("notes", schemas.TITLES)) == [(9, "kept")]
 
 
 def test_a_table_refuses_a_folder_with_other_data(spark, tmp_path):
