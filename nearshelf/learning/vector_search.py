@@ -22,11 +22,14 @@ from nearshelf.sources.scratch import materialize
 MAX_CELLS = 2**16
 
 
-def _pivots(vectors: DataFrame, width: int, wanted: int) -> Broadcast:
-    chosen = vectors.orderBy(F.xxhash64("id")).limit(min(max(wanted, 1), MAX_CELLS)).select("vector").collect()
+def _pivots(vectors: DataFrame, width: int) -> Broadcast:
+    """The distinct directions of sqrt(n) of the n vectors, picked by a hash of their ids."""
+    count = min(math.isqrt(vectors.count()), MAX_CELLS)
+    chosen = vectors.orderBy(F.xxhash64("id")).select("vector").take(count)
     matrix = np.array([row.vector for row in chosen]).reshape(-1, width)
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return vectors.sparkSession.sparkContext.broadcast(matrix / np.where(lengths > 0, lengths, 1))
+    directions = matrix / np.where(lengths > 0, lengths, 1)
+    return vectors.sparkSession.sparkContext.broadcast(np.unique(directions.round(6), axis=0))
 
 
 def _search_cells(queries: DataFrame, points: DataFrame, width: int) -> DataFrame:
@@ -51,7 +54,7 @@ def _search_cells(queries: DataFrame, points: DataFrame, width: int) -> DataFram
 
 def close_points(points: DataFrame, width: int, depth: int, probes: int = 16) -> DataFrame:
     """For each unit vector, its ``depth`` closest points, itself included, in each of its nearest cells."""
-    pivots = _pivots(points, width, math.isqrt(points.count()))
+    pivots = _pivots(points, width)
     located = points.select("id", "vector", kernels.nearest_pivots("vector", pivots, probes).alias("cells"))
     located = materialize(located)
     queries = located.select("id", "vector", F.lit(depth).alias("depth"), F.explode("cells").alias("cell"))
@@ -60,7 +63,7 @@ def close_points(points: DataFrame, width: int, depth: int, probes: int = 16) ->
 
 def best_matches(queries: DataFrame, points: DataFrame, width: int, breadth: int) -> DataFrame:
     """For each query, its ``depth`` (a column) best among the ``breadth`` best points of its cell's pivot."""
-    pivots = _pivots(queries, width, math.isqrt(queries.count()))
+    pivots = _pivots(queries, width)
     offers = points.select("id", "vector").mapInArrow(
         kernels.best_points_per_pivot(pivots, breadth), "cell int, id bigint, product double"
     )

@@ -36,7 +36,7 @@ def _parse(calls: DataFrame, names: list[str], kept: list[str], fault: Column) -
     culprit = F.struct("reason", F.when(F.col("reason") == "bad_argument", F.col("token")).alias("token"))
     failed = faults.groupBy("call_id").agg(F.min(culprit).alias("culprit")).select("call_id", "culprit.*")
     sound = lookup(judged, failed.select("call_id"), "call_id", "left_anti")
-    return ParsedCalls(sound.select("call_id", *kept, *names).distinct(), failed)
+    return ParsedCalls(materialize(sound.select("call_id", *kept, *names).distinct()), failed)
 
 
 def parse_score_calls(calls: DataFrame) -> ParsedCalls:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.operators.skew import lookup
+from nearshelf.operators.skew import lookup, matching
+from nearshelf.sources.scratch import materialize
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,6 +25,7 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFram
 
 def newer_than_stored(fresh: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The fresh rows that are new, or that beat the stored row of their key in the ``order`` columns."""
-    rivals = stored.select(*keys, F.struct(*order).alias("_stored"))
-    compared = fresh.join(rivals.join(fresh, list(keys), "left_semi"), list(keys), "left")
+    fresh = materialize(fresh)
+    rivals = matching(stored, fresh, keys).select(*keys, F.struct(*order).alias("_stored"))
+    compared = fresh.join(rivals, list(keys), "left")
     return compared.where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))).drop("_stored")

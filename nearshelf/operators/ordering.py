@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.times import micros
-from nearshelf.operators.skew import lookup
+from nearshelf.operators.skew import lookup, matching
 from nearshelf.settings import SHUFFLE_PARTITIONS
 from nearshelf.sources.scratch import materialize
 
@@ -124,7 +124,7 @@ def greatest_so_far(
     placed = materialize(lookup(probes.withColumn("_time", probe_time), spans, keys).where("_time >= _first"))
 
     amid = placed.where("_time < _last").select(*probes.columns, "_time", F.lit(True).alias("_is_probe"))
-    relevant = lookup(timed, amid.select(*keys).distinct(), keys, "left_semi")
+    relevant = matching(timed, amid, keys)
     known = relevant.groupBy(*keys, "_time").agg(F.max(name).alias(name), F.lit(False).alias("_is_probe"))
     timeline = materialize(known.unionByName(amid, allowMissingColumns=True))
     slot = F.floor(F.col("_time") / micros(TIME_SLOT))

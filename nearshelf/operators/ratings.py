@@ -11,7 +11,7 @@ from nearshelf.functions.text import as_integer
 from nearshelf.functions.times import time_slot
 from nearshelf.operators.keyed import latest
 from nearshelf.operators.ordering import TIME_SLOT
-from nearshelf.operators.skew import block_of, lookup
+from nearshelf.operators.skew import block_of, lookup, matching
 from nearshelf.settings import PROFILE_ROWS
 
 PAIR = ["user_id", "item_id"]
@@ -87,9 +87,9 @@ def history(log: DataFrame) -> DataFrame:
     return opened.where(~F.col("is_continued")).select(*PAIR, F.col("opened").alias("valid_from"), "valid_to", "rating")
 
 
-def of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of the users that occur in another table."""
-    return lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+def of_users(rows: DataFrame, users: DataFrame, only_if_cheap: bool = False) -> DataFrame:
+    """The rows of the users that occur in another table; see ``matching``."""
+    return matching(rows, users, ["user_id"], only_if_cheap)
 
 
 def split_at(dated_ratings: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:

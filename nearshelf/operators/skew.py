@@ -40,6 +40,18 @@ def lookup(
     return joined.drop("_route")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], only_if_cheap: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, which is counted first and so should be cheap to read.
+
+    A few keys are broadcast, so that picking them out of a huge table is a scan and not a shuffle. With
+    ``only_if_cheap`` all rows are returned when the keys are too many for that.
+    """
+    size = wanted.count() * NARROW_ROW_BYTES
+    if only_if_cheap and not fits_broadcast(rows.sparkSession, size):
+        return rows
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", other_bytes=size)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal rows over all tasks before a step that multiplies them.
 

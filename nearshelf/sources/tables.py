@@ -144,6 +144,8 @@ class Table:
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         for name, side_rows in side_tables.items():
             side_rows.write.parquet(f"{folder}/{name}")
+        # Files in key order let a reader skip the row groups that cannot hold a key.
+        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
         rows.select(*self._scan([]).columns).write.options(**MARK_COMPLETE).parquet(f"{folder}/rows")
 
     def _scan(self, versions: list[Version], name: str = "rows", schema: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from nearshelf.operators.audiences import LIKED
 from nearshelf.operators.keyed import upsert
 from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.ratings import PAIR, has_both_ids, usable
-from nearshelf.operators.skew import lookup
+from nearshelf.operators.skew import lookup, matching
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.tables import Table
@@ -164,7 +164,7 @@ class RequestFeedbackJob(StreamJob):
         in_reach = asked.between(F.col("first") - micros(self.window), F.col("last"))
         reopened = lookup(self.matches.read(), spans, PAIR).where(in_reach).select(*request)
         due = materialize(reopened.union(batch.where(is_request).select(*request)).distinct())
-        relevant = lookup(self.submissions.read(), due.select(*PAIR).distinct(), PAIR, "left_semi")
+        relevant = matching(self.submissions.read(), due, PAIR, only_if_cheap=True)
         self.matches.upsert(activity.with_feedback(due, relevant, self.window), version)
 
     def result(self) -> DataFrame:

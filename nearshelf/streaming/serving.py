@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearshelf.functions.arrays import ranked_list
 from nearshelf.operators import carts, scoring
 from nearshelf.operators.ratings import has_both_ids, of_users
-from nearshelf.operators.skew import lookup
+from nearshelf.operators.skew import matching
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.tables import Table
@@ -42,7 +42,8 @@ class ScoreRequestsJob(StreamJob):
         return first_arrivals(stream.where(has_both_ids()).select(*scoring.REQUEST))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.answers.append(scoring.with_scores(batch, self.lists, of_users(self.ratings, batch), self.k), version)
+        ratings = of_users(self.ratings, batch, only_if_cheap=True)
+        self.answers.append(scoring.with_scores(batch, self.lists, ratings, self.k), version)
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -72,7 +73,7 @@ class CartRecommendationsJob(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         self.contents.append(carts.cart_items(batch), version)
         touched = batch.select("cart_id").distinct()
-        whole_carts = materialize(carts.cart_items(lookup(self.contents.read(), touched, "cart_id", "left_semi")))
+        whole_carts = materialize(carts.cart_items(matching(self.contents.read(), batch, ["cart_id"])))
         best = carts.shortlist(whole_carts, self.lists, self.size)
         packed = best.groupBy("cart_id").agg(ranked_list("item_id", "score").alias("items"))
         self.shortlists.upsert(touched.join(packed, "cart_id", "left"), version)

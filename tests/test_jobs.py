@@ -1,4 +1,7 @@
-"""The batch jobs from files to files, with their side outputs, stops and restarts."""
+"""The batch jobs from files to files, with their side outputs, stops and restarts.
+
+All file contents, the damaged ones included, are made up for these tests.
+"""
 
 from pathlib import Path
 
@@ -61,7 +64,6 @@ def test_sizes_below_one_are_rejected_before_anything_is_read(spark):
 
 
 def test_a_bad_line_fails_its_file_and_repeating_changes_nothing(spark, tmp_path):
-    # The damaged lines are made up for this test.
     damaged = {"c": "5,5,5\n2,x,3\n", "d": "3,,2\n", "e": "\n1,10,NaN\n", "f": "user,item,rating\n1,10,5\n"}
     folder = files(tmp_path / "in", a="1,10,3\n2,10,5\n", b="1,10,2\n1,010,1\n", **damaged)
     table = f"{tmp_path}/ratings"

@@ -2,6 +2,7 @@
 
 import re
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from nearshelf import settings
 from nearshelf.operators import carts, similarity
 from nearshelf.operators.ordering import top_per_group, with_position, with_running_sum
+from nearshelf.operators.ratings import of_users
 from nearshelf.operators.skew import lookup
 from nearshelf.queries.ratings import ratings_of_user
 from nearshelf.sources.dataset import Dataset
-from nearshelf.sources.scratch import scratch_folder, temporary_folder
+from nearshelf.sources.scratch import materialize, scratch_folder, shared_folder, temporary_folder
 from tests.rows import lists_frame, tuples
 
 TWELVE_FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 12}
@@ -73,6 +75,12 @@ def test_lists_are_broadcast_only_within_the_limit(spark, cramped, small_dir):
     assert "Broadcast" not in plan_of(carts.candidates(large.carts(), large.lists()))
 
 
+def test_a_few_users_are_picked_from_the_log_before_it_is_shuffled(spark, small_dir):
+    data = Dataset(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), small_dir)
+    plan = plan_of(of_users(data.ratings(), data.requested_pairs()))
+    assert plan.index("partial_max") < plan.index("BroadcastHashJoin")
+
+
 def test_lookups_by_id_reach_the_scan(spark, small_dir):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
     assert "EqualTo(user_id,1024)" in plan_of(ratings_of_user(session, small_dir))
@@ -110,3 +118,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
     with temporary_folder(session, "step") as folder:
         assert folder.startswith(f"{tmp_path}/") and len(list(tmp_path.iterdir())) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
+
+
+def test_materialized_rows_lie_in_the_checkpoint_folder_and_not_on_executors(spark):
+    lineage = materialize(spark.range(10).distinct())._jdf.queryExecution().toRdd().toDebugString()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
