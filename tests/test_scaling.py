@@ -64,7 +64,7 @@ def test_a_hot_cart_is_totalled_by_many_tasks(spark):
 
 def test_item_pairs_are_totalled_and_cut_without_a_shuffle(spark, small_dir):
     plan = plan_of(similarity.train(Dataset(spark, small_dir).ratings()))
-    above_the_expansion = plan[: plan.index("Generate inline")]
+    above_the_expansion = plan[: plan.index("Generate posexplode")]
     assert "WindowGroupLimit" in above_the_expansion and "Exchange" not in above_the_expansion
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
