@@ -2,9 +2,10 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearshelf.llm import bpe, packing
+from nearshelf.llm import bpe, packing, toxicity
 from nearshelf.llm.vocabulary import Vocabulary
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -13,6 +14,9 @@ END_OF_TEXT = b"<|endoftext|>"
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 0
 
+# The score from which a document counts as toxic.
+TOXIC_FROM = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus as it is stored."""
@@ -27,3 +31,13 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Tokenize the documents, end each with the separator, and pack them into cost-balanced sequences."""
     return packing.pack_balanced(bpe.encode(docs, default_vocabulary(), SEPARATOR_ID), SEQUENCE_TOKENS)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for evaluation. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The model learned from the labels that are not held out."""
+    return toxicity.fit(docs, labels.where(~is_held_out()))

@@ -11,13 +11,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearshelf.llm import bpe, exact_dedup, pii, token_shards
+from nearshelf.llm import bpe, embedding_dedup, exact_dedup, html_text, jaccard, pii, quality, token_shards, toxicity
 from nearshelf.llm.batches import portion_udf
-from nearshelf.llm.corpus import END_OF_TEXT, default_vocabulary, read_table, training_sequences
+from nearshelf.llm.corpus import (
+    END_OF_TEXT,
+    TOXIC_FROM,
+    default_vocabulary,
+    is_held_out,
+    read_table,
+    toxicity_model,
+    training_sequences,
+)
 from nearshelf.llm.pieces import flat_tokens
+from nearshelf.operators.skew import matching
 from nearshelf.sources.scratch import scratch_folder
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much it resembles those labelled as good, and whether it is drawn into the sample.
+
+    The sample is as large a share of the corpus as the good documents are of the labelled ones; all, without labels.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    share = labels.where("quality IN (0, 1)").select(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    target = matching(docs, labels.where("quality = 1"), ["doc_id"])
+    return quality.resample(quality.weigh(docs, quality.fit_log_ratios(target, docs)), share)
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts of the base kinds of personal data, a digest of their spans, and all spans as text."""
 
@@ -51,6 +71,54 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component and links among documents that share 85% of their four-word shingles."""
+    return jaccard.near_copies(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+SHINGLE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM numbered
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place <= greatest(total - 3, 1)
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
+       (SELECT min(other) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id,
+       (SELECT count(*) FROM links l WHERE l.doc_id = d.doc_id) AS n_links
+FROM documents d
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its main text."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = html_text.extract_text(pages, html_text.fit_classifier(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score, the verdict, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def balanced_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in cost-balanced training sequences."""
     return training_sequences(read_table(spark, data_dir, "documents"))
@@ -75,3 +143,8 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
        doc_id IS NOT DISTINCT FROM max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its component and links among the vectors of its label with a cosine of 0.98 or more."""
+    return embedding_dedup.near_copies(read_table(spark, data_dir, "embeddings"), threshold=0.98)

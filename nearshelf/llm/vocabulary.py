@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
+from nearshelf.llm.words import byte_classes
+
 # The bytes that the file format writes as themselves; the others are written as U+0100 and up, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -62,7 +64,7 @@ class Vocabulary:
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = edge[specials.ravel()] = True
 
-        classes = _byte_classes(data)
+        classes = byte_classes(data, _class_of)
         starts = edge.copy()
         starts[1:-1] |= (classes[1:] != classes[:-1]) & (data[:-1] != ord(" "))
         last_blank = np.flatnonzero((classes[:-1] == _BLANK) & (classes[1:] != _BLANK) & ~edge[1:-1])
@@ -97,23 +99,7 @@ def _is_plain_byte_level(config: dict) -> bool:
     return model["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not any(extras)
 
 
-def _character_classes(code_points: np.ndarray) -> np.ndarray:
-    """The format's own splitter is asked once per character, as its Unicode version differs from Python's."""
+def _class_of(character: str) -> int:
+    """The format's own splitter is asked, as its Unicode version differs from Python's."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-    def class_of(character: str) -> int:
-        return next((n for n, example in enumerate(_CLASS_EXAMPLES) if len(split(example + character)) == 1), _BLANK)
-
-    present = np.flatnonzero(np.bincount(code_points))
-    table = np.zeros(present.max(initial=0) + 1, np.uint8)
-    table[present] = [class_of(chr(point)) for point in present]
-    return table[code_points]
-
-
-def _byte_classes(data: np.ndarray) -> np.ndarray:
-    ascii_classes = _character_classes(np.arange(128)).tobytes().ljust(256)
-    classes = np.frombuffer(bytearray(data).translate(ascii_classes), np.uint8)
-    wide = data >= 0x80
-    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.int32)
-    classes[wide] = np.repeat(_character_classes(points), 2 + (points >= 0x800) + (points >= 0x10000))
-    return classes
+    return next((n for n, example in enumerate(_CLASS_EXAMPLES) if len(split(example + character)) == 1), _BLANK)
