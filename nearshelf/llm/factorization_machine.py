@@ -15,7 +15,7 @@ class Training:
     linear_rate: float = 1.0
     factor_rate: float = 0.1
     linear_l1: float = 0.1
-    factor_l2: float = 1.0
+    factor_l2: float = 8.0
     seed: int = 0
 
 
@@ -46,15 +46,15 @@ class FactorizationMachine:
     ) -> "FactorizationMachine":
         """Minimise the logistic loss on rows of packed feature bits.
 
-        A feature with a greater scale learns faster and is penalised less. With one class or none, the model is
-        the smoothed base rate.
+        A feature with a greater scale learns faster and is penalised less. Factors follow only its square root, as
+        a feature may matter in pairs alone. With one class or none, the model is the smoothed base rate.
         """
         count, width = len(labels), len(scales)
         bias = float(np.log((labels.sum() + 0.1) / (count - labels.sum() + 0.9)))
         if labels.sum() in (0, count):
             return cls(bias, np.zeros(width), np.zeros((training.rank, width)))
 
-        random = np.random.default_rng(training.seed)
+        random, factor_scales = np.random.default_rng(training.seed), np.sqrt(scales)
         weights, factors = np.zeros(width), random.normal(0, 0.01, (training.rank, width))
         squares = [np.full(shape, 1e-8) for shape in ((), weights.shape, factors.shape)]
         for _ in range(training.steps):
@@ -73,7 +73,7 @@ class FactorizationMachine:
             weights -= rates * scales * slopes[1]
             weights = np.sign(weights) * np.maximum(np.abs(weights) - rates * training.linear_l1 / count, 0)
             rates = training.factor_rate / np.sqrt(squares[2])
-            factors = (factors - rates * scales * slopes[2]) / (1 + rates * training.factor_l2 / count / scales)
+            factors = (factors - rates * factor_scales * slopes[2]) / (1 + rates * training.factor_l2 / count)
         return cls(bias, weights, factors)
 
 

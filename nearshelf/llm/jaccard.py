@@ -100,7 +100,7 @@ def _digest(tokens: str) -> Column:
 
 def _with_variant(sets: DataFrame, least: Fraction) -> DataFrame:
     """A document whose prefix holds no shared shingle can have no partner, and gets no variant."""
-    hopeful = (F.col("n_shingles") > 0) & (_prefix_length(least) > 0)
+    hopeful = F.isnotnull("doc_id") & (F.col("n_shingles") > 0) & (_prefix_length(least) > 0)
     return sets.withColumns({"variant": F.when(hopeful, _digest("shared")), "shared": F.when(hopeful, F.col("shared"))})
 
 
