@@ -6,16 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from nearshelf.functions.times import utc
 from nearshelf.operators.model import MODEL_SIZE
 from nearshelf.operators.scoring import NEIGHBORHOOD
-from nearshelf.plans import imports, reports, training
+from nearshelf.plans import backfill, imports, release, reports, snapshots, training
 from nearshelf.plans.end_to_end import FilesToReports
 from nearshelf.session import build_session
+from nearshelf.sources import schemas
+from nearshelf.sources.feeds import stream_rows
+from nearshelf.sources.rating_table import RatingTable
 from nearshelf.sources.tables import load
+from nearshelf.streaming.imports import RatingFeedJob
 
 OPTIONS = {
     "ratings-csv": "a headerless CSV file of user,item,rating, or a folder of them",
     "titles-csv": "a headerless CSV file of item,title, or a folder of them",
+    "export": "a Parquet table with one wide row of rating cells per user",
+    "feed": "a folder in which Parquet files of the rating log arrive",
+    "log": "the rating log, as a Parquet table",
+    "test-from": "the first day, like 2025-11-01, of the ratings that are kept for testing",
     "ratings": "the ratings table",
     "titles": "the titles table",
     "model": "the model table",
@@ -46,9 +55,32 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     training.train_model(spark, args.ratings, args.model, args.model_size)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Import ratings files, retrain, and upsert the new lists into the model."""
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fill the ratings table from an export, files and the feed. The exit status is 1 if any file was rejected."""
+    imported = backfill.backfill_ratings(spark, args.export, args.ratings_csv, args.ratings)
+    RatingFeedJob(spark, args.output, args.ratings).catch_up(stream_rows(spark, args.feed, schemas.RATING_LOG))
+    return min(imported.failed_files, 1)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Import ratings files, retrain, and upsert the new lists. The exit status is 1 if any file was rejected."""
     training.refresh_model(spark, args.ratings_csv, args.ratings, args.model, args.model_size)
+    return min(imports.failed_files(RatingTable(spark, args.ratings).table), 1)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a candidate, and put it into service if it predicts later ratings as well as the serving model."""
+    release.release_model(spark, args.log, args.model, args.output, utc(args.test_from), args.model_size, args.k)
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the previous model back into service."""
+    release.roll_back(spark, args.model)
+
+
+def _merge_duplicates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write titles and ratings in which the items with the same title have one id."""
+    snapshots.merge_duplicate_items(spark, args.log, args.titles, args.output)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,23 +92,29 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a CSV report of recommendations for one cart or for a table of carts."""
     if args.items is None:
-        reports.write_cart_report(spark, args.carts, args.model, args.titles, args.output)
+        reports.recommend_carts(spark, args.carts, args.model, args.titles, args.output)
     else:
         reports.recommend_cart(spark, args.model, args.titles, args.items, args.output)
 
 
-def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Import, train, score and recommend. Running it again carries on after the last finished stage."""
+def _run_all(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Import, train, score and recommend, or carry on with that. The exit status is 1 if any file was rejected."""
     inputs = args.ratings_csv, args.titles_csv, args.requests, args.carts
-    FilesToReports(spark, *inputs, args.output, args.model_size, args.k).run()
+    job = FilesToReports(spark, *inputs, args.output, args.model_size, args.k)
+    job.run()
+    return min(job.failed_files(), 1)
 
 
 # Each job with its options; "a|b" takes exactly one of the two.
 JOBS = {
     "import-ratings": (_import_ratings, ["ratings-csv", "ratings"]),
     "import-titles": (_import_titles, ["titles-csv", "titles"]),
+    "backfill": (_backfill, ["export", "ratings-csv", "feed", "ratings", "output"]),
+    "merge-duplicates": (_merge_duplicates, ["log", "titles", "output"]),
     "train": (_train, ["ratings", "model", "model-size"]),
     "refresh": (_refresh, ["ratings-csv", "ratings", "model", "model-size"]),
+    "release": (_release, ["log", "model", "output", "test-from", "model-size", "k"]),
+    "roll-back": (_roll_back, ["model"]),
     "score": (_score, ["ratings", "model", "titles", "requests|pairs", "output", "k"]),
     "recommend": (_recommend, ["model", "titles", "carts|items", "output"]),
     "run-all": (_run_all, ["ratings-csv", "titles-csv", "requests", "carts", "output", "model-size", "k"]),

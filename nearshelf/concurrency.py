@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,5 +12,5 @@ from pyspark.sql import SparkSession
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of the actions, in order. All have ended by the time the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [run.result() for run in runs]

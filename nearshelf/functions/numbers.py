@@ -51,6 +51,13 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def require_share(**parameters: float) -> None:
+    """Reject any of the named parameters that is not above 0 and at most 1."""
+    for name, value in parameters.items():
+        if not 0 < value <= 1:
+            raise ValueError(f"{name} must be above 0 and at most 1, not {value}")
+
+
 def require_positive(**parameters: int) -> None:
     """Reject any of the named parameters that is below 1."""
     for name, value in parameters.items():

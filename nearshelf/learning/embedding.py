@@ -5,6 +5,7 @@ al., 2010; Shen et al., 2021), found by subspace iteration. Each sweep is two jo
 matrix of ``DIMENSIONS`` squared numbers leaves the cluster.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,7 @@ from nearshelf.learning import vector_search
 from nearshelf.learning.factors import starting_vector
 from nearshelf.learning.kernels import times_matrix
 from nearshelf.operators.ordering import top_per_group
-from nearshelf.operators.popularity import most_popular_outside
-from nearshelf.operators.ratings import PAIR, of_users
+from nearshelf.operators.ratings import PAIR
 from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup
 from nearshelf.sources.scratch import materialize
 
@@ -95,6 +95,11 @@ def embed(pairs: DataFrame, sweeps: int = 4) -> Embedding:
     )
 
 
+def _best_items(queries: DataFrame, items: DataFrame, depth: Column) -> DataFrame:
+    limits = {"depth": depth, "floor": F.lit(-math.inf)}
+    return vector_search.best_matches(queries.withColumns(limits), items, DIMENSIONS)
+
+
 def nearest_items(embedding: Embedding, size: int = 10, min_raters: int = 5) -> DataFrame:
     """Each item with enough raters, its vector at length 1, and the ``neighbor_ids`` closest to it by cosine."""
     require_positive(size=size)
@@ -104,7 +109,7 @@ def nearest_items(embedding: Embedding, size: int = 10, min_raters: int = 5) ->
     direction = F.when(F.col("length") > 0, _scaled("1 / length")).otherwise(any_direction)
     items = materialize(items.withColumn("vector", direction))
 
-    matches = vector_search.close_points(items, DIMENSIONS, size + 1).where(F.col("id") != F.col("match_id"))
+    matches = _best_items(items, items, F.lit(size + 1)).where(F.col("id") != F.col("match_id"))
     best = top_per_group(matches, ["id"], [F.desc("product"), "match_id"], size)
     lists = best.groupBy("id").agg(ranked_list("match_id").match_id.alias("neighbor_ids"))
     return items.join(lists, "id", "left").select(
@@ -115,22 +120,9 @@ def nearest_items(embedding: Embedding, size: int = 10, min_raters: int = 5) ->
     )
 
 
-def recommend_unseen(embedding: Embedding, seen: DataFrame, size: int = 10, breadth: int = 300) -> DataFrame:
-    """For every user, ``size`` items that are not among their ``seen`` pairs, or all such items if fewer.
-
-    A user is scored against the ``breadth`` items that suit similar users best, not against the whole
-    catalogue. One who may have seen too many of those is offered the most popular unseen items as well.
-    """
-    require_positive(size=size, breadth=breadth)
-    users = embedding.users.withColumn("depth", F.col("ratings") + size)
-    matches = vector_search.best_matches(users, embedding.items, DIMENSIONS, breadth).toDF(*PAIR, "score")
-    unseen = matches.join(seen, PAIR, "left_anti")
-
-    avid = users.where(F.col("depth") > breadth).select(F.col("id").alias("user_id"), F.col("vector").alias("taste"))
-    popular = most_popular_outside(avid.select("user_id"), of_users(seen, avid).select(*PAIR), seen, size)
-    popular = lookup(lookup(popular, avid, "user_id"), embedding.items.withColumnRenamed("id", "item_id"), "item_id")
-    extra = popular.select(*PAIR, dot("taste", "vector", DIMENSIONS).alias("score"))
-    offers = unseen.union(extra).groupBy(*PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(offers, ["user_id"], [F.desc("score"), "item_id"], size).select(
-        "user_id", "rank", "item_id", "score"
-    )
+def recommend_unseen(embedding: Embedding, seen: DataFrame, size: int = 10) -> DataFrame:
+    """For every user, the ``size`` best items that are not among their ``seen`` pairs, or all such items if fewer."""
+    require_positive(size=size)
+    matches = _best_items(embedding.users, embedding.items, F.col("ratings") + size).toDF(*PAIR, "score")
+    best = top_per_group(matches.join(seen, PAIR, "left_anti"), ["user_id"], [F.desc("score"), "item_id"], size)
+    return best.select("user_id", "rank", "item_id", "score")

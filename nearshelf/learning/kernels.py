@@ -1,22 +1,18 @@
 """The little linear algebra that SQL cannot express, applied by NumPy to Arrow batches inside tasks."""
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # These functions travel with the tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most inner products that a task holds at once.
-_MAX_PRODUCTS = 2**22
 
-
-def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists as a matrix with one row each."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
@@ -35,25 +31,12 @@ def _solve(grams: np.ndarray, moments: np.ndarray) -> np.ndarray:
         return (np.linalg.pinv(np.nan_to_num(grams, posinf=0, neginf=0), hermitian=True) @ moments[..., None])[..., 0]
 
 
-def _greatest_products(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the indexes of its ``count`` best points and their inner products, best first."""
-    count = min(count, len(points))
-    indexes, products = np.empty((len(queries), count), np.int32), np.empty((len(queries), count))
-    step = max(_MAX_PRODUCTS // max(len(points), 1), 1)
-    for start in range(0, len(queries) if count else 0, step):
-        scores = queries[start : start + step] @ points.T
-        best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
-        indexes[start : start + step], products[start : start + step] = best, np.take_along_axis(scores, best, 1)
-    return indexes, products
-
-
 def times_matrix(vector: Column | str, matrix: np.ndarray) -> Column:
     """Each vector multiplied by a small matrix."""
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        return _as_lists(_as_matrix(vectors, len(matrix)) @ matrix)
+        return _as_lists(as_matrix(vectors, len(matrix)) @ matrix)
 
     return multiply(vector)
 
@@ -66,8 +49,8 @@ def solve_ridge(upper_triangle: Column, moments: Column, penalties: list[float])
     @F.arrow_udf("array<double>")
     def solve(triangles: pa.Array, targets: pa.Array) -> pa.Array:
         grams = np.empty((len(targets), size, size))
-        grams[:, rows, columns] = grams[:, columns, rows] = _as_matrix(triangles, len(rows))
-        return _as_lists(_solve(grams + np.diag(penalties), _as_matrix(targets, size)))
+        grams[:, rows, columns] = grams[:, columns, rows] = as_matrix(triangles, len(rows))
+        return _as_lists(_solve(grams + np.diag(penalties), as_matrix(targets, size)))
 
     return solve(upper_triangle, moments)
 
@@ -91,46 +74,3 @@ def solve_sparse_ridge(cells: Column, penalty: float) -> Column:
         return pa.array(weights, pa.list_(pa.float64()))
 
     return solve(cells)
-
-
-def nearest_pivots(vector: Column | str, pivots: Broadcast, count: int) -> Column:
-    """The numbers of the ``count`` pivots that have the greatest inner product with a vector, best first."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        return _as_lists(_greatest_products(_as_matrix(vectors, pivots.value.shape[1]), pivots.value, count)[0])
-
-    return nearest(vector)
-
-
-def best_points_per_pivot(pivots: Broadcast, count: int):
-    """For ``mapInArrow`` over ``id, vector``: each batch's best points per pivot, as ``cell, id, product``."""
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bar = np.full((len(pivots.value), 1), -np.inf)
-        for batch in batches:
-            best, products = _greatest_products(pivots.value, _as_matrix(batch["vector"], pivots.value.shape[1]), count)
-            passes = products >= bar
-            if products.shape[1] == count:
-                bar = np.maximum(bar, products[:, -1:])
-            cells = np.nonzero(passes)[0].astype(np.int32)
-            yield pa.record_batch(
-                {"cell": cells, "id": batch["id"].to_numpy()[best[passes]], "product": products[passes]}
-            )
-
-    return select
-
-
-def best_points_per_query(width: int):
-    """For a cogroup of ``id, vector, depth`` with ``id, vector``: each query's ``depth`` best points."""
-
-    def select(queries: pa.Table, points: pa.Table) -> pa.Table:
-        depths = queries["depth"].to_numpy()
-        best, products = _greatest_products(
-            _as_matrix(queries["vector"], width), _as_matrix(points["vector"], width), depths.max(initial=0)
-        )
-        wanted = np.arange(best.shape[1]) < depths[:, None]
-        ids = np.repeat(queries["id"].to_numpy(), wanted.sum(axis=1))
-        return pa.table({"id": ids, "match_id": points["id"].to_numpy()[best[wanted]], "product": products[wanted]})
-
-    return select

@@ -1,73 +1,98 @@
-"""Approximate inner-product search over ``id, vector`` rows, without comparing all with all.
+"""Inner-product search over ``id, vector`` rows that skips only what a bound rules out.
 
-A bounded number of the vectors serve as pivots, and each vector belongs to the *cell* of its nearest
-pivot. Queries and points meet cell by cell. A crowded cell is cut into blocks on both sides, so no task
-holds more than one block of each. Results are ``id, match_id, product``.
+Points are sorted into *cells* by their nearest pivot and their length. A cell's widest angle from its pivot and its
+longest point bound the product of any query with any of its points. A query first visits its most promising cells,
+which sets a bar, and then every cell whose bound reaches that bar.
+
+A crowded cell is cut into blocks on both sides, so no task holds more than one block of each.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from nearshelf.learning import kernels
-from nearshelf.operators.ordering import top_per_group
-from nearshelf.operators.skew import block_count, block_of, spread
+from nearshelf.learning import search_kernels
+from nearshelf.operators.skew import NARROW_ROW_BYTES, block_count, block_of, lookup, spread
 from nearshelf.settings import BLOCK_ROWS
 from nearshelf.sources.scratch import materialize
 
-# Bounds the pivots and every table that has one row per cell, so those may be broadcast.
-MAX_CELLS = 2**16
+# These bound the table of cells, which is broadcast. Fewer cells make a search slower, not less exact.
+MAX_PIVOTS = 2**14
+_LENGTH_BANDS = 12
+
+# Products are ranked at nine decimals, so a bar is lowered by this much to let its ties through.
+TIE = 2e-9
+
+
+def best_matches(queries: DataFrame, points: DataFrame, width: int, share: float = 1.0) -> DataFrame:
+    """Rows of ``id, match_id, product`` that include each query's ``depth`` best points, ties to the smaller id.
+
+    Queries have the columns ``depth`` and ``floor``, below which no product is wanted. With a ``share`` below 1, a
+    point may be missed if ``depth`` others were found, or the floor lies, within that share of its product.
+    """
+    located, cells = _into_cells(points, width)
+    queries = materialize(queries.select("id", "vector", "depth", "floor"))
+    products = search_kernels.dense_products(width)
+
+    promising = F.explode(search_kernels.promising_cells("vector", "depth", cells))
+    first = materialize(search_cells(queries.withColumn("cell", promising), located, products))
+    found = first.groupBy("id").agg(F.count("*").alias("found"), F.min("product").alias("least"))
+    bar = F.greatest("floor", F.when(F.col("found") >= F.col("depth"), F.col("least") - TIE))
+    raised = queries.join(found, "id", "left").select("id", "vector", "depth", bar.alias("floor"))
 
+    reachable = search_kernels.reachable_cells("vector", F.greatest("floor", F.col("floor") / share), cells)
+    rest = search_cells(spread(raised, "id").withColumn("cell", F.explode(reachable)), located, products)
+    return first.union(rest).groupBy("id", "match_id").agg(F.max("product").alias("product"))
 
-def _pivots(vectors: DataFrame, width: int) -> Broadcast:
-    """The distinct directions of sqrt(n) of the n vectors, picked by a hash of their ids."""
-    count = min(math.isqrt(vectors.count()), MAX_CELLS)
-    chosen = vectors.orderBy(F.xxhash64("id")).select("vector").take(count)
-    matrix = np.array([row.vector for row in chosen]).reshape(-1, width)
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    directions = matrix / np.where(lengths > 0, lengths, 1)
-    return vectors.sparkSession.sparkContext.broadcast(np.unique(directions.round(6), axis=0))
 
+def search_cells(queries: DataFrame, points: DataFrame, products: Callable) -> DataFrame:
+    """Per query and block of its ``cell``, the ``depth`` best points that reach its ``floor``.
 
-def _search_cells(queries: DataFrame, points: DataFrame, width: int) -> DataFrame:
-    queries, points = materialize(queries), materialize(points)
-    block_rows = 4 * BLOCK_ROWS.of(queries.sparkSession)
+    ``points`` are read twice, so they should be materialized.
+    """
+    queries, block_rows = materialize(queries), 4 * BLOCK_ROWS.of(queries.sparkSession)
     query_counts = queries.groupBy("cell").agg(F.count("*").alias("queries"))
-    sizes = query_counts.join(points.groupBy("cell").agg(F.count("*").alias("points")), "cell")
-    tile = ["cell", "queries_block", "points_block"]
+    sizes = materialize(query_counts.join(points.groupBy("cell").agg(F.count("*").alias("points")), "cell"))
+    tile, size_bytes = ["cell", "queries_block", "points_block"], sizes.count() * NARROW_ROW_BYTES
 
     def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        placed = rows.join(F.broadcast(sizes), "cell").withColumn(f"{own}_block", block_of("id", own, block_rows))
-        copied = placed.withColumn(
-            f"{other}_block", F.explode(F.sequence(F.lit(0), block_count(other, block_rows) - 1))
-        )
+        others = F.explode(F.sequence(F.lit(0), block_count(other, block_rows) - 1))
+        blocks = {f"{own}_block": block_of("id", own, block_rows), f"{other}_block": others}
+        copied = lookup(rows, sizes, "cell", other_bytes=size_bytes).withColumns(blocks)
         # Fresh aliases keep Spark from taking the two sides of the cogroup for an ambiguous self-join.
         columns = [F.col(name).alias(name) for name in copied.columns if name not in (own, other)]
         return spread(copied.select(*columns), *tile).groupBy(*tile)
 
     paired = tiles(queries, "queries", "points").cogroup(tiles(points, "points", "queries"))
-    return paired.applyInArrow(kernels.best_points_per_query(width), "id bigint, match_id bigint, product double")
+    return paired.applyInArrow(search_kernels.best_points(products), "id bigint, match_id bigint, product double")
 
 
-def close_points(points: DataFrame, width: int, depth: int, probes: int = 16) -> DataFrame:
-    """For each unit vector, its ``depth`` closest points, itself included, in each of its nearest cells."""
-    pivots = _pivots(points, width)
-    located = points.select("id", "vector", kernels.nearest_pivots("vector", pivots, probes).alias("cells"))
-    located = materialize(located)
-    queries = located.select("id", "vector", F.lit(depth).alias("depth"), F.explode("cells").alias("cell"))
-    return _search_cells(queries, located.select("id", "vector", F.col("cells")[0].alias("cell")), width)
+def _pivots(points: DataFrame, width: int) -> np.ndarray:
+    """The directions of about one point per block, picked by a hash of their ids."""
+    count = min(math.ceil(points.count() / BLOCK_ROWS.of(points.sparkSession)), MAX_PIVOTS)
+    chosen = points.orderBy(F.xxhash64("id")).select("vector").take(count)
+    matrix = np.array([[1.0] * width, *(row.vector for row in chosen)])
+    lengths = np.linalg.norm(matrix, axis=1)
+    return matrix[lengths > 0] / lengths[lengths > 0, None]
 
 
-def best_matches(queries: DataFrame, points: DataFrame, width: int, breadth: int) -> DataFrame:
-    """For each query, its ``depth`` (a column) best among the ``breadth`` best points of its cell's pivot."""
-    pivots = _pivots(queries, width)
-    offers = points.select("id", "vector").mapInArrow(
-        kernels.best_points_per_pivot(pivots, breadth), "cell int, id bigint, product double"
+def _into_cells(points: DataFrame, width: int) -> tuple[DataFrame, Broadcast]:
+    """The points with their ``cell``, and the cells' numbers, directions and extents as arrays."""
+    points = materialize(points.select("id", "vector"))
+    pivots, context = _pivots(points, width), points.sparkSession.sparkContext
+    placed = points.withColumn("place", search_kernels.nearest_pivot("vector", context.broadcast(pivots)))
+    band = F.pmod(F.zeroifnull(F.floor(F.log2("place.length"))), F.lit(_LENGTH_BANDS))
+    located = materialize(placed.withColumn("cell", F.col("place.pivot") * _LENGTH_BANDS + band))
+    extents = located.groupBy("cell").agg(
+        F.count("*").alias("points"),
+        F.min("place.cosine").alias("cosine"),
+        F.min("place.length").alias("shortest"),
+        F.max("place.length").alias("longest"),
     )
-    shortlists = top_per_group(offers, ["cell"], [F.desc("product"), "id"], breadth).join(points, "id")
-    cell = kernels.nearest_pivots("vector", pivots, 1)[0]
-    located = queries.select("id", "vector", "depth", cell.alias("cell"))
-    return _search_cells(located, shortlists.select("id", "vector", "cell"), width)
+    table = extents.toArrow()
+    cells = {name: table[name].to_numpy() for name in extents.columns}
+    return located.drop("place"), context.broadcast(cells | {"direction": pivots[cells["cell"] // _LENGTH_BANDS]})

@@ -4,19 +4,19 @@ import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearshelf.functions.times import micros
-from nearshelf.operators.skew import lookup, matching
-from nearshelf.settings import SHUFFLE_PARTITIONS
+from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, matching
+from nearshelf.settings import SHUFFLE_PARTITIONS, TASK_ROWS
 from nearshelf.sources.scratch import materialize
 
 # The stretch of one key's history that a single task may have to sort.
 TIME_SLOT = timedelta(minutes=10)
 
-# What a row that names a file takes in a broadcast hash table.
-_PIECE_BYTES = 400
+# What a row that names a piece of a file or of a sorted table takes in a broadcast hash table.
+PIECE_BYTES = 400
 
 
 def top_per_group(
@@ -39,37 +39,45 @@ def top_per_group(
     return cut(rows, *group).withColumn(name, F.col("_number").cast("long")).drop("_number")
 
 
-def file_order(path: Column, offset: Column) -> Column:
-    """A piece of a file, ordered so that ``part-99999`` comes before ``part-100000``."""
-    return F.struct(F.octet_length(path).alias("width"), path.alias("path"), offset.alias("offset"))
+def piece_extent() -> list[Column]:
+    """The aggregates for a *piece*: rows that one task stored together, with consecutive numbers as ``_place``."""
+    return [F.min("_place").alias("_first"), F.count("*").alias("_rows")]
 
 
-def number_stored_rows(
-    rows: DataFrame, name: str, group: Sequence[str] = (), from_piece: dict[str, Column] | None = None
-) -> DataFrame:
-    """Number the rows of each group from 1, in the order in which they are stored.
-
-    ``rows`` come straight from storage with a column ``piece`` that names and orders the stretches
-    that single tasks read. Within a piece a group's rows are adjacent. Only the row counts of the
-    pieces are brought together. ``from_piece`` defines further group columns in terms of the piece.
-    """
-    from_piece = from_piece or {}
-    located = rows.withColumn("_place", F.monotonically_increasing_id())
-    counts = located.groupBy(*group, "piece").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
-    counts = materialize(counts.withColumns({**from_piece, "_all": F.lit(True)}))
-    through = F.sum("_rows").over(Window.partitionBy("_all", *group, *from_piece).orderBy("piece"))
-    shift = through - F.col("_rows") - F.col("_first") + 1
-    shifts = counts.select(*group, *from_piece, "piece", shift.alias("_shift"))
-    shifted = lookup(located, shifts, [*group, "piece"], other_bytes=counts.count() * _PIECE_BYTES)
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop("piece", "_place", "_shift")
+def piece_shift(in_order: WindowSpec) -> Column:
+    """What turns the places in a piece into numbers from 1 that run through all pieces of the window."""
+    return F.sum("_rows").over(in_order) - F.col("_rows") - F.col("_first") + 1
 
 
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
 ) -> DataFrame:
-    """Number all rows of each group from 1, by a range-partitioned sort. No group means one list."""
-    in_order = rows.orderBy(*group, *order).withColumn("piece", F.spark_partition_id())
-    return number_stored_rows(materialize(in_order), name, group)
+    """Number all rows of each group from 1, by a range-partitioned sort. No group means one list.
+
+    This suits a few large groups. Only the row counts of their pieces are brought together.
+    """
+    places = {"_piece": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*group, *order).withColumns(places))
+    extents = materialize(placed.groupBy(*group, "_piece").agg(*piece_extent(), F.lit(True).alias("_all")))
+    shift = piece_shift(Window.partitionBy("_all", *group).orderBy("_piece"))
+    shifts = extents.select(*group, "_piece", shift.alias("_shift"))
+    shifted = lookup(placed, shifts, [*group, "_piece"], other_bytes=extents.count() * PIECE_BYTES)
+    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop(*places, "_shift")
+
+
+def with_position_in_lists(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position`` as ``with_position`` does, for very many groups. The rows are read twice.
+
+    Each group is numbered by one task, except those with more rows than a task should have.
+    """
+    sizes = rows.groupBy(group).count()
+    large = materialize(sizes.where(F.col("count") > TASK_ROWS.of(rows.sparkSession)).select(group))
+    size = large.count() * NARROW_ROW_BYTES
+    position = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("long")
+    if not size:
+        return rows.withColumn("position", position)
+    ordinary = lookup(rows, large, group, "left_anti", size).withColumn("position", position)
+    return ordinary.unionByName(with_position(lookup(rows, large, group, "left_semi", size), [group], order))
 
 
 def _running(

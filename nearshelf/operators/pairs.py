@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from nearshelf.concurrency import concurrently
 from nearshelf.operators.fanout import Workload, fan_out
 from nearshelf.operators.lone_pairs import LonePairs
-from nearshelf.operators.skew import block_count, block_of, lookup
+from nearshelf.operators.model import EDGE
+from nearshelf.operators.skew import block_count, block_of, lookup, spread
 from nearshelf.settings import BLOCK_ROWS
 from nearshelf.sources.scratch import materialize
 
@@ -40,7 +41,7 @@ def one(own: Column, other: Column) -> Column:
     return F.when(own.isNotNull() & other.isNotNull(), F.lit(1))
 
 
-def with_anchor(members: DataFrame, is_in_group: Column) -> DataFrame:
+def _with_anchor(members: DataFrame, is_in_group: Column) -> DataFrame:
     """Add the attribute ``anchor``: the item's value in one chosen group, null if it is not a member."""
     anchors = members.where(is_in_group).select("item_id", F.col("value").alias("anchor"))
     return lookup(members, anchors, "item_id", "left")
@@ -74,7 +75,7 @@ def pair_totals(
         return _sum_terms(_in_blocks(members, block_rows), terms, entries, workload, half, only)
 
     is_dominant = F.col("group_id") == largest_id
-    anchored = with_anchor(members, is_dominant)
+    anchored = _with_anchor(members, is_dominant)
     if only:
         anchored = anchored.withColumn(only, F.col(only) | F.col("anchor").isNotNull())
     ordinary = _in_blocks(anchored.where(~is_dominant), block_rows)
@@ -90,6 +91,22 @@ def pair_totals(
     return totals.withColumns(complete).drop("anchor", "neighbor_anchor")
 
 
+def completed(pairs: DataFrame, rest: DataFrame) -> DataFrame:
+    """Add to each pair's ``dot`` its products in the ``rest`` of the vectors, by walking the shorter of the two."""
+    entries = materialize(rest.select("item_id", "group_id", "value"))
+    lengths = entries.groupBy("item_id").agg(F.count("*").alias("length"))
+    sized = lookup(pairs.select(*EDGE), lengths, "item_id")
+    sized = lookup(sized, lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id")
+    ends = F.when(F.col("length") <= F.col("neighbor_length"), F.array(*EDGE)).otherwise(F.array(*reversed(EDGE)))
+    oriented = spread(sized, *EDGE).select(*EDGE, ends[0].alias("short_id"), ends[1].alias("long_id"))
+
+    walked = lookup(oriented, entries.toDF("short_id", "group_id", "short_value"), "short_id")
+    common = lookup(walked, entries.toDF("long_id", "group_id", "long_value"), ["long_id", "group_id"])
+    additions = common.groupBy(*EDGE).agg(F.sum(F.col("short_value") * F.col("long_value")).alias("addition"))
+    dot = F.col("dot") + F.zeroifnull("addition")
+    return pairs.join(additions, EDGE, "left").withColumn("dot", dot).drop("addition")
+
+
 def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     """Put each member into a block of its group, and have it meet all of that group's blocks."""
     return members.withColumns(

@@ -11,8 +11,7 @@ from nearshelf.functions.text import as_integer
 from nearshelf.functions.times import time_slot
 from nearshelf.operators.keyed import latest
 from nearshelf.operators.ordering import TIME_SLOT
-from nearshelf.operators.skew import block_of, lookup, matching
-from nearshelf.settings import PROFILE_ROWS
+from nearshelf.operators.skew import lookup, matching
 
 PAIR = ["user_id", "item_id"]
 
@@ -126,19 +125,6 @@ def from_cells(wide: DataFrame) -> DataFrame:
     return usable(log).where(F.col("rated_at").isNotNull())
 
 
-def _sorted_entries() -> Column:
-    return F.sort_array(F.collect_list(F.struct("item_id", "rating")))
-
-
-def to_profiles(ratings: DataFrame) -> DataFrame:
-    """One item-to-rating map per user. A profile too large for one row continues in further rows."""
-    limit = PROFILE_ROWS.of(ratings.sparkSession)
-    oversized = ratings.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") > limit)
-    in_parts = lookup(ratings, oversized, "user_id", "left").withColumn("part", block_of("item_id", "size", limit))
-    grouped = in_parts.repartition("user_id", "part").groupBy("user_id", "part")
-    return grouped.agg(F.map_from_entries(_sorted_entries()).alias("ratings")).drop("part")
-
-
 def from_profiles(profiles: DataFrame) -> DataFrame:
     """Per-user maps as plain ratings."""
     return profiles.select("user_id", F.explode("ratings").alias("item_id", "rating"))
@@ -149,7 +135,8 @@ def to_wide_rows(ratings: DataFrame) -> DataFrame:
 
     Versions are resolved beforehand, so a row holds at most one entry per item of the catalogue.
     """
-    rows = ratings.repartition("user_id").groupBy("user_id").agg(_sorted_entries().alias("entries"))
+    entries = F.sort_array(F.collect_list(F.struct("item_id", "rating")))
+    rows = ratings.repartition("user_id").groupBy("user_id").agg(entries.alias("entries"))
     return rows.select(
         "user_id",
         F.array_size("entries").cast("long").alias("item_count"),

@@ -1,21 +1,18 @@
-"""Finding similar items or users without working out the whole similarity matrix.
+"""Finding all pairs of items above a threshold without working out the whole similarity matrix.
 
-Each search proposes pairs from a part of the data and then computes those pairs exactly. A search may
-therefore miss a pair, where its description says so, but every value that it reports is the true one.
+Each search proposes pairs from a part of the data and then computes those pairs exactly.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numbers import require_positive, rounded
-from nearshelf.operators.fanout import Workload, fan_out
+from nearshelf.functions.numbers import rounded
 from nearshelf.operators.lone_pairs import StrongLonePairs
-from nearshelf.operators.model import EDGE, MODEL_SIZE, top_neighbors
-from nearshelf.operators.ordering import top_per_group
-from nearshelf.operators.pairs import pair_totals, product, with_anchor
+from nearshelf.operators.model import EDGE
+from nearshelf.operators.pairs import completed, pair_totals, product
 from nearshelf.operators.ratings import PAIR, usable
-from nearshelf.operators.similarity import MIN_NORM, centered_members, unit_length
-from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, spread, with_group_size
+from nearshelf.operators.similarity import MIN_NORM, centered_members
+from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, with_group_size
 from nearshelf.sources.scratch import materialize
 
 # Room for rounding, so that a pair exactly at a threshold is not lost.
@@ -25,22 +22,6 @@ _SLACK = 1e-8
 _TAIL_SHARE = 0.12
 
 
-def _completed(pairs: DataFrame, rest: DataFrame) -> DataFrame:
-    """Add to each pair's ``dot`` its products in the ``rest`` of the vectors, by walking the shorter of the two."""
-    entries = materialize(rest.select("item_id", "group_id", "value"))
-    lengths = entries.groupBy("item_id").agg(F.count("*").alias("length"))
-    sized = lookup(pairs.select(*EDGE), lengths, "item_id")
-    sized = lookup(sized, lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id")
-    ends = F.when(F.col("length") <= F.col("neighbor_length"), F.array(*EDGE)).otherwise(F.array(*reversed(EDGE)))
-    oriented = spread(sized, *EDGE).select(*EDGE, ends[0].alias("short_id"), ends[1].alias("long_id"))
-
-    walked = lookup(oriented, entries.toDF("short_id", "group_id", "short_value"), "short_id")
-    common = lookup(walked, entries.toDF("long_id", "group_id", "long_value"), ["long_id", "group_id"])
-    additions = common.groupBy(*EDGE).agg(F.sum(F.col("short_value") * F.col("long_value")).alias("addition"))
-    dot = F.col("dot") + F.zeroifnull("addition")
-    return pairs.join(additions, EDGE, "left").withColumn("dot", dot).drop("addition")
-
-
 def _pairs_reaching(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs with their exact cosine as ``dot`` and both norms, among them all that reach the threshold.
 
@@ -63,8 +44,8 @@ def _pairs_reaching(members: DataFrame, threshold: float) -> DataFrame:
     partial = pair_totals(prefixes, {"dot": product}, half=True, lone_pairs=StrongLonePairs(bar))
     left_out = F.when(F.least("tail", "neighbor_tail") < bar, F.col("tail") * F.col("neighbor_tail")).otherwise(0.0)
     candidates = materialize(partial.where(F.col("dot") + left_out >= bar))
-    completed = _completed(candidates.where(left_out > 0), vectors.where(in_tail))
-    return candidates.where(left_out == 0).unionByName(completed)
+    in_full = completed(candidates.where(left_out > 0), vectors.where(in_tail))
+    return candidates.where(left_out == 0).unionByName(in_full)
 
 
 def similar_pairs(ratings: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -92,61 +73,3 @@ def overlapping_audiences(log: DataFrame, threshold: float = 0.5, min_audience:
     in_both = F.rint(F.col("dot") * own * other)
     overlap = in_both / (F.rint(own * own + other * other) - in_both)
     return pairs.select(*EDGE, overlap.alias("overlap")).where(F.col("overlap") >= threshold)
-
-
-def _likely_neighbors(vectors: DataFrame, size: int, breadth: int) -> DataFrame:
-    """About the ``size`` nearest unit vectors of each, at a cost that is linear in the input.
-
-    A small group proposes all of its members to each other. A large group proposes only its ``breadth``
-    strongest members of the same sign, as they yield the greatest products. The best proposals are then
-    completed with everything that the large groups contribute to them. The very largest group touches so many
-    pairs that leaving it out would mislead the choice, so its values travel with the vectors from the start.
-    """
-    largest_id = vectors.agg(F.max(F.struct("group_size", "group_id")).group_id).first()[0]
-    is_large, is_largest = F.col("group_size") > 2 * breadth, F.col("group_id") == F.lit(largest_id)
-    side = F.when(is_large, F.signum("value")).otherwise(0).cast("int")
-    sided = materialize(with_anchor(vectors, is_largest).fillna({"anchor": 0.0}).withColumn("side", side))
-    key = ["group_id", "side"]
-    strongest = top_per_group(sided.where(is_large), key, [F.desc(F.abs("value")), "item_id"], breadth)
-    proposed = sided.where(~is_large).unionByName(strongest.drop("rank"))
-    as_neighbor = F.expr("struct(item_id AS neighbor_id, value AS neighbor_value, anchor AS neighbor_anchor)")
-
-    term = F.when(~is_largest, F.col("value") * F.col("neighbor_value")).otherwise(0.0)
-    in_largest = F.max(F.col("anchor") * F.col("neighbor_anchor"))
-    proposals = fan_out(
-        sided,
-        proposed.repartition(*key).groupBy(*key).agg(F.collect_list(as_neighbor).alias("neighbors")),
-        on=key,
-        owner="item_id",
-        totals={
-            "similarity": F.sum(term) + in_largest,
-            "dot": F.sum(F.when(~is_large, term).otherwise(0.0)) + in_largest,
-        },
-        workload=Workload.measure(vectors, "item_id", F.when(is_large, breadth).otherwise(F.col("group_size"))),
-        list_entries=vectors.count(),
-        keep=F.col("item_id") != F.col("neighbor_id"),
-    )
-    best = materialize(top_neighbors(proposals, size + size // 2).select(*EDGE, "dot"))
-    completed = _completed(best, vectors.where(is_large & ~is_largest))
-    return top_neighbors(completed.select(*EDGE, rounded("dot").alias("similarity")), size)
-
-
-def train_approximately(ratings: DataFrame, model_size: int = MODEL_SIZE, breadth: int | None = None) -> DataFrame:
-    """Nearly the lists of ``similarity.train``, at a cost that is linear however heavy the raters are."""
-    breadth = model_size + 1 if breadth is None else breadth
-    require_positive(model_size=model_size, breadth=breadth)
-    vectors = materialize(unit_length(centered_members(ratings)).where(F.col("value") != 0))
-    return _likely_neighbors(vectors, model_size, breadth)
-
-
-def similar_users(ratings: DataFrame, size: int = 10, breadth: int = 24) -> DataFrame:
-    """For each user, about the ``size`` others with the greatest cosine between centred ratings.
-
-    An exact search is out of reach: one item that most users have rated connects nearly all pairs.
-    """
-    require_positive(size=size, breadth=breadth)
-    centered = centered_members(ratings).where(F.col("value") != 0)
-    transposed = centered.select(F.col("item_id").alias("group_id"), F.col("group_id").alias("item_id"), "value")
-    vectors = materialize(unit_length(with_group_size(transposed, "group_id")))
-    nearest = _likely_neighbors(vectors, size, breadth)
-    return nearest.withColumnsRenamed({"item_id": "user_id", "neighbor_id": "similar_user_id"})

@@ -10,13 +10,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.numbers import require_positive, rounded
+from nearshelf.functions.numbers import require_positive, require_share, rounded
 from nearshelf.functions.times import micros
 from nearshelf.operators.lone_pairs import BestLonePairs, for_support
 from nearshelf.operators.model import EDGE, MODEL_SIZE, edges_of, top_neighbors
+from nearshelf.operators.nearest import nearest_neighbors
 from nearshelf.operators.pairs import one, pair_totals, product
-from nearshelf.operators.ratings import PAIR, centered, of_users
-from nearshelf.operators.skew import lookup, with_group_size
+from nearshelf.operators.ratings import centered
+from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, matching, with_group_size
 from nearshelf.sources.scratch import materialize
 
 # A smaller norm is rounding noise, as left by users who give every item the same rating.
@@ -47,16 +48,19 @@ def unit_length(members: DataFrame) -> DataFrame:
     return with_norm(members).withColumn("value", F.col("value") / F.col("norm")).drop("norm")
 
 
-def _nearest_by_cosine(members: DataFrame, model_size: int) -> DataFrame:
-    vectors = materialize(unit_length(members).where(F.col("value") != 0))
-    totals = pair_totals(vectors, {"cosine": product}, lone_pairs=BestLonePairs(model_size))
-    return top_neighbors(totals.select(*EDGE, rounded("cosine").alias("similarity")), model_size)
+def _nearest_by_cosine(members: DataFrame, model_size: int, share: float = 1.0) -> DataFrame:
+    return nearest_neighbors(materialize(unit_length(members).where(F.col("value") != 0)), model_size, share)
 
 
-def train(ratings: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
-    """Each item's most similar items by adjusted cosine, as ranked edges."""
+def train(ratings: DataFrame, model_size: int = MODEL_SIZE, share: float = 1.0) -> DataFrame:
+    """Each item's most similar items by adjusted cosine, as ranked edges.
+
+    A ``share`` below 1 saves work on the pairs of dominant raters. Every similarity is still exact, and at every
+    rank it is at least that share of the best possible.
+    """
     require_positive(model_size=model_size)
-    return _nearest_by_cosine(centered_members(ratings), model_size)
+    require_share(share=share)
+    return _nearest_by_cosine(centered_members(ratings), model_size, share)
 
 
 def matrix(ratings: DataFrame) -> DataFrame:
@@ -118,22 +122,26 @@ def train_on_carts(carts: DataFrame, model_size: int = MODEL_SIZE, min_carts: in
     return top_neighbors(similarities, model_size).select(*RANKED_EDGE, "together")
 
 
-def retrain(lists: DataFrame, ratings: DataFrame, changed_users: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
-    """The result of ``train``, reusing ``lists`` that were trained before some users' ratings changed.
+def retrain(lists: DataFrame, ratings: DataFrame, changed: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
+    """The result of ``train`` on centred ``ratings``, reusing ``lists`` that predate the ``changed`` ones among them.
 
     A changed rating moves its user's mean, and with it the vector of every item that the user rated.
     A full list that names such an item may need a successor from below its cut. Those two kinds of
     item are *stale* and have all their similarities recomputed. Any other list keeps its entries
     for items that are not stale and is offered the recomputed ones, as similarity is symmetric.
+    Only the raters of stale items take part.
     """
-    ratings = materialize(ratings.select(*PAIR, "rating"))
-    moved = of_users(ratings, changed_users).select("item_id").distinct()
+    moved = changed.select("item_id").distinct()
     full_lists = edges_of(lists.where(F.array_size("neighbors") >= model_size))
     at_risk = lookup(full_lists, moved.withColumnRenamed("item_id", "neighbor_id"), "neighbor_id", "left_semi")
     stale = materialize(moved.union(at_risk.select("item_id")).distinct()).withColumn("stale", F.lit(True))
 
-    vectors = unit_length(centered_members(ratings)).where(F.col("value") != 0)
-    flagged = materialize(lookup(vectors, stale, "item_id", "left").fillna({"stale": False}))
+    norms = ratings.groupBy("item_id").agg(F.sqrt(F.sum(F.col("centered") * F.col("centered"))).alias("norm"))
+    items = materialize(norms.where(F.col("norm") >= MIN_NORM).join(stale, "item_id", "left").fillna({"stale": False}))
+    raters = materialize(matching(ratings, stale, ["item_id"]).select("user_id").distinct())
+    involved = _members(matching(ratings, raters, ["user_id"]), F.col("centered")).where(F.col("value") != 0)
+    vectors = lookup(involved, items, "item_id", other_bytes=items.count() * NARROW_ROW_BYTES)
+    flagged = materialize(vectors.withColumn("value", F.col("value") / F.col("norm")).drop("norm"))
     totals = pair_totals(flagged, {"cosine": product}, only="stale", lone_pairs=BestLonePairs(model_size))
     fresh = totals.withColumn("similarity", rounded("cosine")).where(F.col("similarity") > 0)
     forward = F.struct(*EDGE, "similarity")

@@ -14,7 +14,7 @@ from nearshelf.functions.arrays import array_sum, once
 from nearshelf.functions.numbers import as_long, require_positive
 from nearshelf.operators.fanout import ENTRY_BYTES
 from nearshelf.operators.model import nodes_of
-from nearshelf.operators.skew import block_of, lookup, spread
+from nearshelf.operators.skew import block_count, block_of, lookup, spread
 from nearshelf.settings import BLOCK_ROWS
 from nearshelf.sources.scratch import iterate, materialize
 
@@ -42,17 +42,23 @@ def _item_moves(lists: DataFrame, damping: float) -> DataFrame:
 
 
 def _returning_moves(after_one_step: DataFrame, rows: int) -> DataFrame:
-    """The moves of the extra node, in blocks: it sends mass where the first step of the walk sent it."""
+    """The moves of the extra node, in numbered blocks: it sends mass where the first step of the walk sent it."""
     block = block_of("item_id", F.lit(rows), BLOCK_ROWS.of(after_one_step.sparkSession))
     moves = F.collect_list(F.struct(*_NODE, F.col("mass").alias("fraction")))
-    blocks = after_one_step.groupBy(block).agg(moves.alias("moves"))
-    return blocks.select(F.lit(True).alias("is_returning"), as_long(0).alias("item_id"), "moves")
+    blocks = after_one_step.groupBy(block.alias("block")).agg(moves.alias("moves"))
+    return blocks.select(F.lit(True).alias("is_returning"), F.col("block").alias("item_id"), "moves")
 
 
-def _step(state: DataFrame, moves: DataFrame, move_count: int) -> DataFrame:
-    joined = lookup(state, moves, _NODE, "left", other_bytes=move_count * ENTRY_BYTES)
+def _flows(state: DataFrame, moves: DataFrame, move_count: int, returning_moves: int = 0) -> DataFrame:
+    """The extra node meets each of its blocks under that block's number, so that they fall to different tasks."""
+    blocks = F.sequence(F.lit(0), block_count(F.lit(returning_moves), BLOCK_ROWS.of(state.sparkSession)) - 1)
+    keyed = state.withColumn("item_id", F.explode(F.when(F.col("is_returning"), blocks).otherwise(F.array("item_id"))))
+    joined = lookup(keyed, moves, _NODE, "left", other_bytes=(move_count + returning_moves) * ENTRY_BYTES)
     hops = F.when(F.col("is_returning"), 1).otherwise(F.col("hops") + 1)
-    flows = joined.select("mass", hops.alias("hops"), F.inline(F.coalesce("moves", F.array(_returning(1.0)))))
+    return joined.select("mass", hops.alias("hops"), F.inline(F.coalesce("moves", F.array(_returning(1.0)))))
+
+
+def _arrivals(flows: DataFrame) -> DataFrame:
     return flows.groupBy(*_NODE).agg(
         F.sum(F.col("mass") * F.col("fraction")).alias("mass"), F.min("hops").alias("hops")
     )
@@ -70,10 +76,10 @@ def random_walk(lists: DataFrame, homes: DataFrame, steps: int = 20, damping: fl
     item_moves = materialize(_item_moves(lists, damping))
     move_count = item_moves.agg(F.zeroifnull(F.sum(F.array_size("moves")))).first()[0]
 
-    first = materialize(_step(start, item_moves, move_count))
+    first = materialize(_arrivals(_flows(start, item_moves, move_count)))
     reached = first.count()
     moves = item_moves.union(materialize(_returning_moves(first, reached)))
-    last = iterate(first, lambda state: _step(state, moves, move_count + reached), steps - 1)
+    last = iterate(first, lambda state: _arrivals(_flows(state, moves, move_count, reached)), steps - 1)
 
     returning = last.where("is_returning").agg(F.zeroifnull(F.sum("mass"))).first()[0]
     settled = last.where(~F.col("is_returning")).unionByName(start.withColumn("mass", share * returning))

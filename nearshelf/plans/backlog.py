@@ -1,20 +1,19 @@
 """Working off a growing folder of ratings files, with a ledger of what each file changed."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import islice
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import require_positive
 from nearshelf.operators import validation
-from nearshelf.operators.ratings import PAIR, from_profiles, of_users
-from nearshelf.plans.imports import parse_once, upsert_profiles
+from nearshelf.operators.keyed import latest
+from nearshelf.operators.ratings import PAIR
+from nearshelf.plans.imports import parse_once
 from nearshelf.sources import schemas
 from nearshelf.sources.csv_files import list_files, read_lines
-from nearshelf.sources.dataset import ratings_table
-from nearshelf.sources.parameters import name_table
+from nearshelf.sources.rating_table import RatingTable
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.tables import Table
 
@@ -37,7 +36,7 @@ class RatingsBacklog:
     @property
     def table(self) -> Table:
         """The ratings table."""
-        return ratings_table(self.spark, self.table_path)
+        return RatingTable(self.spark, self.table_path).table
 
     def ledger(self) -> DataFrame:
         """One row per handled file, with how its pairs compared with the table just before it."""
@@ -46,30 +45,30 @@ class RatingsBacklog:
     def run(self, max_steps: int | None = None) -> int:
         """Import the waiting files, or stop after ``max_steps``. Returns the number of files handled."""
         require_positive(files_per_step=self.files_per_step)
-        files = list_files(self.spark, self.ratings_folder)
+        files = materialize(list_files(self.spark, self.ratings_folder))
         handled = 0
-        for names in islice(iter(lambda: self._next_waiting(files), []), max_steps):
-            self._apply({name: files[name] for name in names})
-            handled += len(names)
+        for _ in islice(count(), max_steps):
+            waiting = files.select("file_name").distinct().join(self.ledger(), "file_name", "left_anti")
+            names = materialize(waiting.orderBy("file_name").limit(self.files_per_step))
+            paths = [row.path for row in files.join(names, "file_name").collect()]
+            if not paths:
+                break
+            self._apply(names, paths)
+            handled += names.count()
         return handled
 
-    def _next_waiting(self, names: Iterable[str]) -> list[str]:
-        waiting = name_table(self.spark, "file_name", names).join(self.ledger(), "file_name", "left_anti")
-        return [row.file_name for row in waiting.orderBy("file_name").take(self.files_per_step)]
-
-    def _apply(self, files: dict[str, list[str]]) -> None:
-        paths = [path for parts in files.values() for path in parts]
+    def _apply(self, names: DataFrame, paths: list[str]) -> None:
+        stored = RatingTable(self.spark, self.table_path)
         parsed = parse_once(read_lines(self.spark, self.ratings_folder, only=paths), schemas.RATINGS)
         writes = materialize(_writes(validation.lines_of_sound_files(parsed)))
-        effects = _effects(writes, from_profiles(of_users(self.table.read(), writes)))
-        summary = validation.file_summary(parsed, name_table(self.spark, "file_name", files))
-        ledger = summary.join(effects, "file_name", "left").fillna(0)
-        upsert_profiles(self.table, writes.where("is_last"), ledger=ledger, bad_lines=validation.bad_lines(parsed))
+        effects = _effects(writes, stored.read(writes).select(*PAIR, "rating"))
+        ledger = validation.file_summary(parsed, names).join(effects, "file_name", "left").fillna(0)
+        stored.overwrite(writes.where("is_last"), "file", ledger=ledger, bad_lines=validation.bad_lines(parsed))
 
 
 def _writes(lines: DataFrame) -> DataFrame:
     """Each file's rating of each pair, beside the ``previous`` file's. A window holds one row per file of a step."""
-    per_file = lines.groupBy(*PAIR, "file_name").agg(F.max_by("rating", "line_no").alias("rating"))
+    per_file = latest(lines, [*PAIR, "file_name"], ["line_no", "rating"])
     in_file_order = Window.partitionBy(*PAIR).orderBy("file_name")
     previous, following = F.lag("rating").over(in_file_order), F.lead("rating").over(in_file_order)
     return per_file.withColumns({"previous": previous, "is_last": following.isNull()})

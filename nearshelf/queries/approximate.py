@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearshelf.operators import profiling, search, similarity
+from nearshelf.operators.similar_users import similar_users
 from nearshelf.queries import shared_sql as sql
 from nearshelf.sources.dataset import Dataset
 from nearshelf.sources.scratch import scratch_folder
@@ -10,8 +11,8 @@ from nearshelf.sources.tables import store
 
 
 def approx_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact neighbour lists, at a cost that heavy raters cannot blow up."""
-    return search.train_approximately(Dataset(spark, data_dir).ratings())
+    """Neighbour lists within 8% of the best at every rank, which spares some of the pairs of dominant raters."""
+    return similarity.train(Dataset(spark, data_dir).ratings(), share=0.92)
 
 
 def approx_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,4 @@ def approx_similarity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, about the ten others with the most similar centred ratings."""
-    return search.similar_users(Dataset(spark, data_dir).ratings())
+    return similar_users(Dataset(spark, data_dir).ratings())

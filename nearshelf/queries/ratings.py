@@ -131,3 +131,21 @@ MODEL_WITHOUT_COPIES_SQL = f"""WITH {sql.RATINGS},
 genuine AS (SELECT * FROM ratings ANTI JOIN (FROM ({COPIED_PROFILES_SQL}) WHERE user_id <> ring_id) USING (user_id)),
 {sql.model("genuine")}
 SELECT * FROM model"""
+
+
+def merge_duplicate_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current ratings after the items that carry the same title have been merged into the smallest id."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "merged")
+    return snapshots.merge_duplicate_items(spark, data.path("rating_log"), data.path("movie_titles"), folder)
+
+
+MERGED_ITEM_RATINGS_SQL = f"""WITH {sql.RATINGS}, {sql.TITLES},
+survivors AS (
+    SELECT item_id, min(item_id) OVER (PARTITION BY plain) AS survivor_id
+    FROM (SELECT item_id, regexp_replace(trim(lower(title), ' '), ' +', ' ', 'g') AS plain FROM titles)
+    WHERE plain <> ''),
+moved AS (
+    SELECT user_id, coalesce(survivor_id, item_id) AS item_id, rating, rated_at, ratings.item_id AS source_item_id
+    FROM ratings LEFT JOIN survivors USING (item_id))
+SELECT * FROM moved
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC, source_item_id) = 1"""

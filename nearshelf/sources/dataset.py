@@ -61,11 +61,6 @@ class Dataset:
         return scoring.requested_pairs(self.table("score_requests"))
 
 
-def ratings_table(spark: SparkSession, path: str) -> Table:
-    """The table that holds one item-to-rating map per user."""
-    return Table(spark, path, schemas.PROFILES, ["user_id"])
-
-
 def titles_table(spark: SparkSession, path: str) -> Table:
     """The table that holds one title per item."""
     return Table(spark, path, schemas.TITLES, ["item_id"])

@@ -17,7 +17,6 @@ JOB_CALLS = "call_id bigint, job string, argument string, k int"
 # Tables that the jobs keep. RATINGS and TITLES are also the layouts of the imported CSV files.
 RATINGS = "user_id bigint, item_id bigint, rating double"
 DATED_RATINGS = f"{RATINGS}, rated_at timestamp"
-PROFILES = "user_id bigint, ratings map<bigint, double>"
 TITLES = "item_id bigint, title string"
 MODEL = f"item_id bigint, neighbors {NEIGHBORS}"
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from nearshelf.sources.filesystem import locate
 # Steps of a loop that run as one Spark plan before the lineage is cut.
 STEPS_PER_CHECKPOINT = 5
 
+# The folders made so far within the innermost ``scratch_scope``.
+_made: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,34 +31,38 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _new_folder(spark: SparkSession, label: str):
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
     path = f"{shared_folder(spark).rstrip('/')}/nearshelf-{label}-{uuid.uuid4().hex}"
     system, location = locate(spark, path)
     system.mkdirs(location)
-    return path, system, location
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
-    path, system, location = _new_folder(spark, label)
     system.deleteOnExit(location)
+    _made.get([]).append(path)
     return path
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new, empty folder that lasts until the ``with`` block ends."""
-    path, system, location = _new_folder(spark, label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the scratch folders and checkpoints that were made within it."""
+    made: list[str] = []
+    outer = _made.set(made)
     try:
-        yield path
+        yield
     finally:
-        system.delete(location, True)
+        _made.reset(outer)
+        for path in made:
+            system, location = locate(spark, path)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, by a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made.get(None)) is not None:
+        made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

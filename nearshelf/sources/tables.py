@@ -2,21 +2,24 @@
 
 Parquet cannot be changed in place, so each write goes to a folder of its own::
 
-    <table>/00000000-replace-<token>/rows/
-    <table>/00000001-upsert-<token>/rows/
-    <table>/00000001-upsert-<token>/<side table>/
+    <table>/00000000-replace-<layout>-<token>/rows/
+    <table>/00000001-upsert-<layout>-<token>-<stream>-<batch>/rows/
+    <table>/00000001-upsert-<layout>-<token>-<stream>-<batch>/<side table>/
 
 A write counts from the moment Spark marks ``rows`` as complete. Side tables, such as the ledger of
 an import, are written first and so become visible together with the rows. Nothing is overwritten
-or deleted. A table takes one writer at a time.
+or deleted. A table takes one writer at a time, and only writers that declare the same layout.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearshelf.operators.keyed import upsert
@@ -31,7 +34,14 @@ REWRITE_SHARE = 0.25
 
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_VERSION_FOLDER = re.compile(r".*/(\d+)-(replace|upsert|fold|append)-\w+")
+_VERSION_FOLDER = re.compile(r".*/(\d+)-(replace|upsert|fold|append)-(?:(\w+)-)?\w+(?:-(\w+)-(\d+))?")
+
+
+class Batch(NamedTuple):
+    """One of the numbered batches of a stream, whose id is made of letters and digits."""
+
+    stream: str
+    number: int
 
 
 @dataclass(frozen=True)
@@ -41,27 +51,33 @@ class Version:
     number: int
     kind: str
     folder: str
+    layout: str | None
+    batch: Batch | None
 
 
 def complete_versions(spark: SparkSession, path: str) -> list[Version]:
     """The complete writes in a table's folder, oldest first."""
     markers = filesystem.find(spark, path, "*/rows/_SUCCESS")
     folders = (_VERSION_FOLDER.fullmatch(marker.removesuffix("/rows/_SUCCESS")) for marker in markers)
-    return [Version(int(folder[1]), folder[2], folder[0]) for folder in folders if folder]
+    return [Version(int(f[1]), f[2], f[0], f[3], f[4] and Batch(f[4], int(f[5]))) for f in folders if f]
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table. Rows that agree in ``keys`` replace each other in an upsert.
 
-    The writing methods take an optional ``version``. A write whose version is already there is
-    skipped, so a stream that passes its batch number applies every batch exactly once.
+    The writing methods take an optional ``batch``. A write is skipped if the table already holds that batch of that
+    stream, so a batch that is handed out again applies once.
+
+    ``partitioning`` is a whole-number SQL expression, of the keys if there are any. The rows of each of its values
+    lie in a folder of their own, and a reader can ask for only some of those.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     keys: Sequence[str] = ()
+    partitioning: str | None = None
 
     def versions(self) -> list[Version]:
         """The complete writes, oldest first."""
@@ -71,86 +87,111 @@ class Table:
         """Whether any write is complete."""
         return bool(self.versions())
 
-    def next_version(self) -> int:
-        """The number that follows the newest complete write."""
-        return max((v.number for v in self.versions()), default=-1) + 1
+    def next_batch(self, stream: str) -> int:
+        """The number that follows the stream's newest batch in this table."""
+        return max((v.batch.number for v in self.versions() if v.batch and v.batch.stream == stream), default=-1) + 1
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """The rows now in force; later writes do not show through. A table never written is empty."""
-        return self._resolve(_in_force(self.versions()))
+        return self._resolve(_in_force(self.versions()), partitions)
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows of all writes from a version on, whether or not they are still in force."""
-        return self._scan([v for v in self.versions() if v.number >= version])
+    def read_as_of(self, number: int) -> DataFrame:
+        """The rows that were in force after the write with this number."""
+        return self._resolve(_in_force([v for v in self.versions() if v.number <= number]))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The rows in force in those partitions that the given rows belong to."""
+        return self.read({value for (value,) in rows.selectExpr(self.partitioning).distinct().collect()})
+
+    def written_since(self, number: int) -> DataFrame:
+        """The rows of all writes from the one with this number on, whether or not they are still in force."""
+        return self._scan([v for v in self.versions() if v.number >= number])
 
     def side_table(self, name: str, schema: str, newest_only: bool = False) -> DataFrame:
         """What the complete writes, or only the newest, stored under this name."""
         versions = self.versions()[-1:] if newest_only else self.versions()
-        held = [v for v in versions if filesystem.exists(self.spark, f"{v.folder}/{name}")]
-        return self._scan(held, name, schema)
+        held = [path for v in versions if filesystem.exists(self.spark, path := f"{v.folder}/{name}")]
+        return self.spark.read.schema(schema).parquet(*map(filesystem.literal, held))
 
-    def replace(self, rows: DataFrame, version: int | None = None, **side_tables: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write("replace", rows, version, side_tables)
+    def replace(self, rows: DataFrame, batch: Batch | None = None, **side_tables: DataFrame) -> None:
+        """Make these rows the whole table, whatever layout it had."""
+        self._write("replace", rows, batch, side_tables)
 
-    def append(self, rows: DataFrame, version: int | None = None, **side_tables: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, **side_tables: DataFrame) -> None:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError(f"{self.path} is keyed by {', '.join(self.keys)}; upsert into it instead")
-        self._write("append", rows, version, side_tables)
+        self.require_same_layout()
+        self._write("append", rows, batch, side_tables)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, **side_tables: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, **side_tables: DataFrame) -> None:
         """Replace all stored rows of each key that occurs in ``rows``; other keys stay.
 
         To keep reads cheap, a run of upserts is folded into one. The whole table is rewritten only once they have
         grown to a fair share of it.
         """
+        self.require_same_layout()
         versions = _in_force(self.versions())
         base, pending = versions[:1], versions[1:]
         if len(pending) < MAX_PENDING_UPSERTS:
-            self._write("upsert", rows, version, side_tables)
+            self._write("upsert", rows, batch, side_tables)
         elif self._bytes(pending) < REWRITE_SHARE * self._bytes(base):
-            self._write("fold", upsert(self._resolve(pending), rows, self.keys), version, side_tables)
+            self._write("fold", upsert(self._resolve(pending), rows, self.keys), batch, side_tables)
         else:
-            self._write("replace", upsert(self._resolve(versions), rows, self.keys), version, side_tables)
+            self._write("replace", upsert(self._resolve(versions), rows, self.keys), batch, side_tables)
 
     def superseded(self) -> list[str]:
         """Wildcard paths of the data files that are no longer in force, for a retention policy to expire."""
         versions = self.versions()
         in_force = _in_force(versions)
-        return [f"{filesystem.literal(v.folder)}/rows/part-*" for v in versions if v not in in_force]
+        return [f"{filesystem.literal(v.folder)}/rows/part*" for v in versions if v not in in_force]
+
+    def require_same_layout(self) -> None:
+        """Refuse to build on rows that were stored with other columns, keys or partitions."""
+        if any(v.layout != self._layout() for v in self.versions()[-1:]):
+            raise ValueError(f"{self.path} is stored in another layout; read it and replace it to convert it")
+
+    def _layout(self) -> str:
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return hashlib.sha256(repr((schema.simpleString(), *self.keys, self.partitioning)).encode()).hexdigest()[:8]
 
-    def _resolve(self, versions: list[Version]) -> DataFrame:
+    def _resolve(self, versions: list[Version], partitions: Container[int] | None = None) -> DataFrame:
         if all(v.kind == "append" for v in versions[1:]):
-            return self._scan(versions)
+            return self._scan(versions, partitions)
         if not self.keys:
             raise ValueError(f"{self.path} holds upserts and cannot be read without its keys")
-        rows = self._scan(versions[-1:])
+        rows = self._scan(versions[-1:], partitions)
         for place, version in enumerate(versions[:-1]):
-            rewritten = self._scan(versions[place + 1 :]).select(*self.keys)
-            rows = rows.unionByName(lookup(self._scan([version]), rewritten, self.keys, "left_anti"))
+            rewritten = self._scan(versions[place + 1 :], partitions).select(*self.keys)
+            rows = rows.unionByName(lookup(self._scan([version], partitions), rewritten, self.keys, "left_anti"))
         return rows
 
     def _bytes(self, versions: list[Version]) -> int:
         return sum(filesystem.size_in_bytes(self.spark, f"{v.folder}/rows") for v in versions)
 
-    def _write(self, kind: str, rows: DataFrame, version: int | None, side_tables: dict[str, DataFrame]) -> None:
+    def _write(self, kind: str, rows: DataFrame, batch: Batch | None, side_tables: dict[str, DataFrame]) -> None:
         if any(not _VERSION_FOLDER.fullmatch(entry) for entry in filesystem.find(self.spark, self.path, "[!._]*")):
             raise ValueError(f"{self.path} holds other data; give the table a folder of its own")
-        following = self.next_version()
-        number = following if version is None else version
-        if number < following:
+        if batch and batch.number < self.next_batch(batch.stream):
             return
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        for name, side_rows in side_tables.items():
-            side_rows.write.parquet(f"{folder}/{name}")
+        number = max((v.number for v in self.versions()), default=-1) + 1
+        name = "-".join(map(str, [f"{number:08d}", kind, self._layout(), uuid.uuid4().hex[:12], *(batch or ())]))
+        for side, side_rows in side_tables.items():
+            side_rows.write.parquet(f"{self.path}/{name}/{side}")
+
+        rows, folders = rows.select(*self._scan([]).columns), ["partition"] if self.partitioning else []
+        if folders:
+            rows = rows.withColumn("partition", F.expr(self.partitioning)).hint("rebalance", "partition")
         # Files in key order let a reader skip the row groups that cannot hold a key.
-        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
-        rows.select(*self._scan([]).columns).write.options(**MARK_COMPLETE).parquet(f"{folder}/rows")
+        rows = rows.sortWithinPartitions(*folders, *self.keys) if self.keys else rows
+        rows.write.options(**MARK_COMPLETE).parquet(f"{self.path}/{name}/rows", partitionBy=folders or None)
 
-    def _scan(self, versions: list[Version], name: str = "rows", schema: str | None = None) -> DataFrame:
-        paths = [filesystem.literal(f"{v.folder}/{name}") for v in versions]
-        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+    def _scan(self, versions: list[Version], partitions: Container[int] | None = None) -> DataFrame:
+        paths = [f"{v.folder}/rows" for v in versions]
+        if partitions is not None:
+            folders = (folder for path in paths for folder in filesystem.find(self.spark, path, "partition=*"))
+            paths = [folder for folder in folders if int(folder.rpartition("=")[2]) in partitions]
+        return self.spark.read.schema(self.schema).parquet(*map(filesystem.literal, paths), recursiveFileLookup=True)
 
 
 def _in_force(versions: list[Version]) -> list[Version]:
@@ -177,5 +218,6 @@ def load(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     versions = complete_versions(spark, path)
     if not versions:
         return spark.read.parquet(path)
-    schema = spark.read.parquet(filesystem.literal(f"{versions[-1].folder}/rows")).schema
+    in_force = [filesystem.literal(f"{v.folder}/rows") for v in _in_force(versions)]
+    schema = spark.read.parquet(*in_force, recursiveFileLookup=True).schema
     return Table(spark, path, schema, [key for key in keys if key in schema.names]).read()

@@ -16,12 +16,25 @@ from nearshelf.operators.ratings import PAIR, has_both_ids, usable
 from nearshelf.operators.skew import lookup, matching
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
-from nearshelf.sources.tables import Table
+from nearshelf.sources.tables import Batch, Table
 from nearshelf.streaming.job import StreamJob, first_arrivals
 
+# The stretch of time, in microseconds, that one partition of stored history covers.
+_PERIOD = micros(timedelta(days=14))
+
 _log = logging.getLogger(__name__)
 
 
+def _period_of(moment: str) -> str:
+    return f"floor(unix_micros({moment}) / {_PERIOD})"
+
+
+def _periods_between(rows: DataFrame, earliest: Column, latest: Column) -> range:
+    """The partitions from the earliest to the latest of some times in microseconds; none without rows."""
+    first, last = rows.agg(F.min(earliest), F.max(latest)).first()
+    return range(0) if first is None else range(first // _PERIOD, last // _PERIOD + 1)
+
+
 @dataclass(frozen=True)
 class TrendingItemsJob(StreamJob):
     """Keeps, for a window that starts at every UTC midnight, the items liked by the most users.
@@ -63,14 +76,15 @@ class TrendingItemsJob(StreamJob):
         starts = F.array(*(F.date_sub("day", back) for back in range(self.window_days)))
         return first_arrivals(days.select(*PAIR, F.explode(starts).alias("window_start")))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: Batch) -> None:
         key = ["window_start", "item_id"]
         first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
         is_touched = F.col("window_start").between(F.lit(first), F.lit(last))
         gains = batch.groupBy(*key).count().join(self.counts.read().where(is_touched), key, "left")
         self.counts.upsert(gains.withColumn("fans", F.zeroifnull("fans") + F.col("count")), version)
 
-        contenders = upsert(self.charts.read().drop("rank"), self.counts.written_since(version), key).where(is_touched)
+        changed = self.counts.written_since(self.counts.versions()[-1].number)
+        contenders = upsert(self.charts.read().drop("rank"), changed, key).where(is_touched)
         self.charts.upsert(top_per_group(contenders, ["window_start"], [F.desc("fans"), "item_id"], self.size), version)
 
     def result(self) -> DataFrame:
@@ -86,7 +100,7 @@ class RatingSessionsJob(StreamJob):
 
     Spark's session windows close for good at a watermark, whereas here a row of any age may still join two
     sittings. So the submissions are kept, and a user's sittings are worked out again from the earliest one
-    that a batch can reach.
+    that a batch can reach. Earlier ones are neither read nor written.
     """
 
     gap: timedelta = activity.SESSION_GAP
@@ -94,35 +108,37 @@ class RatingSessionsJob(StreamJob):
     @property
     def submissions(self) -> Table:
         """The usable log rows so far, repeats included."""
-        return self._table("submissions", f"event_id bigint, {schemas.DATED_RATINGS}")
+        return self._table("submissions", f"event_id bigint, {schemas.DATED_RATINGS}", (), _period_of("rated_at"))
 
     @property
     def sessions(self) -> Table:
-        """The sittings, replaced user by user."""
+        """The sittings. One that has grown into another stays behind as a row without a start."""
         schema = (
             "user_id bigint, started_at timestamp, ended_at timestamp, "
             "submissions bigint, rated_items bigint, mean_rating double"
         )
-        return self._table("sessions", schema, ["user_id"])
+        return self._table("sessions", schema, ["user_id", "ended_at"], _period_of("ended_at"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return usable(stream).drop("received_at")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: Batch) -> None:
         self.submissions.append(batch, version)
-        arrivals = batch.groupBy("user_id").agg(F.min("rated_at").alias("first_new"))
-        stored = self.sessions.read()
-        is_settled = F.unix_micros("first_new") - F.unix_micros("ended_at") > micros(self.gap)
-        settled = lookup(stored, arrivals, "user_id").where(is_settled).select(*stored.columns)
-        last_settled = settled.groupBy("user_id").agg(F.max("ended_at").alias("settled_until"))
-        horizons = arrivals.join(last_settled, "user_id", "left")
-
-        is_open = F.col("settled_until").isNull() | (F.col("rated_at") > F.col("settled_until"))
-        reopened = lookup(self.submissions.read(), horizons, "user_id").where(is_open).select(*batch.columns).distinct()
-        self.sessions.upsert(settled.unionByName(activity.sessions(materialize(reopened), self.gap)), version)
+        arrivals = batch.groupBy("user_id").agg(F.min("rated_at").alias("since"))
+        reach, for_ever = F.unix_micros("since") - micros(self.gap), F.lit(2**62)
+        recent = self.sessions.read(_periods_between(arrivals, reach, for_ever)).where(F.isnotnull("started_at"))
+        reopened = materialize(lookup(recent, arrivals, "user_id").where(F.unix_micros("ended_at") >= reach))
+        starts = arrivals.union(reopened.select("user_id", "started_at"))
+        horizons = starts.groupBy("user_id").agg(F.min("since").alias("since"))
+
+        history = self.submissions.read(_periods_between(starts, F.unix_micros("since"), for_ever))
+        due = lookup(history, horizons, "user_id").where("rated_at >= since").select(*batch.columns).distinct()
+        fresh = materialize(activity.sessions(materialize(due), self.gap))
+        outgrown = reopened.select(*self.sessions.keys).join(fresh, self.sessions.keys, "left_anti")
+        self.sessions.upsert(fresh.unionByName(outgrown, allowMissingColumns=True), version)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().where(F.isnotnull("started_at"))
 
 
 @dataclass(frozen=True)
@@ -144,17 +160,18 @@ class RequestFeedbackJob(StreamJob):
     @property
     def submissions(self) -> Table:
         """The usable ratings so far."""
-        return self._table("submissions", schemas.DATED_RATINGS)
+        return self._table("submissions", schemas.DATED_RATINGS, (), _period_of("rated_at"))
 
     @property
     def matches(self) -> Table:
         """Every request so far with its feedback, if it has any yet."""
-        return self._table("matches", f"{schemas.SCORE_REQUESTS}, rating double, rated_at timestamp", ["request_id"])
+        schema = f"{schemas.SCORE_REQUESTS}, rating double, rated_at timestamp"
+        return self._table("matches", schema, ["request_id", "requested_at"], _period_of("requested_at"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: Batch) -> None:
         is_request = F.col("request_id").isNotNull()
         request = ["request_id", *PAIR, "requested_at"]
         self.submissions.append(batch.where(~is_request), version)
@@ -162,9 +179,11 @@ class RequestFeedbackJob(StreamJob):
         rated, asked = F.unix_micros("rated_at"), F.unix_micros("requested_at")
         spans = batch.where(~is_request).groupBy(*PAIR).agg(F.min(rated).alias("first"), F.max(rated).alias("last"))
         in_reach = asked.between(F.col("first") - micros(self.window), F.col("last"))
-        reopened = lookup(self.matches.read(), spans, PAIR).where(in_reach).select(*request)
+        earlier = self.matches.read(_periods_between(batch, rated - micros(self.window), rated))
+        reopened = lookup(earlier, spans, PAIR).where(in_reach).select(*request)
         due = materialize(reopened.union(batch.where(is_request).select(*request)).distinct())
-        relevant = matching(self.submissions.read(), due, PAIR, only_if_cheap=True)
+        history = self.submissions.read(_periods_between(due, asked, asked + micros(self.window)))
+        relevant = matching(history, due, PAIR, only_if_cheap=True)
         self.matches.upsert(activity.with_feedback(due, relevant, self.window), version)
 
     def result(self) -> DataFrame:

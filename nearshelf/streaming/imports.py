@@ -1,16 +1,15 @@
-"""Watching a folder for ratings files."""
+"""Keeping the ratings table current, from a folder of ratings files or from the feed."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from nearshelf.operators import validation
-from nearshelf.operators.keyed import newer_than_stored
+from nearshelf.operators import ratings, validation
 from nearshelf.operators.ratings import PAIR
-from nearshelf.plans.imports import SOURCED_RATINGS
 from nearshelf.sources import schemas
 from nearshelf.sources.csv_files import number_lines
-from nearshelf.sources.tables import Table
+from nearshelf.sources.rating_table import RatingTable
+from nearshelf.sources.tables import Batch
 from nearshelf.streaming.job import StreamJob
 
 
@@ -23,27 +22,42 @@ class RatingFilesJob(StreamJob):
     """
 
     ratings_folder: str
+    table_path: str | None = None
 
     @property
-    def ratings(self) -> Table:
-        """The ratings, each with its place of origin."""
-        return self._table("ratings", SOURCED_RATINGS, PAIR)
+    def ratings(self) -> RatingTable:
+        """The table at ``table_path``, or else one in the job's folder."""
+        return RatingTable(self.spark, self.table_path or f"{self.folder}/ratings")
 
     def rejected_lines(self) -> DataFrame:
         """The bad lines of all rejected files."""
-        return self.ratings.side_table("bad_lines", validation.BAD_LINES)
+        return self.ratings.table.side_table("bad_lines", validation.BAD_LINES)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: Batch) -> None:
         fresh = validation.last_lines(validation.lines_of_sound_files(batch), PAIR, "rating")
-        winners = newer_than_stored(fresh, self.ratings.read(), PAIR, validation.LINE_ORDER)
-        self.ratings.upsert(winners, version, bad_lines=validation.bad_lines(batch))
+        self.ratings.merge(fresh, "file", version, bad_lines=validation.bad_lines(batch))
 
     def result(self) -> DataFrame:
-        return self.ratings.read().drop("line_no")
+        return self.ratings.read().select(*PAIR, "rating", "file_name")
 
-    def _handle(self, batch: DataFrame, version: int) -> None:
-        """Number the lines while they are still in the order of their files."""
-        super()._handle(validation.parse_lines(number_lines(batch, self.ratings_folder), schemas.RATINGS), version)
+    def _prepare(self, batch: DataFrame) -> DataFrame:
+        return validation.parse_lines(number_lines(batch, self.ratings_folder), schemas.RATINGS)
+
+
+@dataclass(frozen=True)
+class RatingFeedJob(StreamJob):
+    """Keeps the ratings table at ``table_path`` up to date from the rating log, on top of whatever it holds."""
+
+    table_path: str
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return ratings.usable(stream).select(*PAIR, *ratings.VERSION_ORDER)
+
+    def apply(self, batch: DataFrame, version: Batch) -> None:
+        RatingTable(self.spark, self.table_path).merge(ratings.current(batch), "feed", version)
+
+    def result(self) -> DataFrame:
+        return RatingTable(self.spark, self.table_path).read().select(*PAIR, "rating", "source")

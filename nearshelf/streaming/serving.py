@@ -11,7 +11,7 @@ from nearshelf.operators.ratings import has_both_ids, of_users
 from nearshelf.operators.skew import matching
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
-from nearshelf.sources.tables import Table
+from nearshelf.sources.tables import Batch, Table
 from nearshelf.streaming.job import StreamJob, first_arrivals
 
 
@@ -41,7 +41,7 @@ class ScoreRequestsJob(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.where(has_both_ids()).select(*scoring.REQUEST))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: Batch) -> None:
         ratings = of_users(self.ratings, batch, only_if_cheap=True)
         self.answers.append(scoring.with_scores(batch, self.lists, ratings, self.k), version)
 
@@ -59,7 +59,7 @@ class CartRecommendationsJob(StreamJob):
     @property
     def contents(self) -> Table:
         """The items put into carts so far."""
-        return self._table("contents", "cart_id bigint, item_id bigint")
+        return self._table("contents", "cart_id bigint, item_id bigint", partitioning=self._bucket_of("cart_id"))
 
     @property
     def shortlists(self) -> Table:
@@ -70,10 +70,10 @@ class CartRecommendationsJob(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("cart_id", "item_id")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: DataFrame, version: Batch) -> None:
         self.contents.append(carts.cart_items(batch), version)
         touched = batch.select("cart_id").distinct()
-        whole_carts = materialize(carts.cart_items(matching(self.contents.read(), batch, ["cart_id"])))
+        whole_carts = materialize(carts.cart_items(matching(self.contents.read_around(batch), batch, ["cart_id"])))
         best = carts.shortlist(whole_carts, self.lists, self.size)
         packed = best.groupBy("cart_id").agg(ranked_list("item_id", "score").alias("items"))
         self.shortlists.upsert(touched.join(packed, "cart_id", "left"), version)

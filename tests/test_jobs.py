@@ -9,14 +9,15 @@ import pytest
 
 from nearshelf import cli
 from nearshelf.operators import model, ratings, similarity
-from nearshelf.plans import imports, reports, training
+from nearshelf.plans import imports, release, reports, snapshots, training
 from nearshelf.plans.backlog import RatingsBacklog
 from nearshelf.plans.end_to_end import FilesToReports
 from nearshelf.sources import schemas
 from nearshelf.sources.dataset import Dataset, model_table, read_ratings
+from nearshelf.sources.rating_table import RatingTable
 from nearshelf.sources.tables import load
 from tests.faults import Stopped, stopped_before_writing
-from tests.rows import frame, lists_frame, ratings_frame, tuples
+from tests.rows import at, frame, lists_frame, ratings_frame, tuples
 
 RATINGS_CSV = "100,10,5.0\n100,11,5.0\n100,20,0.0\n101,10,5.0\n101,11,5.0\n101,21,0.0\n"
 TITLES_CSV = '10,Movie 10\n11,"A ""B"", C"\n20,Movie 20\n21,Movie 21\n'
@@ -33,11 +34,18 @@ def report_text(folder: Path | str) -> str:
     return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
 
 
-def test_the_five_jobs_from_the_command_line(spark, tmp_path):
-    def run(job: str, *tables: str, **options: object) -> int:
+@pytest.fixture
+def run(spark, tmp_path):
+    """The command line, with each named table in the test's folder."""
+
+    def run_job(job: str, *tables: str, **options: object) -> int:
         arguments = {name: tmp_path / name for name in tables} | options
         return cli.main([job, *(f"--{name.replace('_', '-')}={value}" for name, value in arguments.items())], spark)
 
+    return run_job
+
+
+def test_the_five_jobs_from_the_command_line(run, tmp_path):
     ratings_file = files(tmp_path / "in", ratings=RATINGS_CSV) + "/ratings.csv"
     titles_folder = files(tmp_path / "names", a=TITLES_CSV, b="item,title\n10,No\n")
     pairs = "100:10,100:20,+100:010,"
@@ -50,6 +58,58 @@ def test_the_five_jobs_from_the_command_line(spark, tmp_path):
     assert report_text(tmp_path / "recommendation") == '10,1.0000,Movie 10\n11,1.0000,"A ""B"", C"\n'
 
 
+def test_refresh_and_run_all_fail_after_a_rejected_file(spark, run, tmp_path):
+    frame(spark, [(100, 10, 1)], "user_id bigint, item_id bigint, cart_id bigint").write.parquet(f"{tmp_path}/requests")
+    assert run("refresh", "ratings", "model", ratings_csv=files(tmp_path / "in", a=RATINGS_CSV)) == 0
+    folder = files(tmp_path / "in", b="\N{BYTE ORDER MARK}100,10,1\n")
+    assert run("refresh", "ratings", "model", ratings_csv=folder) == 1
+    inputs = {"ratings_csv": folder, "titles_csv": files(tmp_path / "t", a=TITLES_CSV), "carts": tmp_path / "requests"}
+    assert [run("run-all", "requests", "output", **inputs) for _ in range(2)] == [1, 1]
+
+
+def test_a_backfill_can_be_repeated_after_the_feed_has_taken_over(spark, run, tmp_path):
+    cells = [(str(item), 1.0, at(days=300)) for item in (10, 11, 12)]
+    frame(spark, [(1, cells)], schemas.RATING_CELLS).write.parquet(f"{tmp_path}/export")
+    log = [(1, 1, 12, 3.0, at(days=2), at(days=2)), (2, 1, 12, 5.0, at(days=1), at(days=3))]
+    frame(spark, log, schemas.RATING_LOG).write.parquet(f"{tmp_path}/feed")
+    folder = files(tmp_path / "in", a="1,11,2\n1,12,2\n", b="1,10,4\noops\n")
+    for _ in range(2):
+        assert run("backfill", "export", "feed", "ratings", "output", ratings_csv=folder) == 1
+        stored = tuples(RatingTable(spark, f"{tmp_path}/ratings").read(), "item_id", "rating", "source")
+        assert stored == [(10, 1.0, "export"), (11, 2.0, "file"), (12, 3.0, "feed")]
+
+
+@pytest.mark.parametrize(("neighbor", "stored_error", "passes"), [(20, 1.0, False), (21, 4.0, True), (11, 1.0, True)])
+def test_a_candidate_is_served_if_it_does_as_well_and_can_be_taken_back(spark, tmp_path, neighbor, stored_error, passes):
+    """The candidate predicts item 10 from item 11, one star off. Only the first stored model also scores item 30."""
+    rated = [(1, 10, 5.0, 1), (1, 11, 5.0, 1), (1, 20, 1.0, 1), (2, 11, 3.0, 1), (2, 20, 3.0, 1), (2, 21, 0.0, 1)]
+    log = [(0, *row, at(days=day), at(days=day)) for *row, day in [*rated, (2, 10, 4.0, 9), (2, 30, 1.0, 9)]]
+    frame(spark, log, schemas.RATING_LOG).write.parquet(f"{tmp_path}/log")
+    table = model_table(spark, f"{tmp_path}/model")
+    table.replace(lists_frame(spark, {10: [(neighbor, 0.5)], 30: [] if passes else [(20, 0.5)]}))
+    before = tuples(table.read())
+    decision = release.release_model(spark, f"{tmp_path}/log", table.path, str(tmp_path), at(days=5))
+    assert tuples(decision, "model", "scored", "shared_rmse", "in_service") == [
+        ("candidate", 1, 1.0, passes),
+        ("stored", 2 - passes, stored_error, not passes),
+    ]
+    if passes:
+        assert tuples(table.read()) == tuples(load(spark, f"{tmp_path}/candidate"))
+        release.roll_back(spark, table.path)
+    assert tuples(table.read()) == before
+
+
+def test_items_with_one_title_are_merged(spark, tmp_path):
+    titles = [(1, "Émile  (1999) "), (2, "éMILE (1999)"), (3, "Émile (1999)"), (4, "Emile (1999)"), (5, " "), (6, "")]
+    frame(spark, titles, schemas.TITLES).write.parquet(f"{tmp_path}/titles")
+    log = [(7, 2, 3.0, at(days=1)), (7, 3, 3.0, at(days=1)), (8, 2, 5.0, at(days=1)), (8, 3, 1.0, at(days=2))]
+    frame(spark, [*log, (8, 6, 2.0, at(days=1))], schemas.DATED_RATINGS).write.parquet(f"{tmp_path}/log")
+    merged = snapshots.merge_duplicate_items(spark, f"{tmp_path}/log", f"{tmp_path}/titles", f"{tmp_path}/out")
+    assert tuples(merged.drop("rated_at")) == [(7, 1, 3.0, 2), (8, 1, 1.0, 3), (8, 6, 2.0, 6)]
+    assert tuples(load(spark, f"{tmp_path}/out/retired")) == [(2, 1), (3, 1)]
+    assert tuples(load(spark, f"{tmp_path}/out/titles")) == [titles[0], *titles[3:]]
+
+
 @pytest.mark.parametrize("argument", ["", "1,,2", "1, 2", "1.0", "x", "1:2", "٣", str(2**63)])
 def test_a_cart_must_be_made_of_integers(spark, argument):
     with pytest.raises(ValueError, match="is not of the form integer"):

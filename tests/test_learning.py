@@ -87,7 +87,7 @@ def test_a_user_who_has_seen_almost_everything_gets_the_rest(cramped, odd_dir):
     seen = brute_force.current_ratings(odd_dir).groupby("user_id").item_id.agg(set)
     catalogue = set().union(*seen)
     pairs = Dataset(cramped, odd_dir).ratings()
-    found = embedding.recommend_unseen(embedding.embed(pairs, sweeps=1), pairs, breadth=18).toPandas()
+    found = embedding.recommend_unseen(embedding.embed(pairs, sweeps=1), pairs).toPandas()
     for user, own in seen.items():
         offered = found.item_id[found.user_id == user]
         assert len(offered) == len(set(offered) - own) == min(10, len(catalogue - own))
@@ -114,11 +114,24 @@ def test_item_vectors_list_their_nearest_items_which_share_raters(setup):
 
 def test_a_crowded_cell_is_searched_block_by_block(cramped):
     points = [(number, [1.0, 0.0]) for number in range(150)] + [(150, [0.0, 1.0]), (151, [0.6, 0.8])]
-    matches = vector_search.close_points(frame(cramped, points, "id bigint, vector array<double>"), 2, depth=2)
+    table = frame(cramped, points, "id bigint, vector array<double>")
+    matches = vector_search.best_matches(table.withColumns({"depth": F.lit(2), "floor": F.lit(0.0)}), table, 2)
     best = dict(tuples(matches.where("id != match_id").groupBy("id").agg(F.max("product"))))
     assert best == dict.fromkeys(range(150), 1.0) | {150: 0.8, 151: 0.8}
 
 
+@pytest.mark.parametrize(("count", "width"), [(300, 16), (6000, 16), (6000, 3)])
+def test_the_best_points_are_found_however_many_there_are(cramped, count, width):
+    chance = np.random.default_rng(count)
+    points = chance.standard_normal((count, width)) * chance.lognormal(size=(count, 1))
+    points[0] = 0
+    table = frame(cramped, enumerate(points.tolist()), "id bigint, vector array<double>")
+    queries = table.where("id < 20").withColumns({"depth": F.col("id") + 1, "floor": F.lit(-np.inf)})
+    found = set(tuples(vector_search.best_matches(queries, table, width), "id", "match_id"))
+    ranking = np.argsort(-points[:20] @ points.T, kind="stable")
+    assert {(query, match) for query in range(20) for match in ranking[query, : query + 1]} <= found
+
+
 def test_neighbor_weights_solve_each_items_regression(setup):
     matrix = brute_force.centered_matrix(brute_force.current_ratings(setup[1]))
     edges = run_sql(f"WITH {shared_sql.EDGES} SELECT item_id, neighbor_id FROM edges", setup[1]).to_pandas()

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from nearshelf.operators import model, scoring, search, similarity
 from nearshelf.operators.lone_pairs import BestLonePairs, for_support
 from nearshelf.operators.pairs import one, pair_totals, product
+from nearshelf.operators.ratings import centered
 from nearshelf.sources.scratch import materialize
 from tests import brute_force
 from tests.rows import frame, ratings_frame, tuples
@@ -109,8 +110,8 @@ def test_retraining_after_a_few_changes_equals_training_afresh(spark, cramped, s
     lists = materialize(model.pack(similarity.train(ratings_frame(spark, before), 2)))
     updated = similarity.retrain(
         session.createDataFrame(lists.toArrow()),
-        ratings_frame(session, before | changes),
-        frame(session, [(user,) for user in changes], "user_id bigint"),
+        centered(ratings_frame(session, before | changes)),
+        ratings_frame(session, changes),
         2,
     )
     assert tuples(updated) == expected_model(before | changes, 2)

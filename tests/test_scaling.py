@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf import settings
-from nearshelf.operators import carts, similarity
-from nearshelf.operators.ordering import top_per_group, with_position, with_running_sum
+from nearshelf.operators import carts, similarity, walks
+from nearshelf.operators.ordering import top_per_group, with_position, with_position_in_lists, with_running_sum
 from nearshelf.operators.ratings import of_users
 from nearshelf.operators.skew import lookup
+from nearshelf.plans import reports
+from nearshelf.queries import scoring
+from nearshelf.queries.carts import ALL_CARTS_REPORT_SQL, recommend_all_carts
 from nearshelf.queries.ratings import ratings_of_user
 from nearshelf.sources.dataset import Dataset
-from nearshelf.sources.scratch import materialize, scratch_folder, shared_folder, temporary_folder
+from nearshelf.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tests.comparison import assert_matches_sql
 from tests.rows import lists_frame, tuples
 
 TWELVE_FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 12}
@@ -99,6 +103,33 @@ def test_positions_continue_across_partitions(spark):
     rows = one_third_hot(session_with(spark, TWELVE_FIXED_PARTITIONS), 900)
     expected = [(row, (900 - row) // 3 if row % 3 == 0 else 1) for row in range(900)]
     assert tuples(with_position(rows, ["key"], [F.desc("id")]), "id", "position") == expected
+    rows.sparkSession.conf.set(settings.TASK_ROWS.key, 100)
+    assert tuples(with_position_in_lists(rows, "key", [F.desc("id")]), "id", "position") == expected
+
+
+def test_carts_are_expanded_once_and_keep_their_positions_when_the_splits_change(spark, small_dir):
+    session = spark.newSession()
+    with mock.patch.object(reports, "write_report", wraps=reports.write_report) as write:
+        report = recommend_all_carts(session, small_dir)
+    assert "Generate" not in plan_of(write.call_args.args[0]) + plan_of(report)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    assert_matches_sql(report, ALL_CARTS_REPORT_SQL, small_dir)
+
+
+def test_scoring_does_not_go_back_to_the_log(spark, small_dir):
+    with mock.patch.object(reports, "write_report", wraps=reports.write_report) as write:
+        scoring.score_report(spark, small_dir)
+    assert not any("rating_log" in path for path in write.call_args.args[0].inputFiles())
+
+
+def test_returning_mass_is_handed_out_by_many_tasks(spark):
+    limits = {settings.BROADCAST_BYTES.key: -1, settings.BLOCK_ROWS.key: 50, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, limits | TWELVE_FIXED_PARTITIONS)
+    homes = session.range(3000).selectExpr("false AS is_returning", "id AS item_id", "1 / 3000 AS mass")
+    returning = session.range(1).selectExpr("true AS is_returning", "id AS item_id", "1D AS mass", "1L AS hops")
+    flows = walks._flows(returning, walks._returning_moves(homes, 3000), 0, 3000)
+    tasks = flows.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert tasks.sum() == 3000 and tasks.max() < 750
 
 
 def test_running_sums_continue_across_stretches(spark):
@@ -115,7 +146,8 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
         spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
     )
     (tmp_path / "not ours").touch()
-    with temporary_folder(session, "step") as folder:
+    with scratch_scope(session):
+        folder = scratch_folder(session, "step")
         assert folder.startswith(f"{tmp_path}/") and len(list(tmp_path.iterdir())) == 2
     assert [path.name for path in tmp_path.iterdir()] == ["not ours"]
 

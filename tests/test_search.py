@@ -1,9 +1,14 @@
 """The approximate queries against brute force."""
 
+from unittest import mock
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from nearshelf.operators import copies, search
+from nearshelf import settings
+from nearshelf.operators import copies, nearest, similarity
+from nearshelf.operators.similar_users import similar_users
 from nearshelf.queries import approximate, ratings, shared_sql, training
 from nearshelf.sources.dataset import Dataset
 from tests import brute_force
@@ -20,7 +25,7 @@ def assert_ranked(lists, owner: str, other: str, size: int) -> None:
 def test_approximate_training_finds_nearly_the_best_lists(setup, model_size):
     spark, data_dir = setup
     exact = brute_force.cosines(brute_force.centered_matrix(brute_force.current_ratings(data_dir)))
-    lists = search.train_approximately(Dataset(spark, data_dir).ratings(), model_size).toPandas()
+    lists = similarity.train(Dataset(spark, data_dir).ratings(), model_size, share=0.92).toPandas()
     assert_ranked(lists, "item_id", "neighbor_id", model_size)
     assert np.allclose(lists.similarity, brute_force.cells(exact, lists.item_id, lists.neighbor_id), rtol=0, atol=2e-9)
     assert lists.similarity.sum() >= 0.97 * brute_force.best_total(exact, model_size)
@@ -36,6 +41,37 @@ def test_similar_users_are_nearly_the_most_similar(setup):
     assert lists.similarity.sum() >= 0.97 * brute_force.best_total(exact, 10)
 
 
+def random_ratings(items: int, *sizes: int) -> pd.DataFrame:
+    """One user for each size, who rates that many items in half steps."""
+    chance = np.random.default_rng(len(sizes))
+    rated = [(user, item) for user, size in enumerate(sizes) for item in chance.choice(items, size, replace=False)]
+    return pd.DataFrame(rated, columns=["user_id", "item_id"]).assign(rating=chance.integers(0, 11, len(rated)) / 2)
+
+
+def test_the_searches_keep_their_bounds_when_all_raters_are_heavy(spark):
+    known = random_ratings(2000, *[400] * 300)
+    matrix, table = brute_force.centered_matrix(known), spark.createDataFrame(known)
+    items, users = similarity.train(table, share=0.92).toPandas(), similar_users(table).toPandas()
+    assert items.similarity.sum() >= 0.92 * brute_force.best_total(brute_force.cosines(matrix), 50)
+    assert users.similarity.sum() >= 0.98 * brute_force.best_total(brute_force.cosines(matrix.T), 10)
+
+
+@pytest.mark.parametrize(("dominant", "share"), [(2, 1.0), (5, 1.0), (3, 0.92)])
+def test_several_raters_of_the_whole_catalogue_do_not_cause_all_pairs(spark, dominant, share):
+    session, items = spark.newSession(), 1000
+    session.conf.set(settings.BLOCK_ROWS.key, 32)
+    known = random_ratings(items, *[items] * dominant, *[6] * 500)
+    with mock.patch.object(nearest, "_similarities", wraps=nearest._similarities) as formed:
+        found = similarity.train(session.createDataFrame(known), 10, share).toPandas().sort_values(["item_id", "rank"])
+    assert sum(call.args[0].count() for call in formed.call_args_list) < 0.05 * items**2
+
+    exact = brute_force.cosines(brute_force.centered_matrix(known)).to_numpy()
+    best = np.argsort(-exact, kind="stable")[:, :10]
+    assert np.allclose(found.similarity, exact[found.item_id, found.neighbor_id], rtol=0, atol=2e-9)
+    assert (found.similarity >= share * np.take_along_axis(exact, best, 1).ravel() - 2e-9).all()
+    assert share < 1 or found.neighbor_id.tolist() == best.ravel().tolist()
+
+
 def test_rater_estimates_are_close(setup):
     exact = f"""WITH {shared_sql.USABLE}
     SELECT item_id, coalesce(month, 'all') AS period, count(DISTINCT user_id) AS exact

@@ -1,6 +1,8 @@
 """Stored tables, CSV input and CSV reports."""
 
+import csv
 import gzip
+import io
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,8 @@ from nearshelf.plans.imports import store_ratings
 from nearshelf.sources import schemas
 from nearshelf.sources.csv_files import list_files, read_lines, write_files
 from nearshelf.sources.dataset import Dataset, read_ratings, titles_table
-from nearshelf.sources.reports import read_sorted_report, write_report
-from nearshelf.sources.tables import MAX_PENDING_UPSERTS, Table, load
+from nearshelf.sources.reports import read_report, write_report
+from nearshelf.sources.tables import MAX_PENDING_UPSERTS, Batch, Table, load
 from tests.odd_tables import TITLES
 from tests.rows import at, frame, ratings_frame, tuples
 
@@ -50,11 +52,33 @@ def test_a_failed_write_leaves_neither_rows_nor_side_tables(spark, table):
     assert tuples(table.side_table("notes", schemas.TITLES)) == [(9, "kept")]
 
 
-def test_a_version_is_written_once(spark, tmp_path):
+def test_a_batch_is_written_once_and_other_writes_do_not_shadow_it(spark, tmp_path):
     table = Table(spark, str(tmp_path), schemas.TITLES)
-    for version in (0, 1, 1, 0):
-        table.append(titled(spark, {version: "row"}), version)
-    assert tuples(table.read()) == [(0, "row"), (1, "row")]
+    table.append(titled(spark, {0: "by hand"}))
+    for stream, number in [("a", 0), ("a", 1), ("a", 1), ("a", 0), ("b", 0), ("b", 0)]:
+        table.append(titled(spark, {number: stream}), Batch(stream, number))
+    assert tuples(table.read()) == [(0, "a"), (0, "b"), (0, "by hand"), (1, "a")]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [("item_id bigint", ["item_id"]), (schemas.TITLES, ["title"]), (schemas.TITLES, ["item_id"], "item_id % 2")],
+)
+def test_another_layout_is_refused(spark, table, layout):
+    table.replace(titled(spark, {1: "a"}))
+    with pytest.raises(ValueError, match="another layout"):
+        Table(spark, table.path, *layout).upsert(titled(spark, {2: "b"}))
+    assert tuples(table.read()) == [(1, "a")]
+
+
+def test_a_partitioned_table_is_read_in_part(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schemas.TITLES, ["item_id"], "item_id % 3")
+    table.replace(titled(spark, dict.fromkeys(range(6), "old")))
+    table.upsert(titled(spark, {1: "new", 2: "new"}))
+    around = table.read_around(titled(spark, {7: ""}))
+    assert tuples(around) == [(1, "new"), (4, "old")]
+    assert all("/partition=1/" in path for path in around.inputFiles())
+    assert tuples(load(spark, table.path, ["item_id"])) == tuples(table.read()) and table.read().count() == 6
 
 
 @pytest.mark.parametrize(("stored_rows", "kind"), [(10, "replace"), (50_000, "fold")])
@@ -108,23 +132,39 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     expected += [("unix + 100%.csv", number, line) for number, line in enumerate(lines, 1)]
     assert tuples(read_lines(session, str(tmp_path))) == expected
     assert tuples(read_lines(session, str(tmp_path / "unix + 100%.csv"))) == expected[3:]
-    assert sorted(list_files(session, str(tmp_path))) == ["day 2/windows.csv.gz", "unix + 100%.csv"]
+    assert tuples(list_files(session, str(tmp_path)), "file_name") == [("day 2/windows.csv.gz",), ("unix + 100%.csv",)]
+
+
+def test_no_line_is_lost_when_the_splits_change_after_planning(spark, tmp_path):
+    session = spark.newSession()
+    (tmp_path / "a.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    lines = read_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1700)
+    assert tuples(lines) == [("a.csv", number, str(number)) for number in range(1, 3001)]
+
+
+def test_long_names_gaps_and_byte_order_marks_survive_being_restored(spark, tmp_path):
+    mark, name = "\N{BYTE ORDER MARK}", "оценки за длинный отчётный период/" * 9
+    rows = [(name, 1, f"{mark}1,1,1"), (name, 5, f"{mark}x"), (name, 2**40 + 1, f"{mark}y"), ("b", 3, "z\r")]
+    folder = write_files(frame(spark, rows, schemas.FILE_LINES), str(tmp_path))
+    assert tuples(read_lines(spark, folder).where("line != ''")) == sorted(rows)
 
 
 def test_archived_lines_survive_being_restored_as_files(spark, odd_dir, tmp_path):
     archived = Dataset(spark, odd_dir).table("rating_lines")
     folder = write_files(archived, str(tmp_path))
     assert tuples(read_lines(spark, folder)) == tuples(archived)
-    assert set(list_files(spark, folder)) == {name for name, _, _ in tuples(archived)}
+    assert set(tuples(list_files(spark, folder), "file_name")) == set(tuples(archived, "file_name"))
 
 
 def test_a_report_keeps_its_titles_and_its_order(spark, tmp_path):
     rows = [(place, "1.0000", title) for place, title in enumerate(TITLES, 1)]
     in_order = frame(spark, rows, schemas.CART_REPORT).repartitionByRange(5, "item_id").sortWithinPartitions("item_id")
     write_report(in_order, f"{tmp_path}/report", schemas.CART_REPORT)
-    assert len(list(Path(tmp_path, "report").glob("part-*"))) == 5
-    assert tuples(read_sorted_report(spark, f"{tmp_path}/report", schemas.CART_REPORT)) == [
-        (*row, row[0]) for row in rows
-    ]
+    parts = sorted(Path(tmp_path, "report").glob("part-*"))
+    written = io.StringIO(b"".join(map(Path.read_bytes, parts)).decode(), newline="")
+    assert len(parts) == 5 and [(int(item), *rest) for item, *rest in csv.reader(written)] == rows
+    assert tuples(read_report(spark, f"{tmp_path}/report", schemas.CART_REPORT)) == rows
     with pytest.raises(AnalysisException, match="already exists"):
         write_report(in_order, f"{tmp_path}/report", schemas.CART_REPORT)

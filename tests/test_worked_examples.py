@@ -8,6 +8,7 @@ from nearshelf.functions.numbers import rounded, score_text
 from nearshelf.operators import carts, model, ratings, scoring, similarity, titles
 from nearshelf.operators.keyed import upsert
 from nearshelf.sources import schemas
+from nearshelf.sources.rating_table import RatingTable
 from tests.rows import at, frame, lists_frame, ratings_frame, tuples
 
 PAIRS = "user_id bigint, item_id bigint"
@@ -122,14 +123,19 @@ def test_upsert_replaces_a_list_whole(spark):
     assert tuples(model.unpack(upsert(stored, fresh, ["item_id"]))) == [(1, 3, 0.6, 1), (4, 5, 0.7, 1)]
 
 
-def test_profiles_hold_one_map_per_user(spark):
-    profiles = ratings.to_profiles(ratings_frame(spark, TWO_FANS))
-    assert [(user, dict(rated)) for user, rated in tuples(profiles)] == list(TWO_FANS.items())
+def test_profiles_hold_one_map_per_user(spark, tmp_path):
+    stored = RatingTable(spark, str(tmp_path))
+    stored.replace(ratings_frame(spark, TWO_FANS), "export")
+    profiles = tuples(stored.table.read(), "user_id", "part", "ratings")
+    assert [(user, part, dict(rated)) for user, part, rated in profiles] == [(u, 0, own) for u, own in TWO_FANS.items()]
 
 
-def test_an_oversized_profile_is_split_and_comes_back_whole(cramped):
+def test_an_oversized_profile_is_split_into_numbered_parts_and_comes_back_whole(cramped, tmp_path):
     rows = ratings_frame(cramped, {1: dict.fromkeys(range(100), 3), 2: {1: 4}})
-    profiles = ratings.to_profiles(rows)
+    stored = RatingTable(cramped, str(tmp_path))
+    stored.replace(rows, "export")
+    profiles = stored.table.read()
+    assert tuples(profiles, "user_id", "part") == [*((1, part) for part in range(10)), (2, 0)]
     assert profiles.agg(F.max(F.size("ratings"))).first()[0] <= 20
     assert tuples(ratings.from_profiles(profiles)) == tuples(rows)
 
