@@ -26,5 +26,6 @@ def moved_ratings(dated_ratings: DataFrame, retired: DataFrame) -> DataFrame:
     """
     # Inverting the bits reverses the order of ids, and unlike negation it cannot overflow.
     ids = {"inverted": F.bitwise_not("item_id"), "item_id": F.coalesce("survivor_id", "item_id")}
-    winners = latest(lookup(dated_ratings, retired, "item_id", "left").withColumns(ids), PAIR, [*VERSION_ORDER, "inverted"])
+    moved = lookup(dated_ratings, retired, "item_id", "left").withColumns(ids)
+    winners = latest(moved, PAIR, [*VERSION_ORDER, "inverted"])
     return winners.select(*PAIR, "rating", "rated_at", F.bitwise_not("inverted").alias("source_item_id"))

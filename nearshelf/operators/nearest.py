@@ -36,7 +36,8 @@ def nearest_neighbors(vectors: DataFrame, size: int, share: float = 1.0) -> Data
     """
     dominant = dominant_groups(vectors)
     if len(dominant) < 2:
-        return top_neighbors(_similarities(pair_totals(vectors, {"dot": product}, lone_pairs=BestLonePairs(size))), size)
+        totals = pair_totals(vectors, {"dot": product}, lone_pairs=BestLonePairs(size))
+        return top_neighbors(_similarities(totals), size)
 
     is_dominant, anchors = F.col("group_id").isin(dominant), [f"anchor_{n}" for n in range(len(dominant))]
     dense = vectors.where(is_dominant).groupBy("item_id").pivot("group_id", dominant).sum("value")
@@ -47,7 +48,8 @@ def nearest_neighbors(vectors: DataFrame, size: int, share: float = 1.0) -> Data
 
     points = dense.select("item_id", F.array(*anchors).alias("vector"))
     others = _similarities(completed(_dense_pairs(points, len(anchors), sparse, met, size, share), sparse))
-    return top_neighbors(met.drop("rank").union(others).groupBy(*EDGE).agg(F.max("similarity").alias("similarity")), size)
+    both = met.drop("rank").union(others).groupBy(*EDGE).agg(F.max("similarity").alias("similarity"))
+    return top_neighbors(both, size)
 
 
 def dominant_groups(members: DataFrame) -> list[int]:
@@ -67,7 +69,9 @@ def _similarities(totals: DataFrame) -> DataFrame:
     return totals.select(*EDGE, rounded("dot").alias("similarity"))
 
 
-def _dense_pairs(points: DataFrame, width: int, sparse: DataFrame, met: DataFrame, size: int, share: float) -> DataFrame:
+def _dense_pairs(
+    points: DataFrame, width: int, sparse: DataFrame, met: DataFrame, size: int, share: float
+) -> DataFrame:
     """Ahead of an item's best lone pairs in the dense ranking there can only be itself and the partners it has met."""
     partners = sparse.groupBy("item_id").agg(F.sum(F.col("group_size") - 1).alias("partners"))
     bars = met.where(F.col("rank") == size).select("item_id", "similarity")

@@ -35,7 +35,8 @@ def similar_users(ratings: DataFrame, size: int = 10, share: float = 0.98) -> Da
     centered = centered_members(ratings).where(F.col("value") != 0)
     # From here on users take the place of items, and items that of groups.
     swapped = centered.select("item_id", "group_id", "value", F.col("group_size") > cell_rows)
-    vectors = materialize(unit_length(with_group_size(swapped.toDF("group_id", "item_id", "value", "avid"), "group_id")))
+    members = with_group_size(swapped.toDF("group_id", "item_id", "value", "avid"), "group_id")
+    vectors = materialize(unit_length(members))
 
     # An avid rater's vector is too long to travel whole. Their products are totalled item by item, for both sides.
     with_avid = pair_totals(vectors, {"product": product}, only="avid")
@@ -52,17 +53,16 @@ def _best(matches: DataFrame, size: int) -> DataFrame:
 def _search(members: DataFrame, size: int, share: float, cell_rows: int) -> DataFrame:
     most_rated_first = Window.partitionBy("item_id").orderBy(F.desc("group_size"), "group_id")
     reaching = members.withColumn("reach", F.sqrt(F.sum(F.col("value") ** 2).over(most_rated_first)))
-    entry = F.struct("group_id", "value", "group_size", "reach")
+    entry = ["group_id", "value", "group_size", "reach"]
     users = reaching.where("group_size > 1").groupBy(F.col("item_id").alias("id"))
-    users = materialize(users.agg(F.collect_list(entry).alias("entries")))
+    users = materialize(users.agg(F.collect_list(F.struct(*entry)).alias("entries")))
     cells = block_count("group_size", cell_rows)
 
     def at_items(rows: DataFrame, numbers: Column, *columns: Column | str) -> DataFrame:
         vector = [F.col("entries.group_id").alias("axes"), F.col("entries.value").alias("vector")]
         visits = rows.select("id", *vector, *columns, F.inline("entries")).withColumn("number", F.explode(numbers))
-        return visits.withColumn("cell", F.xxhash64("group_id", "number")).drop("number", *entry_fields)
+        return visits.withColumn("cell", F.xxhash64("group_id", "number")).drop("number", *entry)
 
-    entry_fields = users.schema["entries"].dataType.elementType.names
     depth, floor = F.lit(size + 1).alias("depth"), F.lit(LEAST_POSITIVE).alias("floor")
     by_chance = F.array(block_of("id", "group_size", cell_rows))
     first = search_cells(at_items(users, by_chance, depth, floor), at_items(users, by_chance), sparse_products)
@@ -74,6 +74,7 @@ def _search(members: DataFrame, size: int, share: float, cell_rows: int) -> Data
     bars = first.where(F.col("rank") == size).select(F.col("item_id").alias("id"), "similarity")
     barred = lookup(users, bars, "id", "left").withColumn("floor", F.greatest(F.col("similarity") - TIE, floor))
     needed = F.try_divide("floor", share * F.col("reach"))
-    queries = at_items(barred, F.when((cells > 1) & (needed <= 1), F.sequence(level(needed), cells - 1)), depth, "floor")
+    levels = F.when((cells > 1) & (needed <= 1), F.sequence(level(needed), cells - 1))
+    queries = at_items(barred, levels, depth, "floor")
     points = at_items(users, F.when(cells > 1, F.array(level(F.col("reach")))))
     return first.drop("rank").union(search_cells(queries, points, sparse_products))

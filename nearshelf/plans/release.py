@@ -70,8 +70,8 @@ def _compare(rivals: dict[str, DataFrame], training: DataFrame, test: DataFrame,
     for name, lists in rivals.items():
         error = rounded(F.sqrt(F.avg(F.when(is_shared, (F.col(name) - F.col("rating")) ** 2))))
         edges = as_long(model.edges_of(lists).count())
-        named = [F.lit(name).alias("model"), edges.alias("edges"), F.count(name).alias("scored"), error.alias("shared_rmse")]
-        figures.append(F.struct(*named).alias(name))
+        row = {"model": F.lit(name), "edges": edges, "scored": F.count(name), "shared_rmse": error}
+        figures.append(F.struct(*(value.alias(field) for field, value in row.items())).alias(name))
     covers = 100 * F.col("candidate.scored") >= MIN_COVERAGE_PERCENT * F.col("stored.scored")
     passes = covers & (F.col("candidate.shared_rmse") <= F.col("stored.shared_rmse"))
     winner = F.when(passes, "candidate").otherwise("stored").alias("winner")

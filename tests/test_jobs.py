@@ -80,7 +80,7 @@ def test_a_backfill_can_be_repeated_after_the_feed_has_taken_over(spark, run, tm
 
 
 @pytest.mark.parametrize(("neighbor", "stored_error", "passes"), [(20, 1.0, False), (21, 4.0, True), (11, 1.0, True)])
-def test_a_candidate_is_served_if_it_does_as_well_and_can_be_taken_back(spark, tmp_path, neighbor, stored_error, passes):
+def test_a_candidate_as_good_is_served_and_can_be_taken_back(spark, tmp_path, neighbor, stored_error, passes):
     """The candidate predicts item 10 from item 11, one star off. Only the first stored model also scores item 30."""
     rated = [(1, 10, 5.0, 1), (1, 11, 5.0, 1), (1, 20, 1.0, 1), (2, 11, 3.0, 1), (2, 20, 3.0, 1), (2, 21, 0.0, 1)]
     log = [(0, *row, at(days=day), at(days=day)) for *row, day in [*rated, (2, 10, 4.0, 9), (2, 30, 1.0, 9)]]
