@@ -1,24 +1,29 @@
 """Cutting HTML, however broken, into blocks of visible text in one linear pass."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from html import unescape
 from itertools import count
 from typing import NamedTuple
 
-from nearshelf.llm.html_zones import Zone, zone_inside
+from nearshelf.llm.html_zones import Zone, announces_furniture, zone_inside
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that start a new block, that have no content, whose content is not markup, and that show no prose.
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TAGS = frozenset("script style title textarea iframe noscript noframes".split())
 _MUTE_TAGS = frozenset("template svg canvas object audio video select datalist button".split())
 
+# Block elements that divide a page. The others, such as lists and quotations, belong to the text around them.
+_CONTAINER_TAGS = frozenset("article aside center div footer form main nav section td".split())
+
 # An element's start ends the open element that it directly follows if that is one of these.
 _IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _IMPLIED_ENDS |= {"tr": ("td", "th", "tr")}
@@ -37,27 +42,27 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 class Block(NamedTuple):
     """A run of text with the element that holds it.
 
-    ``container`` numbers that element's parent, and ``distance`` counts the steps through the tree from the block
-    before. ``linked`` is the share of the text that lies in links.
+    ``containers`` numbers the two nearest containers above that element, inner first, and ``distance`` counts the
+    steps through the tree from the block before. ``linked`` is the share of the text that lies in links.
     """
 
     text: str
     tag: str
     zone: Zone
     linked: float
-    container: int
+    containers: tuple[int, int]
     distance: int
 
 
 class _Element(NamedTuple):
-    """An open element, with the tag, number, parent and depth of the nearest block element at or above it."""
+    """An open element, followed by the tag, surroundings and depth of the nearest block element at or above it."""
 
     tag: str
     zone: Zone
     in_link: bool
     block_tag: str
-    number: int
-    container: int
+    containers: tuple[int, int]
+    inner_containers: tuple[int, int]
     depth: int
 
 
@@ -88,7 +93,7 @@ def blocks_of(html: str) -> list[Block]:
 class _Reader:
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Zone.UNMARKED, False, "", 0, 0, 0)]
+        self._stack = [_Element("", Zone.UNMARKED, False, "", (0, -1), (0, -1), 0)]
         self._open_tags: Counter[str] = Counter()
         self._numbers = count(1)
         self._parts: list[tuple[str, _Element]] = []
@@ -97,7 +102,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if self._stack[-1].zone != Zone.HIDDEN:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
             self._parts.append((text, self._stack[-1]))
             self._after_break &= text.isspace()
 
@@ -118,7 +123,9 @@ class _Reader:
         if (is_block or attributes) and not (self._open_tags["pre"] or self._open_tags["code"]):
             zone = zone_inside(zone, tag, attributes)
         if is_block:
-            inner = _Element(tag, zone, outer.in_link, tag, next(self._numbers), outer.number, outer.depth + 1)
+            around = outer.inner_containers
+            within = (next(self._numbers), around[0]) if tag in _CONTAINER_TAGS else around
+            inner = _Element(tag, zone, outer.in_link, tag, around, within, outer.depth + 1)
         else:
             inner = _Element(tag, zone, outer.in_link or (tag == "a" and "href" in attributes.lower()), *outer[3:])
         self._stack.append(inner)
@@ -143,5 +150,13 @@ class _Reader:
         text = " ".join("".join(text for text, _ in parts).split())
         linked = len(" ".join("".join(text for text, element in parts if element.in_link).split())) / len(text)
         distance = self._last_depth + holder.depth - 2 * self._common_depth
-        self.blocks.append(Block(text, holder.block_tag, holder.zone, linked, holder.container, distance))
+        opens_parent = holder.block_tag in HEADINGS - {"h1"} and holder.depth > self._common_depth + 1
+        zone = Zone.FURNITURE if opens_parent and announces_furniture(text) else holder.zone
+        if zone != holder.zone:
+            self._mark_as_furniture(holder.depth - 1)
+        self.blocks.append(Block(text, holder.block_tag, zone, linked, holder.containers, distance))
         self._last_depth = self._common_depth = holder.depth
+
+    def _mark_as_furniture(self, depth: int) -> None:
+        first = bisect_left(self._stack, depth, key=lambda element: element.depth)
+        self._stack[first:] = [each._replace(zone=max(each.zone, Zone.FURNITURE)) for each in self._stack[first:]]

@@ -21,16 +21,16 @@ from nearshelf.llm.html_zones import Zone
 from nearshelf.llm.min_cut import cheapest_labels
 
 # The features of a block's text, each with the weight that it has before any page has been seen.
-PRIOR = {"bias": -2.5, "length": 2.0, "linked": -4.0, "sentence": 0.7, "paragraph": 0.5, "title": 2.0, "company": 2.5}
+PRIOR = {"bias": -2.5, "length": 2.0, "linked": -7.0, "sentence": 0.7, "paragraph": 0.5, "title": 2.0, "company": 2.5}
 
-# What the markup adds to the log odds. Unmarked text counts against a block only where other text is marked as content.
-_ZONE_ODDS = {Zone.UNMARKED: -6.0, Zone.MAIN: 1.5, Zone.ARTICLE: 3.5, Zone.FRAME: -8.0, Zone.FURNITURE: -12.0}
+# What the markup adds to the log odds. Being unmarked counts only on a page that marks other text as content.
+_ZONE_ODDS = {Zone.UNMARKED: -6.0, Zone.MAIN: 2.0, Zone.ARTICLE: 5.0, Zone.FRAME: -8.0, Zone.FURNITURE: -12.0}
 
-# The classifier's log odds are kept within this bound, so that clear markup outweighs them.
+# The classifier's log odds are capped at this, so that clear markup outweighs them.
 _MAX_TEXT_ODDS = 5.0
 
 # The cost of separating two blocks that follow each other in one parent, and two blocks of one parent that do not.
-_ADJACENT, _SIBLINGS = 1.5, 0.5
+_ADJACENT, _SIBLINGS = 2.0, 0.5
 
 # Capacities are whole numbers, this many to one unit of log odds.
 _RESOLUTION = 1000
@@ -83,20 +83,24 @@ def main_text(html: str, weights: Sequence[float] = tuple(PRIOR.values())) -> st
 
 
 def _features(blocks: list[Block]) -> np.ndarray:
-    """A block's company is the plain text in its parent, as a share of that in the page's fullest parent."""
+    """A block's company is the plain text in its container, as a share of that in the page's fullest container.
+
+    Text counts half for the container above. If that makes it the fullest, it wraps each paragraph of the article.
+    """
     plain: Counter[int] = Counter()
     for block in blocks:
-        plain[block.container] += len(block.text) * (1 - block.linked) * (block.zone != Zone.FURNITURE)
+        for container, share in zip(block.containers, (1, 0.5)):
+            plain[container] += share * len(block.text) * (1 - block.linked) * (block.zone != Zone.FURNITURE)
     fullest = max([1, *plain.values()])
     rows = [
         (
             1,
             min(math.log(len(block.text), 400), 1),
-            block.linked,
+            block.linked**2,
             block.text.endswith(_SENTENCE_ENDS),
             block.tag == "p" or block.tag in HEADINGS,
             block.tag == "h1",
-            plain[block.container] / fullest * 2 - 1,
+            max(plain[block.containers[0]] / fullest, plain[block.containers[1]] == fullest) * 2 - 1,
         )
         for block in blocks
     ]
@@ -106,19 +110,19 @@ def _features(blocks: list[Block]) -> np.ndarray:
 def _log_odds(blocks: list[Block], weights: Sequence[float]) -> np.ndarray:
     has_marked_content = any(block.zone in (Zone.MAIN, Zone.ARTICLE) for block in blocks)
     zone_odds = _ZONE_ODDS if has_marked_content else _ZONE_ODDS | {Zone.UNMARKED: 0.0}
-    return (_features(blocks) @ weights).clip(-_MAX_TEXT_ODDS, _MAX_TEXT_ODDS) + [zone_odds[b.zone] for b in blocks]
+    return (_features(blocks) @ weights).clip(max=_MAX_TEXT_ODDS) + [zone_odds[b.zone] for b in blocks]
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """No edge crosses from one zone into another, as the markup itself draws a line there."""
-    latest: dict[tuple[int, Zone], int] = {}
+    latest: dict[tuple, int] = {}
     for number, block in enumerate(blocks):
         if number and blocks[number - 1].zone == block.zone:
             yield number - 1, number, round(_RESOLUTION * _ADJACENT / max(block.distance - 1, 1))
-        sibling = latest.get((block.container, block.zone), number)
+        sibling = latest.get((block.containers, block.zone), number)
         if sibling < number - 1:
             yield sibling, number, round(_RESOLUTION * _SIBLINGS)
-        latest[block.container, block.zone] = number
+        latest[block.containers, block.zone] = number
 
 
 def _logistic_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:

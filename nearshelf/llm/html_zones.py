@@ -13,7 +13,7 @@ _FURNITURE_WORDS = frozenset(
     breadcrumb breadcrumbs pagination pager toolbar topbar footer foot copyright legal sidebar side aside rail widget
     related recommended trending popular teaser comment comments reply replies respond discussion disqus cookie cookies
     consent gdpr notice alert popup modal overlay newsletter subscribe signup login search share sharing social
-    skip""".split()
+    skip werbung anzeige kommentar kommentare commentaire commentaires comentario comentarios publicidad""".split()
 )
 _HEAD_WORDS = frozenset("header head masthead".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -21,6 +21,13 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # A name with one of these words describes the layout or a topic, as in "has-sidebar" or "tag-social".
 _DESCRIBING_WORDS = frozenset("has with without no and layout tag category".split())
 
+# Headings that open the readers' comments or a list of other pages.
+_FURNITURE_HEADING = re.compile(
+    r"(?:[0-9]+ |readers?'? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)(?: \([0-9]+\))?:?"
+    r"|leave a (?:comment|reply)|(?:related|popular|more) (?:articles|posts|stories)|advertisement|sponsored",
+    re.IGNORECASE,
+)
+
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -41,6 +48,11 @@ class Zone(IntEnum):
     HIDDEN = 5
 
 
+def announces_furniture(heading: str) -> bool:
+    """Whether the element that this heading opens is furniture, whatever its markup."""
+    return bool(_FURNITURE_HEADING.fullmatch(heading))
+
+
 def zone_inside(outer: Zone, tag: str, attributes: str) -> Zone:
     """The zone of an element's text, given the zone around the element."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

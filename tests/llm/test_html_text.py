@@ -17,8 +17,9 @@ from tests.llm.samples import in_order, prose, stored, with_clashes
 from tests.rows import frame, tuples
 
 FIRST, SECOND, OTHER = (f"{prose(words, seed)}." for seed, words in enumerate([60, 45, 25]))
-BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><p>Yes</p><p>{SECOND}</p>"
-TEXT = f"Title\n{FIRST}\nPart\nYes\n{SECOND}"
+DETAILS = "<ul><li>one<li>two<li>three</ul><blockquote><p>Said so.</p></blockquote><table><tr><td>1<td>2</table>"
+BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><p>Yes</p>{DETAILS}<p>{SECOND}</p>"
+TEXT = f"Title\n{FIRST}\nPart\nYes\none\ntwo\nthree\nSaid so.\n1\n2\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(6, 9).split()) + "</ul>"
 
 LAYOUTS = {
@@ -28,13 +29,14 @@ LAYOUTS = {
     "named": f"""<div class="cookie-notice"><p>{OTHER}</p></div><div id="page" class="has-sidebar">
         <div class="post-content">{BODY}<div class="shareBar">Share this</div></div>
         <div class="sidebar"><p>{OTHER}</p></div><div class="comment"><p>{OTHER}</p></div></div><div>{OTHER}</div>""",
-    "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><div>Buy now</div></div><div>&copy; 2025 Site</div>",
+    "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><div>Buy now</div></div><div>&copy; Site</div>",
+    "announced": f"<article>{BODY}{LINKS}<div><h3>3 Comments</h3><p>{OTHER}</p><p>{OTHER}</p></div></article>",
     "unnamed with comments": f"""<div>{LINKS}</div><div>{BODY}</div>
         <div>{f'<div><div><a href="/u">kim</a> wrote:</div><p>{OTHER}</p></div>' * 3}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td colspan=2>All rights reserved</table>",
     "inside a form": f'<form><div>{LINKS}</div><div id="content">{BODY}</div><label>Your name</label></form>',
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{FIRST}<span class="ad">Buy</span></p>
-        <div class="advert"><p>{OTHER}</p></div><h2>Part</h2><p>Yes<p hidden>No<p>{SECOND}</p>
+        <div class="advert"><p>{OTHER}</p></div><h2>Part</h2><p>Yes<p hidden>No{DETAILS}<p>{SECOND}</p>
         <form><p>{OTHER}</p><textarea><p>x</p></textarea><button>Send</button></form></article>""",
 }
 
@@ -56,6 +58,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body class='sidebar'><!-- <p>x</p> -->{LAYOUTS[layout]}") == TEXT
 
 
+def test_paragraphs_in_wrappers_of_their_own_belong_together():
+    texts = [f"{prose(words, words)}." for words in (80, 12, 60, 9, 70)]
+    assert main_text(f"{LINKS}<div>{''.join(f'<div><p>{text}</p></div>' for text in texts)}</div>") == "\n".join(texts)
+
+
 def test_a_doubtful_block_goes_with_its_neighbours():
     doubtful = '<div>see <a href="/a">the full list</a></div>'
     assert main_text(f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>") == f"{FIRST}\nsee the full list\n{SECOND}"
@@ -63,7 +70,8 @@ def test_a_doubtful_block_goes_with_its_neighbours():
 
 
 def test_references_white_space_and_broken_markup():
-    page = '<ARTICLE><p title="a>b"> a&amp;b\n&lt;i&gt; <b>x</b>y&#233; 1 < 2<br>z<br> <br>next</i></div><p>end<a href="'
+    page = '<ARTICLE><p title="a>b"> a&amp;b\n&lt;i&gt; <b>x</b>y&#233; 1 < 2<br>z'
+    page += '<br> <br>next</i></div><p>end<a href="'
     assert main_text(page) == "a&b <i> xyé 1 < 2 z\nnext\nend"
 
 
