@@ -36,6 +36,7 @@ _RULES = {
     "local_phone": (parse.local_phone, ["tel", "phone", "telephone", "mobile", "fax"]),
     "iban": (parse.iban, ["iban"]),
     "account": (parse.account, ["account", "acct", "customer", "passport", "ssn", "konto", "compte", "cuenta"]),
+    "access_key": (parse.access_key, list(parse.KEY_FORMATS)),
     "secret": (parse.secret, ["password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key"]),
 }
 

@@ -29,6 +29,15 @@ _SECRET = re.compile(r"[^\s\"',;<>]*+")
 _IBAN_GROUPS = re.compile(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}+")
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.,-])[0-9]{1,5}[a-z]?((?: [^\W\d]+\.?){1,3})\Z")
 
+# The prefixes of well-known access keys, each with the form of what follows.
+KEY_FORMATS = {
+    "akia": re.compile(r"[a-z0-9]{16}(?![a-z0-9])"),
+    "aiza": re.compile(r"[a-z0-9_-]{35}(?![a-z0-9_-])"),
+    "ghp_": re.compile(r"[a-z0-9]{36}(?![a-z0-9])"),
+    "sk_live_": re.compile(r"[a-z0-9]{24,}+"),
+    "xoxb-": re.compile(r"[a-z0-9-]{20,}+"),
+}
+
 # Words that show "3 cars in the street" to be prose and not an address.
 _FUNCTION_WORDS = frozenset("a an the of in on to by at from down up across per this that one".split())
 
@@ -180,6 +189,12 @@ def account(text: str, start: int, end: int, floor: int) -> Parsed:
     return first, last, bool(_digits(text[first:last].partition(" ")[0])) and 6 <= len(_digits(text[first:last])) <= 20
 
 
+def access_key(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A word that has the prefix and the form of a well-known kind of key."""
+    rest = _starts_word(text, start) and KEY_FORMATS[text[start:end]].match(text, end)
+    return (start, rest.end(), True) if rest else None
+
+
 def secret(text: str, start: int, end: int, floor: int) -> Parsed:
     """A value of at least six characters, not a plain word, that is assigned to a cue."""
     if (first := _value_after(text, start, end, _ASSIGNMENT)) is None:
