@@ -8,7 +8,7 @@ their size, and as many bands as it takes to keep the chance of missing a pair a
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
 
 import numpy as np
@@ -53,6 +53,7 @@ def near_copies(
     units = units.withColumn("block", linking.block_in_family("bucket", "bucket_size", tile_rows))
 
     entries = with_size(units.select(F.explode("buckets").alias("bucket"), "unit", "block", *_SKETCH))
+    entries = entries.withColumns({"settled": F.lit(False), "settled_size": F.lit(0)})
     routes = linking.screen(entries, partial(may_reach, threshold, miss_rate / 2), 2 * tile_rows)
     members = units.select("node", "weight", "unit", "block", "embedding")
     findings = linking.verify(members, routes, partial(_links, threshold))
@@ -80,7 +81,8 @@ def _distinct_vectors(usable: DataFrame, bucket_rows: int) -> DataFrame:
     merged = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
     bits = F.greatest(F.ceil(F.log2(F.count("*") / bucket_rows)), F.lit(0)).alias("band_bits")
     banded = lookup(merged, usable.groupBy("label").agg(bits), "label")
-    return banded.withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label", F.size("embedding"))})
+    scope = F.xxhash64("label", F.size("embedding"))
+    return banded.withColumns({"node": F.monotonically_increasing_id(), "scope": scope})
 
 
 def _sketched(nodes: DataFrame, threshold: float, miss_rate: float, seed: int) -> DataFrame:
@@ -90,9 +92,6 @@ def _sketched(nodes: DataFrame, threshold: float, miss_rate: float, seed: int) -
         shape = (dimension, band_count(bits, threshold, miss_rate), bits)
         return np.random.default_rng([seed, dimension, bits, 1]).standard_normal(shape)
 
-    def as_column(values: np.ndarray, pack=binary_array) -> pa.Array:
-        return pa.array(values) if values.ndim == 1 else pack(values.ravel(), np.arange(len(values) + 1) * len(values.T))
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         quantizer, planes = cache(Quantizer), cache(hyperplanes)
         for batch in batches:
@@ -104,12 +103,18 @@ def _sketched(nodes: DataFrame, threshold: float, miss_rate: float, seed: int) -
                 buckets = mix(np.arange(bands.shape[1]) << bits | bands).view(np.int64)
                 buckets ^= alike["scope"].to_numpy()[:, None]
                 for name, values in quantizer(dimension, seed).sketch(units).items():
-                    alike = alike.append_column(name, as_column(values))
-                yield alike.append_column("buckets", as_column(buckets, list_array))
+                    alike = alike.append_column(name, _as_column(values))
+                yield alike.append_column("buckets", _as_column(buckets, list_array))
 
     added = {name: F.lit(None).cast(kind) for name, kind in (_SKETCH | {"buckets": "array<long>"}).items()}
     return nodes.mapInArrow(run, nodes.withColumns(added).schema)
 
 
+def _as_column(values: np.ndarray, pack_rows: Callable = binary_array) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values)
+    return pack_rows(values.ravel(), np.arange(len(values) + 1) * values.shape[1])
+
+
 def _links(threshold: float, left: Rows, right: Rows) -> np.ndarray:
     return unit_rows(left["embedding"]) @ unit_rows(right["embedding"]).T >= threshold

@@ -6,6 +6,9 @@ groups, and only then are the surviving groups expanded and their members verifi
 
 Shingles that no other document has come first in the order and match nothing, so they count only by their number.
 Documents that differ in nothing else, exact copies among them, are one *variant* and are verified once.
+
+Nearly all pairs of a huge family of near copies pass the filters. Unless links are to be counted, such a family is
+first connected block by block, in linear time, and the join skips the pairs within each *cluster* found that way.
 """
 
 from fractions import Fraction
@@ -15,11 +18,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.functions.arrays import let
+from nearshelf.functions.numbers import as_long
 from nearshelf.llm import linking
 from nearshelf.llm.batches import unused_name
 from nearshelf.llm.linking import Rows
 from nearshelf.llm.ragged import distinct, owners_of
 from nearshelf.llm.shingles import HASH_BITS, shared_shingles
+from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.skew import NARROW_ROW_BYTES, block_count, block_of, lookup
 from nearshelf.sources.scratch import materialize, materialize_as_table
 
@@ -29,17 +35,25 @@ _SHINGLES_PER_LOAD = 1024
 # A large group is cut into units of this share of a block.
 _UNITS_PER_BLOCK = 8
 
+# The most typical members of a large family, which join each of its blocks.
+_HUBS = 8
+
 # The shingles that are compared in one matrix product.
 _STRIP = 8192
 
+_MEMBER = ["node", "weight", "unit", "block", "n_shingles", "shared"]
 
-def near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = 256) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+
+def near_copies(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False, tile_rows: int = 256
+) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``is_linked`` or, if asked, ``n_links``.
 
     A document's set holds its distinct runs of ``width`` words, or all its words as one if it has fewer. Words are
     separated by ASCII white space, and A-Z is lower-cased. Two rows link if their intersection is at least
     ``threshold`` times their union, computed in whole numbers. ``component_id`` is the smallest id reachable by
-    links. ``tile_rows`` sizes the work and has no effect on the result.
+    links. Counting them takes a comparison for each pair of similar variants. ``tile_rows`` sizes the work and has
+    no effect on the result.
 
     A null, empty or blank text links with nothing, nor does a row with a null id. Repeated rows link with each
     other like any copies. Other columns are ignored.
@@ -49,28 +63,18 @@ def near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_ro
     least = Fraction(threshold).limit_denominator(10**6)
     sets = materialize_as_table(_with_variant(shared_shingles(docs, width), least))
     variants = materialize_as_table(_variants(sets, least))
-    groups = materialize_as_table(_groups(variants))
-
-    unit_load = max(tile_rows // _UNITS_PER_BLOCK, 1)
-
-    def placed(rows: DataFrame, part: Column) -> DataFrame:
-        units = rows.withColumn("part", part).withColumn("unit", F.xxhash64("group", "part"))
-        return units.withColumn("block", linking.block_in_family("family", "family_load", tile_rows))
-
-    units = placed(groups, F.explode(F.sequence(F.lit(0), block_count("group_load", unit_load) - 1)))
-    within_units = units.where("variants > 1").select("unit", F.col("block").alias("partner_block"))
-    routes = linking.screen(_prefix_entries(units), partial(_may_link, least), tile_rows).union(within_units)
-
-    members = lookup(variants.drop("family"), groups.select("group", "group_load", "family", "family_load"), "group")
-    members = placed(members, block_of("node", "group_load", unit_load))
-    members = members.select("node", "weight", "unit", "block", "n_shingles", "shared")
-    findings = linking.verify(members, routes, partial(_links, least))
+    if count_links or (seeded := _connect_families(variants, least, tile_rows)) is None:
+        findings = _grouped_join(variants.withColumn("cluster", F.lit(-1)), least, tile_rows)
+    else:
+        clustered = lookup(variants, linking.roots_of(seeded).toDF("node", "cluster"), "node", "left")
+        findings = _grouped_join(clustered.fillna({"cluster": -1}), least, tile_rows).union(seeded)
 
     rows = sets.select("doc_id", "n_shingles", "variant")
     numbered = lookup(rows.where(F.isnotnull("variant")), variants.select("variant", "node"), "variant")
     rows = numbered.unionByName(rows.where(F.isnull("variant")), allowMissingColumns=True)
     labelled = linking.label_rows(rows.drop("variant"), "doc_id", variants, findings)
-    return labelled.select("doc_id", "n_shingles", "component_id", "n_links")
+    links = F.col("n_links") if count_links else (F.col("n_links") > 0).alias("is_linked")
+    return labelled.select("doc_id", "n_shingles", "component_id", links)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,8 +84,8 @@ def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     """
     leads = unused_name(docs, "leads")
     by_id = near_copies(docs, width, threshold).where(F.isnotnull("doc_id")).groupBy("doc_id")
-    verdicts = by_id.agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias(leads), F.max("n_links").alias("n"))
-    linked = materialize(verdicts.where("n > 0").drop("n"))
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias(leads)
+    linked = materialize(by_id.agg(is_first, F.bool_or("is_linked").alias("linked")).where("linked").drop("linked"))
     judged = lookup(docs, linked, "doc_id", "left", other_bytes=linked.count() * NARROW_ROW_BYTES)
     leaders = judged.where(F.col(leads)).dropDuplicates(["doc_id", "text"])
     return docs.limit(0).unionByName(judged.where(F.isnull(leads)).union(leaders).drop(leads))
@@ -105,29 +109,72 @@ def _with_variant(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _variants(sets: DataFrame, least: Fraction) -> DataFrame:
-    """A variant's family is its smallest hash after the prefix, which most of its near copies have too."""
+    """A variant's families are its least and greatest hash after the prefix, which most near copies have too."""
     merged = (
         sets.where(F.isnotnull("variant"))
         .groupBy("variant", "n_shingles")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("weight"), F.first("shared").alias("shared"))
     )
     overlap, length = F.size("shared").cast("long"), _prefix_length(least)
-    suffix = F.slice("shared", length, F.size("shared"))
+    hashes = F.transform(F.slice("shared", length, F.size("shared")), lambda token: F.shiftleft(token, 64 - HASH_BITS))
+    frequencies = F.aggregate("shared", as_long(0), lambda total, token: total + F.shiftright(token, HASH_BITS))
     columns = {
         "node": F.monotonically_increasing_id(),
         "inner_links": F.when(_enough(least, overlap, 2 * F.col("n_shingles")), F.col("weight") - 1).otherwise(0),
         "prefix": F.slice("shared", 1, length),
         "n_shared": overlap,
-        "family": F.array_min(F.transform(suffix, lambda token: F.shiftleft(token, 64 - HASH_BITS))),
+        "families": let(hashes, lambda values: F.array_distinct(F.array(F.array_min(values), F.array_max(values)))),
+        "typicality": frequencies / F.col("n_shingles"),
     }
     return merged.withColumns(columns).withColumn("group", _digest("prefix"))
 
 
+def _load() -> Column:
+    return 1 + F.col("n_shared") / _SHINGLES_PER_LOAD
+
+
+def _connect_families(variants: DataFrame, least: Fraction, tile_rows: int) -> DataFrame | None:
+    """The findings within each block of the families that fill several, with the family's hubs added to every block."""
+    members = variants.withColumns({"family": F.explode("families"), "unit": F.col("node")})
+    loads = members.groupBy("family").agg(F.sum(_load()).alias("family_load"))
+    large = materialize(loads.where(F.col("family_load") > tile_rows))
+    if not (count := large.count()):
+        return None
+    members = lookup(members, large, "family", other_bytes=count * NARROW_ROW_BYTES)
+    hubs = top_per_group(members, ["family"], [F.desc("typicality"), "node"], _HUBS).drop("rank")
+    everywhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), block_count("family_load", tile_rows) - 1)))
+    own_part = block_of("node", "family_load", tile_rows)
+    dealt = members.withColumn("part", own_part).unionByName(everywhere.where(F.col("part") != own_part))
+    blocks = dealt.withColumn("block", F.xxhash64("family", "part"))
+    return linking.verify(blocks.select(*_MEMBER), None, partial(_links, least))
+
+
+def _grouped_join(variants: DataFrame, least: Fraction, tile_rows: int) -> DataFrame:
+    """The findings for all pairs of variants, except those within one ``cluster``; -1 stands for none."""
+    unit_load, key = max(tile_rows // _UNITS_PER_BLOCK, 1), ["group", "cluster"]
+
+    def placed(rows: DataFrame, part: Column) -> DataFrame:
+        units = rows.withColumn("part", part).withColumn("unit", F.xxhash64(*key, "part"))
+        return units.withColumn("block", linking.block_in_family("family", "family_load", tile_rows))
+
+    groups = materialize_as_table(_groups(variants))
+    units = placed(groups, F.explode(F.sequence(F.lit(0), block_count("group_load", unit_load) - 1)))
+    within_units = units.where("variants > 1 AND cluster < 0").select("unit", F.col("block").alias("partner_block"))
+    routes = linking.screen(_prefix_entries(units), partial(_may_link, least), tile_rows).union(within_units)
+
+    members = lookup(variants, groups.select(*key, "group_load", "family", "family_load"), key)
+    members = placed(members, block_of("node", "group_load", unit_load))
+    return linking.verify(members.select(*_MEMBER), routes, partial(_links, least))
+
+
 def _groups(variants: DataFrame) -> DataFrame:
-    groups = variants.groupBy("group", "n_shingles", "n_shared").agg(
-        F.first("prefix").alias("prefix"), F.min("family").alias("family"), F.count("*").alias("variants")
+    """A cluster gets blocks of its own, so that the few stragglers of its family lie together."""
+    groups = variants.groupBy("group", "cluster", "n_shingles", "n_shared").agg(
+        F.first("prefix").alias("prefix"),
+        F.xxhash64(F.min(F.col("families")[0]), "cluster").alias("family"),
+        F.count("*").alias("variants"),
+        F.sum(_load()).alias("group_load"),
     )
-    groups = groups.withColumn("group_load", F.col("variants") * (1 + F.col("n_shared") / _SHINGLES_PER_LOAD))
     return lookup(groups, groups.groupBy("family").agg(F.sum("group_load").alias("family_load")), "family")
 
 
@@ -135,15 +182,24 @@ def _prefix_entries(units: DataFrame) -> DataFrame:
     """One entry per unit and prefix shingle, with the shingle before it and the number that remain.
 
     A pair needs screening only at its first common shingle. Where all entries of a shingle come from the same
-    shingle before, every pair has met already, and the shingle is left out.
+    shingle before, every pair has met already, and the shingle is left out. Its largest cluster counts as settled.
     """
     exploded = units.select("*", F.posexplode("prefix").alias("place", "bucket"))
     previous = F.coalesce(F.get("prefix", F.col("place") - 1), "unit").alias("previous")
     remaining = (F.col("n_shared") - F.col("place")).alias("remaining")
-    entries = exploded.select("bucket", "unit", "block", "n_shingles", previous, remaining)
-    mixed = (F.min("previous") != F.max("previous")).alias("mixed")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"), mixed)
-    return lookup(entries, buckets.where("mixed").drop("mixed"), "bucket")
+    entries = exploded.select("bucket", "unit", "block", "cluster", "n_shingles", previous, remaining)
+
+    per_cluster = entries.groupBy("bucket", "cluster").agg(
+        F.count("*").alias("size"), F.min("previous").alias("least"), F.max("previous").alias("greatest")
+    )
+    largest = F.max(F.when(F.col("cluster") >= 0, F.col("size")))
+    buckets = per_cluster.groupBy("bucket").agg(
+        F.max_by("cluster", F.when(F.col("cluster") >= 0, F.struct("size", "cluster"))).alias("settled"),
+        F.zeroifnull(largest).alias("settled_size"),
+        F.when(F.min("least") != F.max("greatest"), F.sum("size") - F.zeroifnull(largest)).alias("bucket_size"),
+    )
+    open_entries = lookup(entries, buckets.where("bucket_size > 0"), "bucket")
+    return open_entries.withColumn("settled", F.col("cluster").eqNullSafe(F.col("settled")))
 
 
 def _enough(least: Fraction, overlap, total_size):
@@ -154,7 +210,8 @@ def _may_link(least: Fraction, left: Rows, right: Rows) -> np.ndarray:
     """From its first common shingle on, a pair can share no more than the shorter rest."""
     most = np.minimum.outer(left["remaining"], right["remaining"])
     first_meeting = np.not_equal.outer(left["previous"], right["previous"])
-    return first_meeting & _enough(least, most, np.add.outer(left["n_shingles"], right["n_shingles"]))
+    apart = np.not_equal.outer(left["cluster"], right["cluster"]) | (right["cluster"] < 0)
+    return first_meeting & apart & _enough(least, most, np.add.outer(left["n_shingles"], right["n_shingles"]))
 
 
 def _links(least: Fraction, left: Rows, right: Rows) -> np.ndarray:

@@ -8,7 +8,8 @@ A similarity join runs in two passes over *tiles*, each a comparison of two boun
 2. The full rows travel along their unit's routes. A screened pair meets in the one tile of its two blocks, where it
    is verified. A tile reports each row's number of links and the smallest row that it reaches there.
 
-A bucket or a family of near copies may be of any size: it is spread over as many tiles as it needs.
+A bucket or a family of near copies may be of any size: it is spread over as many tiles as it needs. Where only
+components are wanted, rows that are known to be connected need not meet at all.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -42,7 +43,8 @@ def block_in_family(family: Column | str, family_load: Column | str, block_load:
 def screen(entries: DataFrame, may_link: Comparison, tile_rows: int) -> DataFrame:
     """Routes (``unit``, ``partner_block``), with repeats, for the pairs within a bucket that pass ``may_link``.
 
-    Entries have ``bucket``, ``bucket_size``, ``unit``, ``block`` and whatever the comparison reads.
+    Entries have ``bucket``, ``unit``, ``block`` and whatever the comparison reads. Those that are ``settled`` are not
+    compared with each other. ``settled_size`` and ``bucket_size`` count them and the other entries of the bucket.
     """
 
     def routes(left: Rows, right: Rows, passed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -51,15 +53,21 @@ def screen(entries: DataFrame, may_link: Comparison, tile_rows: int) -> DataFram
             rows, blocks = np.logical_or.reduceat(matrix, firsts, axis=1).nonzero()
             yield own["unit"][rows], other["block"][firsts[blocks]]
 
-    others = F.explode(F.sequence(F.lit(0), block_count("bucket_size", tile_rows) - 1))
-    paired = entries.withColumns({"own": block_of("unit", "bucket_size", tile_rows), "other": others})
-    return _over_tiles(paired.drop("bucket_size"), may_link, routes, ["unit", "partner_block"])
+    # Settled entries form the parts -1, -2, ... of their bucket, and the others the parts 0, 1, ...
+    settled = F.col("settled")
+    own = F.when(settled, -1 - block_of("unit", "settled_size", tile_rows))
+    own = own.otherwise(block_of("unit", "bucket_size", tile_rows))
+    first = F.when(settled, 0).otherwise(-F.ceil(F.col("settled_size") / tile_rows))
+    others = F.explode(F.sequence(first, block_count("bucket_size", tile_rows) - 1))
+    paired = entries.withColumns({"own": own, "other": others}).drop("bucket_size", "settled_size", "settled")
+    return _over_tiles(paired, may_link, routes, ["unit", "partner_block"])
 
 
-def verify(members: DataFrame, routes: DataFrame, links: Comparison) -> DataFrame:
+def verify(members: DataFrame, routes: DataFrame | None, links: Comparison) -> DataFrame:
     """Per tile and linked member: its ``node``, the ``root`` that it reaches and the total weight of its ``links``.
 
-    Members have ``node``, ``weight``, ``unit``, ``block`` and whatever the comparison reads.
+    Members have ``node``, ``weight``, ``unit``, ``block`` and whatever the comparison reads. Without routes, each
+    block is compared with itself.
     """
 
     def findings(left: Rows, right: Rows, linked: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -69,21 +77,26 @@ def verify(members: DataFrame, routes: DataFrame, links: Comparison) -> DataFram
             weights = matrix @ other["weight"]
             yield own["node"][weights > 0], roots[weights > 0], weights[weights > 0]
 
-    sent = lookup(members, routes.distinct().withColumnRenamed("partner_block", "other"), "unit")
+    sent = members.withColumn("other", F.col("block"))
+    if routes is not None:
+        sent = lookup(members, routes.distinct().withColumnRenamed("partner_block", "other"), "unit")
     paired = sent.withColumns({"bucket": F.lit(0), "own": F.col("block")})
-    return _over_tiles(paired, links, findings, ["node", "root", "links"])
+    return materialize(_over_tiles(paired, links, findings, ["node", "root", "links"]))
+
+
+def roots_of(findings: DataFrame) -> DataFrame:
+    """For each ``node`` that reaches a smaller one over all tiles, the smallest as its ``root``."""
+    forest = findings.where("node != root").select(F.col("node").alias("high"), F.col("root").alias("low"))
+    return components(forest.distinct()).toDF("node", "root")
 
 
 def label_rows(rows: DataFrame, key: str, nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """Replace each row's ``node``, which may be null, by ``n_links`` and ``component_id``, the smallest key reached.
 
-    ``nodes`` has the smallest key, ``first_id``, of each node's rows, and the ``inner_links`` of one of them to the rest.
+    ``nodes`` has the smallest key, ``first_id``, of each node's rows, and the ``inner_links`` of one to the others.
     """
-    findings = materialize(findings)
-    forest = findings.where("node != root").select(F.col("node").alias("high"), F.col("root").alias("low"))
-    roots = components(forest.distinct()).toDF("node", "root")
-    facts = [nodes.select("node", "first_id", F.col("inner_links").alias("links")), findings.drop("root"), roots]
-    known = facts[0].unionByName(facts[1], True).unionByName(facts[2], True).groupBy("node")
+    own = nodes.select("node", "first_id", F.col("inner_links").alias("links"))
+    known = own.unionByName(findings.drop("root"), True).unionByName(roots_of(findings), True).groupBy("node")
     root = F.coalesce(F.min("root"), "node").alias("root")
     linked = known.agg(F.min("first_id").alias("first_id"), F.sum("links").alias("n_links"), root).where("n_links > 0")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -2,10 +2,11 @@
 
 import random
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
-from nearshelf.llm import queries
+from nearshelf.llm import jaccard, queries
 from nearshelf.llm.jaccard import drop_near_copies, near_copies
 from nearshelf.llm.shingles import shared_shingles
 from tests.comparison import assert_same_table
@@ -29,7 +30,7 @@ def hard_cases() -> list[tuple]:
     texts += [" ".join(prose(104, 12).split()[:count]) for count in (104, 84, 67)]
     texts += [f"{prose(50, 13)} {prose(own, seed)}" for seed, own in enumerate([2, 9, 9, 9, 30, 30], 20)]
     texts += [f"{prose(50, 14)} {prose(9, seed)}" for seed in (30, 31)]
-    texts += ["É a b", "é a b", "é A\x0bb", "é a b", edited(ODD_DOCUMENTS[-1][1], 50, chance)]
+    texts += ["É a b", "é a b", "é A\x0bb", "é a\xa0b", edited(ODD_DOCUMENTS[-1][1], 50, chance)]
     return ODD_DOCUMENTS + list(zip(chance.sample(range(100, 1000), len(texts)), texts))
 
 
@@ -47,10 +48,32 @@ def all_pairs(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
 
 @pytest.mark.parametrize(("width", "threshold", "tile_rows"), [(5, "0.8", 4), (2, "0.5", 256)])
 def test_every_link_is_found_once(choppy, width, threshold, tile_rows):
-    found = near_copies(documents(choppy, hard_cases()), width, float(threshold), tile_rows)
+    found = near_copies(documents(choppy, hard_cases()), width, float(threshold), True, tile_rows)
     assert tuples(found) == in_order(all_pairs(hard_cases(), width, threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, "0.8"), (4, "0.85")])
+def test_skipping_connected_pairs_gives_the_same_components(choppy, width, threshold):
+    found = near_copies(documents(choppy, hard_cases()), width, float(threshold), tile_rows=4)
+    assert tuples(found) == in_order((*row, links > 0) for *row, links in all_pairs(hard_cases(), width, threshold))
+
+
+def test_a_huge_family_is_not_compared_pair_by_pair(spark):
+    chance, compared = random.Random(0), spark.sparkContext.accumulator(0)
+    docs = documents(spark, [(key, edited(prose(200, 1), 2, chance)) for key in range(6000)])
+
+    def counted(compare):
+        def count_and_compare(least, left, right):
+            compared.add(len(left["unit"]) * len(right["unit"]))
+            return compare(least, left, right)
+
+        return count_and_compare
+
+    with mock.patch.multiple(jaccard, _links=counted(jaccard._links), _may_link=counted(jaccard._may_link)):
+        assert set(tuples(near_copies(docs, tile_rows=32), "component_id")) == {(0,)}
+    assert compared.value < 0.03 * 6000**2
+
+
 def test_one_document_of_each_component_stays(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
