@@ -17,8 +17,8 @@ variant node weight bucket n_links component_id sequence_id toxic""".split()
 
 def prose(words: int, seed: int) -> str:
     """Random words, no four of which are likely to follow each other anywhere else."""
-    chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyzé", k=chance.randint(3, 7))) for _ in range(words))
+    chance, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyzé"
+    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 7))) for _ in range(words))
 
 
 ODD_DOCUMENTS = [
@@ -34,7 +34,7 @@ ODD_DOCUMENTS = [
     (8, prose(40, 3)),
     (None, prose(40, 2)),
     (None, None),
-    (-(2**63), "naïve 😀 文字 x\x00y <|endoftext|>'s"),
+    (-(2**63), "naïve 😀 文字\xa0x\x00y <|endoftext|>'s"),
     (2**63 - 1, prose(60_000, 4)),
 ]
 

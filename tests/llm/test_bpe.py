@@ -14,7 +14,7 @@ from nearshelf.llm.vocabulary import Vocabulary
 from tests.llm.samples import ODD_DOCUMENTS, in_order, stored
 from tests.rows import frame, tuples
 
-FRAGMENTS = [*" \n\t'stmdrevlS1!=é字😀", "  ", " ", "　", "\x85", "\x1c", "́", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*" \n\t'stmdrevlS1!=é字😀", "  ", "\xa0", "\u3000", "\x85", "\x1c", "\u0301", "<|endoftext|>", "<|end"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=10)
 
 

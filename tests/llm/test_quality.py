@@ -35,9 +35,9 @@ def test_weights_are_log_likelihood_ratios(spark):
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     weighed = spark.range(60_000).selectExpr("id AS doc_id", "ln(1 + 2 * (id % 2)) AS log_weight")
-    drawn = [key for (key,) in tuples(quality.resample(weighed, 0.02).where("selected"), "doc_id")]
+    drawn = tuples(quality.resample(weighed, 0.02).where("selected"), "doc_id")
     assert len(drawn) == 1200 and np.mean(np.array(drawn) % 2) == pytest.approx(0.75, abs=0.04)
-    assert tuples(quality.resample(weighed.repartition(3), 0.02).where("selected"), "doc_id") == [(key,) for key in drawn]
+    assert tuples(quality.resample(weighed.repartition(3), 0.02).where("selected"), "doc_id") == drawn
 
 
 def test_odd_rows_and_an_empty_target(odd_docs, no_docs):
