@@ -5,7 +5,7 @@ each merge once, to all its occurrences together. Equal words are indexed once.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -21,6 +21,9 @@ from nearshelf.llm.vocabulary import Vocabulary
 # The bytes of a partition's text that share one index. More text per index means fewer passes over the ranks.
 INDEX_BYTES = 16 * 2**20
 
+# The positions that enter a new index together, which bounds the temporary arrays.
+_INDEXED_AT_ONCE = 2**18
+
 # The symbol of a position that was merged away, and of the position beyond every word's ends.
 _GAP = 2**31 - 1
 
@@ -31,7 +34,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -
     A null or empty text has no tokens. A special token's spelling inside a text becomes that token. Every row is
     encoded on its own and all other columns stay; an existing ``ids`` is replaced.
     """
-    ids = portion_udf(partial(encode_texts, vocabulary, end_id=end_id), "array<int>", INDEX_BYTES)
+    ids = portion_udf(encoder(vocabulary, end_id), "array<int>", INDEX_BYTES)
     return docs.withColumn("ids", ids(whole_text()))
 
 
@@ -45,12 +48,14 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("decoded", text(F.coalesce("ids", F.array())))
 
 
+def encoder(vocabulary: Vocabulary, end_id: int | None = None) -> Callable[[pa.Array], pa.Array]:
+    """``encode_texts`` as a function of the texts alone, for operators that encode within their own tasks."""
+    return partial(encode_texts, vocabulary, end_id=end_id)
+
+
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array, end_id: int | None = None) -> pa.Array:
     """The ids of each text."""
-    data, offsets = flat_bytes(texts)
-    word_offsets = vocabulary.word_offsets(data, offsets)
-    first_words = np.searchsorted(word_offsets, offsets)
-    words = binary_array(data, word_offsets).dictionary_encode()
+    words, first_words = _words_of(vocabulary, texts)
     spelled = _merge_words(vocabulary, words.dictionary).take(words.indices)
     ids, bounds = spelled.values.to_numpy(), spelled.offsets.to_numpy()[first_words]
     if end_id is not None:
@@ -67,6 +72,13 @@ def decode_ids(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
     return pa.array([str(data[start:end], "utf-8", "replace") for start, end in pairwise(bounds)], pa.string())
 
 
+def _words_of(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and the offsets of each text's words."""
+    data, offsets = flat_bytes(texts)
+    word_offsets = vocabulary.word_offsets(data, offsets)
+    return binary_array(data, word_offsets).dictionary_encode(), np.searchsorted(word_offsets, offsets)
+
+
 class _PairIndex:
     """For each rank, the positions at which its pair has been seen. A later merge may have made an entry stale."""
 
@@ -126,7 +138,8 @@ def _merge_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
             symbols[offsets[word]] = special
 
     index = _PairIndex(vocabulary.merges)
-    index.add(places, symbols, symbols[after])
+    for some in np.array_split(places, outside // _INDEXED_AT_ONCE + 1):
+        index.add(some, symbols[some], symbols[after[some]])
     for rank, positions in index.drain():
         left, right, merged = vocabulary.merges[rank].tolist()
         positions = positions[(symbols[positions] == left) & (symbols.take(after[positions]) == right)]

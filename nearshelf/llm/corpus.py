@@ -30,7 +30,7 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """Tokenize the documents, end each with the separator, and pack them into cost-balanced sequences."""
-    return packing.pack_balanced(bpe.encode(docs, default_vocabulary(), SEPARATOR_ID), SEQUENCE_TOKENS)
+    return packing.pack_balanced(docs, SEQUENCE_TOKENS, bpe.encoder(default_vocabulary(), SEPARATOR_ID))
 
 
 def is_held_out() -> Column:

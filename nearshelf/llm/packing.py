@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nearshelf.llm.batches import PORTION, map_pools
-from nearshelf.llm.pieces import SEQUENCE_BITS, checksums, flat_tokens, lay_out, token_lists
+from nearshelf.functions.numbers import require_positive
+from nearshelf.llm.pieces import POOL_SIZE, SEQUENCE_BITS, Encoder, checksums, lay_out, map_token_pools
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -22,29 +22,35 @@ PIECES = (
 
 
 def pack_balanced(
-    docs: DataFrame, capacity: int, model_width: int = 768, min_cut: int = 8, pool_tokens: int = PORTION
+    docs: DataFrame,
+    capacity: int,
+    encoder: Encoder | None = None,
+    model_width: int = 768,
+    min_cut: int = 8,
+    pool_size: int = POOL_SIZE,
 ) -> DataFrame:
-    """Plan sequences of at most ``capacity`` tokens for the ``ids`` of all documents; one row per piece.
+    """Plan sequences of at most ``capacity`` tokens for all ``ids`` or, given an encoder, for every ``text``.
 
-    A piece is the ``length`` ids of its document from ``start``, and lies at ``offset`` in ``sequence_id``. Every
+    Each row is a piece: the ``length`` ids of its document from ``start``, at ``offset`` in ``sequence_id``. Every
     id lies in exactly one piece. A sequence is padded to ``capacity`` unless its length is a power of two.
 
-    Pools of about ``pool_tokens`` are packed where they are read, so nothing is shuffled and no key can be hot.
+    Pools of about ``pool_size`` are packed where they are read, so nothing is shuffled and no key can be hot.
     Sequence ids are unique but not consecutive, and depend on the partitioning.
 
-    Null ids are skipped, and a null or empty list has no piece. Repeated rows and rows without a ``doc_id`` are
-    packed like any other. Of equally long pieces, the smaller ``doc_id`` goes first. Other columns are ignored.
+    A null text is empty, null ids are skipped, and a null or empty list has no piece. Repeated rows and rows without
+    a ``doc_id`` are packed like any other. Of equally long pieces, the smaller ``doc_id`` goes first. Other columns
+    are ignored.
     """
+    require_positive(capacity=capacity, model_width=model_width, min_cut=min_cut)
     place = partial(place_by_cost, model_width=model_width, min_cut=min_cut)
 
-    def pack(number: int, pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, offsets = flat_tokens(pool["ids"])
+    def pack(number: int, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         lengths = np.diff(offsets)
         pieces = lay_out(lengths, capacity, place)
         filled = np.bincount(pieces.sequence, pieces.length).astype(np.int64)
         costs = np.bincount(pieces.sequence, training_cost(pieces.length, model_width)).astype(float)
         columns = {
-            "doc_id": pool["doc_id"].take(pieces.document),
+            "doc_id": doc_ids.take(pieces.document),
             "start": pieces.start,
             "length": pieces.length,
             "ids_crc32": checksums(ids, offsets[pieces.document] + pieces.start, pieces.length),
@@ -56,7 +62,7 @@ def pack_balanced(
         }
         yield pa.record_batch(columns)
 
-    return map_pools(token_lists(docs, capacity), "ids", pack, PIECES, pool_tokens)
+    return map_token_pools(docs, encoder, pack, PIECES, pool_size)
 
 
 def training_cost(tokens, model_width: int):
@@ -79,7 +85,7 @@ def place_by_cost(sizes: list[int], capacity: int, model_width: int, min_cut: in
     while items:
         negated, item, skipped = heapq.heappop(items)
         size = -negated
-        while too_full and -too_full[0][0] >= (size if with_room else min(size, max(min_cut, 1))):
+        while too_full and -too_full[0][0] >= (size if with_room else min(size, min_cut)):
             negated_room, cost, sequence = heapq.heappop(too_full)
             heapq.heappush(with_room, (cost, sequence, -negated_room))
         if not with_room:

@@ -1,21 +1,29 @@
 """What the two ways of packing share: cutting documents into pieces and laying these out in sequences."""
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.llm.batches import map_pools, whole_text
 from nearshelf.llm.ragged import lengths_of, offsets_of, owners_of, ranges, run_offsets
 
+# The tokens, or the bytes of text yet to be encoded, that are packed together.
+POOL_SIZE = 14 * 2**20
+
 # A sequence's id is its pool's number, followed by this many bits for its place there.
 SEQUENCE_BITS = 24
 
 # Given sizes and a capacity, a placer returns rows of (item, tokens of the item before, length, sequence from 0).
 Placer = Callable[[list[int], int], list[tuple[int, int, int, int]]]
 
+# Given an array of texts, an encoder returns the array of their lists of ids.
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 class Pieces(NamedTuple):
     """Stretches of a pool's documents, in order of sequence and offset."""
@@ -27,14 +35,26 @@ class Pieces(NamedTuple):
     offset: np.ndarray
 
 
-def token_lists(docs: DataFrame, capacity: int) -> DataFrame:
-    """``doc_id`` and ``ids`` with a null list as an empty one, for sequences of a valid capacity."""
-    if capacity < 1:
-        raise ValueError("a sequence must hold at least one token")
-    return docs.select("doc_id", F.coalesce("ids", F.array()).alias("ids"))
+def map_token_pools(
+    docs: DataFrame,
+    encoder: Encoder | None,
+    pack: Callable[[int, pa.Array, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]],
+    schema: str,
+    pool_size: int,
+) -> DataFrame:
+    """Apply ``pack(number, doc_ids, ids, offsets)`` to pools of the column ``ids`` or, given an encoder, of ``text``.
+
+    Encoding in the same step keeps the ids in one Python process, instead of passing them through Spark to a second.
+    """
+
+    def work(number: int, pool: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
+        return pack(number, pool["doc_id"], *flat_tokens(encoder(pool["content"]) if encoder else pool["content"]))
+
+    content = whole_text() if encoder else F.coalesce("ids", F.array())
+    return map_pools(docs.select("doc_id", content.alias("content")), "content", work, schema, pool_size)
 
 
-def flat_tokens(lists) -> tuple[np.ndarray, np.ndarray]:
+def flat_tokens(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all lists without the null ones, and their offsets."""
     ids, offsets = lists.flatten(), offsets_of(lengths_of(lists))
     if ids.null_count:
@@ -61,5 +81,5 @@ def lay_out(lengths: np.ndarray, capacity: int, place: Placer) -> Pieces:
 
 def checksums(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The CRC-32 of each stretch of ids, as little-endian unsigned 32-bit numbers."""
-    ids = ids.astype("<u4")
-    return np.array([zlib.crc32(ids[start : start + length]) for start, length in zip(starts, lengths)], np.int64)
+    stretches = (ids[start : start + length].astype("<u4") for start, length in zip(starts, lengths))
+    return np.fromiter(map(zlib.crc32, stretches), np.int64)

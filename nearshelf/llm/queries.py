@@ -128,8 +128,8 @@ def stored_token_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token matrices, and list the segments that are read back from the files."""
     vocabulary, path = default_vocabulary(), f"{scratch_folder(spark, 'tokens')}/shards"
     end_id = vocabulary.specials[END_OF_TEXT]
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, end_id)
-    token_shards.write_shards(encoded, path, len(vocabulary.spellings), pad_id=end_id)
+    docs = read_table(spark, data_dir, "documents")
+    token_shards.write_shards(docs, path, len(vocabulary.spellings), bpe.encoder(vocabulary, end_id), pad_id=end_id)
     return token_shards.read_segments(spark, path).drop("ids")
 
 

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from nearshelf.llm.batches import PORTION, map_pools
-from nearshelf.llm.pieces import SEQUENCE_BITS, Pieces, checksums, flat_tokens, lay_out, token_lists
+from nearshelf.functions.numbers import require_positive
+from nearshelf.llm.pieces import POOL_SIZE, SEQUENCE_BITS, Encoder, Pieces, checksums, lay_out, map_token_pools
 from nearshelf.llm.ragged import list_array, offsets_of, ranges
 
 SHARDS = (
@@ -38,24 +38,26 @@ def write_shards(
     docs: DataFrame,
     path: str,
     vocabulary_size: int,
+    encoder: Encoder | None = None,
     capacity: int = 2048,
     pad_id: int = 0,
     shard_sequences: int = 32,
-    pool_tokens: int = PORTION,
+    pool_size: int = POOL_SIZE,
 ) -> None:
-    """Pack the ``ids`` of all documents into sequences of ``capacity`` tokens and write them to a new folder.
+    """Pack all ``ids`` or, given an encoder, every ``text`` into sequences, and write these to a new folder.
 
     Only a document longer than ``capacity`` is cut, and none of its ids is lost. Ids are stored in the narrowest
-    unsigned type for ``vocabulary_size``; one outside the vocabulary fails the job. Pools of about ``pool_tokens``
+    unsigned type for ``vocabulary_size``; one outside the vocabulary fails the job. Pools of about ``pool_size``
     are packed where they are read, so nothing is shuffled.
 
-    Null ids are skipped, and a null or empty list has no segment. Repeated rows and rows without a ``doc_id`` are
-    packed like any other. Of equally long pieces, the smaller ``doc_id`` goes first. Other columns are ignored.
+    A null text is empty, null ids are skipped, and a null or empty list has no segment. Repeated rows and rows
+    without a ``doc_id`` are packed like any other. Of equally long pieces, the smaller ``doc_id`` goes first. Other
+    columns are ignored.
     """
+    require_positive(capacity=capacity, shard_sequences=shard_sequences)
     id_type = np.min_scalar_type(max(vocabulary_size - 1, pad_id)).newbyteorder("<")
 
-    def pack(number: int, pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, offsets = flat_tokens(pool["ids"])
+    def pack(number: int, doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         if ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary_size:
             raise ValueError(f"a token id lies outside the vocabulary of {vocabulary_size}")
         layout = lay_out(np.diff(offsets), capacity, place_best_fit)
@@ -66,9 +68,9 @@ def write_shards(
             places = (pieces.sequence - first) * capacity + pieces.offset
             sources = offsets[pieces.document] + pieces.start
             matrix.ravel()[ranges(places, pieces.length)] = ids[ranges(sources, pieces.length)]
-            yield _shard((number << SEQUENCE_BITS) + first, matrix, places, pieces, pool["doc_id"])
+            yield _shard((number << SEQUENCE_BITS) + first, matrix, places, pieces, doc_ids)
 
-    map_pools(token_lists(docs, capacity), "ids", pack, SHARDS, pool_tokens).write.options(**_PARQUET).parquet(path)
+    map_token_pools(docs, encoder, pack, SHARDS, pool_size).write.options(**_PARQUET).parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:

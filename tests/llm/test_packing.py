@@ -78,19 +78,19 @@ def test_the_tree_finds_the_tightest_fit(sizes):
 
 
 def test_odd_rows_are_packed_whole_and_alike_in_any_order(odd_lists):
-    pieces = pack_balanced(odd_lists, 16, pool_tokens=3000)
+    pieces = pack_balanced(odd_lists, 16, pool_size=3000)
     filled = assert_sound(pieces, ODD_LISTS, 16)
     expected = {(sequence, fill if fill in (1, 2, 4, 8) else 16) for sequence, fill in filled.items()}
     assert set(tuples(pieces, "sequence_id", "padded_length")) == expected
 
     orders = ODD_LISTS, random.Random(1).sample(ODD_LISTS, len(ODD_LISTS))
     tables = (frame(odd_lists.sparkSession, rows, "doc_id long, ids array<int>").coalesce(1) for rows in orders)
-    first, second = (tuples(pack_balanced(table, 16, pool_tokens=3000)) for table in tables)
+    first, second = (tuples(pack_balanced(table, 16, pool_size=3000)) for table in tables)
     assert first == second
 
 
 def test_odd_rows_come_back_from_the_shards(odd_lists, tmp_path):
-    write_shards(odd_lists, f"{tmp_path}/shards", 70_000, capacity=16, shard_sequences=5, pool_tokens=3000)
+    write_shards(odd_lists, f"{tmp_path}/shards", 70_000, capacity=16, shard_sequences=5, pool_size=3000)
     segments = read_segments(odd_lists.sparkSession, f"{tmp_path}/shards")
     assert_sound(segments, ODD_LISTS, 16)
     assert all(start % 16 == 0 for (start,) in tuples(segments, "start"))
@@ -111,7 +111,8 @@ def test_the_layout_of_a_shard(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "end_id", "capacity"), [(queries.balanced_sequences, 0, 1024), (queries.stored_token_segments, 50256, 2048)]
+    ("query", "end_id", "capacity"),
+    [(queries.balanced_sequences, 0, 1024), (queries.stored_token_segments, 50256, 2048)],
 )
 def test_the_corpus_is_packed_with_little_padding(spark, medium_dir, tokenizer, query, end_id, capacity):
     keys, texts = zip(*stored(medium_dir, "documents", "doc_id", "text"))
