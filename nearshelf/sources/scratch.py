@@ -56,10 +56,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, by a reliable checkpoint."""
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute the rows once and cut their lineage, by a reliable checkpoint.
+
+    The shuffle files behind them can be released at once, instead of at some later garbage collection.
+    """
     shared_folder(rows.sparkSession)
     stored = rows.checkpoint()
+    if release_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     if (made := _made.get(None)) is not None:
         made.append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return stored
