@@ -61,7 +61,7 @@ def near_copies(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
-    sets = materialize_as_table(_with_variant(shared_shingles(docs, width), least))
+    sets = materialize(_with_variant(shared_shingles(docs, width), least), release_shuffles=True)
     variants = materialize_as_table(_variants(sets, least))
     if count_links or (seeded := _connect_families(variants, least, tile_rows)) is None:
         findings = _grouped_join(variants.withColumn("cluster", F.lit(-1)), least, tile_rows)
