@@ -160,7 +160,7 @@ def _grouped_join(variants: DataFrame, least: Fraction, tile_rows: int) -> DataF
     groups = materialize_as_table(_groups(variants))
     units = placed(groups, F.explode(F.sequence(F.lit(0), block_count("group_load", unit_load) - 1)))
     within_units = units.where("variants > 1 AND cluster < 0").select("unit", F.col("block").alias("partner_block"))
-    routes = linking.screen(_prefix_entries(units), partial(_may_link, least), tile_rows).union(within_units)
+    routes = linking.screen(_prefix_entries(units, least), partial(_may_link, least), tile_rows).union(within_units)
 
     members = lookup(variants, groups.select(*key, "group_load", "family", "family_load"), key)
     members = placed(members, block_of("node", "group_load", unit_load))
@@ -178,11 +178,12 @@ def _groups(variants: DataFrame) -> DataFrame:
     return lookup(groups, groups.groupBy("family").agg(F.sum("group_load").alias("family_load")), "family")
 
 
-def _prefix_entries(units: DataFrame) -> DataFrame:
+def _prefix_entries(units: DataFrame, least: Fraction) -> DataFrame:
     """One entry per unit and prefix shingle, with the shingle before it and the number that remain.
 
     A pair needs screening only at its first common shingle. Where all entries of a shingle come from the same
-    shingle before, every pair has met already, and the shingle is left out. Its largest cluster counts as settled.
+    shingle before, every pair has met already, and the shingle is left out. So is an entry with too few shingles
+    left even for the smallest set there. The largest cluster at a shingle counts as settled.
     """
     exploded = units.select("*", F.posexplode("prefix").alias("place", "bucket"))
     previous = F.coalesce(F.get("prefix", F.col("place") - 1), "unit").alias("previous")
@@ -190,16 +191,21 @@ def _prefix_entries(units: DataFrame) -> DataFrame:
     entries = exploded.select("bucket", "unit", "block", "cluster", "n_shingles", previous, remaining)
 
     per_cluster = entries.groupBy("bucket", "cluster").agg(
-        F.count("*").alias("size"), F.min("previous").alias("least"), F.max("previous").alias("greatest")
+        F.count("*").alias("size"),
+        F.min("n_shingles").alias("smallest"),
+        F.min("previous").alias("least"),
+        F.max("previous").alias("greatest"),
     )
     largest = F.max(F.when(F.col("cluster") >= 0, F.col("size")))
     buckets = per_cluster.groupBy("bucket").agg(
         F.max_by("cluster", F.when(F.col("cluster") >= 0, F.struct("size", "cluster"))).alias("settled"),
         F.zeroifnull(largest).alias("settled_size"),
         F.when(F.min("least") != F.max("greatest"), F.sum("size") - F.zeroifnull(largest)).alias("bucket_size"),
+        F.min("smallest").alias("smallest"),
     )
-    open_entries = lookup(entries, buckets.where("bucket_size > 0"), "bucket")
-    return open_entries.withColumn("settled", F.col("cluster").eqNullSafe(F.col("settled")))
+    sized = lookup(entries, buckets.where("bucket_size > 0"), "bucket")
+    hopeful = sized.where(_enough(least, F.col("remaining"), F.col("n_shingles") + F.col("smallest"))).drop("smallest")
+    return hopeful.withColumn("settled", F.col("cluster").eqNullSafe(F.col("settled")))
 
 
 def _enough(least: Fraction, overlap, total_size):
