@@ -21,6 +21,9 @@ from nearshelf.llm.vocabulary import Vocabulary
 # The bytes of a partition's text that share one index. More text per index means fewer passes over the ranks.
 INDEX_BYTES = 16 * 2**20
 
+# The tokens that are decoded together.
+DECODED_AT_ONCE = 2**20
+
 # The positions that enter a new index together, which bounds the temporary arrays.
 _INDEXED_AT_ONCE = 2**18
 
@@ -44,7 +47,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives the empty text. Null and unknown ids are skipped, and a character that the ids cut in two
     becomes U+FFFD. An existing ``decoded`` is replaced.
     """
-    text = portion_udf(partial(decode_ids, vocabulary), "string", 2**20)
+    text = portion_udf(partial(decode_ids, vocabulary), "string", DECODED_AT_ONCE)
     return docs.withColumn("decoded", text(F.coalesce("ids", F.array())))
 
 

@@ -7,6 +7,7 @@ and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parquet``.
 import hashlib
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from nearshelf.llm.corpus import (
     training_sequences,
 )
 from nearshelf.llm.pieces import flat_tokens
+from nearshelf.llm.ragged import flat_bytes
 from nearshelf.operators.skew import matching
 from nearshelf.sources.scratch import scratch_folder
 
@@ -56,19 +58,28 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its number of tokens and digests of the ids and of the text that they decode to."""
+    """Per document, its number of tokens and digests of the ids and of the text that they decode to.
 
-    def digests(lists: pa.Array) -> pa.Array:
+    As one function takes the ids, Spark runs it in the encoder's process and the ids never leave it.
+    """
+    vocabulary = default_vocabulary()
+
+    def summarize(lists: pa.Array) -> pa.Array:
         ids, offsets = flat_tokens(lists)
-        return pa.array([hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets)])
+        fields = {
+            "n_tokens": np.diff(offsets),
+            "ids_sha256": _digests(ids.astype("<u4"), offsets),
+            "decoded_sha256": _digests(*flat_bytes(bpe.decode_ids(vocabulary, lists))),
+        }
+        return pa.record_batch(fields).to_struct_array()
 
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        portion_udf(digests, "string")(F.col("ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    summary = portion_udf(summarize, "n_tokens long, ids_sha256 string, decoded_sha256 string", bpe.DECODED_AT_ONCE)
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.select("doc_id", summary(F.col("ids")).alias("summary")).select("doc_id", "summary.*")
+
+
+def _digests(values: np.ndarray, offsets: np.ndarray) -> list[str]:
+    return [hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)]
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ def test_every_stage_takes_effect(spark, tmp_path, tokenizer):
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
     folder = write_tables(tmp_path)
-    jobs = [query for _, query in getmembers(queries, isfunction) if query.__module__ == queries.__name__]
+    public = [query for name, query in getmembers(queries, isfunction) if not name.startswith("_")]
+    jobs = [query for query in public if query.__module__ == queries.__name__]
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(lambda job: job(spark, folder).collect(), [corpus_pipeline.run, *jobs])) == [[]] * 11
