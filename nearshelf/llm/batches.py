@@ -5,8 +5,9 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearshelf.functions.numbers import column
 from nearshelf.llm.ragged import lengths_of, offsets_of, run_offsets
@@ -14,6 +15,9 @@ from nearshelf.llm.ragged import lengths_of, offsets_of, run_offsets
 # The bytes of text, or tokens, that are worked on at once. A portion exceeds this by less than one document.
 PORTION = 4 * 2**20
 
+# Spark's own batches of 64 MB are held several times over for each task, all of it outside the executor's heap.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20)
+
 # What a row counts besides its content, so that a portion of empty documents has at most 16,384 rows.
 ROW_COST = 256
 
@@ -34,13 +38,30 @@ def portions(values: pa.Array, limit: int = PORTION) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
-def portion_udf(work: Callable[[pa.Array], pa.Array], result: str, limit: int = PORTION) -> Callable[[Column], Column]:
-    """A column function that applies ``work`` to one portion of a column without nulls at a time."""
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the size of the batches that Python is sent, unless the session has chosen a limit."""
+    if spark.conf.get(_BATCH_BYTES[0], None) is None:
+        spark.conf.set(*_BATCH_BYTES)
+
+
+def by_portions(
+    rows: DataFrame, values: Column, work: Callable[[pa.Array], pa.Array], result: str, limit: int = PORTION
+) -> Column:
+    """The column that ``work`` makes, one portion at a time, from a column of ``rows`` without nulls."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        results = pa.concat_arrays([work(portion) for portion in portions(batch, limit)])
+        pa.default_memory_pool().release_unused()
+        return results
+
+    _prefer_small_batches(rows.sparkSession)
+    return F.arrow_udf(apply, result)(values)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(portion) for portion in portions(values, limit)])
 
-    return F.arrow_udf(apply, result)
+def map_batches(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over small batches."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
 
 
 def _numbered_slices(batches: Iterable[pa.RecordBatch], content: str, limit: int):
@@ -68,9 +89,10 @@ def map_pools(
         for place, (_, parts) in enumerate(groupby(_numbered_slices(batches, content, limit), itemgetter(0))):
             pool = pa.concat_batches([part for _, part in parts])
             yield from work(pool["partition"][0].as_py() << _POOL_BITS | place, pool)
+            pa.default_memory_pool().release_unused()
 
     ordered = docs.select(F.col("doc_id").cast("long"), content).sortWithinPartitions("doc_id", content)
-    return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(run, schema)
+    return map_batches(ordered.withColumn("partition", F.spark_partition_id()), run, schema)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import portion_udf, whole_text
+from nearshelf.llm.batches import by_portions, whole_text
 from nearshelf.llm.ragged import binary_array, distinct, flat_bytes, lengths_of, list_array, offsets_of, run_offsets
 from nearshelf.llm.vocabulary import Vocabulary
 
-# The bytes of a partition's text that share one index. More text per index means fewer passes over the ranks.
+# The most bytes of a partition's text that share one index. More text per index means fewer passes over the ranks.
 INDEX_BYTES = 16 * 2**20
 
 # The tokens that are decoded together.
@@ -37,8 +37,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, end_id: int | None = None) -
     A null or empty text has no tokens. A special token's spelling inside a text becomes that token. Every row is
     encoded on its own and all other columns stay; an existing ``ids`` is replaced.
     """
-    ids = portion_udf(encoder(vocabulary, end_id), "array<int>", INDEX_BYTES)
-    return docs.withColumn("ids", ids(whole_text()))
+    ids = by_portions(docs, whole_text(), encoder(vocabulary, end_id), "array<int>", INDEX_BYTES)
+    return docs.withColumn("ids", ids)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -47,8 +47,8 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives the empty text. Null and unknown ids are skipped, and a character that the ids cut in two
     becomes U+FFFD. An existing ``decoded`` is replaced.
     """
-    text = portion_udf(partial(decode_ids, vocabulary), "string", DECODED_AT_ONCE)
-    return docs.withColumn("decoded", text(F.coalesce("ids", F.array())))
+    text = by_portions(docs, F.coalesce("ids", F.array()), partial(decode_ids, vocabulary), "string", DECODED_AT_ONCE)
+    return docs.withColumn("decoded", text)
 
 
 def encoder(vocabulary: Vocabulary, end_id: int | None = None) -> Callable[[pa.Array], pa.Array]:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.llm import linking
+from nearshelf.llm.batches import map_batches
 from nearshelf.llm.binary_codes import Quantizer, may_reach, unit_rows
 from nearshelf.llm.linking import Rows
 from nearshelf.llm.ragged import binary_array, lengths_of, list_array
@@ -107,7 +108,7 @@ def _sketched(nodes: DataFrame, threshold: float, miss_rate: float, seed: int) -
                 yield alike.append_column("buckets", _as_column(buckets, list_array))
 
     added = {name: F.lit(None).cast(kind) for name, kind in (_SKETCH | {"buckets": "array<long>"}).items()}
-    return nodes.mapInArrow(run, nodes.withColumns(added).schema)
+    return map_batches(nodes, run, nodes.withColumns(added).schema)
 
 
 def _as_column(values: np.ndarray, pack_rows: Callable = binary_array) -> pa.Array:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import portion_udf, whole_text
+from nearshelf.llm.batches import by_portions, map_batches, whole_text
 from nearshelf.llm.html_blocks import HEADINGS, Block, blocks_of
 from nearshelf.llm.html_zones import Zone
 from nearshelf.llm.min_cut import cheapest_labels
@@ -58,7 +58,7 @@ def fit_classifier(pages: DataFrame, sample_pages: int = 1000, max_blocks: int =
 
     stride = max(pages.count() // sample_pages, 1)
     sample = pages.where(F.pmod(F.xxhash64("html"), stride) == 0).select(whole_text("html").alias("html")).distinct()
-    found = sample.mapInArrow(examples, "features array<double>, content boolean")
+    found = map_batches(sample, examples, "features array<double>, content boolean")
     table = found.orderBy(F.xxhash64("features"), "content").limit(max_blocks).toArrow()
     features = np.array(table["features"].to_pylist()).reshape(-1, len(PRIOR))
     return _logistic_weights(features, table["content"].to_numpy().astype(float))
@@ -70,8 +70,11 @@ def extract_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR.values
     A null or empty page, or one without content, gives the empty text. Broken markup is read as far as it goes.
     A block that is as likely content as not is left out. Every row is handled on its own.
     """
-    extract = portion_udf(lambda htmls: pa.array([main_text(html, weights) for html in htmls.to_pylist()]), "string")
-    return pages.withColumn("text", extract(whole_text("html")))
+
+    def extract(htmls: pa.Array) -> pa.Array:
+        return pa.array([main_text(html, weights) for html in htmls.to_pylist()])
+
+    return pages.withColumn("text", by_portions(pages, whole_text("html"), extract, "string"))
 
 
 def main_text(html: str, weights: Sequence[float] = tuple(PRIOR.values())) -> str:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.llm.batches import map_batches
 from nearshelf.llm.ragged import run_offsets
 from nearshelf.operators.graph import components
 from nearshelf.operators.skew import block_count, block_of, lookup, spread
@@ -138,7 +139,7 @@ def _over_tiles(paired: DataFrame, compare: Comparison, report: Callable, names:
     own, other = F.col("own"), F.col("other")
     tiled = paired.withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "side": own > other})
     ordered = spread(tiled.drop("own", "other"), *_TILE).sortWithinPartitions(*_TILE, "side", "block")
-    return ordered.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    return map_batches(ordered, run, ", ".join(f"{name} long" for name in names))
 
 
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Rows, Rows]]:

@@ -13,7 +13,7 @@ from nearshelf.llm.batches import map_pools, whole_text
 from nearshelf.llm.ragged import lengths_of, offsets_of, owners_of, ranges, run_offsets
 
 # The tokens, or the bytes of text yet to be encoded, that are packed together.
-POOL_SIZE = 14 * 2**20
+POOL_SIZE = 10 * 2**20
 
 # A sequence's id is its pool's number, followed by this many bits for its place there.
 SEQUENCE_BITS = 24

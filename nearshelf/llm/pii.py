@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nearshelf.llm import pii_parsers as parse
-from nearshelf.llm.batches import portion_udf, whole_text
+from nearshelf.llm.batches import by_portions, whole_text
 
 
 def _between_digits(*separators: str) -> list[str]:
@@ -57,8 +57,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null or empty text has none. Every row is searched on its own, and an existing ``spans`` is replaced.
     """
     result = "array<struct<kind string, start long, end long>>"
-    spans = portion_udf(lambda texts: pa.array(spans_of(texts), _SPAN_LISTS), result)
-    return docs.withColumn("spans", spans(whole_text()))
+    spans = by_portions(docs, whole_text(), lambda texts: pa.array(spans_of(texts), _SPAN_LISTS), result)
+    return docs.withColumn("spans", spans)
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def redact(docs: DataFrame) -> DataFrame:
     def masked(texts: pa.Array) -> pa.Array:
         return pa.array(map(_mask, texts.to_pylist(), spans_of(texts)), pa.string())
 
-    return docs.withColumn("text", portion_udf(masked, "string")(whole_text()))
+    return docs.withColumn("text", by_portions(docs, whole_text(), masked, "string"))
 
 
 def spans_of(texts: pa.Array) -> list[list[Span]]:

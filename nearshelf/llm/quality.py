@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import portion_udf, portions, whole_text
+from nearshelf.llm.batches import by_portions, map_batches, portions, whole_text
 from nearshelf.llm.ragged import owners_of
 from nearshelf.llm.words import words_and_signs
 from nearshelf.operators.ordering import with_position
@@ -45,7 +45,7 @@ def bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
                     counts += np.bincount(features, minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "bucket long, count long")
+    partial_counts = map_batches(docs.select(whole_text().alias("text")), count, "bucket long, count long")
     bucket, total = partial_counts.groupBy("bucket").sum("count").toArrow().columns
     return np.bincount(bucket.to_numpy(), total.to_numpy(), buckets)
 
@@ -59,7 +59,7 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
             sums += np.bincount(owners_of(counts), log_ratios[features], len(texts))
         return pa.array(sums)
 
-    return docs.withColumn("log_weight", portion_udf(log_weights, "double")(whole_text()))
+    return docs.withColumn("log_weight", by_portions(docs, whole_text(), log_weights, "double"))
 
 
 def resample(weighed: DataFrame, share: float, seed: int = 0) -> DataFrame:

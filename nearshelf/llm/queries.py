@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearshelf.llm import bpe, embedding_dedup, exact_dedup, html_text, jaccard, pii, quality, token_shards, toxicity
-from nearshelf.llm.batches import portion_udf
+from nearshelf.llm.batches import by_portions
 from nearshelf.llm.corpus import (
     END_OF_TEXT,
     TOXIC_FROM,
@@ -73,9 +73,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    summary = portion_udf(summarize, "n_tokens long, ids_sha256 string, decoded_sha256 string", bpe.DECODED_AT_ONCE)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return encoded.select("doc_id", summary(F.col("ids")).alias("summary")).select("doc_id", "summary.*")
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    summary = by_portions(encoded, F.col("ids"), summarize, schema, bpe.DECODED_AT_ONCE)
+    return encoded.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
 
 
 def _digests(values: np.ndarray, offsets: np.ndarray) -> list[str]:

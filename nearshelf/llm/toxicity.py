@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.llm.batches import portion_udf, portions, whole_text
+from nearshelf.llm.batches import by_portions, map_batches, portions, whole_text
 from nearshelf.llm.factorization_machine import FactorizationMachine, Training
 from nearshelf.llm.ragged import binary_array, distinct, flat_bytes, owners_of, run_offsets
 from nearshelf.llm.words import words_and_signs
@@ -69,7 +69,7 @@ def fit(
         bits = np.packbits(present, axis=1)
         return binary_array(bits.ravel(), np.arange(len(texts) + 1) * bits.shape[1])
 
-    table = examples.select("toxic", portion_udf(packed, "binary")(F.col("text")).alias("bits")).toArrow()
+    table = examples.select("toxic", by_portions(examples, F.col("text"), packed, "binary").alias("bits")).toArrow()
     table = table.sort_by([("bits", "ascending"), ("toxic", "ascending")])
     bits = flat_bytes(table["bits"].combine_chunks())[0].reshape(len(table), -(-len(terms) // 8))
     return ToxicityModel(terms, FactorizationMachine.fit(bits, table["toxic"].to_numpy(), scales, training))
@@ -80,12 +80,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the score of a text without any known term. Repeated rows are scored alike.
     """
-    return docs.withColumn("score", portion_udf(model.scores, "double")(whole_text()))
+    return docs.withColumn("score", by_portions(docs, whole_text(), model.scores, "double"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, unchanged, whose score is below the threshold."""
-    return docs.where(portion_udf(model.scores, "double")(whole_text()) < threshold)
+    return docs.where(by_portions(docs, whole_text(), model.scores, "double") < threshold)
 
 
 def _terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +141,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
 
     sizes = dict(examples.groupBy("toxic").count().collect())
     all_toxic, all_clean = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
-    counted = examples.mapInArrow(count, "term long, toxic long, clean long").groupBy("term")
+    counted = map_batches(examples, count, "term long, toxic long, clean long").groupBy("term")
     totals = counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic + clean > 1")
     toxic, clean = F.col("toxic"), F.col("clean")
     spread = (toxic + clean) * (all_toxic + all_clean - toxic - clean)
