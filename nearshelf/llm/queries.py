@@ -142,7 +142,7 @@ def stored_token_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     end_id = vocabulary.specials[END_OF_TEXT]
     docs = read_table(spark, data_dir, "documents")
     token_shards.write_shards(docs, path, len(vocabulary.spellings), bpe.encoder(vocabulary, end_id), pad_id=end_id)
-    return token_shards.read_segments(spark, path).drop("ids")
+    return token_shards.read_segments(spark, path, with_ids=False)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ SHARDS = (
     "first_sequence_id long, input_ids binary, position_ids binary, cu_seqlens binary, "
     "doc_ids array<long>, starts array<long>"
 )
-SEGMENTS = "doc_id long, start long, length long, ids_crc32 long, sequence_id long, offset long, ids array<int>"
+SEGMENTS = "doc_id long, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 PADDING = -1
 
@@ -73,15 +73,16 @@ def write_shards(
     map_token_pools(docs, encoder, pack, SHARDS, pool_size).write.options(**_PARQUET).parquet(path)
 
 
-def read_segments(spark: SparkSession, path: str) -> DataFrame:
-    """The stored pieces of documents with their ids and checksums. In order of ``start`` they are the documents."""
+def read_segments(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """The stored pieces of documents, with the checksums of their ids. In order of ``start`` they are the documents."""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield _segments(**batch[row : row + 1].to_pylist()[0])
+                yield _segments(with_ids, **batch[row : row + 1].to_pylist()[0])
 
-    return spark.read.schema(SHARDS).parquet(path).drop("position_ids").mapInArrow(unpack, SEGMENTS)
+    shards = spark.read.schema(SHARDS).parquet(path).drop("position_ids")
+    return shards.mapInArrow(unpack, f"{SEGMENTS}, ids array<int>" if with_ids else SEGMENTS)
 
 
 def load_array(stored: bytes) -> np.ndarray:
@@ -156,7 +157,7 @@ def _shard(first_id: int, matrix: np.ndarray, places: np.ndarray, pieces: Pieces
     return pa.record_batch(columns)
 
 
-def _segments(first_sequence_id: int, input_ids: bytes, cu_seqlens: bytes, doc_ids: list, starts: list):
+def _segments(with_ids: bool, first_sequence_id: int, input_ids: bytes, cu_seqlens: bytes, doc_ids: list, starts: list):
     matrix, bounds = load_array(input_ids), load_array(cu_seqlens).astype(np.int64)
     real = np.flatnonzero(np.array(starts) != PADDING)
     places, lengths = bounds[real], np.diff(bounds)[real]
@@ -167,6 +168,7 @@ def _segments(first_sequence_id: int, input_ids: bytes, cu_seqlens: bytes, doc_i
         "ids_crc32": checksums(matrix.ravel(), places, lengths),
         "sequence_id": first_sequence_id + places // matrix.shape[1],
         "offset": places % matrix.shape[1],
-        "ids": list_array(matrix.take(ranges(places, lengths)).astype(np.int32), offsets_of(lengths)),
     }
+    if with_ids:
+        columns["ids"] = list_array(matrix.take(ranges(places, lengths)).astype(np.int32), offsets_of(lengths))
     return pa.record_batch(columns)
