@@ -14,6 +14,9 @@ from nearshelf.learning.kernels import as_matrix
 # These functions travel with the tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The number of the cell that every query visits first.
+HEAD = -1
+
 # The most inner products that a task holds at once.
 _MAX_PRODUCTS = 2**21
 
@@ -64,7 +67,8 @@ def promising_cells(vector: Column | str, depth: Column | str, table: Broadcast)
         queries = as_matrix(vectors, cells["direction"].shape[1])
 
         def choose(slab: slice) -> np.ndarray:
-            order = np.argsort(-(queries[slab] @ cells["direction"].T) * cells["longest"], axis=1)
+            promise = np.where(cells["cell"] == HEAD, np.inf, queries[slab] @ cells["direction"].T * cells["longest"])
+            order = np.argsort(-promise, axis=1)
             sizes, chosen = cells["points"][order], np.empty(order.shape, bool)
             np.put_along_axis(chosen, order, sizes.cumsum(axis=1) - sizes < depths.to_numpy()[slab, None], axis=1)
             return chosen
@@ -75,7 +79,7 @@ def promising_cells(vector: Column | str, depth: Column | str, table: Broadcast)
 
 
 def reachable_cells(vector: Column | str, bar: Column, table: Broadcast) -> Column:
-    """The cells in which a point could have a product of at least ``bar`` with a query."""
+    """The cells, apart from the head, in which a point could have a product of at least ``bar`` with a query."""
 
     @F.arrow_udf("array<bigint>")
     def route(vectors: pa.Array, bars: pa.Array) -> pa.Array:
@@ -86,7 +90,7 @@ def reachable_cells(vector: Column | str, bar: Column, table: Broadcast) -> Colu
         def choose(slab: slice) -> np.ndarray:
             closest = np.cos((np.arccos((units[slab] @ cells["direction"].T).clip(-1, 1)) - radii).clip(0))
             bounds = lengths[slab] * closest * np.where(closest > 0, cells["longest"], cells["shortest"])
-            return bounds >= bars.to_numpy()[slab, None]
+            return (bounds >= bars.to_numpy()[slab, None]) & (cells["cell"] != HEAD)
 
         return _chosen_cells(cells, len(units), choose)
 

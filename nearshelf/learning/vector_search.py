@@ -2,7 +2,8 @@
 
 Points are sorted into *cells* by their nearest pivot and their length. A cell's widest angle from its pivot and its
 longest point bound the product of any query with any of its points. A query first visits its most promising cells,
-which sets a bar, and then every cell whose bound reaches that bar.
+which sets a bar, and then every cell whose bound reaches that bar. Points that are longer than all others suit most
+queries, so one block of them forms the *head*, a cell that every query visits first.
 
 A crowded cell is cut into blocks on both sides, so no task holds more than one block of each.
 """
@@ -84,12 +85,15 @@ def _into_cells(points: DataFrame, width: int) -> tuple[DataFrame, Broadcast]:
     """The points with their ``cell``, and the cells' numbers, directions and extents as arrays."""
     points = materialize(points.select("id", "vector"))
     pivots, context = _pivots(points, width), points.sparkSession.sparkContext
-    placed = points.withColumn("place", search_kernels.nearest_pivot("vector", context.broadcast(pivots)))
+    placed = materialize(points.withColumn("place", search_kernels.nearest_pivot("vector", context.broadcast(pivots))))
     band = F.pmod(F.zeroifnull(F.floor(F.log2("place.length"))), F.lit(_LENGTH_BANDS))
-    located = materialize(placed.withColumn("cell", F.col("place.pivot") * _LENGTH_BANDS + band))
+    longest = placed.select("place.length").orderBy(F.desc("length")).limit(BLOCK_ROWS.of(points.sparkSession))
+    in_head = F.col("place.length") > F.lit(longest.agg(F.min("length")).first()[0]) + TIE
+    cell = F.when(in_head, search_kernels.HEAD).otherwise(F.col("place.pivot") * _LENGTH_BANDS + band)
+    located = placed.withColumn("cell", cell)
     extents = located.groupBy("cell").agg(
         F.count("*").alias("points"),
-        F.min("place.cosine").alias("cosine"),
+        F.min(F.when(in_head, -1.0).otherwise(F.col("place.cosine"))).alias("cosine"),
         F.min("place.length").alias("shortest"),
         F.max("place.length").alias("longest"),
     )
