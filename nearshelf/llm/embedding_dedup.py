@@ -5,6 +5,9 @@ and the full vectors are fetched only where the upper confidence bound reaches t
 
 Buckets are bands of signs against random hyperplanes. A label gets longer bands as it grows, so that buckets keep
 their size, and as many bands as it takes to keep the chance of missing a pair at the same bound.
+
+A bucket that is crowded all the same holds a family of near copies. Those within half the threshold's angle of its
+centre form a *clique*: they all link by the triangle inequality, so their links are counted and not compared.
 """
 
 import math
@@ -16,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearshelf.functions.arrays import array_sum, let
 from nearshelf.llm import linking
 from nearshelf.llm.batches import map_batches
 from nearshelf.llm.binary_codes import Quantizer, may_reach, unit_rows
-from nearshelf.llm.linking import Rows
+from nearshelf.llm.linking import NO_CLUSTER, Rows
 from nearshelf.llm.ragged import binary_array, lengths_of, list_array
 from nearshelf.llm.words import mix
 from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup
@@ -27,6 +31,12 @@ from nearshelf.sources.scratch import materialize, materialize_as_table
 
 _SKETCH = {"code": "binary", "factor": "float", "levels": "binary", "step": "float"}
 
+# A bucket is crowded at this many times its intended size.
+_CROWDED = 4
+
+# Room for rounding in a cosine.
+_MARGIN = 1e-9
+
 
 def near_copies(
     vectors: DataFrame, threshold: float = 0.98, miss_rate: float = 1e-6, tile_rows: int = 256, seed: int = 0
@@ -47,17 +57,10 @@ def near_copies(
     usable = rows.where(_is_usable())
     nodes = materialize_as_table(_sketched(_distinct_vectors(usable, tile_rows), threshold, miss_rate / 2, seed))
 
-    sizes = nodes.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    sizes = materialize(sizes)
-    with_size = partial(lookup, other=sizes, on="bucket", other_bytes=sizes.count() * NARROW_ROW_BYTES)
-    units = with_size(nodes.withColumns({"unit": F.col("node"), "bucket": F.col("buckets")[0]}))
-    units = units.withColumn("block", linking.block_in_family("bucket", "bucket_size", tile_rows))
-
-    entries = with_size(units.select(F.explode("buckets").alias("bucket"), "unit", "block", *_SKETCH))
-    entries = entries.withColumns({"settled": F.lit(False), "settled_size": F.lit(0)})
-    routes = linking.screen(entries, partial(may_reach, threshold, miss_rate / 2), 2 * tile_rows)
-    members = units.select("node", "weight", "unit", "block", "embedding")
-    findings = linking.verify(members, routes, partial(_links, threshold))
+    cliques = _cliques(nodes, threshold, _CROWDED * tile_rows)
+    clustered = lookup(nodes, cliques.select("node", "root"), "node", "left", cliques.count() * NARROW_ROW_BYTES)
+    clustered = clustered.withColumn("cluster", F.coalesce("root", F.lit(NO_CLUSTER)))
+    findings = _compare(clustered, threshold, miss_rate / 2, tile_rows).union(cliques)
 
     numbered = lookup(usable, nodes.select("label", "embedding", "node"), ["label", "embedding"])
     numbered = numbered.unionByName(rows.where(~_is_usable()), allowMissingColumns=True).select("vec_id", "node")
@@ -111,6 +114,47 @@ def _sketched(nodes: DataFrame, threshold: float, miss_rate: float, seed: int) -
     return map_batches(nodes, run, nodes.withColumns(added).schema)
 
 
+def _cliques(nodes: DataFrame, threshold: float, crowded_from: int) -> DataFrame:
+    """Per member of a clique its ``node``, the clique's smallest as ``root``, and the weight of its ``links`` there."""
+    placed = nodes.withColumn("bucket", F.explode("buckets"))
+    crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") >= crowded_from))
+    if not (count := crowded.count()):
+        return nodes.select("node", F.col("node").alias("root"), F.col("weight").alias("links")).limit(0)
+    homes = lookup(placed.select("node", "bucket"), crowded, "bucket", other_bytes=count * NARROW_ROW_BYTES)
+    members = nodes.join(homes.groupBy("node").agg(F.max(F.struct("count", "bucket")).bucket.alias("home")), "node")
+    members = materialize(members.select("node", "weight", "home", _unit(F.col("embedding")).alias("unit")))
+
+    sums = members.select("home", F.posexplode("unit")).groupBy("home", "pos").agg(F.sum("col").alias("col"))
+    centres = sums.groupBy("home").agg(F.sort_array(F.collect_list(F.struct("pos", "col")))["col"].alias("centre"))
+    centres = materialize(centres.withColumn("centre", _unit(F.col("centre"))))
+    cosine = array_sum(F.zip_with("unit", "centre", lambda own, central: own * central))
+    core = lookup(members, centres, "home").where(cosine >= math.sqrt((1 + threshold) / 2) + _MARGIN)
+    core = materialize(core.select("node", "weight", "home"))
+    totals = core.groupBy("home").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    return materialize(lookup(core, totals, "home").selectExpr("node", "root", "total - weight AS links"))
+
+
+def _unit(vector: Column) -> Column:
+    """The vector at length 1; all null if it has no length."""
+    length = F.aggregate(vector, F.lit(0.0), lambda so_far, component: F.hypot(so_far, component))
+    return let(length, lambda divisor: F.transform(vector, lambda component: F.try_divide(component, divisor)))
+
+
+def _compare(nodes: DataFrame, threshold: float, miss_rate: float, tile_rows: int) -> DataFrame:
+    """The findings for all pairs outside the cliques. The vectors of one bucket of the first band lie together."""
+    sizes = materialize(linking.bucket_sizes(nodes.withColumn("bucket", F.explode("buckets"))))
+    with_sizes = partial(lookup, other=sizes, on="bucket", other_bytes=sizes.count() * NARROW_ROW_BYTES)
+    units = with_sizes(nodes.withColumns({"unit": F.col("node"), "bucket": F.col("buckets")[0]}))
+    load = F.when(linking.is_settled(), F.col("settled_size")).otherwise(F.col("bucket_size"))
+    family = F.xxhash64("bucket", linking.is_settled())
+    units = units.withColumn("block", linking.block_in_family(family, load, tile_rows))
+
+    entries = with_sizes(units.select(F.explode("buckets").alias("bucket"), "cluster", "unit", "block", *_SKETCH))
+    routes = linking.screen(entries, partial(may_reach, threshold, miss_rate), 2 * tile_rows)
+    members = units.select("node", "weight", "cluster", "unit", "block", "embedding")
+    return linking.verify(members, routes, partial(_links, threshold))
+
+
 def _as_column(values: np.ndarray, pack_rows: Callable = binary_array) -> pa.Array:
     if values.ndim == 1:
         return pa.array(values)

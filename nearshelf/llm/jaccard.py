@@ -22,7 +22,7 @@ from nearshelf.functions.arrays import let
 from nearshelf.functions.numbers import as_long
 from nearshelf.llm import linking
 from nearshelf.llm.batches import unused_name
-from nearshelf.llm.linking import Rows
+from nearshelf.llm.linking import NO_CLUSTER, Rows
 from nearshelf.llm.ragged import distinct, owners_of
 from nearshelf.llm.shingles import HASH_BITS, shared_shingles
 from nearshelf.operators.ordering import top_per_group
@@ -41,18 +41,18 @@ _HUBS = 8
 # The shingles that are compared in one matrix product.
 _STRIP = 8192
 
-_MEMBER = ["node", "weight", "unit", "block", "n_shingles", "shared"]
+_MEMBER = ["node", "weight", "cluster", "unit", "block", "n_shingles", "shared"]
 
 
 def near_copies(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False, tile_rows: int = 256
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``is_linked`` or, if asked, ``n_links``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, and ``is_linked`` or ``n_links``.
 
     A document's set holds its distinct runs of ``width`` words, or all its words as one if it has fewer. Words are
     separated by ASCII white space, and A-Z is lower-cased. Two rows link if their intersection is at least
     ``threshold`` times their union, computed in whole numbers. ``component_id`` is the smallest id reachable by
-    links. Counting them takes a comparison for each pair of similar variants. ``tile_rows`` sizes the work and has
+    links. ``count_links`` takes a comparison for each pair of similar variants. ``tile_rows`` sizes the work and has
     no effect on the result.
 
     A null, empty or blank text links with nothing, nor does a row with a null id. Repeated rows link with each
@@ -64,10 +64,10 @@ def near_copies(
     sets = materialize(_with_variant(shared_shingles(docs, width), least), release_shuffles=True)
     variants = materialize_as_table(_variants(sets, least))
     if count_links or (seeded := _connect_families(variants, least, tile_rows)) is None:
-        findings = _grouped_join(variants.withColumn("cluster", F.lit(-1)), least, tile_rows)
+        findings = _grouped_join(variants.withColumn("cluster", F.lit(NO_CLUSTER)), least, tile_rows)
     else:
         clustered = lookup(variants, linking.roots_of(seeded).toDF("node", "cluster"), "node", "left")
-        findings = _grouped_join(clustered.fillna({"cluster": -1}), least, tile_rows).union(seeded)
+        findings = _grouped_join(clustered.fillna({"cluster": NO_CLUSTER}), least, tile_rows).union(seeded)
 
     rows = sets.select("doc_id", "n_shingles", "variant")
     numbered = lookup(rows.where(F.isnotnull("variant")), variants.select("variant", "node"), "variant")
@@ -145,12 +145,12 @@ def _connect_families(variants: DataFrame, least: Fraction, tile_rows: int) -> D
     everywhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), block_count("family_load", tile_rows) - 1)))
     own_part = block_of("node", "family_load", tile_rows)
     dealt = members.withColumn("part", own_part).unionByName(everywhere.where(F.col("part") != own_part))
-    blocks = dealt.withColumn("block", F.xxhash64("family", "part"))
+    blocks = dealt.withColumns({"block": F.xxhash64("family", "part"), "cluster": F.lit(NO_CLUSTER)})
     return linking.verify(blocks.select(*_MEMBER), None, partial(_links, least))
 
 
 def _grouped_join(variants: DataFrame, least: Fraction, tile_rows: int) -> DataFrame:
-    """The findings for all pairs of variants, except those within one ``cluster``; -1 stands for none."""
+    """The findings for all pairs of variants, except those within one ``cluster``."""
     unit_load, key = max(tile_rows // _UNITS_PER_BLOCK, 1), ["group", "cluster"]
 
     def placed(rows: DataFrame, part: Column) -> DataFrame:
@@ -159,7 +159,8 @@ def _grouped_join(variants: DataFrame, least: Fraction, tile_rows: int) -> DataF
 
     groups = materialize_as_table(_groups(variants))
     units = placed(groups, F.explode(F.sequence(F.lit(0), block_count("group_load", unit_load) - 1)))
-    within_units = units.where("variants > 1 AND cluster < 0").select("unit", F.col("block").alias("partner_block"))
+    unsettled = units.where((F.col("variants") > 1) & (F.col("cluster") == NO_CLUSTER))
+    within_units = unsettled.select("unit", F.col("block").alias("partner_block"))
     routes = linking.screen(_prefix_entries(units, least), partial(_may_link, least), tile_rows).union(within_units)
 
     members = lookup(variants, groups.select(*key, "group_load", "family", "family_load"), key)
@@ -183,29 +184,17 @@ def _prefix_entries(units: DataFrame, least: Fraction) -> DataFrame:
 
     A pair needs screening only at its first common shingle. Where all entries of a shingle come from the same
     shingle before, every pair has met already, and the shingle is left out. So is an entry with too few shingles
-    left even for the smallest set there. The largest cluster at a shingle counts as settled.
+    left even for the smallest set there.
     """
     exploded = units.select("*", F.posexplode("prefix").alias("place", "bucket"))
     previous = F.coalesce(F.get("prefix", F.col("place") - 1), "unit").alias("previous")
     remaining = (F.col("n_shared") - F.col("place")).alias("remaining")
     entries = exploded.select("bucket", "unit", "block", "cluster", "n_shingles", previous, remaining)
 
-    per_cluster = entries.groupBy("bucket", "cluster").agg(
-        F.count("*").alias("size"),
-        F.min("n_shingles").alias("smallest"),
-        F.min("previous").alias("least"),
-        F.max("previous").alias("greatest"),
-    )
-    largest = F.max(F.when(F.col("cluster") >= 0, F.col("size")))
-    buckets = per_cluster.groupBy("bucket").agg(
-        F.max_by("cluster", F.when(F.col("cluster") >= 0, F.struct("size", "cluster"))).alias("settled"),
-        F.zeroifnull(largest).alias("settled_size"),
-        F.when(F.min("least") != F.max("greatest"), F.sum("size") - F.zeroifnull(largest)).alias("bucket_size"),
-        F.min("smallest").alias("smallest"),
-    )
-    sized = lookup(entries, buckets.where("bucket_size > 0"), "bucket")
-    hopeful = sized.where(_enough(least, F.col("remaining"), F.col("n_shingles") + F.col("smallest"))).drop("smallest")
-    return hopeful.withColumn("settled", F.col("cluster").eqNullSafe(F.col("settled")))
+    buckets = linking.bucket_sizes(entries, smallest="n_shingles", least="previous", inverted=F.bitwise_not("previous"))
+    mixed = buckets.where(F.col("least") != F.bitwise_not("inverted")).drop("least", "inverted")
+    is_hopeful = _enough(least, F.col("remaining"), F.col("n_shingles") + F.col("smallest"))
+    return lookup(entries, mixed, "bucket").where(is_hopeful).drop("smallest")
 
 
 def _enough(least: Fraction, overlap, total_size):
@@ -216,8 +205,7 @@ def _may_link(least: Fraction, left: Rows, right: Rows) -> np.ndarray:
     """From its first common shingle on, a pair can share no more than the shorter rest."""
     most = np.minimum.outer(left["remaining"], right["remaining"])
     first_meeting = np.not_equal.outer(left["previous"], right["previous"])
-    apart = np.not_equal.outer(left["cluster"], right["cluster"]) | (right["cluster"] < 0)
-    return first_meeting & apart & _enough(least, most, np.add.outer(left["n_shingles"], right["n_shingles"]))
+    return first_meeting & _enough(least, most, np.add.outer(left["n_shingles"], right["n_shingles"]))
 
 
 def _links(least: Fraction, left: Rows, right: Rows) -> np.ndarray:

@@ -8,8 +8,8 @@ A similarity join runs in two passes over *tiles*, each a comparison of two boun
 2. The full rows travel along their unit's routes. A screened pair meets in the one tile of its two blocks, where it
    is verified. A tile reports each row's number of links and the smallest row that it reaches there.
 
-A bucket or a family of near copies may be of any size: it is spread over as many tiles as it needs. Where only
-components are wanted, rows that are known to be connected need not meet at all.
+A bucket or a family of near copies may be of any size: it is spread over as many tiles as it needs. Rows whose
+relation the caller already knows share a *cluster* and are not compared with each other.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -32,6 +32,8 @@ Rows = dict[str, np.ndarray]
 # Given the columns of two sets of rows, a comparison returns a boolean matrix of left rows by right rows.
 Comparison = Callable[[Rows, Rows], np.ndarray]
 
+NO_CLUSTER = -1
+
 _TILE = ["bucket", "low", "high"]
 _RESULTS_PER_BATCH = 256
 
@@ -41,11 +43,31 @@ def block_in_family(family: Column | str, family_load: Column | str, block_load:
     return F.xxhash64(family, block_of("unit", family_load, block_load))
 
 
+def bucket_sizes(entries: DataFrame, **minima: Column | str) -> DataFrame:
+    """Per ``bucket`` its largest cluster, ``settled``, with its ``settled_size``, and the rest's ``bucket_size``.
+
+    Each of ``minima`` adds the least value of a column of the entries.
+    """
+    least = (F.min(values).alias(name) for name, values in minima.items())
+    per_cluster = entries.groupBy("bucket", "cluster").agg(F.count("*").alias("size"), *least)
+    largest = F.max(F.when(F.col("cluster") != NO_CLUSTER, F.struct("size", "cluster")))
+    return per_cluster.groupBy("bucket").agg(
+        largest["cluster"].alias("settled"),
+        F.zeroifnull(largest["size"]).alias("settled_size"),
+        (F.sum("size") - F.zeroifnull(largest["size"])).alias("bucket_size"),
+        *(F.min(name).alias(name) for name in minima),
+    )
+
+
+def is_settled() -> Column:
+    """Whether a row belongs to the largest cluster of its bucket."""
+    return F.col("cluster").eqNullSafe(F.col("settled"))
+
+
 def screen(entries: DataFrame, may_link: Comparison, tile_rows: int) -> DataFrame:
     """Routes (``unit``, ``partner_block``), with repeats, for the pairs within a bucket that pass ``may_link``.
 
-    Entries have ``bucket``, ``unit``, ``block`` and whatever the comparison reads. Those that are ``settled`` are not
-    compared with each other. ``settled_size`` and ``bucket_size`` count them and the other entries of the bucket.
+    Entries have ``bucket`` with its ``bucket_sizes``, ``cluster``, ``unit``, ``block`` and what the comparison reads.
     """
 
     def routes(left: Rows, right: Rows, passed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -55,7 +77,7 @@ def screen(entries: DataFrame, may_link: Comparison, tile_rows: int) -> DataFram
             yield own["unit"][rows], other["block"][firsts[blocks]]
 
     # Settled entries form the parts -1, -2, ... of their bucket, and the others the parts 0, 1, ...
-    settled = F.col("settled")
+    settled, entries = is_settled(), entries.where(F.col("bucket_size") > 0)
     own = F.when(settled, -1 - block_of("unit", "settled_size", tile_rows))
     own = own.otherwise(block_of("unit", "bucket_size", tile_rows))
     first = F.when(settled, 0).otherwise(-F.ceil(F.col("settled_size") / tile_rows))
@@ -67,8 +89,8 @@ def screen(entries: DataFrame, may_link: Comparison, tile_rows: int) -> DataFram
 def verify(members: DataFrame, routes: DataFrame | None, links: Comparison) -> DataFrame:
     """Per tile and linked member: its ``node``, the ``root`` that it reaches and the total weight of its ``links``.
 
-    Members have ``node``, ``weight``, ``unit``, ``block`` and whatever the comparison reads. Without routes, each
-    block is compared with itself.
+    Members have ``node``, ``weight``, ``cluster``, ``unit``, ``block`` and what the comparison reads. Without routes,
+    each block is compared with itself.
     """
 
     def findings(left: Rows, right: Rows, linked: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -125,7 +147,8 @@ def _over_tiles(paired: DataFrame, compare: Comparison, report: Callable, names:
 
     def reports(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for left, right in _tiles(batches):
-            matrix = compare(left, right)
+            apart = np.not_equal.outer(left["cluster"], right["cluster"]) | (right["cluster"] == NO_CLUSTER)
+            matrix = compare(left, right) & apart
             if left is right:
                 matrix = matrix | matrix.T
                 np.fill_diagonal(matrix, False)

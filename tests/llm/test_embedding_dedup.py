@@ -1,10 +1,11 @@
 """Binary codes against the cosines that they estimate, and the links against a comparison of all pairs."""
 
 import math
+from unittest import mock
 
 import numpy as np
 
-from nearshelf.llm import queries
+from nearshelf.llm import linking, queries
 from nearshelf.llm.binary_codes import Quantizer, estimate_cosines, may_reach, unit_rows
 from nearshelf.llm.embedding_dedup import band_count, near_copies
 from tests.llm.samples import in_order, link_summary, stored, with_clashes
@@ -59,7 +60,7 @@ def test_every_link_is_found_once(choppy):
     chain = [units[:1]]
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.985, chance))
-    family = at_cosine(np.repeat(units[1:2], 80, axis=0), 0.99, chance)
+    family = at_cosine(np.repeat(units[1:2], 80, axis=0), chance.uniform(0.985, 0.9999, (80, 1)), chance)
     borderline = at_cosine(units, chance.uniform(0.979, 0.981, (60, 1)), chance)
     vectors = np.vstack([units, 3 * borderline, family, *chain]).tolist()
     rows = [(int(key), vector, 1 if key % 9 else 2) for key, vector in zip(chance.permutation(900) + 100, vectors)]
@@ -68,7 +69,17 @@ def test_every_link_is_found_once(choppy):
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1), (22, [1.0, 2.0, 0.0], 1)]
     rows += [(23, [1.0, 2.0], 1), (23, [1.0, 2.0], 1), (24, [1e300, 2e300], 1), (-(2**63), [1e-300, 2e-300], 1)]
     table = with_clashes(frame(choppy, rows, "vec_id long, embedding array<double>, label int"))
-    assert tuples(near_copies(table, tile_rows=16)) == in_order(all_pairs(rows))
+    assert tuples(near_copies(table, tile_rows=12)) == in_order(all_pairs(rows))
+
+
+def test_a_huge_tight_family_is_counted_and_not_compared(spark):
+    chance = np.random.default_rng(3)
+    family = at_cosine(np.repeat(unit_rows(chance.standard_normal((1, 20))), 5000, axis=0), 0.999, chance)
+    rows = [(key, vector, 1) for key, vector in enumerate(family.tolist())]
+    with mock.patch.object(linking, "verify", wraps=linking.verify) as verify:
+        found = near_copies(frame(spark, rows, "vec_id long, embedding array<float>, label int"))
+    assert tuples(found) == [(key, 4999, 0, key == 0) for key in range(5000)]
+    assert verify.call_args.args[1].isEmpty()
 
 
 def test_the_query_agrees_with_all_pairs(spark, small_dir):
