@@ -124,7 +124,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its toxicity score, the verdict, and whether its label was held out from training."""
+    """Per document, its toxicity score, the predicted label, and whether its label was held out from training."""
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
