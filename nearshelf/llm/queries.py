@@ -5,6 +5,7 @@ and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parquet``.
 """
 
 import hashlib
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -63,13 +64,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     As one function takes the ids, Spark runs it in the encoder's process and the ids never leave it.
     """
     vocabulary = default_vocabulary()
+    decode = partial(bpe.decode_ids, vocabulary)
 
     def summarize(lists: pa.Array) -> pa.Array:
         ids, offsets = flat_tokens(lists)
         fields = {
             "n_tokens": np.diff(offsets),
             "ids_sha256": _digests(ids.astype("<u4"), offsets),
-            "decoded_sha256": _digests(*flat_bytes(bpe.decode_ids(vocabulary, lists))),
+            "decoded_sha256": _digests(*flat_bytes(decode(lists))),
         }
         return pa.record_batch(fields).to_struct_array()
 
