@@ -7,8 +7,9 @@ groups, and only then are the surviving groups expanded and their members verifi
 Shingles that no other document has come first in the order and match nothing, so they count only by their number.
 Documents that differ in nothing else, exact copies among them, are one *variant* and are verified once.
 
-Nearly all pairs of a huge family of near copies pass the filters. Unless links are to be counted, such a family is
-first connected block by block, in linear time, and the join skips the pairs within each *cluster* found that way.
+Nearly all pairs of a huge family of near copies pass the filters. Such a family is first settled in linear time, and
+the join skips the pairs within each *cluster* found that way. Where links are counted, a cluster is the members that
+lie so close to the family's consensus that any two must link. Otherwise it is all that connects block by block.
 """
 
 from fractions import Fraction
@@ -52,8 +53,8 @@ def near_copies(
     A document's set holds its distinct runs of ``width`` words, or all its words as one if it has fewer. Words are
     separated by ASCII white space, and A-Z is lower-cased. Two rows link if their intersection is at least
     ``threshold`` times their union, computed in whole numbers. ``component_id`` is the smallest id reachable by
-    links. ``count_links`` takes a comparison for each pair of similar variants. ``tile_rows`` sizes the work and has
-    no effect on the result.
+    links. ``count_links`` compares each member of a family that strays from its consensus with all the others.
+    ``tile_rows`` sizes the work and has no effect on the result.
 
     A null, empty or blank text links with nothing, nor does a row with a null id. Repeated rows link with each
     other like any copies. Other columns are ignored.
@@ -63,11 +64,13 @@ def near_copies(
     least = Fraction(threshold).limit_denominator(10**6)
     sets = materialize(_with_variant(shared_shingles(docs, width), least), release_shuffles=True)
     variants = materialize_as_table(_variants(sets, least))
-    if count_links or (seeded := _connect_families(variants, least, tile_rows)) is None:
+    if (members := _large_families(variants, tile_rows)) is None:
         findings = _grouped_join(variants.withColumn("cluster", F.lit(NO_CLUSTER)), least, tile_rows)
     else:
-        clustered = lookup(variants, linking.roots_of(seeded).toDF("node", "cluster"), "node", "left")
-        findings = _grouped_join(clustered.fillna({"cluster": NO_CLUSTER}), least, tile_rows).union(seeded)
+        settled = _cliques(variants, members, least) if count_links else _connect_families(members, least, tile_rows)
+        clusters = settled.select("node", "root") if count_links else linking.roots_of(settled)
+        clustered = lookup(variants, clusters.toDF("node", "cluster"), "node", "left")
+        findings = _grouped_join(clustered.fillna({"cluster": NO_CLUSTER}), least, tile_rows).union(settled)
 
     rows = sets.select("doc_id", "n_shingles", "variant")
     numbered = lookup(rows.where(F.isnotnull("variant")), variants.select("variant", "node"), "variant")
@@ -133,14 +136,52 @@ def _load() -> Column:
     return 1 + F.col("n_shared") / _SHINGLES_PER_LOAD
 
 
-def _connect_families(variants: DataFrame, least: Fraction, tile_rows: int) -> DataFrame | None:
-    """The findings within each block of the families that fill several, with the family's hubs added to every block."""
+def _large_families(variants: DataFrame, tile_rows: int) -> DataFrame | None:
+    """The variants with each ``family`` of theirs that fills several blocks, or None if there is no such family."""
     members = variants.withColumns({"family": F.explode("families"), "unit": F.col("node")})
-    loads = members.groupBy("family").agg(F.sum(_load()).alias("family_load"))
+    loads = members.groupBy("family").agg(F.sum(_load()).alias("family_load"), F.count("*").alias("family_size"))
     large = materialize(loads.where(F.col("family_load") > tile_rows))
     if not (count := large.count()):
         return None
-    members = lookup(members, large, "family", other_bytes=count * NARROW_ROW_BYTES)
+    return lookup(members, large, "family", other_bytes=count * NARROW_ROW_BYTES)
+
+
+def _cliques(variants: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """The findings for the members of each family that are sure to link with one another, without comparing them.
+
+    The consensus is the shingles that most members have, so it is at most twice their mean size. Two members that
+    hold ``a`` and ``b`` of its ``c`` shingles share at least ``a + b - c``. That bound is enough for a pair if it is
+    enough for each of the two paired with itself.
+    """
+    votes = members.select("family", "family_size", F.explode("shared").alias("shingle"))
+    majority = votes.groupBy(votes.columns).count().where(2 * F.col("count") > F.col("family_size"))
+    consensus = majority.groupBy("family").agg(F.collect_list("shingle").alias("consensus"))
+    sure_overlap = 2 * as_long(F.size(F.array_intersect("shared", "consensus"))) - F.size("consensus")
+    tried = lookup(_related_families(members).join(variants, "node"), consensus, "family")
+    close = tried.where(_enough(least, sure_overlap, 2 * F.col("n_shingles")))
+
+    largest = F.max_by("family", F.struct("family_size", "family")).alias("family")
+    cliques = materialize(close.groupBy("node", "weight").agg(largest), release_shuffles=True)
+    totals = cliques.groupBy("family").agg(F.min("node").alias("root"), F.sum("weight").alias("total"))
+    links = (F.col("total") - F.col("weight")).alias("links")
+    return materialize_as_table(lookup(cliques, totals, "family").select("node", "root", links))
+
+
+def _related_families(members: DataFrame) -> DataFrame:
+    """Per ``node``, its own families and the largest that each leads to in two steps over common members.
+
+    Copies that have lost the least or the greatest hash of their original form side families. The first step leads
+    from those to one of the original's two families, and the second to the larger of the two.
+    """
+    own = materialize(members.select("node", F.struct("family_size", "family").alias("own")))
+    by_node = own.groupBy("node").agg(F.collect_list("own").alias("both"), F.max("own").alias("via"))
+    steps = by_node.select(F.explode("both").alias("own"), "via").groupBy("own").agg(F.max("via").alias("via"))
+    leaders = lookup(own, lookup(steps, steps.toDF("via", "leader"), "via"), "own")
+    return own.union(leaders.select("node", "leader")).distinct().select("node", "own.*")
+
+
+def _connect_families(members: DataFrame, least: Fraction, tile_rows: int) -> DataFrame:
+    """The findings within each block of the families, with the family's hubs added to every block."""
     hubs = top_per_group(members, ["family"], [F.desc("typicality"), "node"], _HUBS).drop("rank")
     everywhere = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), block_count("family_load", tile_rows) - 1)))
     own_part = block_of("node", "family_load", tile_rows)

@@ -86,8 +86,8 @@ def _digests(values: np.ndarray, offsets: np.ndarray) -> list[str]:
 
 
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its component among documents that share 85% of their four-word shingles."""
-    return jaccard.near_copies(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    """Per document, its component and links among documents that share 85% of their four-word shingles."""
+    return jaccard.near_copies(read_table(spark, data_dir, "documents"), width=4, threshold=0.85, count_links=True)
 
 
 SHINGLE_COMPONENTS_SQL = r"""
@@ -113,7 +113,7 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
        (SELECT min(other) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id,
-       doc_id IN (SELECT doc_id FROM links) AS is_linked
+       (SELECT count(*) FROM links l WHERE l.doc_id = d.doc_id) AS n_links
 FROM documents d
 """
 

@@ -58,22 +58,44 @@ def test_skipping_connected_pairs_gives_the_same_components(choppy, width, thres
     assert tuples(found) == in_order((*row, links > 0) for *row, links in all_pairs(hard_cases(), width, threshold))
 
 
-def test_a_huge_family_is_not_compared_pair_by_pair(spark):
-    chance, compared = random.Random(0), spark.sparkContext.accumulator(0)
-    docs = documents(spark, [(key, edited(prose(200, 1), 2, chance)) for key in range(6000)])
+@pytest.fixture
+def compared(spark):
+    """The number of pairs that the join screens or verifies during a test."""
+    pairs = spark.sparkContext.accumulator(0)
 
     def counted(compare):
         def count_and_compare(least, left, right):
-            compared.add(len(left["unit"]) * len(right["unit"]))
+            pairs.add(len(left["unit"]) * len(right["unit"]))
             return compare(least, left, right)
 
         return count_and_compare
 
     with mock.patch.multiple(jaccard, _links=counted(jaccard._links), _may_link=counted(jaccard._may_link)):
-        assert set(tuples(near_copies(docs, tile_rows=32), "component_id")) == {(0,)}
+        yield pairs
+
+
+def test_a_huge_family_is_not_compared_pair_by_pair(spark, compared):
+    chance = random.Random(0)
+    docs = documents(spark, [(key, edited(prose(200, 1), 2, chance)) for key in range(6000)])
+    assert set(tuples(near_copies(docs, tile_rows=32), "component_id")) == {(0,)}
     assert compared.value < 0.03 * 6000**2
 
 
+def test_the_links_of_a_tight_family_are_counted_without_comparing(spark, compared):
+    chance, original = random.Random(0), prose(240, 1)
+    docs = documents(spark, [(key, edited(original, 2, chance)) for key in range(6000)])
+    assert set(tuples(near_copies(docs, count_links=True, tile_rows=32), "component_id", "n_links")) == {(0, 5999)}
+    assert compared.value < 6000
+
+
+def test_a_family_with_stragglers_and_copies_has_exact_link_counts(spark):
+    chance, original = random.Random(1), prose(150, 2)
+    texts = [edited(original, chance.randint(1, 5), chance) for _ in range(250)]
+    rows = list(enumerate(texts + chance.choices(texts, k=50)))
+    found = near_copies(documents(spark, rows), 4, 0.85, count_links=True, tile_rows=16)
+    assert tuples(found) == all_pairs(rows, 4, "0.85")
+
+
 def test_one_document_of_each_component_stays(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
