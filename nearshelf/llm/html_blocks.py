@@ -3,11 +3,12 @@
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Container
 from html import unescape
-from itertools import count
+from itertools import count, takewhile
 from typing import NamedTuple
 
-from nearshelf.llm.html_zones import Zone, announces_furniture, zone_inside
+from nearshelf.llm.html_zones import Zone, announces_comments, announces_furniture, zone_inside
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -44,6 +45,7 @@ class Block(NamedTuple):
 
     ``containers`` numbers the two nearest containers above that element, inner first, and ``distance`` counts the
     steps through the tree from the block before. ``linked`` is the share of the text that lies in links.
+    ``article`` numbers the article that the markup puts the block in, and is 0 outside any.
     """
 
     text: str
@@ -52,13 +54,21 @@ class Block(NamedTuple):
     linked: float
     containers: tuple[int, int]
     distance: int
+    article: int
+
+    @property
+    def plain_length(self) -> float:
+        """The characters outside links; none in furniture."""
+        return len(self.text) * (1 - self.linked) * (self.zone != Zone.FURNITURE)
 
 
 class _Element(NamedTuple):
     """An open element, followed by the tag, surroundings and depth of the nearest block element at or above it."""
 
     tag: str
+    position: int
     zone: Zone
+    article: int
     in_link: bool
     block_tag: str
     containers: tuple[int, int]
@@ -69,9 +79,22 @@ class _Element(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed and trimmed.
 
-    One line break is a space; two in a row end the block.
+    One line break is a space; two in a row end the block. Elements around a headline that are named like furniture,
+    as in "content-sidebar-wrap", count as the article's wrappers if they hold most of the page's prose.
     """
-    reader, at = _Reader(), 0
+
+    def prose(blocks: list[Block]) -> float:
+        return sum(block.plain_length for block in blocks if block.tag not in HEADINGS)
+
+    first = _read(html, ())
+    if not first.around_headlines:
+        return first.blocks
+    unwrapped = _read(html, first.around_headlines).blocks
+    return unwrapped if prose(unwrapped) > 2 * prose(first.blocks) else first.blocks
+
+
+def _read(html: str, wrappers: Container[int]) -> "_Reader":
+    reader, at = _Reader(wrappers), 0
     while found := _MARKUP.search(html, at):
         if found.start() > at:
             reader.text(html[at : found.start()])
@@ -82,18 +105,24 @@ def blocks_of(html: str) -> list[Block]:
         if closing:
             reader.close(tag)
         elif tag not in _RAW_TAGS:
-            reader.open(tag, attributes)
+            reader.open(tag, attributes, at)
         elif not attributes.endswith("/"):
             at = _RAW_ENDS[tag].search(html, at).start()
     reader.text(html[at:])
     reader.end_block()
-    return reader.blocks
+    return reader
 
 
 class _Reader:
-    def __init__(self):
+    """Elements are known by their position in the page. ``around_headlines`` holds those above an h1 in furniture."""
+
+    def __init__(self, wrappers: Container[int]):
         self.blocks: list[Block] = []
-        self._stack = [_Element("", Zone.UNMARKED, False, "", (0, -1), (0, -1), 0)]
+        self.around_headlines: set[int] = set()
+        self._wrappers = wrappers
+        self._articles_with_prose: set[int] = set()
+        self._comments_heading: _Element | None = None
+        self._stack = [_Element("", 0, Zone.UNMARKED, 0, False, "", (0, -1), (0, -1), 0)]
         self._open_tags: Counter[str] = Counter()
         self._numbers = count(1)
         self._parts: list[tuple[str, _Element]] = []
@@ -106,7 +135,7 @@ class _Reader:
             self._parts.append((text, self._stack[-1]))
             self._after_break &= text.isspace()
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block or (tag == "br" and self._after_break):
             self.end_block()
@@ -121,15 +150,22 @@ class _Reader:
         outer = self._stack[-1]
         zone = Zone.HIDDEN if tag in _MUTE_TAGS else outer.zone
         if (is_block or attributes) and not (self._open_tags["pre"] or self._open_tags["code"]):
-            zone = zone_inside(zone, tag, attributes)
+            zone = zone_inside(zone, tag, attributes, position in self._wrappers)
+        # An article within the text of another is a comment on it or a teaser.
+        if tag == "article" and outer.article in self._articles_with_prose:
+            zone = max(zone, Zone.FURNITURE)
+        own = tag, position, zone, outer.article or (position if zone == Zone.ARTICLE else 0)
         if is_block:
             around = outer.inner_containers
             within = (next(self._numbers), around[0]) if tag in _CONTAINER_TAGS else around
-            inner = _Element(tag, zone, outer.in_link, tag, around, within, outer.depth + 1)
+            inner = _Element(*own, outer.in_link, tag, around, within, outer.depth + 1)
         else:
-            inner = _Element(tag, zone, outer.in_link or (tag == "a" and "href" in attributes.lower()), *outer[3:])
+            inner = _Element(*own, outer.in_link or (tag == "a" and "href" in attributes.lower()), *outer[-4:])
         self._stack.append(inner)
         self._open_tags[tag] += 1
+        if tag == "h1" and zone == Zone.FURNITURE:
+            above = (element.position for element in reversed(self._stack))
+            self.around_headlines |= set(takewhile(lambda at: at not in self.around_headlines, above))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -154,9 +190,22 @@ class _Reader:
         zone = Zone.FURNITURE if opens_parent and announces_furniture(text) else holder.zone
         if zone != holder.zone:
             self._mark_as_furniture(holder.depth - 1)
-        self.blocks.append(Block(text, holder.block_tag, zone, linked, holder.containers, distance))
+        if self._is_among_comments(holder, text):
+            zone = Zone.FURNITURE
+        if zone == Zone.ARTICLE and holder.block_tag == "p":
+            self._articles_with_prose.add(holder.article)
+        self.blocks.append(Block(text, holder.block_tag, zone, linked, holder.containers, distance, holder.article))
         self._last_depth = self._common_depth = holder.depth
 
+    def _is_among_comments(self, holder: _Element, text: str) -> bool:
+        """Comments run from their heading to the end of its parent, or to the next heading that ranks as high."""
+        is_heading, opener = holder.block_tag in HEADINGS, self._comments_heading
+        if opener and (self._common_depth < opener.depth - 1 or (is_heading and holder.block_tag <= opener.block_tag)):
+            self._comments_heading = None
+        if is_heading and holder.block_tag != "h1" and not holder.in_link and announces_comments(text):
+            self._comments_heading = self._comments_heading or holder
+        return self._comments_heading is not None
+
     def _mark_as_furniture(self, depth: int) -> None:
         first = bisect_left(self._stack, depth, key=lambda element: element.depth)
         self._stack[first:] = [each._replace(zone=max(each.zone, Zone.FURNITURE)) for each in self._stack[first:]]

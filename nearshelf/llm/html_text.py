@@ -25,6 +25,7 @@ PRIOR = {"bias": -2.5, "length": 2.0, "linked": -7.0, "sentence": 0.7, "paragrap
 
 # What the markup adds to the log odds. Being unmarked counts only on a page that marks other text as content.
 _ZONE_ODDS = {Zone.UNMARKED: -6.0, Zone.MAIN: 2.0, Zone.ARTICLE: 5.0, Zone.FRAME: -8.0, Zone.FURNITURE: -12.0}
+_CONTENT_ZONES = (Zone.MAIN, Zone.ARTICLE)
 
 # The classifier's log odds are capped at this, so that clear markup outweighs them.
 _MAX_TEXT_ODDS = 5.0
@@ -79,12 +80,26 @@ def extract_text(pages: DataFrame, weights: Sequence[float] = tuple(PRIOR.values
 
 def main_text(html: str, weights: Sequence[float] = tuple(PRIOR.values())) -> str:
     """The content blocks of one page, one per line."""
-    blocks = blocks_of(html)
+    blocks = _around_lead_article(blocks_of(html))
     gains = np.rint(_RESOLUTION * _log_odds(blocks, weights)).astype(int).tolist()
     labels = cheapest_labels(gains, _smoothness_edges(blocks))
     return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
 
 
+def _around_lead_article(blocks: list[Block]) -> list[Block]:
+    """Where the articles with a headline hold most of the marked content, the rest, such as teasers, loses its mark."""
+    leads = {block.article for block in blocks if block.zone == Zone.ARTICLE and block.tag == "h1"}
+    lengths: Counter[bool] = Counter()
+    for block in blocks:
+        lengths[block.article in leads] += block.plain_length * (block.zone in _CONTENT_ZONES)
+    if lengths[True] <= lengths[False]:
+        return blocks
+    return [
+        block._replace(zone=Zone.UNMARKED) if block.zone in _CONTENT_ZONES and block.article not in leads else block
+        for block in blocks
+    ]
+
+
 def _features(blocks: list[Block]) -> np.ndarray:
     """A block's company is the plain text in its container, as a share of that in the page's fullest container.
 
@@ -93,7 +108,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
     plain: Counter[int] = Counter()
     for block in blocks:
         for container, share in zip(block.containers, (1, 0.5)):
-            plain[container] += share * len(block.text) * (1 - block.linked) * (block.zone != Zone.FURNITURE)
+            plain[container] += share * block.plain_length
     fullest = max([1, *plain.values()])
     rows = [
         (
@@ -111,7 +126,7 @@ def _features(blocks: list[Block]) -> np.ndarray:
 
 
 def _log_odds(blocks: list[Block], weights: Sequence[float]) -> np.ndarray:
-    has_marked_content = any(block.zone in (Zone.MAIN, Zone.ARTICLE) for block in blocks)
+    has_marked_content = any(block.zone in _CONTENT_ZONES for block in blocks)
     zone_odds = _ZONE_ODDS if has_marked_content else _ZONE_ODDS | {Zone.UNMARKED: 0.0}
     return (_features(blocks) @ weights).clip(max=_MAX_TEXT_ODDS) + [zone_odds[b.zone] for b in blocks]
 

@@ -15,18 +15,27 @@ _FURNITURE_WORDS = frozenset(
     consent gdpr notice alert popup modal overlay newsletter subscribe signup login search share sharing social
     skip werbung anzeige kommentar kommentare commentaire commentaires comentario comentarios publicidad""".split()
 )
+_FURNITURE_WORDS |= {
+    form.format(word)
+    for word in _FURNITURE_WORDS
+    for form in "main{} site{} sub{} top{} {}area {}bar {}box {}form {}links {}list {}slot {}unit {}wrapper".split()
+}
 _HEAD_WORDS = frozenset("header head masthead".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-# A name with one of these words describes the layout or a topic, as in "has-sidebar" or "tag-social".
-_DESCRIBING_WORDS = frozenset("has with without no and layout tag category".split())
+# A name with one of these words describes the layout, a topic or a state, as in "has-sidebar" or "menu-open".
+_DESCRIBING_WORDS = frozenset("has with without no and layout tag category open closed enabled disabled".split())
 
-# Headings that open the readers' comments or a list of other pages.
-_FURNITURE_HEADING = re.compile(
+# Furniture words that, in an id inside an article, more likely name the subject of a section.
+_SUBJECT_WORDS = frozenset("legal copyright search social popular side foot rail".split())
+
+# Headings that open the readers' comments, and those that open an advert or a list of other pages.
+_COMMENTS_HEADING = re.compile(
     r"(?:[0-9]+ |readers?'? )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)(?: \([0-9]+\))?:?"
-    r"|leave a (?:comment|reply)|(?:related|popular|more) (?:articles|posts|stories)|advertisement|sponsored",
+    r"|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
+_INSET_HEADING = re.compile(r"(?i)(?:related|popular|more) (?:articles|posts|stories)|advertisement|sponsored")
 
 _ATTRIBUTE = re.compile(r"""([^\s"'=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,22 +57,28 @@ class Zone(IntEnum):
     HIDDEN = 5
 
 
+def announces_comments(heading: str) -> bool:
+    """Whether the readers' comments follow this heading."""
+    return bool(_COMMENTS_HEADING.fullmatch(heading))
+
+
 def announces_furniture(heading: str) -> bool:
     """Whether the element that this heading opens is furniture, whatever its markup."""
-    return bool(_FURNITURE_HEADING.fullmatch(heading))
+    return announces_comments(heading) or bool(_INSET_HEADING.fullmatch(heading))
 
 
-def zone_inside(outer: Zone, tag: str, attributes: str) -> Zone:
-    """The zone of an element's text, given the zone around the element."""
+def zone_inside(outer: Zone, tag: str, attributes: str, is_wrapper: bool = False) -> Zone:
+    """The zone of an element's text, given the zone around it. No name makes furniture of the article's wrapper."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
     if hidden or outer == Zone.HIDDEN:
         return Zone.HIDDEN
 
     role = values.get("role", "").lower()
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    words = set().union(*(name for name in named if len(name) <= 4 and _DESCRIBING_WORDS.isdisjoint(name)))
+    in_id = _words_of(values.get("id", ""))
+    words = _words_of(values.get("class", "")) | (in_id - _SUBJECT_WORDS if outer == Zone.ARTICLE else in_id)
+    if is_wrapper:
+        words = words - _FURNITURE_WORDS
     if "main" in (tag, role):
         return Zone.ARTICLE if outer == Zone.ARTICLE else Zone.MAIN
     if outer == Zone.FURNITURE or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
@@ -77,3 +92,8 @@ def zone_inside(outer: Zone, tag: str, attributes: str) -> Zone:
     if (tag == "header" or words & _HEAD_WORDS) and not words & (_ARTICLE_WORDS - {"main", "content"}):
         return Zone.FRAME
     return Zone.MAIN if words & _ARTICLE_WORDS else outer
+
+
+def _words_of(names: str) -> set[str]:
+    named = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
+    return set().union(*(name for name in named if len(name) <= 4 and _DESCRIBING_WORDS.isdisjoint(name)))

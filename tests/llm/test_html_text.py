@@ -38,6 +38,18 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{FIRST}<span class="ad">Buy</span></p>
         <div class="advert"><p>{OTHER}</p></div><h2>Part</h2><p>Yes<p hidden>No{DETAILS}<p>{SECOND}</p>
         <form><p>{OTHER}</p><textarea><p>x</p></textarea><button>Send</button></form></article>""",
+    "wrapper named like furniture": f"""<div class="content-sidebar-wrap"><div class="content">{BODY}</div>
+        <div class="sidebar"><p>{OTHER}</p></div></div>""",
+    "inside widgets": f'<div class="widget"><div class="widget-container">{BODY}</div></div><footer>{OTHER}</footer>',
+    "headline in furniture": f'<div class="popup"><h1>Join</h1><p>{OTHER}</p></div><article>{BODY}</article>',
+    "states": f'<div class="menu-open"><nav>{LINKS}</nav><article class="comments-open">{BODY}</article></div>',
+    "joined names": f'<main>{BODY}<ol class="commentlist"><li>{OTHER}</ol><div class="adslot">{OTHER}</div></main>',
+    "section ids": f'<article><section id="legal-background">{BODY}</section></article><p id="legal">{OTHER}</p>',
+    "comments as articles": f"<article>{BODY}<div>{f'<article><b>kim</b><p>{OTHER}</p></article>' * 2}</div></article>",
+    "doubled article": f"<article><article>{BODY}</article></article>",
+    "comments without an element": f"<article>{BODY}<h2>Comments</h2><h3>kim</h3><p>{OTHER}</p></article>",
+    "teasers and a notice": f"""<main><div><p>{OTHER}</p></div><article>{BODY}</article>
+        <article><h3><a href="/next">Next story</a></h3><p>{OTHER}</p></article></main>""",
 }
 
 
@@ -63,6 +75,16 @@ def test_paragraphs_in_wrappers_of_their_own_belong_together():
     assert main_text(f"{LINKS}<div>{''.join(f'<div><p>{text}</p></div>' for text in texts)}</div>") == "\n".join(texts)
 
 
+def test_comments_end_with_their_section_or_their_parent():
+    start, comments = f"<article><p>{FIRST}</p>", f"<h2>Comments</h2><p>{OTHER}</p>"
+    assert main_text(f"{start}{comments}<h2>More</h2><p>{SECOND}</p>") == f"{FIRST}\nMore\n{SECOND}"
+    assert main_text(f"{start}<div><p>Yes</p>{comments}</div><p>{SECOND}</p>") == f"{FIRST}\nYes\n{SECOND}"
+
+
+def test_a_page_of_furniture_has_no_text():
+    assert main_text(f'<div class="navbar"><h1>Site</h1>{LINKS}</div><div class="notice"><p>{OTHER}</p></div>') == ""
+
+
 def test_a_doubtful_block_goes_with_its_neighbours():
     doubtful = '<div>see <a href="/a">the full list</a></div>'
     assert main_text(f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>") == f"{FIRST}\nsee the full list\n{SECOND}"
@@ -75,7 +97,9 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page) == "a&b <i> xyé 1 < 2 z\nnext\nend"
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>", "</b>", "<", '<a b="', "<!--", "<p>a", "<script>", "&#1", "1"])
+@pytest.mark.parametrize(
+    "unit", ["<div>x", "<b>", "</b>", "<", '<a b="', "<!--", "<p>a", "<script>", "&#1", "1", "<h1 id=ad>x"]
+)
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     main_text("&#" + unit * 20_000)
