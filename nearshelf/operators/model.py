@@ -133,6 +133,13 @@ def second_hand_neighbors(lists: DataFrame, model_size: int = MODEL_SIZE) -> Dat
     return continued.select(*EDGE, "similarity", "rank", "via_id")
 
 
+def changed_lists(old_lists: DataFrame, new_lists: DataFrame) -> DataFrame:
+    """The items whose new ``neighbors`` differ from their ``old`` ones. A missing list counts as empty."""
+    both = old_lists.withColumnRenamed("neighbors", "old").join(new_lists, "item_id", "full")
+    both = both.withColumns({name: F.coalesce(name, F.array()) for name in ("old", "neighbors")})
+    return both.where(F.col("old") != F.col("neighbors"))
+
+
 def side_by_side(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
     """Every edge of either model with its ``old_similarity`` and ``new_similarity``, null where absent."""
     old = old_edges.select(*EDGE, F.col("similarity").alias("old_similarity"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nearshelf.functions.times import utc
 from nearshelf.operators import model, profiling, similarity
 from nearshelf.plans import training
+from nearshelf.plans.erasure import ErasableStore
 from nearshelf.queries import shared_sql as sql
 from nearshelf.queries.imports import ratings_to_import
 from nearshelf.sources.dataset import Dataset, model_table
@@ -84,6 +85,23 @@ FULL JOIN ({MODEL_SQL}) later USING (item_id, neighbor_id)
 WHERE earlier.similarity IS DISTINCT FROM later.similarity"""
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model after the users who asked for it were erased from a copy of the ratings, beside its old values."""
+    data, store = Dataset(spark, data_dir), ErasableStore(spark, scratch_folder(spark, "erasure"))
+    store.create(data.table("rating_log"), data.table("user_ratings"))
+    old = model.edges_of(store.lists.read()).withColumnRenamed("similarity", "old_similarity")
+    store.erase(data.table("erasure_requests"))
+    return model.unpack(store.lists.read()).join(old, model.EDGE, "left")
+
+
+_REMAINING_LOG = "rating_log AS (SELECT * FROM main.rating_log ANTI JOIN erasure_requests USING (user_id))"
+
+MODEL_AFTER_ERASURE_SQL = f"""
+SELECT item_id, neighbor_id, later.similarity, later.rank, earlier.similarity AS old_similarity
+FROM (WITH {_REMAINING_LOG}, {sql.RATINGS}, {sql.model("ratings")} SELECT * FROM model) later
+LEFT JOIN ({MODEL_SQL}) earlier USING (item_id, neighbor_id)"""
+
+
 def train_corater_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The textbook variant of the model, whose norms run over each pair's common raters."""
     return similarity.train_on_common_raters(Dataset(spark, data_dir).ratings())

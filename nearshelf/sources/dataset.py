@@ -18,6 +18,7 @@ INPUT_TABLES = {
     "score_requests": schemas.SCORE_REQUESTS,
     "cart_lines": schemas.CART_LINES,
     "job_calls": schemas.JOB_CALLS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
 }
 
 

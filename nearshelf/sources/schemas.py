@@ -13,6 +13,7 @@ STORED_MODEL = f"item_id bigint, neighbors {NEIGHBORS}, written_at timestamp"
 SCORE_REQUESTS = "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp"
 CART_LINES = "cart_id bigint, user_id bigint, item_id bigint, added_at timestamp"
 JOB_CALLS = "call_id bigint, job string, argument string, k int"
+ERASURE_REQUESTS = "erasure_id bigint, user_id bigint, requested_at timestamp"
 
 # Tables that the jobs keep. RATINGS and TITLES are also the layouts of the imported CSV files.
 RATINGS = "user_id bigint, item_id bigint, rating double"

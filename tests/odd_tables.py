@@ -197,6 +197,12 @@ def _job_calls(rng: random.Random) -> list[tuple]:
     return [(call_id, *call) for call_id, call in enumerate(calls)]
 
 
+def _erasure_requests() -> list[tuple]:
+    askers = [LARGEST, SMALLEST, 0, 2001, 2001, None, 404]
+    rows = [(erasure_id, user, at(days=340)) for erasure_id, user in enumerate(askers)]
+    return rows + rows[:2]
+
+
 def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every input table, in no order."""
     rng = random.Random(seed)
@@ -211,6 +217,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "score_requests": _score_requests(rng, log),
         "cart_lines": _cart_lines(rng),
         "job_calls": _job_calls(rng),
+        "erasure_requests": _erasure_requests(),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
