@@ -5,16 +5,17 @@ item. The other raters bring pairs together as usual, and an item's last place a
 only dominant raters in common are then looked for by a vector search, which skips what cannot reach the bar.
 """
 
+from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import add_up, rounded
 from nearshelf.learning.vector_search import TIE, best_matches
 from nearshelf.operators.lone_pairs import BestLonePairs
 from nearshelf.operators.model import EDGE, top_neighbors
-from nearshelf.operators.pairs import completed, pair_totals, product
+from nearshelf.operators.pairs import Term, common_groups, completed, one, pair_totals, product
 from nearshelf.operators.skew import lookup
 from nearshelf.settings import BLOCK_ROWS
 from nearshelf.sources.scratch import materialize
@@ -22,6 +23,9 @@ from nearshelf.sources.scratch import materialize
 # The most raters that are carried as a dense vector. Any further ones are expanded like ordinary raters.
 MAX_DOMINANT = 32
 
+# The same where the number of common raters counts, as the vectors then grow with the combinations of those carried.
+MAX_IN_PATTERN = 6
+
 # Carrying a rater adds about this share to the cost of every other pair, which its own pairs must outweigh.
 _CARRYING_COST = 0.25
 
@@ -39,19 +43,46 @@ def nearest_neighbors(vectors: DataFrame, size: int, share: float = 1.0) -> Data
         totals = pair_totals(vectors, {"dot": product}, lone_pairs=BestLonePairs(size))
         return top_neighbors(_similarities(totals), size)
 
-    is_dominant, anchors = F.col("group_id").isin(dominant), [f"anchor_{n}" for n in range(len(dominant))]
-    dense = vectors.where(is_dominant).groupBy("item_id").pivot("group_id", dominant).sum("value")
-    dense, sparse = materialize(dense.toDF("item_id", *anchors).fillna(0.0)), vectors.where(~is_dominant)
-    totals = pair_totals(materialize(lookup(sparse, dense, "item_id", "left").fillna(0.0, anchors)), {"dot": product})
-    dot = add_up([F.col("dot"), *(F.col(anchor) * F.col(f"neighbor_{anchor}") for anchor in anchors)])
-    met = materialize(top_neighbors(_similarities(totals.withColumn("dot", dot)), size))
+    dense, anchors, sparse = _split(vectors, dominant)
+    totals = _met_pairs(sparse, dense.drop("pattern"), anchors, {"dot": product})
+    met = materialize(top_neighbors(_similarities(totals), size))
 
-    points = dense.select("item_id", F.array(*anchors).alias("vector"))
+    points = dense.select("item_id", F.array(*anchors).alias("vector"), F.array(*anchors).alias("query"))
     others = _similarities(completed(_dense_pairs(points, len(anchors), sparse, met, size, share), sparse))
     both = met.drop("rank").union(others).groupBy(*EDGE).agg(F.max("similarity").alias("similarity"))
     return top_neighbors(both, size)
 
 
+def nearest_by_support(
+    vectors: DataFrame, dominant: list[int], size: int, weight: Callable[[Column], Column]
+) -> DataFrame:
+    """Ranked edges with their ``support``, the number of common groups, by the cosine times ``weight(support)``.
+
+    An item's *pattern* is the dominant groups that it is in. The items of one pattern all have the same support there
+    with a given item. So each pattern gets axes of its own, on which the searching item's values are weighted.
+    """
+    dense, anchors, sparse = _split(vectors, dominant[:MAX_IN_PATTERN])
+    own = F.col("pattern")
+    in_common = F.bit_count(own.bitwiseAND(F.col("neighbor_pattern")))
+    totals = _met_pairs(sparse, dense, anchors, {"dot": product, "support": one})
+    support = F.col("support") + in_common
+    weighted = totals.withColumns({"dot": F.col("dot") * weight(support), "support": support})
+    met = materialize(top_neighbors(_similarities(weighted, "support"), size))
+
+    patterns = sorted(pattern for (pattern,) in dense.select("pattern").distinct().collect())
+    axes = [(pattern, F.col(anchor)) for pattern in patterns for n, anchor in enumerate(anchors) if pattern >> n & 1]
+    vector = F.array(*(F.when(own == pattern, value).otherwise(0.0) for pattern, value in axes))
+    query = F.array(*(value * weight(F.bit_count(own.bitwiseAND(pattern))) for pattern, value in axes))
+    points = dense.select("item_id", vector.alias("vector"), query.alias("query"))
+    found = _dense_pairs(points, len(axes), sparse, met, size, 1.0)
+
+    ends = dense.select("item_id", "pattern")
+    lone = lookup(found.join(common_groups(found, sparse), EDGE, "left_anti"), ends, "item_id")
+    lone = lookup(lone, ends.toDF("neighbor_id", "neighbor_pattern"), "neighbor_id").withColumn("support", in_common)
+    ranked = top_neighbors(met.drop("rank").union(_similarities(lone, "support")), size)
+    return ranked.select(*EDGE, "similarity", "rank", "support")
+
+
 def dominant_groups(members: DataFrame) -> list[int]:
     """The largest groups, as far as each causes more pairs than it costs to carry it."""
     oversized = members.where(F.col("group_size") > BLOCK_ROWS.of(members.sparkSession))
@@ -65,8 +96,24 @@ def dominant_groups(members: DataFrame) -> list[int]:
     return [group for place, (group, _) in enumerate(largest) if any(pays[place:])]
 
 
-def _similarities(totals: DataFrame) -> DataFrame:
-    return totals.select(*EDGE, rounded("dot").alias("similarity"))
+def _split(vectors: DataFrame, dominant: list[int]) -> tuple[DataFrame, list[str], DataFrame]:
+    """The dominant groups as a row per item with a bit of ``pattern`` each, their columns, and the other members."""
+    is_dominant, anchors = F.col("group_id").isin(dominant), [f"anchor_{n}" for n in range(len(dominant))]
+    dense = vectors.where(is_dominant).groupBy("item_id").pivot("group_id", dominant).sum("value")
+    pattern = add_up([F.shiftleft(F.isnotnull(anchor).cast("long"), n) for n, anchor in enumerate(anchors)])
+    dense = dense.toDF("item_id", *anchors).withColumn("pattern", pattern).fillna(0.0, anchors)
+    return materialize(dense), anchors, vectors.where(~is_dominant)
+
+
+def _met_pairs(sparse: DataFrame, dense: DataFrame, anchors: list[str], terms: dict[str, Term]) -> DataFrame:
+    """The totals of the pairs that ordinary groups bring together, with the dominant groups' share added to ``dot``."""
+    totals = pair_totals(materialize(lookup(sparse, dense, "item_id", "left").fillna(0, dense.columns[1:])), terms)
+    products = (F.col(anchor) * F.col(f"neighbor_{anchor}") for anchor in anchors)
+    return totals.withColumn("dot", add_up([F.col("dot"), *products]))
+
+
+def _similarities(totals: DataFrame, *kept: str) -> DataFrame:
+    return totals.select(*EDGE, rounded("dot").alias("similarity"), *kept)
 
 
 def _dense_pairs(
@@ -77,6 +124,7 @@ def _dense_pairs(
     bars = met.where(F.col("rank") == size).select("item_id", "similarity")
     limits = {
         "id": F.col("item_id"),
+        "vector": F.col("query"),
         "depth": F.zeroifnull("partners") + size + 1,
         "floor": F.greatest(F.col("similarity") - TIE, F.lit(LEAST_POSITIVE)),
     }

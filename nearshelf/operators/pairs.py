@@ -92,8 +92,16 @@ def pair_totals(
 
 
 def completed(pairs: DataFrame, rest: DataFrame) -> DataFrame:
-    """Add to each pair's ``dot`` its products in the ``rest`` of the vectors, by walking the shorter of the two."""
-    entries = materialize(rest.select("item_id", "group_id", "value"))
+    """Add to each pair's ``dot`` its products in the ``rest`` of the vectors."""
+    addition = F.sum(F.col("short_value") * F.col("long_value")).alias("addition")
+    additions = common_groups(pairs, rest).groupBy(*EDGE).agg(addition)
+    dot = F.col("dot") + F.zeroifnull("addition")
+    return pairs.join(additions, EDGE, "left").withColumn("dot", dot).drop("addition")
+
+
+def common_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """A row with both values for each group that a pair has in common, found by walking its shorter vector."""
+    entries = materialize(members.select("item_id", "group_id", "value"))
     lengths = entries.groupBy("item_id").agg(F.count("*").alias("length"))
     sized = lookup(pairs.select(*EDGE), lengths, "item_id")
     sized = lookup(sized, lengths.toDF("neighbor_id", "neighbor_length"), "neighbor_id")
@@ -101,10 +109,7 @@ def completed(pairs: DataFrame, rest: DataFrame) -> DataFrame:
     oriented = spread(sized, *EDGE).select(*EDGE, ends[0].alias("short_id"), ends[1].alias("long_id"))
 
     walked = lookup(oriented, entries.toDF("short_id", "group_id", "short_value"), "short_id")
-    common = lookup(walked, entries.toDF("long_id", "group_id", "long_value"), ["long_id", "group_id"])
-    additions = common.groupBy(*EDGE).agg(F.sum(F.col("short_value") * F.col("long_value")).alias("addition"))
-    dot = F.col("dot") + F.zeroifnull("addition")
-    return pairs.join(additions, EDGE, "left").withColumn("dot", dot).drop("addition")
+    return lookup(walked, entries.toDF("long_id", "group_id", "long_value"), ["long_id", "group_id"])
 
 
 def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:

@@ -14,7 +14,7 @@ from nearshelf.functions.numbers import require_positive, require_share, rounded
 from nearshelf.functions.times import micros
 from nearshelf.operators.lone_pairs import BestLonePairs, for_support
 from nearshelf.operators.model import EDGE, MODEL_SIZE, edges_of, top_neighbors
-from nearshelf.operators.nearest import nearest_neighbors
+from nearshelf.operators.nearest import dominant_groups, nearest_by_support, nearest_neighbors
 from nearshelf.operators.pairs import one, pair_totals, product
 from nearshelf.operators.ratings import centered
 from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, matching, with_group_size
@@ -63,6 +63,11 @@ def train(ratings: DataFrame, model_size: int = MODEL_SIZE, share: float = 1.0)
     return _nearest_by_cosine(centered_members(ratings), model_size, share)
 
 
+def train_centered(centered_ratings: DataFrame, model_size: int = MODEL_SIZE) -> DataFrame:
+    """The result of ``train`` from stored ratings that are centred already."""
+    return _nearest_by_cosine(_members(centered_ratings, F.col("centered")), model_size)
+
+
 def matrix(ratings: DataFrame) -> DataFrame:
     """Every pair of items with a common rater, once, whatever the sign of its similarity."""
     members = materialize(with_norm(centered_members(ratings)))
@@ -93,6 +98,9 @@ def train_on_common_raters(ratings: DataFrame, model_size: int = MODEL_SIZE, min
 def train_shrunk(ratings: DataFrame, model_size: int = MODEL_SIZE, shrinkage: float = 10.0) -> DataFrame:
     """Adjusted cosine times ``n / (n + shrinkage)`` for ``n`` common raters, so that evidence counts."""
     vectors = materialize(unit_length(centered_members(ratings)))
+    if len(dominant := dominant_groups(vectors)) > 1:
+        edges = nearest_by_support(vectors, dominant, model_size, lambda n: n / F.greatest(n + shrinkage, F.lit(1)))
+        return edges.withColumnRenamed("support", "common_raters")
     terms = {"common_raters": one, "cosine": product}
     totals = pair_totals(vectors, terms, lone_pairs=BestLonePairs(model_size, resolution=1e-9 * (1 + shrinkage)))
     raters = F.col("common_raters")
@@ -116,6 +124,10 @@ def train_on_carts(carts: DataFrame, model_size: int = MODEL_SIZE, min_carts: in
     memberships = materialize(carts.select(F.col("cart_id").alias("group_id"), "item_id", F.lit(1.0).alias("value")))
     cart_counts = memberships.groupBy("item_id").agg(F.sum("value").alias("carts"))
     members = materialize(lookup(with_group_size(memberships, "group_id"), cart_counts, "item_id"))
+    if len(dominant := dominant_groups(members)) > 1:
+        vectors = members.withColumn("value", 1 / F.sqrt("carts")).drop("carts")
+        edges = nearest_by_support(vectors, dominant, model_size, lambda n: (n >= min_carts).cast("double"))
+        return edges.withColumnRenamed("support", "together")
     totals = pair_totals(members, {"together": one}, lone_pairs=for_support(min_carts))
     cosine = rounded(F.col("together") / F.sqrt(F.col("carts") * F.col("neighbor_carts")))
     similarities = totals.where(F.col("together") >= min_carts).select(*EDGE, cosine.alias("similarity"), "together")
@@ -129,7 +141,8 @@ def retrain(lists: DataFrame, ratings: DataFrame, changed: DataFrame, model_size
     A full list that names such an item may need a successor from below its cut. Those two kinds of
     item are *stale* and have all their similarities recomputed. Any other list keeps its entries
     for items that are not stale and is offered the recomputed ones, as similarity is symmetric.
-    Only the raters of stale items take part.
+    Only the raters of stale items take part. Several dominant ones among them would offer every stale item to
+    nearly all lists, so the model is then trained afresh.
     """
     moved = changed.select("item_id").distinct()
     full_lists = edges_of(lists.where(F.array_size("neighbors") >= model_size))
@@ -142,6 +155,8 @@ def retrain(lists: DataFrame, ratings: DataFrame, changed: DataFrame, model_size
     involved = _members(matching(ratings, raters, ["user_id"]), F.col("centered")).where(F.col("value") != 0)
     vectors = lookup(involved, items, "item_id", other_bytes=items.count() * NARROW_ROW_BYTES)
     flagged = materialize(vectors.withColumn("value", F.col("value") / F.col("norm")).drop("norm"))
+    if len(dominant_groups(flagged)) > 1:
+        return train_centered(ratings, model_size)
     totals = pair_totals(flagged, {"cosine": product}, only="stale", lone_pairs=BestLonePairs(model_size))
     fresh = totals.withColumn("similarity", rounded("cosine")).where(F.col("similarity") > 0)
     forward = F.struct(*EDGE, "similarity")

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from nearshelf import settings
-from nearshelf.operators import copies, nearest, similarity
+from nearshelf.operators import copies, model, nearest, similarity
+from nearshelf.operators.ratings import centered
 from nearshelf.operators.similar_users import similar_users
 from nearshelf.queries import approximate, ratings, shared_sql, training
 from nearshelf.sources.dataset import Dataset
@@ -72,6 +73,56 @@ def test_several_raters_of_the_whole_catalogue_do_not_cause_all_pairs(spark, dom
     assert share < 1 or found.neighbor_id.tolist() == best.ravel().tolist()
 
 
+def lists_from_few_pairs(spark, train, known: pd.DataFrame, exact: pd.DataFrame) -> pd.DataFrame:
+    """The ten best edges of each item, checked against all similarities and for the number of pairs formed."""
+    session = spark.newSession()
+    session.conf.set(settings.BLOCK_ROWS.key, 32)
+    with mock.patch.object(nearest, "_similarities", wraps=nearest._similarities) as formed:
+        found = train(session.createDataFrame(known), 10).toPandas().sort_values(["item_id", "rank"])
+    assert 0 < sum(call.args[0].count() for call in formed.call_args_list) < 0.05 * len(exact) ** 2
+
+    edges = exact.rename_axis(columns="neighbor_id").stack().rename("similarity").reset_index()
+    ranked = edges[edges.similarity > 0].sort_values(["item_id", "similarity"], ascending=[True, False], kind="stable")
+    best = ranked.groupby("item_id").head(10)
+    assert np.allclose(found[best.columns], best, rtol=0, atol=2e-9)
+    return found
+
+
+def common_counts(known: pd.DataFrame) -> pd.DataFrame:
+    has_rated = pd.crosstab(known.user_id, known.item_id).astype(float)
+    return has_rated.T @ has_rated
+
+
+def test_shrunk_lists_with_several_dominant_raters(spark):
+    known = random_ratings(1000, 1000, 800, 700, 600, *[6] * 500)
+    matrix, common = brute_force.centered_matrix(known).fillna(0.0), common_counts(known)
+    unit = matrix / np.sqrt((matrix**2).sum())
+    exact = (unit.T @ unit * common / (common + 10) * (1 - np.eye(len(common)))).round(9)
+    found = lists_from_few_pairs(spark, similarity.train_shrunk, known, exact)
+    assert (found.common_raters == brute_force.cells(common, found.item_id, found.neighbor_id)).all()
+
+
+def test_cart_lists_with_several_huge_carts(spark):
+    known = random_ratings(1000, 900, 800, 700, *[6] * 500)
+    common = common_counts(known)
+    carts = np.diag(common)
+    exact = (common * (common >= 2) / np.sqrt(np.outer(carts, carts)) * (1 - np.eye(len(common)))).round(9)
+    found = lists_from_few_pairs(spark, similarity.train_on_carts, known.rename(columns={"user_id": "cart_id"}), exact)
+    assert (found.together == brute_force.cells(common, found.item_id, found.neighbor_id)).all()
+
+
+def test_retraining_with_several_dominant_raters(spark):
+    known = random_ratings(1000, 1000, 1000, *[6] * 500)
+
+    def take_in_user_9(table, size: int):
+        earlier = similarity.matrix(table.where("user_id != 9")).select(*model.EDGE, "similarity")
+        earlier = earlier.union(earlier.select("neighbor_id", "item_id", "similarity"))
+        lists = model.pack(model.top_neighbors(earlier, size))
+        return similarity.retrain(lists, centered(table), table.where("user_id = 9"), size)
+
+    lists_from_few_pairs(spark, take_in_user_9, known, brute_force.cosines(brute_force.centered_matrix(known)))
+
+
 def test_rater_estimates_are_close(setup):
     exact = f"""WITH {shared_sql.USABLE}
     SELECT item_id, coalesce(month, 'all') AS period, count(DISTINCT user_id) AS exact
