@@ -21,6 +21,9 @@ def _between_digits(*separators: str) -> list[str]:
     return ["".join(parts) for parts in product(string.digits, separators, string.digits)]
 
 
+# Countries whose bank accounts are recognised without a cue word.
+_IBAN_COUNTRIES = "at be ch cz de dk es fi fr gb gr hu ie it lu nl no pl pt ro se".split()
+
 # Each kind of personal data with its parser and anchors. Spans that start together are listed in this order.
 _RULES = {
     "email": (parse.email, ["@"]),
@@ -34,7 +37,10 @@ _RULES = {
     "ip_six": (parse.ipv6, [f":{digit}" for digit in string.digits + "abcdef"]),
     "street_address": (parse.street_address, [" street", " avenue", " road", " lane", " boulevard"]),
     "local_phone": (parse.local_phone, ["tel", "phone", "telephone", "mobile", "fax"]),
-    "iban": (parse.iban, ["iban"]),
+    "national_phone": (parse.national_phone, _between_digits("-")),
+    "social_security": (parse.social_security, _between_digits("-")),
+    "adjoined_card": (parse.adjoined_card, [str(issuer) for issuer in range(22, 66)]),
+    "iban": (parse.iban, ["iban", *map("".join, product(_IBAN_COUNTRIES, string.digits))]),
     "account": (parse.account, ["account", "acct", "customer", "passport", "ssn", "konto", "compte", "cuenta"]),
     "access_key": (parse.access_key, list(parse.KEY_FORMATS)),
     "secret": (parse.secret, ["password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key"]),

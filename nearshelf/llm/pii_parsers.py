@@ -29,6 +29,16 @@ _SECRET = re.compile(r"[^\s\"',;<>]*+")
 _IBAN_GROUPS = re.compile(r"[a-z]{2}[0-9]{2}(?: ?[a-z0-9]){11,30}+")
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.,-])[0-9]{1,5}[a-z]?((?: [^\W\d]+\.?){1,3})\Z")
 
+# The ways of writing a payment card, a North American phone number and a US social security number.
+_CARD_LAYOUT = re.compile(r"[0-9]{4}([ -]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?!\w)")
+_PHONE_LAYOUT = re.compile(
+    r"(?<![\w+-])(?<!\+[0-9] )(?<!\+[0-9]{2} )(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}-)[0-9]{3}-[0-9]{4}(?!-?\w)"
+)
+_SOCIAL_SECURITY_LAYOUT = re.compile(r"(?<![\w+-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?!-?\w)")
+
+# How far from a hyphen the last two may reach.
+_LAYOUT_REACH = 12
+
 # The prefixes of well-known access keys, each with the form of what follows.
 KEY_FORMATS = {
     "akia": re.compile(r"[a-z0-9]{16}(?![a-z0-9])"),
@@ -77,6 +87,17 @@ def _value_after(text: str, start: int, end: int, separator: re.Pattern) -> int
     return found.end() if found else None
 
 
+def _passes_luhn(digits: list[int]) -> bool:
+    return (sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+
+
+def _laid_out(layout: re.Pattern, text: str, at: int, floor: int) -> Parsed:
+    """A layout near the anchor. It is matched a second time because the search does not see what follows its reach."""
+    near = layout.search(text, max(floor, at - _LAYOUT_REACH), at + _LAYOUT_REACH)
+    found = near and layout.match(text, near.start())
+    return (*found.span(), True) if found else None
+
+
 def email(text: str, start: int, end: int, floor: int) -> Parsed:
     """An ASCII local part, the at-sign and at least two domain labels."""
     first = _back(text, start, floor, _LOCAL_PART.__contains__)
@@ -95,8 +116,16 @@ def card(text: str, start: int, end: int, floor: int) -> Parsed:
     """Digits with single spaces or hyphens between them; valid with 14 to 19 digits that pass the Luhn check."""
     last = _GROUPED_DIGITS.match(text, end).end()
     digits = _digits(text[start:last]) if 14 <= last - start <= 37 else []
-    total = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return start, last, 14 <= len(digits) <= 19 and total % 10 == 0
+    return start, last, 14 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def adjoined_card(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A card in a usual layout beside other digits, such as its expiry date, which ``card`` reads as one number."""
+    found = _starts_word(text, start) and _CARD_LAYOUT.match(text, start)
+    if not found or not _passes_luhn(_digits(found[0])):
+        return None
+    sides = text[max(start - 2, 0) : start][::-1], text[found.end() : found.end() + 2]
+    return start, found.end(), any(_GROUPED_DIGITS.match(side).end() for side in sides)
 
 
 def phone(text: str, start: int, end: int, floor: int) -> Parsed:
@@ -113,6 +142,16 @@ def local_phone(text: str, start: int, end: int, floor: int) -> Parsed:
     return first, first + len(number), 7 <= len(_digits(number)) <= 15
 
 
+def national_phone(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A North American number without a country code, which its layout gives away."""
+    return _laid_out(_PHONE_LAYOUT, text, start, floor)
+
+
+def social_security(text: str, start: int, end: int, floor: int) -> Parsed:
+    """Three, two and four digits between hyphens, outside the ranges that are never issued."""
+    return _laid_out(_SOCIAL_SECURITY_LAYOUT, text, start, floor)
+
+
 def international_email(text: str, start: int, end: int, floor: int) -> Parsed:
     """An address with letters beyond ASCII, of which ``email`` sees at most a part."""
     first = _back(text, start, floor, lambda character: character.isalnum() or character in _LOCAL_PART)
@@ -169,9 +208,9 @@ def street_address(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Parsed:
-    """The longest run of whole groups after the cue that passes the mod-97 check."""
-    first = _value_after(text, start, end, _AFTER_CUE)
-    if first is None or not (groups := _IBAN_GROUPS.match(text, first)):
+    """The longest run of whole groups, from a country code or after the cue, that passes the mod-97 check."""
+    first = start if text[end - 1] in _DIGITS else _value_after(text, start, end, _AFTER_CUE)
+    if first is None or not _starts_word(text, first) or not (groups := _IBAN_GROUPS.match(text, first)):
         return None
     for last in range(groups.end(), first, -1):
         code = text[first:last].replace(" ", "")
