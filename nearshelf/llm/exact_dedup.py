@@ -19,7 +19,7 @@ from nearshelf.llm.quotient_filter import QuotientFilter
 from nearshelf.llm.ragged import run_offsets
 from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup
 from nearshelf.settings import SHUFFLE_PARTITIONS
-from nearshelf.sources.scratch import materialize
+from nearshelf.sources.scratch import materialize, materialize_as_table
 
 FINGERPRINT_BITS = 56
 
@@ -27,6 +27,9 @@ FINGERPRINT_BITS = 56
 _BUILD_ROWS = 2**20
 _MERGE_WIDTH = 1024
 
+# The most rows for each range of fingerprints, which bounds a merged filter whatever the session's partition count.
+_SHARD_ROWS = 2**22
+
 _FILTERS = (
     "shard long, bits long, remainder_bits long, slot_bytes long, "
     "occupieds binary, run_ends binary, counters binary, slots binary"
@@ -41,13 +44,13 @@ def mark_copies(docs: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS) -> Da
     """
     routed = _with_repeated(docs.select("doc_id", "text"), "repeated", fingerprint_bits)
     digest = F.sha2(_text_bytes(), 256).alias("text_sha256")
-    routed = materialize(routed.select("doc_id", digest, F.when(F.col("repeated"), _text_bytes()).alias("bytes")))
+    suspected = {"fingerprint": _fingerprint(fingerprint_bits), "bytes": _text_bytes()}
+    evidence = (F.when(F.col("repeated"), value).alias(name) for name, value in suspected.items())
+    routed = materialize_as_table(routed.select("doc_id", digest, *evidence))
 
-    singles = routed.where(F.isnull("bytes")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
-    suspects = routed.where(F.isnotnull("bytes"))
-    groups = suspects.groupBy("bytes").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    singles = routed.where(F.isnull("fingerprint")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
+    marked = _verified(routed.where(F.isnotnull("fingerprint"))).unionByName(singles)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    marked = lookup(suspects, groups, "bytes").unionByName(singles)
     return marked.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 
@@ -64,7 +67,8 @@ def repeated_fingerprints(docs: DataFrame, bits: int = FINGERPRINT_BITS) -> Data
     """Every ``fingerprint`` that more than one row has."""
     if not 1 <= bits <= 63:
         raise ValueError("a fingerprint has 1 to 63 bits")
-    stored_bits = max(bits - SHUFFLE_PARTITIONS.of(docs.sparkSession).bit_length(), 0)
+    shard_count = max(SHUFFLE_PARTITIONS.of(docs.sparkSession), docs.count() // _SHARD_ROWS)
+    stored_bits = max(bits - shard_count.bit_length(), 0)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for seen in batched(chain.from_iterable(batch[0].to_numpy().tolist() for batch in batches), _BUILD_ROWS):
@@ -89,6 +93,23 @@ def repeated_fingerprints(docs: DataFrame, bits: int = FINGERPRINT_BITS) -> Data
     return filters.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, "fingerprint long")
 
 
+def _verified(suspects: DataFrame) -> DataFrame:
+    """Add ``keep_id`` and ``group_size`` of the rows with equal ``bytes``.
+
+    Each task sends a text once, however many copies it holds. A fingerprint that proves to have a single text then
+    stands for it, so only the rows of colliding fingerprints carry their bytes to fetch the answer.
+    """
+    totals = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    texts = materialize_as_table(suspects.groupBy("fingerprint", "bytes").agg(*totals))
+    collisions = materialize_as_table(texts.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    size = collisions.count() * NARROW_ROW_BYTES
+    marked = lookup(suspects, lookup(texts.drop("bytes"), collisions, "fingerprint", "left_anti", size), "fingerprint")
+    if not size:
+        return marked
+    colliding = (lookup(rows, collisions, "fingerprint", "left_semi", size) for rows in (suspects, texts))
+    return marked.unionByName(lookup(*colliding, ["fingerprint", "bytes"]))
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
