@@ -6,7 +6,7 @@ import pytest
 
 from nearshelf import settings
 from nearshelf.session import local_session
-from tests import odd_tables
+from tests import odd_tables, skewed_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +37,20 @@ def cramped(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def sharded(spark):
+    """A session in which a few thousand ratings are too many to broadcast, and fill several shards."""
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES.key, 10_000)
+    session.conf.set(settings.SHARD_ROWS.key, 2000)
+    return session
+
+
+@pytest.fixture(scope="session")
+def skewed_dir(spark, tmp_path_factory) -> str:
+    return odd_tables.write_tables(tmp_path_factory.mktemp("skewed"), skewed_tables.skewed_rows())
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
