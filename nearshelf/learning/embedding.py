@@ -2,7 +2,8 @@
 
 The vectors span the leading singular subspace of the degree-normalized user-item matrix (Cremonesi et
 al., 2010; Shen et al., 2021), found by subspace iteration. Each sweep is two joins and two sums; only a
-matrix of ``DIMENSIONS`` squared numbers leaves the cluster.
+matrix of ``DIMENSIONS`` squared numbers leaves the cluster. Where the vectors are too many to broadcast, the users
+are dealt into shards once, and a sweep takes both sums within each shard (see ``owner_shards``).
 """
 
 import math
@@ -17,9 +18,12 @@ from nearshelf.functions.numbers import require_positive
 from nearshelf.learning import vector_search
 from nearshelf.learning.factors import starting_vector
 from nearshelf.learning.kernels import times_matrix
+from nearshelf.learning.sweep_kernels import through_users
 from nearshelf.operators.ordering import top_per_group
+from nearshelf.operators.owner_shards import OwnerShards
 from nearshelf.operators.ratings import PAIR
-from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup
+from nearshelf.operators.skew import NARROW_ROW_BYTES, fits_broadcast, lookup
+from nearshelf.settings import SHARD_ROWS
 from nearshelf.sources.scratch import materialize
 
 DIMENSIONS = 16
@@ -70,27 +74,41 @@ def embed(pairs: DataFrame, sweeps: int = 4) -> Embedding:
     a dimension for themselves.
     """
     require_positive(sweeps=sweeps)
-    pairs = materialize(pairs.select(*PAIR))
-    count, *sizes = pairs.agg(F.count("*"), *map(F.count_distinct, PAIR)).first()
-    rows = dict(zip(PAIR, sizes))
-    weight = f"(1 / sqrt(ratings + {count / max(rows['item_id'], 1)}D))"
-
-    def gather(side: str, vectors: DataFrame, factor: str) -> DataFrame:
+    spark, pairs = pairs.sparkSession, materialize(pairs.select(*PAIR), release_shuffles=True)
+    items = materialize(pairs.groupBy("item_id").agg(F.count("*").alias("ratings")), release_shuffles=True)
+    rows = {"user_id": pairs.select("user_id").distinct().count(), "item_id": items.count()}
+    weight = f"(1 / sqrt(ratings + {pairs.count() / max(rows['item_id'], 1)}D))"
+    total = vector_of("sum(vector[{axis}])", DIMENSIONS).alias("vector")
+    is_small = fits_broadcast(spark, max(rows.values()) * _VECTOR_ROW_BYTES)
+    shards = None if is_small else OwnerShards.of(pairs, "user_id", SHARD_ROWS.of(spark) / 2)
+
+    def gather(part: DataFrame, side: str, vectors: DataFrame) -> DataFrame:
         other = vectors.columns[0]
-        known = lookup(pairs, vectors.select(other, "vector"), other, other_bytes=rows[other] * _VECTOR_ROW_BYTES)
-        total = vector_of("sum(vector[{axis}])", DIMENSIONS)
-        sums = known.groupBy(side).agg(F.count("*").alias("ratings"), total.alias("vector"))
-        return sums.withColumn("vector", _scaled(factor))
-
-    def users_from(basis: DataFrame) -> DataFrame:
-        return gather("user_id", basis.withColumn("vector", _scaled(weight)), "1 / ratings")
+        known = lookup(part, vectors.select(other, "vector"), other, other_bytes=rows[other] * _VECTOR_ROW_BYTES)
+        return known.groupBy(side).agg(F.count("*").alias("ratings"), total)
+
+    def by_joins(part: DataFrame, side: str, vectors: DataFrame) -> DataFrame:
+        users = gather(part, "user_id", vectors).withColumn("vector", _scaled("1 / ratings"))
+        return users if side == "user_id" else gather(part, side, users)
+
+    def swept(side: str, basis: DataFrame) -> DataFrame:
+        vectors = basis.select("item_id", _scaled(weight).alias("vector"))
+        if shards is None:
+            return by_joins(pairs, side, vectors)
+        schema = f"{side} bigint, ratings bigint, vector array<double>"
+        sums = shards.meet(vectors, through_users(side, DIMENSIONS), schema)
+        if shards.rest is not None:
+            sums = sums.union(by_joins(shards.rest, side, vectors))
+        if side == "user_id":
+            return sums
+        return sums.repartition(side).groupBy(side).agg(F.sum("ratings").alias("ratings"), total)
 
-    items = pairs.groupBy("item_id").agg(F.count("*").alias("ratings"))
     items = items.withColumn("vector", starting_vector("item_id", DIMENSIONS))
     for _ in range(sweeps):
-        items = _orthonormal(materialize(gather("item_id", users_from(items), weight)))
+        items = swept("item_id", items).withColumn("vector", _scaled(weight))
+        items = _orthonormal(materialize(items, release_shuffles=True))
     return Embedding(
-        users_from(items).withColumnRenamed("user_id", "id"),
+        swept("user_id", items).withColumnRenamed("user_id", "id"),
         items.withColumn("vector", _scaled(f"1 / {weight}")).withColumnRenamed("item_id", "id"),
     )
 
