@@ -4,61 +4,52 @@ Similarities treat neighbours as independent, so three near-identical ones count
 that are fitted jointly do not (Bell and Koren, 2007).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearshelf.functions.numbers import rounded
+from nearshelf.learning import weight_kernels
 from nearshelf.learning.kernels import solve_sparse_ridge
+from nearshelf.operators import pair_kernels, parcels
+from nearshelf.operators.item_shards import ItemShards
 from nearshelf.operators.model import EDGE
-from nearshelf.operators.ratings import PAIR, centered
-from nearshelf.operators.scoring import rated_neighbors
-from nearshelf.operators.skew import block_of, spread
-from nearshelf.settings import BLOCK_ROWS
-from nearshelf.sources.scratch import materialize
+from nearshelf.operators.similarity import centered_members
+from nearshelf.operators.skew import spread
 
-
-def _numbered(lists: DataFrame, values: DataFrame) -> DataFrame:
-    """The lists with each neighbour as a ``variable`` from 1, beside the number of the item's own ``raters``."""
-
-    def as_variable(entry: Column, place: Column) -> Column:
-        return F.struct(entry.neighbor_id.alias("neighbor_id"), (place + 1).alias("variable"), "raters")
-
-    counted = lists.join(values.groupBy("item_id").agg(F.count("*").alias("raters")), "item_id", "left")
-    return counted.select("item_id", F.transform("neighbors", as_variable).alias("neighbors"))
-
-
-def _products(values: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per item and two variables, where 0 is the item itself, the ``total`` of their products over its raters.
-
-    An item's raters are kept together in blocks, so that its products are summed before they are shuffled.
-    """
-    rated = rated_neighbors(values.withColumnRenamed("rating", "target"), lists, values)
-    blocked = rated.withColumn("block", block_of("user_id", "raters", BLOCK_ROWS.of(values.sparkSession)))
-    per_rater = spread(blocked, "item_id", "block").groupBy(*PAIR, "block", "target")
-    samples = per_rater.agg(F.collect_list(F.struct("variable", "rating")).alias("inputs"))
-    with_target = F.array_append("inputs", F.struct(F.lit(0).alias("variable"), F.col("target").alias("rating")))
-    return (
-        samples.select("item_id", "inputs", F.inline(with_target).alias("row", "left"))
-        .select("item_id", "row", "left", F.inline("inputs").alias("column", "right"))
-        .where(F.col("row") <= F.col("column"))
-        .groupBy("item_id", "row", "column")
-        .agg(F.sum(F.col("left") * F.col("right")).alias("total"), F.count("*").alias("samples"))
-    )
+_WEIGHTS = "item_id bigint, neighbor_id bigint, weight double, common_raters bigint"
+_CELLS = "item_id bigint, row int, column int, total double, samples bigint"
 
 
 def learn_weights(ratings: DataFrame, lists: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Per edge, the ``weight`` that best predicts the item's centred ratings, and its ``common_raters``.
 
-    An item's raters enter only through sums of products, so the task that solves an item receives at most
-    one number per two entries of its list, however popular the item is.
+    An ordinary item is fitted in its shard, which holds all ratings of its raters (see ``item_shards``). The raters
+    of a hot item enter only through sums of products, so the task that solves it receives at most one number per
+    two entries of its list, however popular the item is.
     """
     if penalty <= 0:
         raise ValueError(f"penalty must be above 0, not {penalty}")
-    values = materialize(centered(ratings).select(*PAIR, F.col("centered").alias("rating")))
-    lists = materialize(_numbered(lists, values))
+    shards = ItemShards.of(centered_members(ratings))
+    users = shards.by_group(shards.members)
+    ends = [F.col("item_id").cast("long"), F.col("neighbors.neighbor_id").cast("array<long>")]
+    lists = lists.where(F.array_size("neighbors") > 0).select(*ends).toDF(*EDGE)
+
+    ordinary = parcels.packed(lists.where(~shards.is_hot()).withColumn("shards", F.array(shards.shard())), "lists")
+    sent = users.mapInArrow(pair_kernels.pack_groups, parcels.PARCELS).union(ordinary)
+    edges = parcels.deliver(sent, shards.shards, weight_kernels.fit_lists(penalty), _WEIGHTS)
+    if shards.hot:
+        edges = edges.union(_fit_hot(users, lists.where(shards.is_hot()), penalty))
+    return edges.withColumn("weight", rounded("weight"))
+
+
+def _fit_hot(users: DataFrame, lists: DataFrame, penalty: float) -> DataFrame:
+    """The few lists go to the raters. Variable 0 of their products is the item itself, and its neighbours follow."""
+    held = users.sparkSession.sparkContext.broadcast(lists.toArrow())
+    partial = users.mapInArrow(weight_kernels.partial_products(held), _CELLS)
+    products = partial.groupBy("item_id", "row", "column").agg(*(F.sum(x).alias(x) for x in ("total", "samples")))
     with_the_item = F.when(F.col("row") == 0, F.struct("column", "samples"))
     systems = (
-        spread(_products(values, lists), "item_id")
+        spread(products, "item_id")
         .groupBy("item_id")
         .agg(
             F.collect_list(F.struct("row", "column", "total")).alias("cells"),
@@ -66,9 +57,10 @@ def learn_weights(ratings: DataFrame, lists: DataFrame, penalty: float = 10.0) -
         )
     )
     solved = systems.select("item_id", "common", solve_sparse_ridge(F.col("cells"), penalty).alias("weights"))
-    edges = lists.join(solved, "item_id", "left").select("item_id", "common", "weights", F.inline("neighbors"))
+    numbered = F.posexplode("neighbor_id").alias("place", "neighbor_id")
+    edges = lists.join(solved, "item_id", "left").select("item_id", "common", "weights", numbered)
     return edges.select(
         *EDGE,
-        rounded(F.zeroifnull(F.try_element_at("weights", "variable"))).alias("weight"),
-        F.zeroifnull(F.try_element_at("common", "variable")).alias("common_raters"),
+        F.zeroifnull(F.get("weights", "place")).alias("weight"),
+        F.zeroifnull(F.try_element_at("common", F.col("place") + 1)).alias("common_raters"),
     )
