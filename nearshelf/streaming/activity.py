@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearshelf.functions.times import micros, utc_date
@@ -13,14 +13,15 @@ from nearshelf.operators.audiences import LIKED
 from nearshelf.operators.keyed import upsert
 from nearshelf.operators.ordering import top_per_group
 from nearshelf.operators.ratings import PAIR, has_both_ids, usable
-from nearshelf.operators.skew import lookup, matching
+from nearshelf.operators.skew import lookup, matching, task_count
 from nearshelf.sources import schemas
 from nearshelf.sources.scratch import materialize
 from nearshelf.sources.tables import Batch, Table
-from nearshelf.streaming.job import StreamJob, first_arrivals
+from nearshelf.streaming.job import StreamJob
 
-# The stretch of time, in microseconds, that one partition of stored history covers.
-_PERIOD = micros(timedelta(days=14))
+# The stretch of time, in days and in microseconds, that one partition of stored history covers.
+_PERIOD_DAYS = 14
+_PERIOD = micros(timedelta(days=_PERIOD_DAYS))
 
 _log = logging.getLogger(__name__)
 
@@ -40,15 +41,20 @@ class TrendingItemsJob(StreamJob):
     """Keeps, for a window that starts at every UTC midnight, the items liked by the most users.
 
     Whether a like is late depends on its own two times and not on a watermark, so batching cannot change a
-    chart. Spark's state tells which fans are new. Counts only grow, so a new chart is drawn from the old
-    chart and the counts that a batch has changed.
+    chart. The likes are stored by time, and a batch has the fans of its items counted again in the windows that it
+    spans; the stream itself keeps no state. Counts only grow, so a new chart is drawn from the old chart and
+    the greatest of those counts.
     """
 
     size: int = 10
     window_days: int = 7
     max_delay: timedelta = timedelta(days=7)
 
-    output_mode = "update"
+    @property
+    def likes(self) -> Table:
+        """The days on which each user liked each item."""
+        schema = "user_id bigint, item_id bigint, day date"
+        return self._table("likes", schema, partitioning=f"floor(unix_date(day) / {_PERIOD_DAYS})")
 
     @property
     def counts(self) -> Table:
@@ -72,20 +78,36 @@ class TrendingItemsJob(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         likes = usable(stream).where((F.col("rating") >= LIKED) & ~self._is_late())
-        days = likes.select(*PAIR, utc_date("rated_at").alias("day"))
-        starts = F.array(*(F.date_sub("day", back) for back in range(self.window_days)))
-        return first_arrivals(days.select(*PAIR, F.explode(starts).alias("window_start")))
+        return likes.select(*PAIR, utc_date("rated_at").alias("day"))
 
     def apply(self, batch: DataFrame, version: Batch) -> None:
-        key = ["window_start", "item_id"]
-        first, last = batch.agg(F.min("window_start"), F.max("window_start")).first()
-        is_touched = F.col("window_start").between(F.lit(first), F.lit(last))
-        gains = batch.groupBy(*key).count().join(self.counts.read().where(is_touched), key, "left")
-        self.counts.upsert(gains.withColumn("fans", F.zeroifnull("fans") + F.col("count")), version)
-
-        changed = self.counts.written_since(self.counts.versions()[-1].number)
-        contenders = upsert(self.charts.read().drop("rank"), changed, key).where(is_touched)
-        self.charts.upsert(top_per_group(contenders, ["window_start"], [F.desc("fans"), "item_id"], self.size), version)
+        earliest, last = batch.agg(F.min(F.unix_date("day")), F.max(F.unix_date("day"))).first()
+        if last is None:
+            return
+        self.likes.append(batch.distinct(), version)
+        first, latest = earliest - self.window_days + 1, last + self.window_days - 1
+        stored = self.likes.read(range(first // _PERIOD_DAYS, latest // _PERIOD_DAYS + 1))
+        nearby = stored.where(F.unix_date("day").between(first, latest))
+        likes = matching(nearby, materialize(batch.select("item_id").distinct()), ["item_id"])
+        is_touched = F.unix_date("window_start").between(first, last)
+        self.counts.upsert(self._fans(likes, nearby.count()).where(is_touched), version)
+
+        def chart(counts: DataFrame) -> DataFrame:
+            return top_per_group(counts, ["window_start"], [F.desc("fans"), "item_id"], self.size)
+
+        risen = materialize(chart(self.counts.written_since(self.counts.versions()[-1].number)))
+        contenders = upsert(self.charts.read().where(is_touched), risen, self.counts.keys)
+        self.charts.upsert(chart(contenders.drop("rank")), version)
+
+    def _fans(self, likes: DataFrame, rows: int) -> DataFrame:
+        """A like counts in those of its windows that do not hold the same user's previous like of the item."""
+        previous = F.lag("day").over(Window.partitionBy(*PAIR).orderBy("day"))
+        since = F.greatest(F.date_sub("day", self.window_days - 1), F.date_add(previous, 1))
+        spans = likes.withColumn("since", since).where("since <= day").groupBy("item_id", "since", "day").count()
+        placed = spans.repartition(task_count(self.spark, rows * self.window_days), "item_id")
+        starts = placed.withColumn("start", F.explode(F.sequence(F.unix_date("since"), F.unix_date("day"))))
+        windows = starts.groupBy("item_id", F.date_from_unix_date("start").alias("window_start"))
+        return windows.agg(F.sum("count").alias("fans"))
 
     def result(self) -> DataFrame:
         late = self.late_rows().count()
