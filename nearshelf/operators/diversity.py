@@ -3,39 +3,22 @@
 The method is that of Carbonell and Goldstein (1998).
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.functions.arrays import let, once, ranked_list
-from nearshelf.functions.numbers import as_long, require_positive, rounded
-from nearshelf.operators.carts import shortlist
-from nearshelf.operators.fanout import ENTRY_BYTES
-from nearshelf.operators.skew import lookup
-from nearshelf.sources.schemas import NEIGHBORS
+from nearshelf.functions.numbers import require_positive
+from nearshelf.operators import parcels
+from nearshelf.operators.carts import unranked_shortlist
+from nearshelf.operators.diversity_kernels import take_turn
+from nearshelf.operators.owner_shards import routes_of
+from nearshelf.settings import SHARD_ROWS
 from nearshelf.sources.scratch import materialize
 
-_PICK = "struct<item_id: bigint, score: double, gain: double>"
-
-
-def _best_remaining(penalty: float) -> Column:
-    """The next pick from ``pool``, given the ``picks`` so far and the entries ``near`` them.
-
-    The pool is in score order and a gain never exceeds its score, so the penalty is worked out only
-    for the few candidates that can still win.
-    """
-
-    def consider(best: Column, candidate: Column) -> Column:
-        resemblance = F.array_max(F.filter("near", lambda e: e.neighbor_id == candidate.item_id).similarity)
-        unrounded = candidate.score - penalty * F.zeroifnull(resemblance)
-
-        def keep_better(gain: Column) -> Column:
-            wins = best.isNull() | (gain > best.gain) | ((gain == best.gain) & (candidate.item_id < best.item_id))
-            return F.when(wins, F.struct(candidate.item_id, candidate.score, gain).cast(_PICK)).otherwise(best)
-
-        is_out = (candidate.score < best.gain) | F.array_contains("picks.item_id", candidate.item_id)
-        return F.when(is_out, best).otherwise(let(let(unrounded, rounded), keep_better))
-
-    return F.aggregate("pool", F.lit(None).cast(_PICK), consider)
+# The candidates that one task holds and passes on as a single parcel, as a share of a shard of ratings.
+_POOL_SHARE = 0.25
 
 
 def diversified(carts: DataFrame, lists: DataFrame, size: int = 5, penalty: float = 0.5) -> DataFrame:
@@ -47,24 +30,30 @@ def diversified(carts: DataFrame, lists: DataFrame, size: int = 5, penalty: floa
     Each pick removes itself and lowers the gain of one list's entries at most. Among the best
     ``(size - 1) * (longest list + 1) + 1`` candidates one therefore always stays untouched and beats
     everything below, so a pool of that size gives the same picks as all candidates would.
+
+    The pools stay compressed from turn to turn, by shard of carts. The list of a picked item goes once to each shard
+    that picked it, and leaves only its mark on the candidates there.
     """
     require_positive(size=size)
     if penalty < 0:
         raise ValueError(f"penalty must not be negative, not {penalty}")
-    lists = materialize(lists)
+    spark, carts, lists = carts.sparkSession, materialize(carts, release_shuffles=True), materialize(lists)
     length = F.array_size("neighbors")
-    longest, entries = lists.agg(F.zeroifnull(F.max(length)), F.zeroifnull(F.sum(length))).first()
-    contenders = shortlist(carts, lists, (size - 1) * (longest + 1) + 1)
-    state = contenders.groupBy("cart_id").agg(ranked_list("item_id", "score").alias("pool"))
-    state = state.withColumns({"picks": F.array().cast(f"array<{_PICK}>"), "near": F.array().cast(NEIGHBORS)})
-
-    for turn in range(1, size + 1):
-        state = state.withColumn("pick", once(_best_remaining(penalty)))
-        state = state.withColumn("picks", F.array_compact(F.array_append("picks", F.col("pick"))))
-        if turn < size:
-            picked = state.withColumn("item_id", F.col("pick.item_id"))
-            state = lookup(picked, lists, "item_id", "left", other_bytes=entries * ENTRY_BYTES).select(
-                "cart_id", "pool", "picks", F.coalesce(F.concat("near", "neighbors"), "near").alias("near")
-            )
-    picks = state.select("cart_id", F.posexplode_outer("picks").alias("turn", "pick")).where(F.isnotnull("turn"))
-    return picks.select("cart_id", "pick.item_id", as_long(F.col("turn") + 1).alias("rank"), "pick.score", "pick.gain")
+    longest, usual = lists.agg(F.zeroifnull(F.max(length)), F.zeroifnull(F.avg(length))).first()
+    needed = math.ceil(carts.count() * usual / (_POOL_SHARE * SHARD_ROWS.of(spark)))
+    shards = max(needed, spark.sparkContext.defaultParallelism)
+    shard = parcels.shard_of("cart_id", shards)
+
+    pools = unranked_shortlist(carts, lists, (size - 1) * (longest + 1) + 1)
+    schema = f"{pools.schema.toNullable().toDDL()}, rank bigint, gain double"
+    sent = parcels.packed(pools.withColumns({"resemblance": F.lit(0.0), "shards": F.array(shard)}), "pool")
+    state = parcels.deliver(sent, shards, take_turn(1, size, penalty), parcels.PARCELS)
+    state = materialize(state, release_shuffles=True)
+    picks = [parcels.opened(state, "picks", schema)]
+    flat_lists = lists.select("item_id", "neighbors.neighbor_id", "neighbors.similarity")
+    for turn in range(2, size + 1):
+        sent = parcels.packed(flat_lists.join(routes_of(picks[-1], shard), "item_id"), "lists")
+        state = parcels.deliver_more(state, sent, shards, take_turn(turn, size, penalty))
+        state = materialize(state, release_shuffles=True)
+        picks.append(parcels.opened(state, "picks", schema))
+    return reduce(DataFrame.union, picks).select("cart_id", "item_id", "rank", "score", "gain")
