@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from nearshelf.functions.arrays import array_sum
 from nearshelf.functions.numbers import add_up, require_positive
+from nearshelf.learning.offer_kernels import all_offers
 from nearshelf.operators.carts import best_first, candidates
 from nearshelf.operators.ordering import top_per_group
-from nearshelf.operators.skew import lookup
+from nearshelf.operators.skew import NARROW_ROW_BYTES, fits_broadcast, lookup
 from nearshelf.sources.parameters import number_row
 from nearshelf.sources.scratch import materialize
 
@@ -29,18 +30,20 @@ class CartRanker:
     item_records: DataFrame
 
 
-def offers(reduced_carts: DataFrame, lists: DataFrame) -> DataFrame:
-    """The candidates outside each cart, with what the model says about them and about the cart."""
-    own_lists = lookup(reduced_carts, lists, "item_id", "left")
-    list_total = array_sum("neighbors.similarity")
-    carts = own_lists.groupBy("cart_id").agg(F.count("*").alias("items"), F.sum(list_total).alias("cart_total"))
-    details = {
-        "sources": F.count("*"),
-        "closest": F.max("similarity"),
-        "items": F.max("items"),
-        "cart_total": F.max("cart_total"),
-    }
-    return candidates(materialize(lookup(reduced_carts, carts, "cart_id")), lists, outside=True, **details)
+def offers(reduced_carts: DataFrame, lists: DataFrame, trials: DataFrame | None = None) -> DataFrame:
+    """The candidates outside each cart, with what the model says about them and about the cart.
+
+    With ``trials`` they also have the cart's ``hidden_id``, which is joined before the cart is expanded.
+    """
+    list_totals = lists.select("item_id", array_sum("neighbors.similarity").alias("list_total"))
+    own_lists = lookup(reduced_carts, list_totals, "item_id", "left")
+    carts = own_lists.groupBy("cart_id").agg(F.count("*").alias("items"), F.sum("list_total").alias("cart_total"))
+    if trials is not None:
+        carts = carts.join(trials.select("cart_id", "hidden_id"), "cart_id")
+    of_cart = carts.columns[1:]
+    details = {"sources": F.count("*"), "closest": F.max("similarity")} | {name: F.max(name) for name in of_cart}
+    seeds = materialize(lookup(reduced_carts.select("cart_id", "item_id"), carts, "cart_id"), release_shuffles=True)
+    return candidates(seeds, lists, outside=True, leaders=all_offers(of_cart), **details)
 
 
 def _features() -> dict[str, Column]:
@@ -56,14 +59,14 @@ def _features() -> dict[str, Column]:
     }
 
 
-def fit(past_offers: DataFrame, trials: DataFrame, reduced_carts: DataFrame) -> CartRanker:
-    """Learn from the ``offers`` for past carts, whose hidden items are in ``trials``.
+def fit(past_offers: DataFrame, reduced_carts: DataFrame) -> CartRanker:
+    """Learn from the ``offers`` for past carts, which were made with their trials.
 
     An example's own outcome is taken out of its item's record, or the record would give the answer away.
     Without both right and wrong examples there is nothing to learn, and the ranker follows the cart score.
     """
     is_answer = (F.col("item_id") == F.col("hidden_id")).cast("long")
-    examples = lookup(past_offers, trials.select("cart_id", "hidden_id"), "cart_id").withColumn("label", is_answer)
+    examples = past_offers.withColumn("label", is_answer).drop("cart_id", "hidden_id")
     events = examples.select("item_id", "label").unionByName(reduced_carts.select("item_id"), allowMissingColumns=True)
     records = materialize(
         events.groupBy("item_id").agg(
@@ -77,7 +80,11 @@ def fit(past_offers: DataFrame, trials: DataFrame, reduced_carts: DataFrame) ->
     offered, chosen = records.agg(F.zeroifnull(F.sum("offered")), F.zeroifnull(F.sum("chosen"))).first()
     if 0 < chosen < offered:
         others_only = {"offered": F.col("offered") - 1, "chosen": F.col("chosen") - F.col("label")}
-        table = lookup(examples, records, "item_id").withColumns(others_only)
+        size = records.count() * NARROW_ROW_BYTES
+        table = lookup(examples, records, "item_id", other_bytes=size).withColumns(others_only)
+        if not fits_broadcast(table.sparkSession, size):
+            # MLlib plans its input more than once, and would repeat the shuffle each time.
+            table = materialize(table, release_shuffles=True)
         table = table.select("label", array_to_vector(F.array(*features.values())).alias("features"))
         model = LogisticRegression(maxIter=25, regParam=1 / offered, tol=1e-5).fit(table)
         weights = {"intercept": model.intercept, **dict(zip(features, model.coefficients))}
@@ -89,9 +96,8 @@ def rerank(new_offers: DataFrame, ranker: CartRanker, size: int = 10) -> DataFra
     require_positive(size=size)
     weight = ranker.weights.first()
     odds = weight["intercept"] + add_up(feature * weight[name] for name, feature in _features().items())
-    likely = lookup(new_offers, ranker.item_records, "item_id", "left").withColumn(
-        "probability", 1 / (1 + F.exp(-odds))
-    )
+    known = lookup(new_offers, ranker.item_records, "item_id", "left", ranker.item_records.count() * NARROW_ROW_BYTES)
+    likely = known.withColumn("probability", 1 / (1 + F.exp(-odds)))
     best = top_per_group(likely, ["cart_id"], [F.desc("probability"), *best_first()], size)
     return best.select("cart_id", "rank", "item_id", "probability")
 

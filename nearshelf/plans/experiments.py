@@ -84,12 +84,12 @@ def rerank_later_carts(
     trials, reduced = (materialize(lookup(rows, begun, "cart_id")) for rows in cart_trials.hide_last_item(cart_lines))
     lists, is_past = materialize(lists), F.col("is_past")
 
-    past_offers = materialize(cart_ranker.offers(reduced.where(is_past), lists))
-    fitted = cart_ranker.fit(past_offers, trials.where(is_past), reduced.where(is_past))
+    past_offers = cart_ranker.offers(reduced.where(is_past), lists, trials.where(is_past))
+    fitted = cart_ranker.fit(materialize(past_offers, release_shuffles=True), reduced.where(is_past))
     ranker = cart_ranker.CartRanker(
         store(fitted.weights, f"{output_folder}/weights"), store(fitted.item_records, f"{output_folder}/item_records")
     )
-    new_offers = materialize(cart_ranker.offers(reduced.where(~is_past), lists))
+    new_offers = materialize(cart_ranker.offers(reduced.where(~is_past), lists), release_shuffles=True)
     reranked = store(cart_ranker.rerank(new_offers, ranker, size), f"{output_folder}/lists")
     _report(cart_ranker.hit_rates(reranked, new_offers, trials.where(~is_past), size), output_folder)
     return reranked
