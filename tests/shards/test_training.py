@@ -1,7 +1,7 @@
 """When plain training goes into shards."""
 
 from nearshelf import settings
-from nearshelf.queries import training
+from nearshelf.queries import approximate, training
 from tests.comparison import assert_matches_sql
 from tests.shards.circles import RATINGS, bytes_per_rating, deliveries
 
@@ -13,3 +13,10 @@ def test_many_ratings_are_sharded_even_if_they_could_be_broadcast(spark, circles
         edges = training.train_model(session, circles_dir)
     assert sent and bytes_per_rating(sent[-1]) < 8
     assert_matches_sql(edges, training.MODEL_SQL, circles_dir)
+
+
+def test_approximate_training_is_exact_from_few_copies_of_a_profile(roomy, circles_dir):
+    with deliveries() as sent:
+        edges = approximate.approx_train_model(roomy, circles_dir)
+    assert bytes_per_rating(sent[-1]) < 8
+    assert_matches_sql(edges, training.MODEL_SQL, circles_dir)
