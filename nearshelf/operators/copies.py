@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.operators.skew import lookup
+from nearshelf.operators.skew import NARROW_ROW_BYTES, lookup, matching
 from nearshelf.sources.scratch import materialize
 
 
@@ -32,14 +32,17 @@ def copied_profiles(ratings: DataFrame, min_ratings: int = 5, fingerprint_bits:
 
 def one_voice_per_ring(ratings: DataFrame, min_ratings: int = 5) -> DataFrame:
     """The ratings without those of every ring member but the smallest."""
-    followers = copied_profiles(ratings, min_ratings).where(F.col("user_id") != F.col("ring_id"))
-    return materialize(lookup(ratings, followers.select("user_id"), "user_id", "left_anti"))
+    ratings = materialize(ratings, release_shuffles=True)
+    rings = copied_profiles(ratings, min_ratings)
+    followers = materialize(rings.where(F.col("user_id") != F.col("ring_id")).select("user_id"))
+    return materialize(lookup(ratings, followers, "user_id", "left_anti", followers.count() * NARROW_ROW_BYTES))
 
 
 def _compare_with_smallest(suspects: DataFrame, ratings: DataFrame) -> DataFrame:
     alike = ["fingerprint", "ratings"]
     groups = suspects.groupBy(*alike).agg(F.min("user_id").alias("ring_id"), F.count("*").alias("users"))
     members = materialize(lookup(suspects, groups.where(F.col("users") > 1).drop("users"), alike))
+    ratings = materialize(matching(ratings, members, ["user_id"]), release_shuffles=True)
     claimed = lookup(ratings, members.select("user_id", "ring_id"), "user_id")
     shared = lookup(
         claimed, ratings.withColumnRenamed("user_id", "ring_id"), ["ring_id", "item_id", "rating"], "left_semi"
