@@ -44,6 +44,13 @@ def circle_rows() -> dict[str, list[tuple]]:
     }
 
 
+def blockbuster_rows() -> dict[str, list[tuple]]:
+    """A log in which most users rate the same three items, and a few others."""
+    chance = np.random.default_rng(4)
+    pairs = np.argwhere(chance.random((500, 120)) < np.append([0.9, 0.8, 0.8], np.full(117, 0.04))).tolist()
+    return {"rating_log": [(n, *pair, int(chance.integers(0, 11)) / 2, at(), at()) for n, pair in enumerate(pairs)]}
+
+
 @contextmanager
 def deliveries() -> Iterator[list[DataFrame]]:
     """The parcels that are shuffled to their shards within the ``with`` block, once it has ended."""

@@ -18,3 +18,16 @@ def roomy(spark):
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES.key, 100_000)
     return session
+
+
+@pytest.fixture(scope="session")
+def blockbusters_dir(spark, tmp_path_factory) -> str:
+    return odd_tables.write_tables(tmp_path_factory.mktemp("blockbusters"), circles.blockbuster_rows())
+
+
+@pytest.fixture(scope="session")
+def crowded(spark):
+    """A session whose shards are too small for the blockbusters."""
+    session = spark.newSession()
+    session.conf.set(settings.SHARD_ROWS.key, 4000)
+    return session

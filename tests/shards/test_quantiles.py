@@ -1,8 +1,10 @@
 """The distribution of similarities in shards."""
 
+from nearshelf.operators import similarity
 from nearshelf.queries.approximate import approx_similarity_quantiles
 from nearshelf.queries.training import SIMILARITY_MATRIX_SQL
-from tests.comparison import run_sql
+from nearshelf.sources.dataset import Dataset
+from tests.comparison import assert_matches_sql, run_sql
 from tests.rows import tuples
 from tests.shards.circles import bytes_per_rating, deliveries
 
@@ -19,3 +21,10 @@ def test_every_pair_is_counted_from_few_copies_of_a_profile(roomy, circles_dir):
         exact, slack = matrix.similarity[matrix.common_raters.between(*BANDS[band])], 0.005 * pairs + 1
         assert pairs == len(exact)
         assert (exact < value).sum() + 1 - slack <= pairs * percent / 100 <= (exact <= value).sum() + slack
+
+
+def test_hot_items_meet_each_other_without_a_join(crowded, blockbusters_dir):
+    matrix = similarity.matrix(Dataset(crowded, blockbusters_dir).ratings())
+    plan = matrix._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Join" not in plan
+    assert_matches_sql(matrix, SIMILARITY_MATRIX_SQL, blockbusters_dir)
