@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearshelf.operators import parcels
+from nearshelf.operators import parcels, similarity
 from tests.rows import at
 
 CIRCLES, CIRCLE_ITEMS, USERS, USER_RATINGS = 24, 30, 2400, 20
@@ -60,6 +60,15 @@ def deliveries() -> Iterator[list[DataFrame]]:
     sent += [call.args[0] for call in deliver.call_args_list]
 
 
+@contextmanager
+def ranked_by_shuffle() -> Iterator[set[int]]:
+    """The items whose lists are shuffled to be ranked within the ``with`` block, once it has ended."""
+    items: set[int] = set()
+    with mock.patch.object(similarity, "top_neighbors", wraps=similarity.top_neighbors) as cut:
+        yield items
+    items |= {item for call in cut.call_args_list for (item,) in call.args[0].select("item_id").collect()}
+
+
 def bytes_per_rating(sent: DataFrame) -> float:
     """The size of some parcels, relative to the log."""
     return sent.agg(F.sum(F.length("parcel"))).first()[0] / RATINGS

@@ -2,7 +2,7 @@
 
 from nearshelf.queries.training import SHRUNK_MODEL_SQL, train_shrunk_model
 from tests.comparison import assert_matches_sql
-from tests.shards.circles import bytes_per_rating, deliveries
+from tests.shards.circles import bytes_per_rating, deliveries, ranked_by_shuffle
 
 
 def test_common_raters_are_counted_from_few_copies_of_a_profile(roomy, circles_dir):
@@ -10,3 +10,10 @@ def test_common_raters_are_counted_from_few_copies_of_a_profile(roomy, circles_d
         edges = train_shrunk_model(roomy, circles_dir)
     assert bytes_per_rating(sent[-1]) < 8
     assert_matches_sql(edges, SHRUNK_MODEL_SQL, circles_dir)
+
+
+def test_only_the_shrunk_lists_of_hot_items_are_shuffled(crowded, blockbusters_dir):
+    with ranked_by_shuffle() as items:
+        edges = train_shrunk_model(crowded, blockbusters_dir)
+    assert items == {0, 1, 2}
+    assert_matches_sql(edges, SHRUNK_MODEL_SQL, blockbusters_dir)
