@@ -2,7 +2,7 @@
 
 from nearshelf.queries.training import CORATER_MODEL_SQL, train_corater_model
 from tests.comparison import assert_matches_sql
-from tests.shards.circles import bytes_per_rating, deliveries
+from tests.shards.circles import bytes_per_rating, deliveries, ranked_by_shuffle
 
 
 def test_norms_over_common_raters_take_few_copies_of_a_profile(roomy, circles_dir):
@@ -10,3 +10,10 @@ def test_norms_over_common_raters_take_few_copies_of_a_profile(roomy, circles_di
         edges = train_corater_model(roomy, circles_dir)
     assert bytes_per_rating(sent[-1]) < 8
     assert_matches_sql(edges, CORATER_MODEL_SQL, circles_dir)
+
+
+def test_only_the_common_rater_lists_of_hot_items_are_shuffled(crowded, blockbusters_dir):
+    with ranked_by_shuffle() as items:
+        edges = train_corater_model(crowded, blockbusters_dir)
+    assert items == {0, 1, 2}
+    assert_matches_sql(edges, CORATER_MODEL_SQL, blockbusters_dir)
