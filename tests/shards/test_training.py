@@ -3,7 +3,7 @@
 from nearshelf import settings
 from nearshelf.queries import approximate, training
 from tests.comparison import assert_matches_sql
-from tests.shards.circles import RATINGS, bytes_per_rating, deliveries
+from tests.shards.circles import RATINGS, bytes_per_rating, deliveries, ranked_by_shuffle
 
 
 def test_many_ratings_are_sharded_even_if_they_could_be_broadcast(spark, circles_dir):
@@ -20,3 +20,10 @@ def test_approximate_training_is_exact_from_few_copies_of_a_profile(roomy, circl
         edges = approximate.approx_train_model(roomy, circles_dir)
     assert bytes_per_rating(sent[-1]) < 8
     assert_matches_sql(edges, training.MODEL_SQL, circles_dir)
+
+
+def test_only_the_lists_of_hot_items_are_shuffled(crowded, blockbusters_dir):
+    with ranked_by_shuffle() as items:
+        edges = approximate.approx_train_model(crowded, blockbusters_dir)
+    assert items == {0, 1, 2}
+    assert_matches_sql(edges, training.MODEL_SQL, blockbusters_dir)
