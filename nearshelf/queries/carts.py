@@ -23,9 +23,9 @@ SELECT * EXCLUDE (cart_id) FROM report"""
 
 
 def recommend_all_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted CSV report for all carts at once."""
+    """The sorted CSV report for all carts at once, in gzip parts."""
     tables = map(Dataset(spark, data_dir).path, ["cart_lines", "stored_model", "movie_titles"])
-    return reports.recommend_carts(spark, *tables, f"{scratch_folder(spark, 'report')}/recommendation")
+    return reports.recommend_carts(spark, *tables, f"{scratch_folder(spark, 'report')}/recommendation", "gzip")
 
 
 ALL_CARTS_REPORT_SQL = f"WITH {_CANDIDATES}, {sql.TITLES}, {sql.CART_REPORT} SELECT * FROM report"
